@@ -1,0 +1,33 @@
+"""The SQL statements that define what the queries return.
+
+They are written for DuckDB, for clarity rather than speed, over views named like the input tables. The tests
+hold the Spark jobs to them.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_PLANS = Path(__file__).parent
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def defined_queries() -> list[str]:
+    """The names of the queries that have a SQL definition."""
+    return sorted(path.stem for path in _PLANS.glob("*/sql/*.sql"))
+
+
+def sql_definition(name: str) -> str:
+    """The self-contained statement for a query or a shared view."""
+    (path,) = _PLANS.glob(f"**/sql/{name}.sql")
+    return with_used_views(path.read_text(encoding="utf-8"))
+
+
+def with_used_views(statement: str) -> str:
+    """Put the definitions that a statement names in its ``-- uses:`` line in front of it."""
+    uses = _USES.search(statement)
+    if not uses:
+        return statement
+    views = ",\n".join(f"{name} AS (\n{sql_definition(name)})" for name in uses.group(1).split(", "))
+    return f"WITH {views}\nSELECT * FROM (\n{statement})\n"
