@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def lacks_real_date() -> Column:
     return F.expr(f"({_REAL_DATE}) IS NOT TRUE")
 
 
+def is_on(day: date) -> Column:
+    """Whether ``year``, ``month`` and ``day`` are those of a given date."""
+    return (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
+
+
 def with_date_keys(rows: DataFrame) -> DataFrame:
     """Add ``flight_date``, ``day_key`` (YYYYMMDD) and ``ym`` (YYYYMM); all are null without a real date."""
     return rows.selectExpr(
@@ -54,14 +59,19 @@ def next_month(ym: Column) -> Column:
     return ym + F.when(ym % 100 == 12, 89).otherwise(1)
 
 
+def is_valid_clock(clock: str) -> Column:
+    """Whether an ``hhmm`` column is a time of day; null if it is null. 2400 ends the day."""
+    return F.expr(f"{clock} >= 0 AND {clock} <= 2400 AND {clock} % 100 < 60")
+
+
 def clock_minutes(clock: str) -> Column:
-    """Minutes since midnight for an ``hhmm`` column, or null if it is no valid clock. 2400 ends the day."""
-    return F.expr(f"IF({clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60, {clock} DIV 100 * 60 + {clock} % 100, NULL)")
+    """Minutes since midnight for a valid ``hhmm`` column."""
+    return F.expr(f"{clock} DIV 100 * 60 + {clock} % 100")
 
 
-def midnight_minute(date: str = "flight_date") -> Column:
-    """The place on the minute timeline at which ``date`` starts."""
-    return F.unix_date(date).cast("bigint") * MINUTES_PER_DAY
+def midnight_minute() -> Column:
+    """The place on the minute timeline at which ``flight_date`` starts."""
+    return F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY
 
 
 def minute_timestamp(minute: Column) -> Column:

@@ -10,32 +10,36 @@ from pyspark.sql import functions as F
 from skyledger.operators.sampling import SAMPLES_PER_SLICE, slice_sample
 from skyledger.operators.snapshots import Snapshot, snapshot
 
-BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-
-def lookup_join(facts: DataFrame, lookup: DataFrame | Snapshot, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame | Snapshot,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    like: DataFrame | Snapshot | None = None,
+) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows per key.
 
     The lookup is measured first. Up to ``spark.skyledger.broadcastBytes`` it is broadcast, and the facts are not
-    shuffled at all. A larger one takes a shuffle join in which the hot keys of the facts are salted. Spark's own
-    skew handling is not relied on, as it skips joins whose other side comes straight from an aggregation.
+    shuffled at all. A larger one takes a shuffle join in which the hot keys of the facts are salted. They are found
+    in a sample of ``like``, which should be given when the facts are costly: any cheap rows with similar keys do.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}")
     if not isinstance(lookup, Snapshot):
         lookup = snapshot(lookup)
-    if lookup.n_bytes <= int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))):
+    if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(facts, lookup.rows, list(on), how)
+    return _salted_join(facts, lookup.rows, list(on), how, slice_sample(facts if like is None else like, on))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, sample: DataFrame) -> DataFrame:
     """Spread each hot key over as many salts as it fills slices, and copy only its lookup rows to each."""
     key_hash = F.xxhash64(*on)
     slices = (F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_salts")
     # At most one row for every two slices of the sample, hence safe to broadcast.
-    hot = snapshot(slice_sample(facts, on).groupBy(key_hash.alias("_key")).agg(slices).where("_salts > 1"))
+    hot = snapshot(sample.groupBy(key_hash.alias("_key")).agg(slices).where("_salts > 1"))
     if not hot.n_rows:
         return facts.join(lookup.hint("merge"), on, how)
 

@@ -1,8 +1,10 @@
-"""Keeping costly projections from being evaluated more than once."""
+"""Small building blocks for projections."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +15,8 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     means one more parse per column tested. Filters are not pushed below a generator, so each row passes one.
     """
     return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
+def literal_rows(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A text column that holds a few given values. Unlike ``createDataFrame``, it starts no Python workers."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))

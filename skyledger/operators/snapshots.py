@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from skyledger.sources.folders import scratch_path, shared_folder
+from skyledger.scratch import scratch_path, shared_folder
+
+BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
@@ -18,38 +21,51 @@ _BYTES_PER_FIELD = 16
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Checkpointed rows, with what was measured while they were written."""
+    """Rows stored in the shared folder, with what was measured while they were written."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
     metrics: dict[str, Any]
 
-    def narrowed(self, rows: DataFrame) -> Snapshot:
-        """Stand for a filter, projection or renaming of these rows. The sizes remain upper bounds."""
-        return replace(self, rows=rows)
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows take no more than ``spark.skyledger.broadcastBytes``."""
+        return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+    def part(self, rows: DataFrame) -> Snapshot:
+        """A filter, projection or aggregate of these rows. It is only measured anew if they are too large to broadcast."""
+        return replace(self, rows=rows) if self.fits_broadcast else snapshot(rows)
+
+    def renamed(self, **names: str) -> Snapshot:
+        """The same rows with columns renamed from each keyword to its value."""
+        return replace(self, rows=self.rows.toDF(*(names.get(name, name) for name in self.rows.columns)))
 
 
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
-    """Checkpoint ``rows`` in the shared folder. The same job measures them and evaluates the aggregates given."""
+    """Checkpoint ``rows``. The same job measures them and evaluates the aggregates given."""
     shared_folder(rows.sparkSession)
+    return _measured(rows, metrics, lambda observed: observed.checkpoint())
+
+
+def spill(rows: DataFrame, **metrics: Column) -> Snapshot:
+    """Like ``snapshot``, but as Parquet: slower to set up, and much smaller for a result the size of the input."""
+
+    def write(observed: DataFrame) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "spill")
+        observed.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _measured(rows, metrics, write)
+
+
+def _measured(rows: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Snapshot:
     row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *_field_bytes(rows.schema, "")])
+    sizes = [F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]
     observation = Observation()
-    stored = rows.observe(
-        observation,
-        F.expr("count(1) AS n_rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).checkpoint()
-    measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
-
-
-def spill(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder as Parquet and read them back: for large results that are scanned often."""
-    path = scratch_path(rows.sparkSession, "spill")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = store(rows.observe(observation, *sizes, *(metric.alias(name) for name, metric in metrics.items())))
+    measured = observation.get
+    return Snapshot(stored, measured["n_rows"], measured["n_bytes"], {name: measured[name] for name in metrics})
 
 
 def _field_bytes(schema: StructType, prefix: str) -> Iterator[str]:

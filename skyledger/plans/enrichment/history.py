@@ -9,9 +9,7 @@ from skyledger.functions.text import strip_space
 from skyledger.operators.versions import last_write
 from skyledger.operators.windows import SplitWindow, last_known, next_row, previous_row, row_number
 from skyledger.plans.records import current_airports, current_flights, keyed_records
-
-AIRPORT_CELL = ["iata", "qualifier"]
-PUT_ORDER = ["put_at", "put_seq"]
+from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
 
 
 def cell_history(puts: DataFrame) -> DataFrame:

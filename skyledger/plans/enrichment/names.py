@@ -15,25 +15,25 @@ def with_carrier_name(rows: DataFrame, carriers: DataFrame) -> DataFrame:
     return lookup_join(rows, carriers, ["carrier"])
 
 
-def with_airport_attributes(rows: DataFrame, register: DataFrame, *attributes: str) -> DataFrame:
-    """Add ``origin_<attribute>`` and ``dest_<attribute>`` from the current airports."""
-    return with_both_ends(rows, current_airports(register, *attributes))
+def with_model(rows: DataFrame, planes: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+    """Add the ``model`` of ``tail_num``."""
+    return lookup_join(rows, tail_models(planes), ["tail_num"], like=like)
 
 
-def with_both_ends(rows: DataFrame, airports: DataFrame) -> DataFrame:
+def with_both_ends(rows: DataFrame, airports: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
     """Join one row per ``iata`` to both ends of a route, prefixing its columns with ``origin_`` and ``dest_``."""
     measured = snapshot(airports)
     for end in ROUTE:
-        names = [end if name == "iata" else f"{end}_{name}" for name in airports.columns]
-        rows = lookup_join(rows, measured.narrowed(measured.rows.toDF(*names)), [end])
+        names = {name: f"{end}_{name}" for name in airports.columns} | {"iata": end}
+        rows = lookup_join(rows, measured.renamed(**names), [end], like=like)
     return rows
 
 
 def describe_flights(legs: DataFrame, register: DataFrame, carriers: DataFrame, planes: DataFrame) -> DataFrame:
     """One flat row per flight with its airline, airports, cities and aircraft model."""
     flights = with_carrier_name(current_flights(legs, "tail_num").select("seq", *FLIGHT_KEY, "tail_num"), carriers)
-    placed = with_airport_attributes(flights, register, "airport", "city")
-    return lookup_join(placed, tail_models(planes), ["tail_num"]).select(
+    placed = with_both_ends(flights, current_airports(register, "airport", "city"), like=legs)
+    return with_model(placed, planes, like=legs).select(
         "seq",
         *FLIGHT_KEY,
         "tail_num",

@@ -31,7 +31,7 @@ def migrate_cells(cells: DataFrame, warehouse: Warehouse) -> Table:
     decoded = decode_cells(newest_cells(cells)).withColumns(
         {"ym": month_of(flight_date), "carrier": carrier, "reason": reason}
     )
-    checked = spill(decoded.withColumn("cell_value", F.expr("IF(reason IS NULL, NULL, cell_value)")))
+    checked = spill(decoded.withColumn("cell_value", F.expr("IF(reason IS NULL, NULL, cell_value)"))).rows
 
     rejected = checked.where("reason IS NOT NULL").select(*CELL_KEY, "write_seq", "reason", "cell_value")
     warehouse.table("flight_cell_quarantine").replace(rejected.hint("rebalance"))

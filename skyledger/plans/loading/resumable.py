@@ -12,6 +12,7 @@ from itertools import count, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.projections import literal_rows
 from skyledger.plans.loading.flights import accepted_lines, check_lines, rejected_lines, upsert_flights
 from skyledger.sources.flight_csv import FlightFiles
 from skyledger.sources.tables import Batch, Table
@@ -72,7 +73,7 @@ class ResumableFlightLoad:
 
         counts = self._staged.read([step]).groupBy("file_name")
         counts = counts.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-        files = self._warehouse.spark.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("file_name"))
+        files = literal_rows(self._warehouse.spark, "file_name", names)
         self._ledger.append(files.join(counts, "file_name", "left").fillna(0), Batch(_SOURCE, step))
 
     def _steps_missing_from(self, table: Table) -> range:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import is_on
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_KEY, FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
 from skyledger.sources.legacy_cells import newest_cells
@@ -46,7 +47,7 @@ def flights_on_day(flights: Table, day: str) -> DataFrame:
 
 def raw_legs(legs: DataFrame, day: date, flight_num: int | None = None) -> DataFrame:
     """Every raw record of a date, or of one flight number on it, superseded ones too."""
-    found = legs.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day))
+    found = legs.where(is_on(day))
     if flight_num is not None:
         found = found.where(F.col("flight_num") == flight_num)
     return found.select("seq", *FLIGHT_IN_DAY, "dep_time", "arr_time", "tail_num")

@@ -12,6 +12,7 @@ from skyledger.functions.dates import (
     MINUTES_PER_DAY,
     clock_minutes,
     has_real_date,
+    is_valid_clock,
     lacks_real_date,
     midnight_minute,
     with_date_keys,
@@ -19,8 +20,10 @@ from skyledger.functions.dates import (
 from skyledger.functions.keys import flight_id
 from skyledger.functions.text import plain_decimal, strip_space
 from skyledger.operators.versions import last_write
-from skyledger.schemas import AIRPORT_ATTRIBUTES, FLIGHT_IN_DAY, RAW_FLIGHT_KEY, ROUTE
-from skyledger.sources.legacy_cells import CELL_FIELDS
+from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_FIELDS, FLIGHT_IN_DAY, RAW_FLIGHT_KEY, ROUTE
+
+LATE_MINUTES = 15
+MIN_TRANSFER_MINUTES = 30
 
 
 def all_present(*columns: str) -> Column:
@@ -38,6 +41,12 @@ def dated_records(legs: DataFrame) -> DataFrame:
     return with_date_keys(legs.where(has_real_date()))
 
 
+def timed_records(legs: DataFrame, clock: str) -> DataFrame:
+    """The dated records whose ``clock`` is valid, with its ``minute`` on the timeline."""
+    dated = dated_records(legs.where(is_valid_clock(clock)))
+    return dated.withColumn("minute", midnight_minute() + clock_minutes(clock))
+
+
 def keyed_records(legs: DataFrame) -> DataFrame:
     """The dated records that have a whole flight key, repeats included."""
     return dated_records(legs.where(all_present(*FLIGHT_IN_DAY)))
@@ -49,9 +58,14 @@ def current_flights(legs: DataFrame, *columns: str) -> DataFrame:
     return with_date_keys(last_write(records, RAW_FLIGHT_KEY, ["seq"]))
 
 
+def identified_records(legs: DataFrame) -> DataFrame:
+    """The keyed records with their ``flight_id``."""
+    return keyed_records(legs).withColumn("flight_id", flight_id())
+
+
 def current_flight_cells(legs: DataFrame) -> DataFrame:
     """The last record per ``day_key`` and ``flight_id``. As in a keyed store, flights that spell the same ID merge."""
-    records = keyed_records(legs).select("day_key", flight_id().alias("flight_id"), "seq", *CELL_FIELDS)
+    records = identified_records(legs).select("day_key", "flight_id", "seq", *CELL_FIELDS)
     return last_write(records, ["day_key", "flight_id"], ["seq"])
 
 
@@ -62,7 +76,7 @@ def with_flown_times(flights: DataFrame) -> DataFrame:
     """
     overnight = F.when(F.col("arr_time") < F.col("dep_time"), MINUTES_PER_DAY).otherwise(0)
     leaves, lands = clock_minutes("dep_time"), clock_minutes("arr_time")
-    return flights.where(leaves.isNotNull() & lands.isNotNull()).withColumns(
+    return flights.where(is_valid_clock("dep_time") & is_valid_clock("arr_time")).withColumns(
         {"departs": midnight_minute() + leaves, "arrives": midnight_minute() + lands + overnight}
     )
 
@@ -72,6 +86,11 @@ def route_records(legs: DataFrame, *required: str) -> DataFrame:
     return legs.where(all_present(*ROUTE, *required))
 
 
+def route_counts(legs: DataFrame) -> DataFrame:
+    """Each route with its ``n_records``."""
+    return route_records(legs).groupBy(*ROUTE).agg(F.count("*").alias("n_records"))
+
+
 def route_links(legs: DataFrame) -> DataFrame:
     """The routes between two different airports, with their mean positive air time as whole ``minutes``."""
     flown = legs.where("origin <> dest AND air_time > 0")

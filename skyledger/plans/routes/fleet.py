@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import top_count, top_value
-from skyledger.operators.joins import lookup_join
 from skyledger.operators.snapshots import snapshot
 from skyledger.operators.windows import SplitWindow, row_number
-from skyledger.plans.records import route_records, tail_models
+from skyledger.plans.enrichment.names import with_model
+from skyledger.plans.records import route_records
 from skyledger.schemas import ROUTE_CARRIER
 
 
@@ -31,7 +31,7 @@ def top_aircraft(legs: DataFrame) -> DataFrame:
 
 def top_models(legs: DataFrame, planes: DataFrame) -> DataFrame:
     """The model with the most records over all its aircraft, which need not be that of the most-used aircraft."""
-    tails = lookup_join(_tail_counts(legs), tail_models(planes), ["tail_num"])
+    tails = with_model(_tail_counts(legs), planes, like=legs)
     models = tails.groupBy(*ROUTE_CARRIER, "model").agg(F.sum("n_flights").alias("n"))
     return models.groupBy(*ROUTE_CARRIER).agg(
         F.sum("n").alias("n_flights"),

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.joins import lookup_join
-from skyledger.plans.enrichment.names import with_airport_attributes, with_carrier_name
-from skyledger.plans.records import tail_models
+from skyledger.plans.enrichment.names import with_both_ends, with_carrier_name, with_model
+from skyledger.plans.records import current_airports
 from skyledger.plans.routes.summary import add_totals, rank_carriers, route_totals
 from skyledger.schemas import ROUTE_CARRIER
 
@@ -16,9 +15,10 @@ def describe_routes(legs: DataFrame, register: DataFrame, carriers: DataFrame, p
 
     The registers are joined to totals, never to single records. What they lack is null.
     """
-    per_model = add_totals(lookup_join(route_totals(legs), tail_models(planes), ["tail_num"]), "model")
+    per_model = add_totals(with_model(route_totals(legs), planes, like=legs), "model")
     ranked = rank_carriers(per_model, "model", "top_model", "top_model_flights")
-    return with_carrier_name(with_airport_attributes(ranked, register, "airport"), carriers).select(
+    placed = with_both_ends(ranked, current_airports(register, "airport"), like=legs)
+    return with_carrier_name(placed, carriers).select(
         *ROUTE_CARRIER,
         "origin_airport",
         "dest_airport",

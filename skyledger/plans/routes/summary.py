@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import mean_of_parts, mean_parts, summed_parts, top_count, top_value
 from skyledger.plans.records import route_records
-from skyledger.schemas import ROUTE, ROUTE_CARRIER
+from skyledger.schemas import FLIGHT_MEASURES, ROUTE, ROUTE_CARRIER
 
-MEASURES = ["air_time", "dep_delay", "arr_delay"]
-SOURCE_COLUMNS = [*ROUTE_CARRIER, "tail_num", *MEASURES]
+SOURCE_COLUMNS = [*ROUTE_CARRIER, "tail_num", *FLIGHT_MEASURES]
 
 
 def summarize_routes(legs: DataFrame) -> DataFrame:
@@ -25,13 +24,13 @@ def summarize_routes(legs: DataFrame) -> DataFrame:
 def route_totals(legs: DataFrame) -> DataFrame:
     """Counts and sums per route, carrier and aircraft. Unknown carriers and aircraft form groups of their own."""
     groups = route_records(legs).groupBy(*ROUTE_CARRIER, "tail_num")
-    return groups.agg(F.count("*").alias("n_flights"), *mean_parts(*MEASURES))
+    return groups.agg(F.count("*").alias("n_flights"), *mean_parts(*FLIGHT_MEASURES))
 
 
 def add_totals(totals: DataFrame, equipment: str = "tail_num") -> DataFrame:
     """Add up ``route_totals`` per route, carrier and ``equipment``."""
     groups = totals.groupBy(*ROUTE_CARRIER, equipment)
-    return groups.agg(F.sum("n_flights").alias("n_flights"), *summed_parts(*MEASURES))
+    return groups.agg(F.sum("n_flights").alias("n_flights"), *summed_parts(*FLIGHT_MEASURES))
 
 
 def summarize_totals(totals: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def rank_carriers(totals: DataFrame, equipment: str, top_name: str, top_count_na
     """
     carriers = totals.groupBy(*ROUTE_CARRIER).agg(
         F.sum("n_flights").alias("n_flights"),
-        *summed_parts(*MEASURES),
+        *summed_parts(*FLIGHT_MEASURES),
         top_value(equipment, "n_flights").alias(top_name),
         top_count(equipment, "n_flights").alias(top_count_name),
     )

@@ -30,6 +30,8 @@ INPUT_SCHEMAS = {
 
 AIRPORT_ATTRIBUTES = ["airport", "city", "state", "country", "lat", "long"]
 AIRPORT_COLUMNS = ["iata", *AIRPORT_ATTRIBUTES]
+AIRPORT_CELL = ["iata", "qualifier"]
+PUT_ORDER = ["put_at", "put_seq"]
 
 ROUTE = ["origin", "dest"]
 ROUTE_CARRIER = [*ROUTE, "carrier"]
@@ -38,6 +40,29 @@ DATE_PARTS = ["year", "month", "day"]
 FLIGHT_IN_DAY = ["carrier", "flight_num", *ROUTE]
 RAW_FLIGHT_KEY = [*DATE_PARTS, *FLIGHT_IN_DAY]
 FLIGHT_KEY = ["day_key", *FLIGHT_IN_DAY]
+NUMBERED_FLIGHT = ["day_key", "carrier", "flight_num"]
 FLIGHT_DETAILS = ["dep_time", "arr_time", "tail_num", "distance"]
+FLIGHT_MEASURES = ["air_time", "dep_delay", "arr_delay"]
+
+# The flight columns and the names that they have in CSV headers and stored documents.
+HEADER_NAMES = {
+    "year": "Year",
+    "month": "Month",
+    "day": "DayofMonth",
+    "carrier": "UniqueCarrier",
+    "flight_num": "FlightNum",
+    "origin": "Origin",
+    "dest": "Dest",
+    "dep_time": "DepTime",
+    "arr_time": "ArrTime",
+    "tail_num": "TailNum",
+    "distance": "Distance",
+    "air_time": "AirTime",
+    "dep_delay": "DepDelay",
+    "arr_delay": "ArrDelay",
+}
+TEXT_COLUMNS = {"carrier", "origin", "dest", "tail_num"}
 
 CELL_KEY = ["row_key", "qualifier"]
+# The fields of a flight cell, in their stored order.
+CELL_FIELDS = ["dep_time", "arr_time", "flight_num", "origin", "dest", "tail_num", "distance"]

@@ -9,26 +9,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import plain_int
 from skyledger.operators.projections import select_once
+from skyledger.schemas import HEADER_NAMES, TEXT_COLUMNS
 from skyledger.sources.lines import below_header, file_headers
 
-# Our column names and the header names that they are read from.
-HEADER_NAMES = {
-    "year": "Year",
-    "month": "Month",
-    "day": "DayofMonth",
-    "carrier": "UniqueCarrier",
-    "flight_num": "FlightNum",
-    "origin": "Origin",
-    "dest": "Dest",
-    "dep_time": "DepTime",
-    "arr_time": "ArrTime",
-    "tail_num": "TailNum",
-    "distance": "Distance",
-    "air_time": "AirTime",
-    "dep_delay": "DepDelay",
-    "arr_delay": "ArrDelay",
-}
-TEXT_COLUMNS = {"carrier", "origin", "dest", "tail_num"}
 MISSING_MARKERS = ("", "NA")
 
 

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.projections import select_once
 from skyledger.operators.versions import last_write
-from skyledger.schemas import CELL_KEY
-from skyledger.sources.flight_csv import HEADER_NAMES, TEXT_COLUMNS
-
-# The fields of a flight cell, in their stored order.
-CELL_FIELDS = ["dep_time", "arr_time", "flight_num", "origin", "dest", "tail_num", "distance"]
+from skyledger.schemas import CELL_FIELDS, CELL_KEY, HEADER_NAMES, TEXT_COLUMNS
 
 _TEXT = "'[^']*'"
 _NUMBER = r"-?[0-9]+"

@@ -12,30 +12,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.operators.snapshots import spill
+from skyledger.operators.windows import SplitWindow, row_number
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The lines of the files in ``folder`` whose names match ``pattern``; positions are line numbers."""
-    return locate_lines(with_split(spark.read.option("pathGlobFilter", pattern).text(folder)))
+    return locate_lines(_with_split(spark.read.text(folder, pathGlobFilter=pattern), "_metadata.file_name"))
 
 
-def with_split(text: DataFrame) -> DataFrame:
-    """Tag the rows of a text source, batch or streaming, with the file and the split that they come from."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
-    )
+def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """A stream of the files that land in or below ``folder``, named by their paths. Batches need ``locate_lines``."""
+    text = spark.readStream.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return _with_split(text, "_metadata.file_path")
 
 
 def locate_lines(split_lines: DataFrame) -> DataFrame:
-    """Give the rows of ``with_split`` their line numbers without shuffling the text.
+    """Turn rows of ``(file_name, split, line)`` into numbered lines without shuffling the text.
 
     Generated IDs are consecutive within a split, so the sizes of the earlier splits turn them into line numbers.
     They are stored once, because a second scan might split the files differently.
     """
-    stored = spill(split_lines.withColumn("row_id", F.monotonically_increasing_id()))
+    stored = spill(split_lines.withColumn("row_id", F.monotonically_increasing_id())).rows
     splits = stored.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_id")).alias("shift"))
@@ -99,5 +97,12 @@ def lines_with_wrong_field_count(lines: DataFrame, field_count: Column) -> DataF
     return numbered.selectExpr("file_name", "record_no + 1 AS line_no", "n_fields", "expected_fields", "line")
 
 
+def _with_split(text: DataFrame, encoded_name: str) -> DataFrame:
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    return text.select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
+    )
+
+
 def _file_order(lines: DataFrame) -> SplitWindow:
     return SplitWindow(lines, ["file_name"], ["position"])

@@ -46,8 +46,8 @@ class Table:
     """A stored table, split into partitions that can be read and rewritten alone.
 
     Partitions follow either the integer column ``partition_by`` or a hash of the ``bucket_by`` columns.
-    ``buckets`` applies when the table is created or replaced. Files are sorted by ``sort_by`` and gathered by
-    ``cluster_by``, so that Parquet statistics let a lookup skip most of a partition.
+    ``buckets`` applies when the table is created or replaced. Files are sorted by ``sort_by``, so that Parquet
+    statistics let a lookup skip most of a partition.
     """
 
     def __init__(
@@ -58,7 +58,6 @@ class Table:
         partition_by: str | None = None,
         bucket_by: Sequence[str] = (),
         buckets: int = 1,
-        cluster_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -66,7 +65,6 @@ class Table:
         self._partition_by = _BUCKET if bucket_by else partition_by
         self._bucket_by = list(bucket_by)
         self._buckets = buckets
-        self._cluster_by = list(cluster_by)
         self._sort_by = list(sort_by)
         self._versions = Folder(spark, f"{self.path}/versions")
 
@@ -164,7 +162,7 @@ class Table:
         write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
         if self._partition_by:
             # A rebalance splits a large partition over many tasks and gathers small ones into full files.
-            arranged = rows.hint("rebalance", self._partition_by, *self._cluster_by)
+            arranged = rows.hint("rebalance", self._partition_by)
             arranged = arranged.sortWithinPartitions(self._partition_by, *self._sort_by)
             arranged.write.partitionBy(self._partition_by).parquet(f"{self.path}/data/{write}")
         else:
@@ -194,9 +192,3 @@ class Table:
 
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
-
-
-def write_sorted(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Write plain Parquet files to a new folder, each sorted and covering its own key range; return them."""
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

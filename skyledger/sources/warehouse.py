@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from skyledger.schemas import ROUTE, ROUTE_CARRIER
-from skyledger.sources.folders import scratch_path
+from skyledger.scratch import scratch_path
 from skyledger.sources.tables import Table
 
 _MAX_DEFAULT_BUCKETS = 1024
@@ -16,13 +16,11 @@ _RANKED_ROUTES = {"bucket_by": ROUTE, "sort_by": [*ROUTE, "carrier_rank"]}
 _LAYOUTS = {
     "airports": {"bucket_by": ["iata"], "sort_by": ["iata"]},
     "airport_cells": {"bucket_by": ["iata"], "sort_by": ["iata", "qualifier"]},
-    "airport_put_log": {"partition_by": "ym", "sort_by": ["put_seq"]},
     "flights": {"partition_by": "ym", "sort_by": ["day_key", "flight_id"]},
     "staged_flight_lines": {"partition_by": "step"},
     "routes": _RANKED_ROUTES,
     "route_report": _RANKED_ROUTES,
     "route_totals": {"bucket_by": ROUTE, "sort_by": ROUTE_CARRIER},
-    "route_answers": {"partition_by": "ym", "sort_by": ["request_id"]},
     "departure_windows": {"partition_by": "ym", "sort_by": ["origin", "window_start"]},
     "duty_periods": {"partition_by": "ym", "sort_by": ["tail_num", "first_minute"]},
     "stopover_legs": {"partition_by": "ym", "sort_by": ["day_key"]},
