@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 def flight_id() -> Column:
     """What identifies a flight within its day: carrier, number, origin and destination."""
-    return F.expr("concat(carrier, CAST(flight_num AS STRING), origin, dest)")
+    return F.expr("concat(carrier, CAST(flight_num AS STRING), origin, dest) AS flight_id")
 
 
 def route_key() -> Column:
     """The origin followed by the destination."""
-    return F.concat("origin", "dest")
+    return F.concat("origin", "dest").alias("route_key")
 
 
 def rank_label(rank: Column, digits: int = 5) -> Column:

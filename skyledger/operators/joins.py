@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sampling import SAMPLES_PER_SLICE, slice_sample
+from skyledger.operators.sampling import SAMPLES_OF_HOT_KEY, SAMPLES_PER_SLICE, slice_sample
 from skyledger.operators.snapshots import Snapshot, snapshot
 
 
@@ -34,12 +34,21 @@ def lookup_join(
     return _salted_join(facts, lookup.rows, list(on), how, slice_sample(facts if like is None else like, on))
 
 
+def without_matches(totals: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti join for aggregated rows.
+
+    Spark would push a real anti join below the aggregation, where it meets every raw row and every hot key.
+    """
+    matches = other.select(*on).distinct().withColumn("_matched", F.lit(True))
+    return totals.join(matches, list(on), "left").where("_matched IS NULL").drop("_matched")
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, sample: DataFrame) -> DataFrame:
     """Spread each hot key over as many salts as it fills slices, and copy only its lookup rows to each."""
     key_hash = F.xxhash64(*on)
-    slices = (F.count("*") / SAMPLES_PER_SLICE).cast("int").alias("_salts")
-    # At most one row for every two slices of the sample, hence safe to broadcast.
-    hot = snapshot(sample.groupBy(key_hash.alias("_key")).agg(slices).where("_salts > 1"))
+    frequent = sample.groupBy(key_hash.alias("_key")).count().where(F.col("count") >= SAMPLES_OF_HOT_KEY)
+    # The bounded sample can hold only a few thousand hot keys, so they are safe to broadcast.
+    hot = snapshot(frequent.selectExpr("_key", f"INT(count / {SAMPLES_PER_SLICE}) AS _salts"))
     if not hot.n_rows:
         return facts.join(lookup.hint("merge"), on, how)
 

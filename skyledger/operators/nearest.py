@@ -19,7 +19,7 @@ from skyledger.operators.snapshots import snapshot
 _SPOT = ["lat", "long"]
 _AXES = ["x", "y", "z"]
 
-_SITES_PER_CUBE = 128
+_SITES_PER_CUBE = 64
 _CUTS_PER_SIDE = 4
 # In miles: well above the rounding error of a coordinate, and far below any distance that matters.
 _SLACK = 1e-6
@@ -44,10 +44,11 @@ def nearest_sites(places: DataFrame, sites: DataFrame, name: str, within_miles:
         searches = _refine(searches, targets.rows, side, reach)
         side /= _CUTS_PER_SIDE
 
-    by_cube = targets.rows.select(_cube(side).alias("cube"), F.struct("site", *_SPOT).alias("target"))
+    by_cube = targets.rows.select(_cube(side).alias("cube"), F.struct("site", *_SPOT, *_AXES).alias("target"))
     pairs = lookup_join(searches, targets.part(by_cube), ["cube"], "inner")
-    miles = great_circle_miles(*map(F.col, ["lat", "long", "target.lat", "target.long"]))
-    closest = pairs.groupBy(*_SPOT).agg(F.min(F.struct(miles.alias("miles"), "target.site")).alias("closest"))
+    chord = _length([f"{axis} - target.{axis}" for axis in _AXES])
+    miles = great_circle_miles(*map(F.col, ["lat", "long", "target.lat", "target.long"])).alias("miles")
+    closest = pairs.where(chord <= reach).groupBy(*_SPOT).agg(F.min(F.struct(miles, "target.site")).alias("closest"))
     in_reach = closest.select(*_SPOT, "closest.site", "closest.miles").where(F.col("miles") <= within_miles)
     return lookup_join(places, in_reach, _SPOT)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -17,6 +18,11 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def literal_rows(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     """A text column that holds a few given values. Unlike ``createDataFrame``, it starts no Python workers."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))

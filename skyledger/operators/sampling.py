@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.snapshots import Snapshot
 
-SAMPLES_PER_SLICE = 20
+SAMPLES_PER_SLICE = 8
+_SLICES_PER_PARTITION = 16
+# A key is hot when it would fill half a shuffle partition alone.
+SAMPLES_OF_HOT_KEY = SAMPLES_PER_SLICE * _SLICES_PER_PARTITION // 2
 
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 8192
+_MAX_SLICES = 32768
 _SEED = 1
 
 
 def slice_sample(rows: DataFrame | Snapshot, columns: Sequence[str]) -> DataFrame:
-    """Sample so that ``SAMPLES_PER_SLICE`` rows stand for one slice, a quarter of a shuffle partition.
+    """Sample so that ``SAMPLES_PER_SLICE`` rows stand for one slice, a sixteenth of a shuffle partition.
 
-    The sample holds about 160,000 rows at most, whatever the size of the input.
+    The sample holds about 260,000 rows at most, whatever the size of the input.
     """
     rows, n_rows = (rows.rows, rows.n_rows) if isinstance(rows, Snapshot) else (rows, rows.count())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,15 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def last_write(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Keep each key's whole last row by ``order``, its nulls included.
+    """Keep each key's whole last row by ``order``, its nulls included. A single order column must not be null.
 
     This is an aggregation, not a window: each task cuts its copies of a key down to one before the shuffle.
     ``aggregates`` are computed over all of a key's rows, and replace columns of the same name.
     """
-    payload = [name for name in rows.columns if name not in {*keys, *order, *aggregates}]
-    winner = F.expr(f"max(struct({', '.join([*order, *payload])})) AS _winner")
-    grouped = rows.groupBy(*keys).agg(winner, *(value.alias(name) for name, value in aggregates.items()))
-    return grouped.selectExpr(*keys, "_winner.*", *aggregates)
+    kept = [*order, *(name for name in rows.columns if name not in {*keys, *order, *aggregates})]
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, NumericType) for name in kept):
+        # Spark aggregates plain numbers in a hash table, whereas a struct or a text makes it sort.
+        winner = f"struct({', '.join(f'max_by({name}, {order[0]}) AS {name}' for name in kept)})"
+    else:
+        winner = f"max(struct({', '.join(kept)}))"
+    others = [value.alias(name) for name, value in aggregates.items()]
+    return rows.groupBy(*keys).agg(F.expr(f"{winner} AS _winner"), *others).selectExpr(*keys, "_winner.*", *aggregates)

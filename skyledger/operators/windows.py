@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 from pyspark.sql.window import WindowSpec
 
-from skyledger.operators.sampling import SAMPLES_PER_SLICE, slice_sample
+from skyledger.operators.sampling import SAMPLES_OF_HOT_KEY, SAMPLES_PER_SLICE, slice_sample
 from skyledger.operators.snapshots import Snapshot
 
 _SLICE = "_slice"
@@ -119,16 +119,16 @@ class SplitWindow:
         combined = {name: f.combine(F.col(name), F.col(f"_carried.{name}")) for name, f in functions.items()}
         return joined.withColumns(combined).drop("_carried")
 
-    def rows_between(self, rows: DataFrame, first: int, last: int, number: str) -> DataFrame:
-        """Rows ``first`` to ``last`` of each group, with their ``number``. Later slices are never shuffled."""
+    def first_rows(self, rows: DataFrame, n_rows: int, number: str) -> DataFrame:
+        """The first ``n_rows`` of each group, with their ``number``. Later slices are never shuffled."""
         numbering = row_number()
         own = numbering.within_slice(self._window)
         if self._cuts:
             sliced = self._sliced(rows)
             earlier = F.coalesce(f"_carried.{number}", F.lit(0))
-            rows = self._with_carried(sliced, sliced, {number: numbering}).where(earlier < last)
+            rows = self._with_carried(sliced, sliced, {number: numbering}).where(earlier < n_rows)
             own += earlier
-        return rows.withColumn(number, own).where(F.col(number).between(first, last)).drop(_SLICE, "_carried")
+        return rows.withColumn(number, own).where(F.col(number) <= n_rows).drop(_SLICE, "_carried")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or below each row: a binary search, one compiled projection per level."""
@@ -162,7 +162,7 @@ def _choose_cuts(sample: DataFrame, group: Column) -> tuple[list[int], list[dict
     sampled = defaultdict(list)
     for group_hash, *values in sample.select(group, *sample.columns).collect():
         sampled[group_hash].append(values)
-    large = [group_hash for group_hash, found in sampled.items() if len(found) >= 2 * SAMPLES_PER_SLICE]
+    large = [group_hash for group_hash, found in sampled.items() if len(found) >= SAMPLES_OF_HOT_KEY]
     ordered = sorted((values for group_hash in large for values in sampled[group_hash]), key=_nulls_first)
     return large, [dict(zip(sample.columns, values)) for values in ordered[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
 

@@ -52,7 +52,7 @@ def compare_candidate_keys(records: DataFrame, candidates: Mapping[str, Sequence
 
 def colliding_routes(legs: DataFrame) -> DataFrame:
     """The routes whose codes spell the same text key as another's, like AB to CDE and ABC to DE."""
-    keyed = route_counts(legs).select("origin", "dest", route_key().alias("route_key"), "n_records")
+    keyed = route_counts(legs).select("origin", "dest", route_key(), "n_records")
     # A key can be cut in only as many places as it has characters, so these groups are tiny.
     n_pairs = F.count("*").over(Window.partitionBy("route_key")).cast("int")
     return keyed.withColumn("n_pairs", n_pairs).where("n_pairs > 1")

@@ -7,8 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import rank_label, route_key
+from skyledger.functions.keys import flight_id, rank_label, route_key
+from skyledger.operators.versions import last_write
+from skyledger.plans.loading.flights import PRECEDENCE
 from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_FIELDS, CELL_KEY, HEADER_NAMES, ROUTE, ROUTE_CARRIER
+from skyledger.sources.warehouse import Warehouse
 
 # The JSON field names that readers of the route cells expect, by the column that fills them.
 CARRIER_DOCUMENT = {
@@ -82,6 +85,16 @@ def write_cells(cells: DataFrame, path: str) -> DataFrame:
     return cells.sparkSession.read.schema(cells.schema).parquet(path)
 
 
+def export_warehouse(warehouse: Warehouse, target: str) -> None:
+    """Write the stored airports, flights and routes as cells, each into a new folder of that name under ``target``."""
+    airports, flights, routes = (warehouse.table(name).read() for name in ("airports", "flights", "routes"))
+    # Different flights can spell the same ID, and a cell holds only the later of them.
+    one_per_id = last_write(flights.select("*", flight_id()), ["day_key", "flight_id"], PRECEDENCE)
+    write_cells(to_airport_cells(airports), f"{target}/airports")
+    write_cells(to_flight_cells(one_per_id), f"{target}/flights")
+    write_cells(to_route_cells(routes), f"{target}/routes")
+
+
 def _document(fields: Mapping[str, str]) -> Column:
     record = F.struct(*(F.col(column).alias(field) for column, field in fields.items()))
     return F.to_json(record, {"ignoreNullFields": "false"})

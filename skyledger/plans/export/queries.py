@@ -23,12 +23,12 @@ def day_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifier under which each record is stored within its day; null if a part is missing."""
-    return read_legs(spark, data_dir).select("seq", *FLIGHT_IN_DAY, keys.flight_id().alias("flight_id"))
+    return read_legs(spark, data_dir).select("seq", *FLIGHT_IN_DAY, keys.flight_id())
 
 
 def route_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row key under which each record's route is stored; null if an airport is missing."""
-    return read_legs(spark, data_dir).select("seq", *ROUTE, keys.route_key().alias("route_key"))
+    return read_legs(spark, data_dir).select("seq", *ROUTE, keys.route_key())
 
 
 def rank_label(spark: SparkSession, data_dir: str) -> DataFrame:

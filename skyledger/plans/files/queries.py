@@ -11,7 +11,7 @@ from skyledger.plans.routes.summary import SOURCE_COLUMNS
 from skyledger.sources import lines
 from skyledger.sources.airport_csv import airport_field_count, parse_airport_lines
 from skyledger.sources.datasets import read_line_table
-from skyledger.sources.flight_csv import FlightFiles, flight_field_count
+from skyledger.sources.flight_csv import flight_field_count, parse_flight_lines, well_formed_records
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:
     """Chosen columns of the flight files, found by header name and typed; by default those that routes need."""
-    records = FlightFiles(read_line_table(spark, data_dir, "flight_lines")).records(columns)
-    return records.withColumnRenamed("position", "byte_offset")
+    parsed = parse_flight_lines(read_line_table(spark, data_dir, "flight_lines"), columns)
+    return well_formed_records(parsed).withColumnRenamed("position", "byte_offset")
 
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

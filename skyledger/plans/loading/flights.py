@@ -7,29 +7,31 @@ is its position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import with_date_keys
-from skyledger.functions.keys import flight_id
+from skyledger.operators.concurrency import run_together
 from skyledger.operators.snapshots import snapshot
 from skyledger.operators.versions import last_write
 from skyledger.operators.windows import SplitWindow
 from skyledger.plans.records import key_fault, keyed_records
 from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_KEY, RAW_FLIGHT_KEY
-from skyledger.sources.flight_csv import FlightFiles
+from skyledger.sources.flight_csv import parse_flight_lines
 from skyledger.sources.lines import head_lines
 from skyledger.sources.tables import Batch, Table
 from skyledger.sources.warehouse import Warehouse
 
-_PRECEDENCE = ["load_no", "file_name", "position"]
+PRECEDENCE = ["load_no", "file_name", "position"]
 
 
-def check_lines(files: FlightFiles) -> DataFrame:
-    """Every data line with the columns of a flight and the ``reason`` to reject it, if there is one."""
-    parsed = files.parse([*RAW_FLIGHT_KEY, *FLIGHT_DETAILS])
+def check_lines(lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS)) -> DataFrame:
+    """Parse flight lines and add the ``reason`` to reject each, if there is one. Only rejected lines keep their text."""
     reason = F.when(~F.col("well_formed"), "field_count").otherwise(key_fault())
-    return parsed.withColumn("reason", reason).drop("well_formed")
+    judged = parse_flight_lines(lines, columns).withColumn("reason", reason)
+    return judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -39,37 +41,44 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The sound records among ``check_lines``, with their date keys."""
-    return with_date_keys(checked.where("reason IS NULL").drop("reason", "line"))
+    return with_date_keys(checked.where("reason IS NULL").drop("reason", "line", "well_formed"))
 
 
-def load_flight_files(files: FlightFiles, warehouse: Warehouse) -> Table:
-    """Replace the table with the flights in ``files``. Rejected lines go to ``flight_line_quarantine``."""
-    checked = check_lines(files)
-    warehouse.table("flight_line_quarantine").replace(rejected_lines(checked))
-    return replace_flights(accepted_lines(checked), warehouse)
+def load_flight_lines(checked: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the table with the flights among ``check_lines``. Rejected lines go to ``flight_line_quarantine``."""
+    run_together(
+        warehouse.spark,
+        lambda: _replace_flights(accepted_lines(checked), warehouse),
+        lambda: warehouse.table("flight_line_quarantine").replace(rejected_lines(checked)),
+    )
+    return warehouse.table("flights")
 
 
 def try_flight_files(lines: DataFrame, records_per_file: int, warehouse: Warehouse) -> Table:
     """Run the load on the first lines of each file only. The stored positions are line numbers."""
     heads = head_lines(lines, records_per_file).selectExpr("file_name", "line_no AS position", "line")
-    return load_flight_files(FlightFiles(snapshot(heads).rows), warehouse)
+    return load_flight_lines(check_lines(snapshot(heads).rows), warehouse)
 
 
 def store_flights(legs: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the flights among typed records."""
-    return replace_flights(_positioned(legs), warehouse)
+    _replace_flights(_positioned(legs), warehouse)
+    return warehouse.table("flights")
 
 
 def first_records_of_each_year(legs: DataFrame, n_records: int) -> DataFrame:
     """The ``n_records`` typed records of each year that were loaded first, for a trial."""
-    return SplitWindow(legs, ["year"], ["seq"]).rows_between(legs, 1, n_records, "place").drop("place")
+    return SplitWindow(legs, ["year"], ["seq"]).first_rows(legs, n_records, "place").drop("place")
 
 
 def merge_records(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     """Upsert typed records, once per ``batch``. Those without a sound key go to ``flight_record_quarantine``."""
     faulty = legs.withColumn("reason", key_fault()).where("reason IS NOT NULL")
-    warehouse.table("flight_record_quarantine").append(faulty.hint("rebalance"), batch)
-    upsert_flights(_positioned(legs), batch, warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: upsert_flights(_positioned(legs), batch, warehouse),
+        lambda: warehouse.table("flight_record_quarantine").append(faulty.hint("rebalance"), batch),
+    )
 
 
 def merge_outcomes(source: str, warehouse: Warehouse) -> DataFrame:
@@ -80,13 +89,6 @@ def merge_outcomes(source: str, warehouse: Warehouse) -> DataFrame:
     return flights.read().withColumn("outcome", outcome.otherwise("updated"))
 
 
-def replace_flights(records: DataFrame, warehouse: Warehouse) -> Table:
-    """Make the last of ``records`` for each flight the whole table."""
-    flights = warehouse.table("flights")
-    flights.replace(_last_records(flight_rows(records, load_no=0)))
-    return flights
-
-
 def upsert_flights(records: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     """Merge ``records`` into the months that they touch. They outrank everything from earlier sources."""
     flights = warehouse.table("flights")
@@ -96,8 +98,11 @@ def upsert_flights(records: DataFrame, batch: Batch, warehouse: Warehouse) -> No
 def flight_rows(records: DataFrame, load_no: int) -> DataFrame:
     """Records with date keys, a file name and a position, in the columns of the table."""
     loads = [f"{load_no} AS load_no", f"{load_no} AS first_load_no"]
-    rows = records.selectExpr("ym", *FLIGHT_KEY, *FLIGHT_DETAILS, "file_name", "position", *loads)
-    return rows.withColumn("flight_id", flight_id())
+    return records.selectExpr("ym", *FLIGHT_KEY, *FLIGHT_DETAILS, "file_name", "position", *loads)
+
+
+def _replace_flights(records: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.table("flights").replace(_last_records(flight_rows(records, load_no=0)))
 
 
 def _load_no(flights: Table, source: str) -> int:
@@ -109,6 +114,4 @@ def _positioned(legs: DataFrame) -> DataFrame:
 
 
 def _last_records(rows: DataFrame) -> DataFrame:
-    # The ID follows from the key, so it is cheaper to derive it again than to shuffle it.
-    last = last_write(rows.drop("flight_id"), [*FLIGHT_KEY, "ym"], _PRECEDENCE, first_load_no=F.min("first_load_no"))
-    return last.withColumn("flight_id", flight_id())
+    return last_write(rows, [*FLIGHT_KEY, "ym"], PRECEDENCE, first_load_no=F.min("first_load_no"))

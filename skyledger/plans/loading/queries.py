@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.keys import flight_id
 from skyledger.plans.loading import airports, flights, routes
 from skyledger.plans.loading.migration import migrate_cells
 from skyledger.plans.loading.raw import store_raw_records
@@ -14,7 +15,6 @@ from skyledger.plans.records import current_flights, strip_attributes
 from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
 from skyledger.sources.airport_csv import parse_airport_lines
 from skyledger.sources.datasets import read_input, read_legs, read_line_table
-from skyledger.sources.flight_csv import FlightFiles
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
 
@@ -47,13 +47,13 @@ def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flight files; the last record of each flight wins."""
-    stored = flights.load_flight_files(_flight_files(spark, data_dir), Warehouse.scratch(spark))
-    return stored.read().select(*FLIGHT_KEY, *FLIGHT_DETAILS, "ym", "flight_id")
+    stored = flights.load_flight_lines(flights.check_lines(_flight_lines(spark, data_dir)), Warehouse.scratch(spark))
+    return stored.read().select(*FLIGHT_KEY, *FLIGHT_DETAILS, "ym", flight_id())
 
 
 def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the route table from the flight files."""
-    return routes.load_route_files(_flight_files(spark, data_dir), Warehouse.scratch(spark)).read()
+    return routes.load_route_files(_flight_lines(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +61,20 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_all(
         read_line_table(spark, data_dir, "airport_lines"),
         read_input(spark, data_dir, "airport_fixes"),
-        read_line_table(spark, data_dir, "flight_lines"),
+        _flight_lines(spark, data_dir),
         Warehouse.scratch(spark),
     )
 
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all flight files by column name into one typed table of raw records."""
-    stored = store_raw_records(_flight_files(spark, data_dir), Warehouse.scratch(spark))
+    stored = store_raw_records(_flight_lines(spark, data_dir), Warehouse.scratch(spark))
     return stored.read().withColumnRenamed("position", "byte_offset")
 
 
 def trial_load_flights(spark: SparkSession, data_dir: str, records_per_file: int = TRIAL_RECORDS) -> DataFrame:
     """Try the flight load on the first records of each file."""
-    lines = read_line_table(spark, data_dir, "flight_lines")
-    stored = flights.try_flight_files(lines, records_per_file, Warehouse.scratch(spark))
+    stored = flights.try_flight_files(_flight_lines(spark, data_dir), records_per_file, Warehouse.scratch(spark))
     return stored.read().selectExpr(*FLIGHT_KEY, *FLIGHT_DETAILS, "file_name", "position AS line_no")
 
 
@@ -91,7 +90,7 @@ def replace_table(spark: SparkSession, data_dir: str, trial_records: int = TRIAL
 
 def resume_flight_load(spark: SparkSession, data_dir: str, files_before_stop: int = 1) -> DataFrame:
     """Load the flight files in two runs, of which the first stops early, and account for every line."""
-    lines, warehouse = read_line_table(spark, data_dir, "flight_lines"), Warehouse.scratch(spark)
+    lines, warehouse = _flight_lines(spark, data_dir), Warehouse.scratch(spark)
     ResumableFlightLoad(warehouse, files_per_step=files_before_stop).stage(lines, max_steps=1)
     restarted = ResumableFlightLoad(warehouse)
     restarted.run(lines)
@@ -128,11 +127,11 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_flight_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the dump of the old wide-column store into the flights table."""
     stored = migrate_cells(read_input(spark, data_dir, "flight_cells"), Warehouse.scratch(spark))
-    return stored.read().select("day_key", "flight_id", *FLIGHT_IN_DAY, *FLIGHT_DETAILS)
+    return stored.read().select("day_key", flight_id(), *FLIGHT_IN_DAY, *FLIGHT_DETAILS)
 
 
-def _flight_files(spark: SparkSession, data_dir: str) -> FlightFiles:
-    return FlightFiles(read_line_table(spark, data_dir, "flight_lines"))
+def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_line_table(spark, data_dir, "flight_lines")
 
 
 def _split_by_receipt(legs: DataFrame, moment: str) -> tuple[DataFrame, DataFrame]:

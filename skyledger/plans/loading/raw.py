@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.loading.flights import rejected_lines
-from skyledger.sources.flight_csv import FlightFiles
+from skyledger.operators.concurrency import run_together
+from skyledger.sources.flight_csv import flight_field_count, parse_flight_lines, well_formed_records
+from skyledger.sources.lines import below_header
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def store_raw_records(files: FlightFiles, warehouse: Warehouse) -> Table:
+def store_raw_records(lines: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table, keeping repeats and bad keys. Lines with a wrong field count go to ``raw_line_quarantine``."""
-    checked = files.parse([]).withColumn("reason", F.when(~F.col("well_formed"), "field_count"))
-    warehouse.table("raw_line_quarantine").replace(rejected_lines(checked))
     records = warehouse.table("raw_records")
-    records.replace(files.records())
+    run_together(
+        warehouse.spark,
+        lambda: records.replace(well_formed_records(parse_flight_lines(lines))),
+        lambda: warehouse.table("raw_line_quarantine").replace(_broken_lines(lines)),
+    )
     return records
+
+
+def _broken_lines(lines: DataFrame) -> DataFrame:
+    broken = below_header(lines, expected=flight_field_count()).where(flight_field_count() != F.col("expected"))
+    return broken.select("file_name", "position", F.lit("field_count").alias("reason"), "line").hint("rebalance")

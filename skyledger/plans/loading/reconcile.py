@@ -7,31 +7,38 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.concurrency import run_together
+from skyledger.operators.snapshots import spill
 from skyledger.plans.loading.airports import load_airport_files
-from skyledger.plans.loading.flights import load_flight_files
-from skyledger.plans.loading.routes import load_route_files
-from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, ROUTE
-from skyledger.sources.flight_csv import FlightFiles
+from skyledger.plans.loading.flights import check_lines, load_flight_lines
+from skyledger.plans.loading.routes import store_routes
+from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, RECORD_COLUMNS, ROUTE
+from skyledger.sources.flight_csv import well_formed_records
 from skyledger.sources.warehouse import Warehouse
 
 
 def load_all(airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load airports, flights and routes, then store and return the ``reconciliation`` report.
 
-    A mismatch does not stop the job. It is expected where lines were quarantined or keys repeat.
+    The flight lines are parsed once for all steps. A mismatch does not stop the job: it is expected where lines were
+    quarantined or keys repeat.
     """
-    files = FlightFiles(flight_lines)
-    load_airport_files(airport_lines, fixes, warehouse)
-    load_flight_files(files, warehouse)
-    load_route_files(files, warehouse)
+    checked = spill(check_lines(flight_lines, RECORD_COLUMNS)).rows
+    records = well_formed_records(checked)
+    run_together(
+        warehouse.spark,
+        lambda: load_airport_files(airport_lines, fixes, warehouse),
+        lambda: load_flight_lines(checked, warehouse),
+        lambda: store_routes(records, warehouse),
+    )
     report = warehouse.table("reconciliation")
-    report.replace(reconcile(airport_lines, files, warehouse))
+    report.replace(reconcile(airport_lines, records, warehouse))
     return report.read()
 
 
-def reconcile(airport_lines: DataFrame, files: FlightFiles, warehouse: Warehouse) -> DataFrame:
+def reconcile(airport_lines: DataFrame, flight_records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Count airports, flight days, flights and routes in the files alone and in the tables as stored."""
-    flight_keys = files.records(RAW_FLIGHT_KEY).select(*RAW_FLIGHT_KEY).distinct()
+    flight_keys = flight_records.select(*RAW_FLIGHT_KEY).distinct()
     in_files = [
         airport_lines.agg((F.count("*") - F.count_distinct("file_name")).alias("airports")),
         flight_keys.agg(

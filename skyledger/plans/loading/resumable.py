@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.projections import literal_rows
 from skyledger.plans.loading.flights import accepted_lines, check_lines, rejected_lines, upsert_flights
-from skyledger.sources.flight_csv import FlightFiles
 from skyledger.sources.tables import Batch, Table
 from skyledger.sources.warehouse import Warehouse
 
@@ -67,9 +66,8 @@ class ResumableFlightLoad:
         return files.withColumn("n_overwritten", F.expr("n_lines - n_rejected - n_stored"))
 
     def _stage_step(self, lines: DataFrame, names: list[str], step: int) -> None:
-        checked = check_lines(FlightFiles(lines.where(F.col("file_name").isin(names))))
-        slim = checked.withColumns({"line": F.expr("IF(reason IS NULL, NULL, line)"), "step": F.lit(step)})
-        self._staged.replace_partitions(slim, [step])
+        checked = check_lines(lines.where(F.col("file_name").isin(names)))
+        self._staged.replace_partitions(checked.withColumn("step", F.lit(step)), [step])
 
         counts = self._staged.read([step]).groupBy("file_name")
         counts = counts.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))

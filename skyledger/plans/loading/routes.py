@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.snapshots import snapshot
 from skyledger.plans.routes.summary import SOURCE_COLUMNS, add_totals, route_totals, summarize_totals
 from skyledger.schemas import ROUTE_CARRIER
-from skyledger.sources.flight_csv import FlightFiles
+from skyledger.sources.flight_csv import parse_flight_lines, well_formed_records
 from skyledger.sources.tables import Batch, Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def load_route_files(files: FlightFiles, warehouse: Warehouse) -> Table:
-    """Replace the routes with those of the well-formed lines in ``files``."""
-    return store_routes(files.records(SOURCE_COLUMNS), warehouse)
+def load_route_files(lines: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the routes with those of the well-formed flight lines."""
+    return store_routes(well_formed_records(parse_flight_lines(lines, SOURCE_COLUMNS)), warehouse)
 
 
 def store_routes(legs: DataFrame, warehouse: Warehouse) -> Table:

@@ -19,7 +19,8 @@ def distinct_requests(requests: DataFrame, kind: str, *columns: str) -> DataFram
 
 def answer_airport_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per request for a known airport and attribute wanted. No list means all; unknown names are ignored."""
-    found = lookup_join(distinct_requests(requests, "airport", "iata", "wanted"), airports, ["iata"], "inner")
+    distinct = distinct_requests(requests, "airport", "iata", "wanted")
+    found = lookup_join(distinct, airports, ["iata"], "inner", like=requests)
     names = F.lit(AIRPORT_ATTRIBUTES)
     wanted = F.when(F.size("wanted") > 0, F.array_intersect(names, "wanted")).otherwise(names)
     value = F.element_at(F.map_from_arrays(names, F.array(*AIRPORT_ATTRIBUTES)), F.col("attribute_name"))
@@ -49,4 +50,5 @@ def answer_period_requests(requests: DataFrame, flights: DataFrame) -> DataFrame
 def answer_route_requests(requests: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per request and carrier of the route that it asks for."""
     asked = distinct_requests(requests, "route", *ROUTE)
-    return lookup_join(asked, routes.select(*ROUTE, *_ROUTE_ANSWER), ROUTE, "inner").select("request_id", *_ROUTE_ANSWER)
+    answered = lookup_join(asked, routes.select(*ROUTE, *_ROUTE_ANSWER), ROUTE, "inner", like=requests)
+    return answered.select("request_id", *_ROUTE_ANSWER)

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import is_on
+from skyledger.functions.keys import flight_id
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_KEY, FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
 from skyledger.sources.legacy_cells import newest_cells
 from skyledger.sources.tables import Table
 
-_FLIGHT_COLUMNS = [*FLIGHT_KEY, *FLIGHT_DETAILS, "flight_id"]
-
 
 def find_airport(airports: Table, code: str, attributes: Sequence[str] = ()) -> DataFrame:
     """The given ``attributes`` of an airport, by default all; no row for an unknown code."""
@@ -33,16 +32,15 @@ def find_route(routes: Table, origin: str, dest: str) -> DataFrame:
 
 def flights_in_month(flights: Table, month: str) -> DataFrame:
     """The flights of a month given as YYYYMM, in no particular order."""
-    _parse_date(f"{month}01", f"{month!r} is not a month as YYYYMM")
-    return flights.read([int(month)]).select(*_FLIGHT_COLUMNS)
+    return flights.read([parse_month(month)]).select(*FLIGHT_KEY, *FLIGHT_DETAILS, flight_id())
 
 
 def flights_on_day(flights: Table, day: str) -> DataFrame:
     """The flights of a day given as YYYYMMDD; ``scan_pos`` numbers them in the byte order of their IDs."""
     parse_day(day)
-    on_day = flights.read([int(day[:6])]).where(F.col("day_key") == day)
+    on_day = flights.read([int(day[:6])]).where(F.col("day_key") == day).select("*", flight_id())
     numbered = SplitWindow(on_day, ["day_key"], ["flight_id", "position"]).apply(on_day, scan_pos=row_number())
-    return numbered.select(*_FLIGHT_COLUMNS, "scan_pos").orderBy("scan_pos")
+    return numbered.select(*FLIGHT_KEY, *FLIGHT_DETAILS, "flight_id", "scan_pos").orderBy("scan_pos")
 
 
 def raw_legs(legs: DataFrame, day: date, flight_num: int | None = None) -> DataFrame:
@@ -69,6 +67,12 @@ def parse_day(day: str) -> date:
     return _parse_date(day, f"{day!r} is not a day as YYYYMMDD")
 
 
+def parse_month(month: str) -> int:
+    """The number that ``month`` spells as YYYYMM. Any other form is refused."""
+    _parse_date(f"{month}01", f"{month!r} is not a month as YYYYMM")
+    return int(month)
+
+
 def _parse_date(text: str, complaint: str) -> date:
     if not re.fullmatch("[1-9][0-9]{7}", text):
         raise ValueError(complaint)

@@ -30,11 +30,13 @@ def airport_projection(
 
 def flights_by_day(spark: SparkSession, data_dir: str, day: str = "20070102") -> DataFrame:
     """One day's flights in the order of their IDs."""
+    keyed.parse_day(day)
     return keyed.flights_on_day(store_flights(read_legs(spark, data_dir), Warehouse.scratch(spark)), day)
 
 
 def flights_by_month(spark: SparkSession, data_dir: str, month: str = "200804") -> DataFrame:
     """One month's flights."""
+    keyed.parse_month(month)
     return keyed.flights_in_month(store_flights(read_legs(spark, data_dir), Warehouse.scratch(spark)), month)
 
 

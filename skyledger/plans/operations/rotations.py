@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.windows import SplitWindow, last_known, previous_row
+from skyledger.operators.snapshots import snapshot
+from skyledger.operators.windows import SplitWindow, previous_row, row_number
 from skyledger.plans.records import LATE_MINUTES, all_present, current_flights, keyed_records, with_flown_times
 
+_AIRCRAFT_DAY = ["tail_num", "day_key"]
+_SCHEDULE = ["sched_dep_time", "seq"]
+
 
 def turnarounds(legs: DataFrame) -> DataFrame:
     """Each flight that follows another of its aircraft: the minutes on the ground, and whether the airports match."""
@@ -34,13 +38,23 @@ def knock_on_delays(legs: DataFrame) -> DataFrame:
     A flight inherits delay when it leaves late from where its aircraft has just arrived late.
     """
     scheduled = all_present("tail_num", "sched_dep_time")
-    rotation = SplitWindow(keyed_records(legs).where(scheduled), ["tail_num", "day_key"], ["sched_dep_time", "seq"])
+    rotation = SplitWindow(keyed_records(legs).where(scheduled), _AIRCRAFT_DAY, _SCHEDULE)
     flights = current_flights(legs, "tail_num", "sched_dep_time", "dep_delay", "arr_delay").where(scheduled)
-    inherits = F.expr(f"dep_delay >= {LATE_MINUTES} AND inbound.arr_delay >= {LATE_MINUTES} AND inbound.dest = origin")
-    followed = rotation.apply(flights, inbound=previous_row("dest", "arr_delay"))
-    chained = rotation.apply(followed, root=last_known(F.when(inherits, None).otherwise(F.struct("seq", "origin"))))
-    return (
-        chained.where(inherits)
-        .groupBy(F.col("root.seq").alias("root_seq"), "tail_num", "day_key", F.col("root.origin").alias("root_origin"))
-        .agg(F.count("*").cast("int").alias("n_following"), F.sum("dep_delay").alias("knock_on_minutes"))
+    heirs = snapshot(
+        rotation.apply(flights, place=row_number(), inbound=previous_row("seq", "origin", "dest", "arr_delay"))
+        .where(f"dep_delay >= {LATE_MINUTES} AND inbound.arr_delay >= {LATE_MINUTES} AND inbound.dest = origin")
+        .select(*_AIRCRAFT_DAY, *_SCHEDULE, "place", "inbound", "dep_delay")
+    )
+    # Along an unbroken run, a flight's place among all flights and its place among the heirs rise in step.
+    chains = (
+        rotation.apply(heirs.rows, heir_no=row_number())
+        .groupBy(*_AIRCRAFT_DAY, F.col("place") - F.col("heir_no"))
+        .agg(
+            F.min_by("inbound", "place").alias("root"),
+            F.count("*").cast("int").alias("n_following"),
+            F.sum("dep_delay").alias("knock_on_minutes"),
+        )
+    )
+    return chains.selectExpr(
+        "root.seq AS root_seq", *_AIRCRAFT_DAY, "root.origin AS root_origin", "n_following", "knock_on_minutes"
     )

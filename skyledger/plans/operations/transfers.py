@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import MINUTES_PER_DAY
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, without_matches
 from skyledger.operators.snapshots import snapshot
 from skyledger.plans.enrichment.names import with_both_ends
 from skyledger.plans.lookups.batch import distinct_requests
@@ -71,7 +71,7 @@ def one_stop_alternatives(requests: DataFrame, legs: DataFrame) -> DataFrame:
     degrees = links.rows.groupBy("iata").agg(F.expr("count_if(leaves) AS n_out"), F.expr("count_if(NOT leaves) AS n_in"))
     direct = links.rows.where("leaves").selectExpr("iata AS origin", "via AS dest")
     asked = distinct_requests(requests, "route", *ROUTE).where("origin <> dest")
-    unlinked = asked.groupBy(*ROUTE).agg(F.count("*").alias("n_requests")).join(direct, ROUTE, "left_anti")
+    unlinked = without_matches(asked.groupBy(*ROUTE).agg(F.count("*").alias("n_requests")), direct, ROUTE)
 
     sized = with_both_ends(unlinked, degrees, like=requests).withColumn("leaves", F.expr("origin_n_out <= dest_n_in"))
     starts = snapshot(sized.selectExpr(*unlinked.columns, "IF(leaves, origin, dest) AS iata", "leaves"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import without_matches
 from skyledger.plans.records import dated_records
 
 
@@ -25,7 +26,7 @@ def unregistered_codes(legs: DataFrame, register: DataFrame, carriers: DataFrame
         .groupBy("column_name", "code")
         .agg(F.count("*").alias("n_records"), F.min("seq").alias("first_seq"))
     )
-    return used.join(reduce(DataFrame.unionByName, known).distinct(), ["column_name", "code"], "left_anti")
+    return without_matches(used, reduce(DataFrame.unionByName, known), ["column_name", "code"])
 
 
 def silent_stretches(legs: DataFrame) -> DataFrame:

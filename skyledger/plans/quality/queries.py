@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from skyledger.plans.quality import coverage, plausibility
 from skyledger.plans.quality.profile import profile_columns
 from skyledger.plans.quality.rules import split_records
-from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_MEASURES, RAW_FLIGHT_KEY
+from skyledger.schemas import RECORD_COLUMNS
 from skyledger.sources.datasets import read_input, read_legs
 from skyledger.sources.warehouse import Warehouse
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the fourteen source columns of the raw records."""
-    return profile_columns(read_legs(spark, data_dir), [*RAW_FLIGHT_KEY, *FLIGHT_DETAILS, *FLIGHT_MEASURES])
+    return profile_columns(read_legs(spark, data_dir), RECORD_COLUMNS)
 
 
 def validate_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def current_flights(legs: DataFrame, *columns: str) -> DataFrame:
 
 def identified_records(legs: DataFrame) -> DataFrame:
     """The keyed records with their ``flight_id``."""
-    return keyed_records(legs).withColumn("flight_id", flight_id())
+    return keyed_records(legs).select("*", flight_id())
 
 
 def current_flight_cells(legs: DataFrame) -> DataFrame:

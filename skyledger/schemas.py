@@ -43,6 +43,7 @@ FLIGHT_KEY = ["day_key", *FLIGHT_IN_DAY]
 NUMBERED_FLIGHT = ["day_key", "carrier", "flight_num"]
 FLIGHT_DETAILS = ["dep_time", "arr_time", "tail_num", "distance"]
 FLIGHT_MEASURES = ["air_time", "dep_delay", "arr_delay"]
+RECORD_COLUMNS = [*RAW_FLIGHT_KEY, *FLIGHT_DETAILS, *FLIGHT_MEASURES]
 
 # The flight columns and the names that they have in CSV headers and stored documents.
 HEADER_NAMES = {
@@ -60,6 +61,8 @@ HEADER_NAMES = {
     "air_time": "AirTime",
     "dep_delay": "DepDelay",
     "arr_delay": "ArrDelay",
+    "sched_dep_time": "SchedDepTime",
+    "cancelled": "Cancelled",
 }
 TEXT_COLUMNS = {"carrier", "origin", "dest", "tail_num"}
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.projections import select_once
-from skyledger.schemas import AIRPORT_COLUMNS
+from skyledger.operators.projections import no_rows, select_once
+from skyledger.schemas import AIRPORT_COLUMNS, INPUT_SCHEMAS
 from skyledger.sources.lines import number_lines
 
 # A field with the comma before it. A quote that is never closed runs to the end of the line.
@@ -29,6 +29,17 @@ def parse_airport_lines(lines: DataFrame) -> DataFrame:
     return select_once(numbered, "file_name", "line_no", "line", well_formed, *values)
 
 
+def read_fixes(spark: SparkSession, path: str | None) -> DataFrame:
+    """Hand repairs from a CSV file with the columns of ``airport_fixes``; none without a path.
+
+    A wrong header or a broken line fails the job, since a repair must not be guessed at.
+    """
+    schema = INPUT_SCHEMAS["airport_fixes"]
+    if path is None:
+        return no_rows(spark, schema)
+    return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+
+
 def _raw_fields() -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD))
 

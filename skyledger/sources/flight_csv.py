@@ -1,4 +1,8 @@
-"""The flight CSV files: comma-separated, never quoted, each with its own column order."""
+"""The flight CSV files: comma-separated, never quoted, each with its own column order.
+
+Spark's CSV source binds a declared schema by position and stops checking field counts once columns are pruned, so
+the lines are split here.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import plain_int
 from skyledger.operators.projections import select_once
-from skyledger.schemas import HEADER_NAMES, TEXT_COLUMNS
-from skyledger.sources.lines import below_header, file_headers
+from skyledger.operators.windows import SplitWindow, row_number
+from skyledger.schemas import HEADER_NAMES, RECORD_COLUMNS, TEXT_COLUMNS
+from skyledger.sources.lines import below_header
 
 MISSING_MARKERS = ("", "NA")
 
@@ -20,36 +25,36 @@ def flight_field_count() -> Column:
     return F.expr("octet_length(line) - octet_length(replace(line, ',')) + 1")
 
 
-class FlightFiles:
-    """Lines of flight files, bound to their files' headers once and then parsed as often as needed.
+def parse_flight_lines(
+    lines: DataFrame, columns: Sequence[str] = tuple(RECORD_COLUMNS), missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Every data line with typed ``columns``, which mean nothing unless the line is ``well_formed``.
 
-    Spark's CSV source binds a declared schema by position and stops checking field counts once columns are
-    pruned, so the lines are split here. Text that is one of ``missing`` is null, and so are absent columns and
-    numbers that are not plain 32-bit integers.
+    Text that is one of ``missing`` is null, and so are absent columns and numbers that are not plain 32-bit integers.
     """
+    unknown = [column for column in columns if column not in HEADER_NAMES]
+    if unknown:
+        raise ValueError(f"Unknown flight columns {unknown}; choose from {list(HEADER_NAMES)}")
+
+    def place(column: str) -> Column:
+        return F.expr(f"INT(array_position(split(line, ','), '{HEADER_NAMES[column]}') - 1)")
 
-    def __init__(self, lines: DataFrame, missing: Sequence[str] = MISSING_MARKERS):
-        places = {
-            f"{column}_at": F.expr(f"CAST(array_position(split(line, ','), '{name}') - 1 AS INT)")
-            for column, name in HEADER_NAMES.items()
-        }
-        self._missing = list(missing)
-        self._lines = below_header(lines, file_headers(lines), expected_fields=flight_field_count(), **places)
-
-    def parse(self, columns: Sequence[str] = tuple(HEADER_NAMES)) -> DataFrame:
-        """Every data line with typed ``columns``, which mean nothing unless the line is ``well_formed``."""
-        unknown = [column for column in columns if column not in HEADER_NAMES]
-        if unknown:
-            raise ValueError(f"Unknown flight columns {unknown}; choose from {list(HEADER_NAMES)}")
-        split = self._lines.withColumn("fields", F.split("line", ","))
-        well_formed = F.expr("size(fields) = expected_fields AS well_formed")
-        return select_once(split, "file_name", "position", "line", well_formed, *map(self._typed, columns))
-
-    def records(self, columns: Sequence[str] = tuple(HEADER_NAMES)) -> DataFrame:
-        """``file_name``, ``position`` and typed ``columns`` of the lines that have their header's field count."""
-        return self.parse(columns).where("well_formed").drop("line", "well_formed")
-
-    def _typed(self, column: str) -> Column:
+    def typed(column: str) -> Column:
         field = F.get("fields", f"{column}_at")
-        value = F.when(~field.isin(self._missing), field) if column in TEXT_COLUMNS else plain_int(field)
-        return value.alias(column)
+        return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
+
+    places = {f"{column}_at": place(column) for column in columns}
+    split = below_header(lines, expected_fields=flight_field_count(), **places).withColumn("fields", F.split("line", ","))
+    well_formed = F.expr("size(fields) = expected_fields AS well_formed")
+    return select_once(split, "file_name", "position", "line", well_formed, *map(typed, columns))
+
+
+def well_formed_records(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have their header's field count, without their text."""
+    return parsed.where("well_formed").drop("line", "well_formed")
+
+
+def as_legs(lines: DataFrame) -> DataFrame:
+    """The well-formed lines in the form that the reports take: typed, and numbered by ``seq`` in load order."""
+    records = well_formed_records(parse_flight_lines(lines, list(HEADER_NAMES)))
+    return SplitWindow(lines, [], ["file_name", "position"]).apply(records, seq=row_number()).select("seq", *HEADER_NAMES)

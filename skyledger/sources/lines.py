@@ -45,13 +45,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of each file. Only positions are scanned in full; the text is read where files start."""
     starts = lines.groupBy("file_name").agg(F.min("position").alias("position"))
     last_start = starts.agg(F.max("position")).first()[0] or 0
-    openings = lines.where(F.col("position") <= last_start)
-    return openings.groupBy("file_name").agg(F.min("position").alias("position"), F.min_by("line", "position").alias("line"))
+    openings = lines.where(F.col("position") <= last_start).groupBy("file_name")
+    return openings.agg(F.min("position").alias("position"), F.min_by("line", "position").alias("line"))
 
 
-def below_header(lines: DataFrame, headers: DataFrame, **header_facts: Column) -> DataFrame:
+def below_header(lines: DataFrame, **header_facts: Column) -> DataFrame:
     """Drop the headers, and give every other line ``header_facts``, computed once from its header's ``line``."""
-    facts = headers.withColumns(header_facts).select("file_name", F.col("position").alias("_header"), *header_facts)
+    facts = file_headers(lines).withColumns(header_facts).selectExpr("file_name", "position AS _header", *header_facts)
     return lookup_join(lines, facts, ["file_name"], "inner").where("position > _header").drop("_header")
 
 
@@ -63,6 +63,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def number_records(lines: DataFrame) -> DataFrame:
     """Add ``line_no`` and ``record_no``, which counts the data lines of all files in load order."""
     files = lines.groupBy("file_name").agg((F.count("*") - 1).alias("n_records"))
+    # One row per file: no more than the listing that Spark holds for any scan.
     earlier = F.sum("n_records").over(Window.orderBy("file_name")) - F.col("n_records")
     numbered = lookup_join(number_lines(lines), files.select("file_name", earlier.alias("earlier")), ["file_name"])
     return numbered.withColumn("record_no", F.expr("IF(line_no > 1, earlier + line_no - 1, NULL)")).drop("earlier")
@@ -72,13 +73,13 @@ def head_lines(lines: DataFrame, n_records: int) -> DataFrame:
     """Each file's header and the ``n_records`` lines after it, with ``line_no``."""
     if n_records < 0:
         raise ValueError(f"The number of records cannot be negative: {n_records}")
-    return _file_order(lines).rows_between(lines, 1, n_records + 1, "line_no")
+    return _file_order(lines).first_rows(lines, n_records + 1, "line_no")
 
 
 def fetch_lines(lines: DataFrame, file_name: str, line_numbers: Collection[int]) -> DataFrame:
     """The lines of one file that have the given numbers, with ``line_no``."""
     in_file = lines.where(F.col("file_name") == file_name)
-    numbered = _file_order(in_file).rows_between(in_file, 1, max(line_numbers, default=0), "line_no")
+    numbered = _file_order(in_file).first_rows(in_file, max(line_numbers, default=0), "line_no")
     return numbered.where(F.col("line_no").isin(list(line_numbers)))
 
 
@@ -89,7 +90,7 @@ def search_lines(lines: DataFrame, pattern: str) -> DataFrame:
 
 def lines_with_wrong_field_count(lines: DataFrame, field_count: Column) -> DataFrame:
     """The lines whose ``field_count`` differs from their header's, with ``line_no`` and both counts."""
-    counted = below_header(lines, file_headers(lines), expected_fields=field_count).withColumn("n_fields", field_count)
+    counted = below_header(lines, expected_fields=field_count).withColumn("n_fields", field_count)
     is_wrong = F.col("n_fields") != F.col("expected_fields")
     # Sound lines are only needed for the numbering, so their text stays out of the shuffle.
     slim = counted.withColumn("line", F.when(is_wrong, F.col("line")))

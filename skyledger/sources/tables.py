@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.projections import no_rows
 from skyledger.sources.folders import Folder
 
 _BUCKET = "bucket"
@@ -153,20 +154,18 @@ class Table:
         schema = StructType.fromJson(version.schema)
         folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).selectExpr(*schema.names)
 
     def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None) -> None:
         rows = self._with_bucket(rows, base)
         write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
-        if self._partition_by:
+        partitioning = [self._partition_by] if self._partition_by else []
+        if self._sort_by:
             # A rebalance splits a large partition over many tasks and gathers small ones into full files.
-            arranged = rows.hint("rebalance", self._partition_by)
-            arranged = arranged.sortWithinPartitions(self._partition_by, *self._sort_by)
-            arranged.write.partitionBy(self._partition_by).parquet(f"{self.path}/data/{write}")
-        else:
-            rows.write.parquet(f"{self.path}/data/{write}")
+            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*partitioning, *self._sort_by)
+        rows.write.partitionBy(partitioning).parquet(f"{self.path}/data/{write}")
         version = _Version(
             number=base.number + 1,
             buckets=base.buckets,

@@ -14,7 +14,6 @@ from skyledger.operators.versions import last_write
 from skyledger.plans.loading.flights import accepted_lines, check_lines, merge_records, rejected_lines
 from skyledger.plans.loading.routes import add_to_routes
 from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
-from skyledger.sources.flight_csv import FlightFiles
 from skyledger.sources.lines import locate_lines
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
@@ -49,7 +48,7 @@ def _upsert_cells(changed: DataFrame, batch: Batch, warehouse: Warehouse) -> Non
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    checked = check_lines(FlightFiles(locate_lines(lines)))
+    checked = check_lines(locate_lines(lines))
     run_together(
         warehouse.spark,
         lambda: warehouse.table("flight_line_quarantine").append(rejected_lines(checked), batch),
