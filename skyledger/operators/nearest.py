@@ -66,7 +66,8 @@ def _is_crowded(targets: DataFrame, side: float) -> bool:
 def _refine(searches: DataFrame, targets: DataFrame, side: float, reach: float) -> DataFrame:
     """Replace each searched cube with those of its parts that are not wholly farther away than another part."""
     limits = [F.expr(f"{limit}({axis}) AS {limit}_{axis}") for axis in _AXES for limit in ("min", "max")]
-    boxes = snapshot(targets.groupBy(_cube(side).alias("cube"), _cube(side / _CUTS_PER_SIDE).alias("part")).agg(*limits))
+    by_part = targets.groupBy(_cube(side).alias("cube"), _cube(side / _CUTS_PER_SIDE).alias("part"))
+    boxes = snapshot(by_part.agg(*limits))
     nearest = _length([f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in _AXES])
     farthest = _length([f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES])
 

@@ -34,7 +34,7 @@ class Snapshot:
         return self.n_bytes <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
     def part(self, rows: DataFrame) -> Snapshot:
-        """A filter, projection or aggregate of these rows. It is only measured anew if they are too large to broadcast."""
+        """A filter, projection or aggregate of these rows, measured anew only if they are too large to broadcast."""
         return replace(self, rows=rows) if self.fits_broadcast else snapshot(rows)
 
     def renamed(self, **names: str) -> Snapshot:

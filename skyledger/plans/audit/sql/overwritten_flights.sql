@@ -1,7 +1,7 @@
 -- uses: keyed_legs
 WITH versions AS (
-    SELECT *, [dep_time::TEXT, arr_time::TEXT, tail_num, distance::TEXT, air_time::TEXT, dep_delay::TEXT, arr_delay::TEXT]
-                  AS own
+    SELECT *, [dep_time::TEXT, arr_time::TEXT, tail_num, distance::TEXT,
+               air_time::TEXT, dep_delay::TEXT, arr_delay::TEXT] AS own
     FROM keyed_legs),
 pairs AS (
     SELECT *, lead(seq) OVER flight AS next_seq, lead(own) OVER flight AS later,

@@ -28,7 +28,7 @@ PRECEDENCE = ["load_no", "file_name", "position"]
 
 
 def check_lines(lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS)) -> DataFrame:
-    """Parse flight lines and add the ``reason`` to reject each, if there is one. Only rejected lines keep their text."""
+    """Parse flight lines and add the ``reason`` to reject each, if any. Only rejected lines keep their text."""
     reason = F.when(~F.col("well_formed"), "field_count").otherwise(key_fault())
     judged = parse_flight_lines(lines, columns).withColumn("reason", reason)
     return judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))

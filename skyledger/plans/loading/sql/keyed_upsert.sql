@@ -2,7 +2,8 @@
 WITH writes AS (
     SELECT row_key AS iata, qualifier, cell_value FROM airport_cells
     UNION ALL BY NAME
-    SELECT * FROM stripped_puts WHERE iata <> '' AND qualifier IN ('airport', 'city', 'state', 'country', 'lat', 'long')),
+    SELECT * FROM stripped_puts
+    WHERE iata <> '' AND qualifier IN ('airport', 'city', 'state', 'country', 'lat', 'long')),
 latest AS (
     SELECT * FROM writes
     QUALIFY row_number() OVER (PARTITION BY iata, qualifier ORDER BY put_at DESC NULLS LAST, put_seq DESC) = 1)

@@ -29,7 +29,8 @@ def cluster_routes(legs: DataFrame, n_clusters: int, seed: int = 1) -> DataFrame
 
     standardized = [(F.expr(feature) - mean) / (spread or 1) for feature, (mean, spread) in routes.metrics.items()]
     points = routes.rows.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*figures.columns, numbers[F.col("prediction")].alias("cluster_id"))

@@ -19,7 +19,8 @@ def carrier_components(legs: DataFrame) -> DataFrame:
     components = members.rows.groupBy("group").agg(
         F.min("node.iata").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup_join(members.rows, components, ["group"], like=members).select("node.*", "component", "component_size")
+    labelled = lookup_join(members.rows, members.part(components), ["group"], like=members)
+    return labelled.select("node.*", "component", "component_size")
 
 
 def _connected_groups(links: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _best_labels(
     state = snapshot(source.withColumns({"label": initial, "changed": F.lit(True)}))
     for step in count(1):
         frontier = state.part(state.rows.where("changed").selectExpr("iata AS origin", "label"))
-        offers = lookup_join(edges.rows, frontier, ["origin"], "inner", like=edges).select("dest", extended, F.lit(True))
+        onward = lookup_join(edges.rows, frontier, ["origin"], "inner", like=edges)
+        offers = onward.select("dest", extended, F.lit(True))
         # False sorts first, so a label that is offered again does not count as changed.
         candidates = state.rows.selectExpr("iata", "label", "FALSE AS changed").union(offers).where("label IS NOT NULL")
         best = candidates.groupBy("iata").agg(F.expr("min(struct(label, changed)) AS best"))

@@ -66,9 +66,12 @@ def one_stop_alternatives(requests: DataFrame, legs: DataFrame) -> DataFrame:
     """
     # Each link is listed under both its airports.
     links = snapshot(
-        route_links(legs).selectExpr("stack(2, origin, TRUE, dest, dest, FALSE, origin) AS (iata, leaves, via)", "minutes")
+        route_links(legs).selectExpr(
+            "stack(2, origin, TRUE, dest, dest, FALSE, origin) AS (iata, leaves, via)", "minutes"
+        )
     )
-    degrees = links.rows.groupBy("iata").agg(F.expr("count_if(leaves) AS n_out"), F.expr("count_if(NOT leaves) AS n_in"))
+    leaves = F.col("leaves")
+    degrees = links.rows.groupBy("iata").agg(F.count_if(leaves).alias("n_out"), F.count_if(~leaves).alias("n_in"))
     direct = links.rows.where("leaves").selectExpr("iata AS origin", "via AS dest")
     asked = distinct_requests(requests, "route", *ROUTE).where("origin <> dest")
     unlinked = without_matches(asked.groupBy(*ROUTE).agg(F.count("*").alias("n_requests")), direct, ROUTE)

@@ -73,6 +73,7 @@ def top_routes_by_month(legs: DataFrame, top: int) -> DataFrame:
     counts = snapshot(counts.withColumn("fewer", -F.col("n_flights")))
     ranked = SplitWindow(counts, ["ym"], ["fewer", *ROUTE]).apply(counts.rows, route_rank=row_number())
     ranked = ranked.select("ym", F.col("route_rank").cast("int"), *ROUTE, "n_flights")
-    month_before = ranked.select(next_month(F.col("ym")).alias("ym"), *ROUTE, F.col("route_rank").alias("previous_rank"))
+    moved_on = ranked.withColumn("ym", next_month(F.col("ym")))
+    month_before = moved_on.selectExpr("ym", *ROUTE, "route_rank AS previous_rank")
     leaders = ranked.where(F.col("route_rank") <= top)
     return leaders.join(month_before, ["ym", *ROUTE], "left").select(*ranked.columns, "previous_rank")

@@ -7,5 +7,6 @@ WITH ranked AS (
 SELECT this.ym, this.route_rank, this.origin, this.dest, this.n_flights, earlier.route_rank AS previous_rank
 FROM ranked AS this
 LEFT JOIN ranked AS earlier
-    ON earlier.origin = this.origin AND earlier.dest = this.dest AND earlier.first_day = this.first_day - INTERVAL 1 MONTH
+    ON earlier.origin = this.origin AND earlier.dest = this.dest
+    AND earlier.first_day = this.first_day - INTERVAL 1 MONTH
 WHERE this.route_rank <= 10

@@ -44,7 +44,8 @@ def parse_flight_lines(
         return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
 
     places = {f"{column}_at": place(column) for column in columns}
-    split = below_header(lines, expected_fields=flight_field_count(), **places).withColumn("fields", F.split("line", ","))
+    bound = below_header(lines, expected_fields=flight_field_count(), **places)
+    split = bound.withColumn("fields", F.split("line", ","))
     well_formed = F.expr("size(fields) = expected_fields AS well_formed")
     return select_once(split, "file_name", "position", "line", well_formed, *map(typed, columns))
 
@@ -57,4 +58,5 @@ def well_formed_records(parsed: DataFrame) -> DataFrame:
 def as_legs(lines: DataFrame) -> DataFrame:
     """The well-formed lines in the form that the reports take: typed, and numbered by ``seq`` in load order."""
     records = well_formed_records(parse_flight_lines(lines, list(HEADER_NAMES)))
-    return SplitWindow(lines, [], ["file_name", "position"]).apply(records, seq=row_number()).select("seq", *HEADER_NAMES)
+    load_order = SplitWindow(lines, [], ["file_name", "position"])
+    return load_order.apply(records, seq=row_number()).select("seq", *HEADER_NAMES)

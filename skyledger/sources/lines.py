@@ -18,7 +18,11 @@ from skyledger.operators.windows import SplitWindow, row_number
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The lines of the files in ``folder`` whose names match ``pattern``; positions are line numbers."""
-    return locate_lines(_with_split(spark.read.text(folder, pathGlobFilter=pattern), "_metadata.file_name"))
+    text = spark.read.text(folder, pathGlobFilter=pattern)
+    # A mistyped pattern must not lead to a table being replaced with nothing.
+    if text.isEmpty():
+        raise FileNotFoundError(f"No file with any lines matches {pattern!r} in {folder}")
+    return locate_lines(_with_split(text, "_metadata.file_name"))
 
 
 def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:

@@ -53,7 +53,8 @@ def _new_pairs(records: DataFrame) -> DataFrame:
         .selectExpr(*NUMBERED_FLIGHT, "origin AS via", "leaves", "is_new AS second_is_new", "seq AS second_seq", "dest")
     )
     stops = arrivals.select(*_LANDING).distinct().join(departures.select(*_TAKE_OFF).distinct(), _STOP)
-    inbound = lookup_join(arrivals, stops.where("lands < leaves AND (first_is_new OR second_is_new)"), _LANDING, "inner")
+    new_stops = stops.where("lands < leaves AND (first_is_new OR second_is_new)")
+    inbound = lookup_join(arrivals, new_stops, _LANDING, "inner")
     pairs = lookup_join(departures, inbound, _TAKE_OFF, "inner").where("first_seq <> second_seq")
     return pairs.selectExpr(
         "first_seq", "second_seq", *NUMBERED_FLIGHT, "origin", "via", "dest", "INT(leaves - lands) AS stop_minutes"
