@@ -56,13 +56,13 @@ def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.load_route_files(_flight_lines(spark, data_dir), Warehouse.scratch(spark)).read()
 
 
-def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three tables and compare their counts with the source files."""
+def reconcile_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all three tables, under ``target`` if that is given, and compare their counts with the source files."""
     return load_all(
         read_line_table(spark, data_dir, "airport_lines"),
         read_input(spark, data_dir, "airport_fixes"),
         _flight_lines(spark, data_dir),
-        Warehouse.scratch(spark),
+        Warehouse(spark, target) if target else Warehouse.scratch(spark),
     )
 
 

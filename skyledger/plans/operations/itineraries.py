@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.plans.records import current_flights
@@ -12,15 +12,18 @@ from skyledger.schemas import NUMBERED_FLIGHT
 def multi_leg_itineraries(legs: DataFrame) -> DataFrame:
     """The legs of each such flight number in schedule order, and whether each starts where the last one ended.
 
-    Repeats are removed first, so an itinerary holds each route once at most.
+    Repeats are removed first, so an itinerary holds each route once at most. Most numbers have a single leg and
+    are dropped before any list is built.
     """
     leg = F.expr("struct(sched_dep_time IS NULL AS unscheduled, sched_dep_time, seq, origin, dest)")
     numbers = (
         current_flights(legs, "sched_dep_time", "distance")
+        .withColumn("n_legs", F.count("*").over(Window.partitionBy(*NUMBERED_FLIGHT)))
+        .where("n_legs > 1")
         .groupBy(*NUMBERED_FLIGHT)
         .agg(F.sort_array(F.collect_list(leg)).alias("legs"), F.sum("distance").alias("total_distance"))
     )
-    return numbers.where("size(legs) > 1").selectExpr(
+    return numbers.selectExpr(
         *NUMBERED_FLIGHT,
         "size(legs) AS n_legs",
         "array_join(transform(legs, leg -> concat(leg.origin, '-', leg.dest)), ',') AS itinerary",

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.schemas import INPUT_SCHEMAS
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def read_legs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ class Folder:
         found = self._fs.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, found without fetching them all."""
+        found = self._fs.globStatus(self._to_path(self._path, pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The contents of a UTF-8 file."""
         stream = self._fs.open(self._to_path(self._path, name))

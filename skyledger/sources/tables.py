@@ -145,8 +145,8 @@ class Table:
         return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - set(self._current().folders))]
 
     def _current(self) -> _Version:
-        names = self._versions.names("[0-9]*.json")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version(0, self._buckets)
+        name = self._versions.last_name("[0-9]*.json")
+        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version(0, self._buckets)
 
     def _read(self, version: _Version, partitions: Collection[int] | None) -> DataFrame:
         if version.schema is None:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import Snapshot, snapshot
+from skyledger.operators.snapshots import Snapshot
 from skyledger.schemas import ROUTE
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import each_batch
+from skyledger.streaming.runner import detach, each_batch
 
 
 def answer_route_stream(requests: DataFrame, warehouse: Warehouse, overview: Snapshot) -> DataStreamWriter:
@@ -20,12 +20,10 @@ def answer_route_stream(requests: DataFrame, warehouse: Warehouse, overview: Sna
     """
 
     def append(new_requests: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-        # A batch must be read exactly once, even one that is stored already, for Spark to commit the state behind it.
-        asked = snapshot(new_requests)
-        answers = lookup_join(asked.rows, overview, ROUTE, like=asked).selectExpr(
+        answers = lookup_join(detach(new_requests, warehouse), overview, ROUTE).selectExpr(
             "request_id", *ROUTE, "coalesce(n_flights, 0) AS n_flights", "top_carrier", "route_avg_air_time"
         )
-        warehouse.table("route_answers").append(answers, batch)
+        warehouse.table("route_answers").append(answers.hint("rebalance"), batch)
 
     once = requests.where("kind = 'route'").select("request_id", *ROUTE).dropDuplicates(["request_id"])
     return each_batch(once, "route_answers", warehouse, append)

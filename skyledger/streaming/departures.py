@@ -42,10 +42,14 @@ def departure_windows(warehouse: Warehouse) -> DataFrame:
 
 def _add_to_windows(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     records = timed_records(legs.where("origin IS NOT NULL"), "sched_dep_time")
-    windowed = records.withColumn("window_start", F.window(minute_timestamp(F.col("minute")), _LENGTH, _SLIDE).start)
-    tallies = [f"{tally} AS {name}" for name, tally in _TALLIES.items()]
-    changes = windowed.withColumn("ym", month_of("window_start")).selectExpr(*_WINDOW_KEY, *tallies)
-    warehouse.table("departure_windows").merge(changes, _add_up, batch)
+    tallies = _in_windows(records).selectExpr(*_WINDOW_KEY, *(f"{tally} AS {name}" for name, tally in _TALLIES.items()))
+    table = warehouse.table("departure_windows")
+    table.merge(tallies, _add_up, batch, table.partitions_of(_in_windows(records.select("minute").distinct())))
+
+
+def _in_windows(records: DataFrame) -> DataFrame:
+    start = F.window(minute_timestamp(F.col("minute")), _LENGTH, _SLIDE).start
+    return records.withColumn("window_start", start).withColumn("ym", month_of("window_start"))
 
 
 def _add_up(tallies: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.concurrency import run_together
-from skyledger.operators.snapshots import snapshot
 from skyledger.operators.versions import last_write
 from skyledger.plans.loading.flights import accepted_lines, check_lines, merge_records, rejected_lines
 from skyledger.plans.loading.routes import add_to_routes
@@ -17,7 +16,7 @@ from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
 from skyledger.sources.lines import locate_lines
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import each_batch
+from skyledger.streaming.runner import detach, each_batch
 
 
 def maintain_flights(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -42,9 +41,8 @@ def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def _upsert_cells(changed: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    # A batch must be read exactly once, even one that is stored already, for Spark to commit the state behind it.
-    changes = snapshot(changed).rows
-    warehouse.table("airport_cells").merge(changes, partial(last_write, keys=AIRPORT_CELL, order=["n_versions"]), batch)
+    most_versions = partial(last_write, keys=AIRPORT_CELL, order=["n_versions"])
+    warehouse.table("airport_cells").merge(detach(changed, warehouse), most_versions, batch)
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:

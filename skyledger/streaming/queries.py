@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.snapshots import snapshot
 from skyledger.plans.routes.summary import route_overview
-from skyledger.schemas import AIRPORT_CELL, FLIGHT_DETAILS, FLIGHT_KEY, PUT_ORDER
-from skyledger.sources.datasets import read_input, read_legs
+from skyledger.schemas import AIRPORT_CELL, FLIGHT_DETAILS, FLIGHT_KEY, INPUT_SCHEMAS, PUT_ORDER
+from skyledger.sources.datasets import input_path, read_legs
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.answers import answer_route_stream
 from skyledger.streaming.departures import departure_windows, monitor_departures
 from skyledger.streaming.duty_periods import duty_periods, track_duty_periods
 from skyledger.streaming.loads import maintain_airport_cells, maintain_flights, maintain_routes
-from skyledger.streaming.runner import StreamJob, replay
+from skyledger.streaming.runner import StreamJob, catch_up, stream_archive
 from skyledger.streaming.stopovers import match_stopovers
 
-_ARRIVAL_ORDER = {"legs": "received_at", "airport_puts": "put_seq", "lookup_requests": "asked_at"}
-
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights table, kept current from a stream of records."""
@@ -60,4 +58,6 @@ def stream_through_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Warehouse:
-    return replay(read_input(spark, data_dir, name), _ARRIVAL_ORDER[name], job, Warehouse.scratch(spark))
+    warehouse = Warehouse.scratch(spark)
+    catch_up(job(stream_archive(spark, input_path(data_dir, name), INPUT_SCHEMAS[name]), warehouse))
+    return warehouse

@@ -1,14 +1,16 @@
-"""Connecting streams to the stored tables, and replaying archived records as a stream."""
+"""Connecting streams to the stored tables, and reading archived records as a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.operators.projections import no_rows
+from skyledger.operators.snapshots import snapshot
 from skyledger.scratch import scratch_path
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
@@ -21,35 +23,38 @@ def each_batch(
 ) -> DataStreamWriter:
     """Hand every micro-batch to ``store``, under a name with which the tables recognize one that is run again.
 
-    The stream's checkpoint lies in the warehouse, because its batch numbers and the tables belong together.
+    A job that is started again resumes from its checkpoint. That lies in the warehouse, because its batch numbers
+    and the tables belong together.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{job_name}")
     return writer.foreachBatch(lambda rows, number: store(rows, Batch(f"stream {job_name}", number), warehouse))
 
 
+def detach(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The output of a stateful micro-batch as ordinary rows.
+
+    Spark commits the state when the batch is read, so it must be read exactly once, even if it is stored already.
+    The union moves it to the warehouse's session, because that of a stateful stream has no adaptive execution.
+    """
+    return no_rows(warehouse.spark, rows.schema).union(snapshot(rows).rows)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a job from where it last stopped until it has taken all that has arrived."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(archive: DataFrame, arrival: str, job: StreamJob, warehouse: Warehouse, n_deliveries: int = 3) -> Warehouse:
-    """Fill a new warehouse by feeding archived rows to a streaming job in the order of the ``arrival`` column.
+def stream_archive(spark: SparkSession, path: str, schema: str, n_batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about ``n_batches`` micro-batches, for a backfill.
 
-    The job runs as a scheduler would run it: started for each delivery, and resumed from its checkpoint.
+    The table is read in place. Only if it has too few files to be spread over batches and cores is it first copied,
+    unchanged, into smaller ones.
     """
-    spark = archive.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    for delivery in _deliveries(archive, arrival, n_deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        catch_up(job(spark.readStream.schema(archive.schema).parquet(inbox), warehouse))
-    return warehouse
-
-
-def _deliveries(archive: DataFrame, arrival: str, n_deliveries: int) -> Iterator[DataFrame]:
-    """Cut the archive into consecutive parts of about equal size. ``arrival`` must not be null."""
-    shares = F.lit([part / n_deliveries for part in range(1, n_deliveries)]).cast("array<double>")
-    cuts = archive.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0] or []
-    bounds = [F.lit(cut).cast(archive.schema[arrival].dataType) for cut in cuts]
-    for lower, upper in pairwise([None, *bounds, None]):
-        part = archive if lower is None else archive.where(F.col(arrival) > lower)
-        yield part if upper is None else part.where(F.col(arrival) <= upper)
+    archive = spark.read.schema(schema).parquet(path)
+    n_rows, n_files = archive.select("_metadata.file_path").agg(F.count("*"), F.count_distinct("file_path")).first()
+    enough_files = n_batches * spark.sparkContext.defaultParallelism
+    if n_files < enough_files:
+        path = scratch_path(spark, "archive")
+        archive.write.option("maxRecordsPerFile", n_rows // enough_files + 1).parquet(path)
+        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)

@@ -14,7 +14,7 @@ from skyledger.streaming import loads
 from skyledger.streaming.answers import answer_route_stream
 from skyledger.streaming.departures import departure_windows, monitor_departures
 from skyledger.streaming.duty_periods import duty_periods, track_duty_periods
-from skyledger.streaming.runner import catch_up
+from skyledger.streaming.runner import catch_up, each_batch, stream_archive
 from skyledger.streaming.stopovers import match_stopovers
 from tests.support import (
     FLIGHT_HEADER,
@@ -105,6 +105,17 @@ def test_legs_are_matched_once_whichever_comes_first(feed):
     assert rows_of(matches, "first_seq", "second_seq", "stop_minutes") == [(1, 2, 30), (1, 4, 1), (3, 1, 45)]
 
 
+@pytest.mark.parametrize("n_files, is_copied", [(1, True), (30, False)])
+def test_an_archive_is_streamed_in_batches_and_if_possible_in_place(spark, warehouse, tmp_path, n_files, is_copied):
+    spark.range(300, numPartitions=n_files).write.parquet(str(tmp_path / "archive"))
+    stream = stream_archive(spark, str(tmp_path / "archive"), "id bigint").select("id", "_metadata.file_path")
+    batches = []
+    catch_up(each_batch(stream, "backfill", warehouse, lambda rows, *_: batches.append(rows.collect())))
+    assert len(batches) == 3
+    assert sorted(row.id for batch in batches for row in batch) == list(range(300))
+    assert (str(tmp_path) not in batches[0][0].file_path) == is_copied
+
+
 def test_each_file_is_loaded_once_by_its_own_header(spark, warehouse, tmp_path):
     def resume():
         catch_up(loads.append_flight_files(watch_lines(spark, str(inbox)), warehouse))
