@@ -16,6 +16,7 @@ from skyledger.plans.loading.resumable import ResumableFlightLoad
 from skyledger.plans.lookups import keyed
 from skyledger.session import build_session
 from skyledger.sources.airport_csv import airport_field_count, read_fixes
+from skyledger.sources.flight_csv import flight_field_count
 from skyledger.sources.lines import fetch_lines, lines_with_wrong_field_count, read_lines, search_lines, watch_lines
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.loads import append_flight_files
@@ -34,6 +35,7 @@ _ARGUMENTS = {
     "period": {"help": "YYYYMM or YYYYMMDD"},
     "origin": {"help": "code of the departure airport"},
     "dest": {"help": "code of the arrival airport"},
+    "kind": {"choices": ["airports", "flights"], "help": "which files to check"},
     "file": {"help": "name of one file in the source folder"},
     "numbers": {"nargs": "+", "type": int, "help": "line numbers; the header is 1"},
     "pattern": {"help": "regular expression"},
@@ -105,7 +107,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _malformed(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines whose field count differs from their header's."""
-    found = lines_with_wrong_field_count(read_lines(spark, args.source), airport_field_count())
+    field_count = airport_field_count() if args.kind == "airports" else flight_field_count()
+    found = lines_with_wrong_field_count(read_lines(spark, args.source, getattr(args, args.kind)), field_count)
     return found.orderBy("file_name", "line_no")
 
 
@@ -138,7 +141,7 @@ _COMMANDS: dict[str, tuple[_Command, list[str]]] = {
     "flights": (_flights, ["warehouse", "period"]),
     "route": (_route, ["warehouse", "origin", "dest"]),
     "export": (_export, ["warehouse", "target"]),
-    "malformed": (_malformed, ["source"]),
+    "malformed": (_malformed, ["source", "kind", "--airports", "--flights"]),
     "lines": (_lines, ["source", "file", "numbers"]),
     "search": (_search, ["source", "pattern"]),
     "query": (_query, ["name", "data_dir"]),

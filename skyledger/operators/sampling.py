@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.snapshots import Snapshot
 
+SPLIT_SETTING = "spark.skyledger.minRowsToSplit"
+_DEFAULT_MIN_ROWS_TO_SPLIT = 25_000
+
 SAMPLES_PER_SLICE = 8
 _SLICES_PER_PARTITION = 16
 # A key is hot when it would fill half a shuffle partition alone.
@@ -20,9 +23,13 @@ _SEED = 1
 def slice_sample(rows: DataFrame | Snapshot, columns: Sequence[str]) -> DataFrame:
     """Sample so that ``SAMPLES_PER_SLICE`` rows stand for one slice, a sixteenth of a shuffle partition.
 
-    The sample holds about 260,000 rows at most, whatever the size of the input.
+    The sample holds about 260,000 rows at most, whatever the size of the input. It is empty for an input below
+    ``spark.skyledger.minRowsToSplit``, which any task can take whole.
     """
     rows, n_rows = (rows.rows, rows.n_rows) if isinstance(rows, Snapshot) else (rows, rows.count())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    if n_rows < int(settings.get(SPLIT_SETTING, str(_DEFAULT_MIN_ROWS_TO_SPLIT))):
+        return rows.select(*columns).limit(0)
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     wanted = SAMPLES_PER_SLICE * min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     return rows.select(*columns).sample(fraction=min(1.0, wanted / max(n_rows, 1)), seed=_SEED)

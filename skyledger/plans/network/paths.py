@@ -23,6 +23,7 @@ def hops_from(legs: DataFrame, start: str) -> DataFrame:
         start,
         initial=F.expr("struct(0 AS hops, CAST(NULL AS STRING) AS previous_iata)"),
         extended=F.expr("struct(label.hops + 1 AS hops, origin AS previous_iata)"),
+        useful=F.expr("label IS NULL"),
     )
     return labels.select("iata", "label.*")
 
@@ -62,8 +63,8 @@ def _best_labels(
     """The smallest ``label`` that any path gives each ``iata`` (Bellman-Ford, from the changed airports only).
 
     ``extended`` is the label that an edge offers its destination, given its origin's; null if it cannot be taken.
-    ``useful`` says whether an edge could still improve its destination's label. The others are dropped after steps
-    2, 4, 8 and so on, which spares the many late steps, that change little, from reading all edges.
+    ``useful`` says whether an edge could still improve its destination's label. While the edges are many, the
+    others are dropped after steps 2, 4, 8 and so on, so that the late steps, which change little, also read little.
     """
     source = literal_rows(edges.rows.sparkSession, "iata", [start])
     state = snapshot(source.withColumns({"label": initial, "changed": F.lit(True)}))
@@ -77,6 +78,6 @@ def _best_labels(
         state = snapshot(best.select("iata", "best.*"), n_changed=F.count_if("changed"))
         if not state.metrics["n_changed"]:
             return state.rows.drop("changed")
-        if useful is not None and step > 1 and step.bit_count() == 1:
+        if useful is not None and not edges.fits_broadcast and step > 1 and step.bit_count() == 1:
             labelled = lookup_join(edges.rows, state.renamed(iata="dest"), ["dest"], like=edges)
             edges = spill(labelled.where(useful).select(*edges.rows.columns))

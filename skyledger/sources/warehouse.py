@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.schemas import FLIGHT_KEY, ROUTE, ROUTE_CARRIER
+from skyledger.schemas import ROUTE, ROUTE_CARRIER
 from skyledger.scratch import scratch_path
 from skyledger.sources.tables import Table
 
@@ -16,7 +16,7 @@ _RANKED_ROUTES = {"bucket_by": ROUTE, "sort_by": [*ROUTE, "carrier_rank"]}
 _LAYOUTS = {
     "airports": {"bucket_by": ["iata"], "sort_by": ["iata"]},
     "airport_cells": {"bucket_by": ["iata"], "sort_by": ["iata", "qualifier"]},
-    "flights": {"partition_by": "ym", "sort_by": FLIGHT_KEY},
+    "flights": {"partition_by": "ym", "sort_by": ["day_key"]},
     "staged_flight_lines": {"partition_by": "step"},
     "routes": _RANKED_ROUTES,
     "route_report": _RANKED_ROUTES,

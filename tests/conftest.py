@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.operators.sampling import SPLIT_SETTING
 from skyledger.operators.snapshots import BROADCAST_SETTING
 from skyledger.scratch import CHECKPOINT_SETTING
 from skyledger.session import build_session
@@ -13,7 +14,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session that splits hot keys however few rows there are, as it would in a large table."""
     settings = {
+        SPLIT_SETTING: "0",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",

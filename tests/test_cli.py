@@ -74,7 +74,8 @@ def test_an_export_keeps_the_later_of_two_flights_with_one_id(spark, shown, load
 
 def test_source_files_can_be_inspected(shown, source):
     broken = FILES["airports.csv"][3]
-    assert shown("malformed", source) == [["airports.csv", "4", "8", "7", broken]]
+    assert shown("malformed", source, "flights") == []
+    assert shown("malformed", source, "airports") == [["airports.csv", "4", "8", "7", broken]]
     assert shown("lines", source, "airports.csv", 4) == [["4", broken]]
     assert shown("search", source, "^2008,4,") == [["2008.csv", "2", FILES["2008.csv"][1]]]
 

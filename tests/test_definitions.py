@@ -19,6 +19,7 @@ WITH_LOOKUPS_OR_TIMES = [
     "batch_route_lookups",
     "carrier_network_components",
     "earliest_arrival",
+    "fewest_hops",
     "flight_details",
     "flights_airport_as_of",
     "load_flights",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.sampling import SPLIT_SETTING
 from skyledger.operators.windows import SplitWindow, last_known, next_row, previous_row, row_number, running_sum
 from tests.support import frame, rows_of
 
@@ -58,6 +59,16 @@ def test_a_hot_group_is_spread_over_many_slices(skewed):
     assert largest < skewed.where("key = 'hot'").count() / 5
 
 
+@pytest.mark.parametrize("n_rows, is_split", [(999, False), (1000, True)])
+def test_a_small_table_is_not_split(spark, n_rows, is_split):
+    session = spark.newSession()
+    session.conf.set(SPLIT_SETTING, "1000")
+    rows = session.range(n_rows)
+    numbered = SplitWindow(rows, [], ["id"]).apply(rows, number=row_number())
+    assert ("_slice" in numbered.columns) == is_split
+    assert rows_of(numbered, "id", "number") == [(number, number + 1) for number in range(n_rows)]
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 150, 5000])
 def test_first_rows_of_each_group(skewed, n_rows):
     numbered = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*ORDER)))
