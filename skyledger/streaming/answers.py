@@ -10,7 +10,7 @@ from skyledger.operators.snapshots import Snapshot
 from skyledger.schemas import ROUTE
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import detach, each_batch
+from skyledger.streaming.runner import each_new_row
 
 
 def answer_route_stream(requests: DataFrame, warehouse: Warehouse, overview: Snapshot) -> DataStreamWriter:
@@ -20,10 +20,10 @@ def answer_route_stream(requests: DataFrame, warehouse: Warehouse, overview: Sna
     """
 
     def append(new_requests: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-        answers = lookup_join(detach(new_requests, warehouse), overview, ROUTE).selectExpr(
+        answers = lookup_join(new_requests, overview, ROUTE).selectExpr(
             "request_id", *ROUTE, "coalesce(n_flights, 0) AS n_flights", "top_carrier", "route_avg_air_time"
         )
         warehouse.table("route_answers").append(answers.hint("rebalance"), batch)
 
-    once = requests.where("kind = 'route'").select("request_id", *ROUTE).dropDuplicates(["request_id"])
-    return each_batch(once, "route_answers", warehouse, append)
+    asked = requests.where("kind = 'route'").select("request_id", *ROUTE)
+    return each_new_row(asked, "route_answers", warehouse, append)

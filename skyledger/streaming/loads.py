@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +14,7 @@ from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
 from skyledger.sources.lines import locate_lines
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import detach, each_batch
+from skyledger.streaming.runner import each_batch, each_new_row
 
 
 def maintain_flights(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -31,8 +29,7 @@ def maintain_routes(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def maintain_airport_cells(puts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each cell's newest write and its number of versions in ``airport_cells``. A redelivery counts once."""
-    cells = last_write(puts.dropDuplicates(["put_seq"]), AIRPORT_CELL, PUT_ORDER, n_versions=F.count("*"))
-    return each_batch(cells, "airport_cells", warehouse, _upsert_cells).outputMode("update")
+    return each_new_row(puts, "airport_cells", warehouse, _upsert_cells)
 
 
 def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -40,9 +37,11 @@ def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return each_batch(lines, "flight_files", warehouse, _append_files)
 
 
-def _upsert_cells(changed: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    most_versions = partial(last_write, keys=AIRPORT_CELL, order=["n_versions"])
-    warehouse.table("airport_cells").merge(detach(changed, warehouse), most_versions, batch)
+def _upsert_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+    def newest(versions: DataFrame) -> DataFrame:
+        return last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions"))
+
+    warehouse.table("airport_cells").merge(puts.withColumn("n_versions", F.lit(1)), newest, batch)
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:

@@ -16,11 +16,10 @@ from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
 
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
+BatchStore = Callable[[DataFrame, Batch, Warehouse], None]
 
 
-def each_batch(
-    stream: DataFrame, job_name: str, warehouse: Warehouse, store: Callable[[DataFrame, Batch, Warehouse], None]
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, job_name: str, warehouse: Warehouse, store: BatchStore) -> DataStreamWriter:
     """Hand every micro-batch to ``store``, under a name with which the tables recognize one that is run again.
 
     A job that is started again resumes from its checkpoint. That lies in the warehouse, because its batch numbers
@@ -30,13 +29,23 @@ def each_batch(
     return writer.foreachBatch(lambda rows, number: store(rows, Batch(f"stream {job_name}", number), warehouse))
 
 
-def detach(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The output of a stateful micro-batch as ordinary rows.
+def each_new_row(stream: DataFrame, job_name: str, warehouse: Warehouse, store: BatchStore) -> DataStreamWriter:
+    """Like ``each_batch``, but ``store`` gets each distinct row once, however often and late it is delivered.
 
-    Spark commits the state when the batch is read, so it must be read exactly once, even if it is stored already.
-    The union moves it to the warehouse's session, because that of a stateful stream has no adaptive execution.
+    Spark's state store remembers the rows. ``dropDuplicates`` would send all copies of a row to one task, whereas
+    an aggregation merges them before the shuffle. The clock stands still during a batch, so a row is new if it was
+    first and last seen at the same time.
     """
-    return no_rows(warehouse.spark, rows.schema).union(snapshot(rows).rows)
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    flagged = sightings.agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
+
+    def store_new(rows: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+        # Reading the batch commits its state, so it is read exactly once, even if the tables have it already.
+        new_rows = snapshot(rows.where("_is_new").drop("_is_new")).rows
+        # The union moves the rows to the warehouse's session; that of a stateful stream lacks adaptive execution.
+        store(no_rows(warehouse.spark, new_rows.schema).union(new_rows), batch, warehouse)
+
+    return each_batch(flagged, job_name, warehouse, store_new).outputMode("update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
