@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import SAMPLES_OF_HOT_KEY, SAMPLES_PER_SLICE, slice_sample
 from skyledger.operators.snapshots import Snapshot, snapshot
+from skyledger.schemas import ROUTE
 
 
 def lookup_join(
@@ -34,6 +35,18 @@ def lookup_join(
     return _salted_join(facts, lookup.rows, list(on), how, slice_sample(facts if like is None else like, on))
 
 
+def with_both_ends(
+    routes: DataFrame, places: DataFrame | Snapshot, key: str = "iata", *, like: DataFrame | Snapshot | None = None
+) -> DataFrame:
+    """Look up ``origin`` and ``dest`` by the ``key`` of ``places``, and add its other columns under those prefixes."""
+    if not isinstance(places, Snapshot):
+        places = snapshot(places)
+    for end in ROUTE:
+        names = {name: f"{end}_{name}" for name in places.rows.columns} | {key: end}
+        routes = lookup_join(routes, places.renamed(**names), [end], like=like)
+    return routes
+
+
 def without_matches(totals: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti join for aggregated rows.
 

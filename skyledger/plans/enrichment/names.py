@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import snapshot
+from skyledger.operators.joins import lookup_join, with_both_ends
 from skyledger.plans.records import current_airports, current_flights, tail_models
-from skyledger.schemas import FLIGHT_KEY, ROUTE
+from skyledger.schemas import FLIGHT_KEY
 
 
 def with_carrier_name(rows: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -20,15 +19,6 @@ def with_model(rows: DataFrame, planes: DataFrame, *, like: DataFrame | None = N
     return lookup_join(rows, tail_models(planes), ["tail_num"], like=like)
 
 
-def with_both_ends(rows: DataFrame, airports: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-    """Join one row per ``iata`` to both ends of a route, prefixing its columns with ``origin_`` and ``dest_``."""
-    measured = snapshot(airports)
-    for end in ROUTE:
-        names = {name: f"{end}_{name}" for name in airports.columns} | {"iata": end}
-        rows = lookup_join(rows, measured.renamed(**names), [end], like=like)
-    return rows
-
-
 def describe_flights(legs: DataFrame, register: DataFrame, carriers: DataFrame, planes: DataFrame) -> DataFrame:
     """One flat row per flight with its airline, airports, cities and aircraft model."""
     flights = with_carrier_name(current_flights(legs, "tail_num").select("seq", *FLIGHT_KEY, "tail_num"), carriers)

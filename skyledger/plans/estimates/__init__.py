@@ -1 +1 @@
-"""Sketches that size up a very large load in one pass."""
+"""Sketches and counts that size up a very large load in one pass."""

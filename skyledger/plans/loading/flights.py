@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import with_date_keys
 from skyledger.operators.concurrency import run_together
-from skyledger.operators.snapshots import snapshot
+from skyledger.operators.snapshots import snapshot, spill
 from skyledger.operators.versions import last_write
 from skyledger.operators.windows import SplitWindow
 from skyledger.plans.records import key_fault, keyed_records
@@ -44,7 +44,12 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
     return with_date_keys(checked.where("reason IS NULL").drop("reason", "line", "well_formed"))
 
 
-def load_flight_lines(checked: DataFrame, warehouse: Warehouse) -> Table:
+def load_flight_files(lines: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the table with the flights in ``lines``, which are parsed once for the table and its quarantine."""
+    return store_checked_lines(spill(check_lines(lines)).rows, warehouse)
+
+
+def store_checked_lines(checked: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the flights among ``check_lines``. Rejected lines go to ``flight_line_quarantine``."""
     run_together(
         warehouse.spark,
@@ -57,7 +62,7 @@ def load_flight_lines(checked: DataFrame, warehouse: Warehouse) -> Table:
 def try_flight_files(lines: DataFrame, records_per_file: int, warehouse: Warehouse) -> Table:
     """Run the load on the first lines of each file only. The stored positions are line numbers."""
     heads = head_lines(lines, records_per_file).selectExpr("file_name", "line_no AS position", "line")
-    return load_flight_lines(check_lines(snapshot(heads).rows), warehouse)
+    return store_checked_lines(check_lines(snapshot(heads).rows), warehouse)
 
 
 def store_flights(legs: DataFrame, warehouse: Warehouse) -> Table:

@@ -47,7 +47,7 @@ def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flight files; the last record of each flight wins."""
-    stored = flights.load_flight_lines(flights.check_lines(_flight_lines(spark, data_dir)), Warehouse.scratch(spark))
+    stored = flights.load_flight_files(_flight_lines(spark, data_dir), Warehouse.scratch(spark))
     return stored.read().select(*FLIGHT_KEY, *FLIGHT_DETAILS, "ym", flight_id())
 
 

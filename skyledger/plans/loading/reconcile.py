@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.concurrency import run_together
 from skyledger.operators.snapshots import spill
 from skyledger.plans.loading.airports import load_airport_files
-from skyledger.plans.loading.flights import check_lines, load_flight_lines
+from skyledger.plans.loading.flights import check_lines, store_checked_lines
 from skyledger.plans.loading.routes import store_routes
 from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, RECORD_COLUMNS, ROUTE
 from skyledger.sources.flight_csv import well_formed_records
@@ -28,7 +28,7 @@ def load_all(airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame
     run_together(
         warehouse.spark,
         lambda: load_airport_files(airport_lines, fixes, warehouse),
-        lambda: load_flight_lines(checked, warehouse),
+        lambda: store_checked_lines(checked, warehouse),
         lambda: store_routes(records, warehouse),
     )
     report = warehouse.table("reconciliation")

@@ -1,43 +1,53 @@
-"""Which carriers make up time in the air: a least-squares fit of the arrival delay for each."""
+"""Which carriers make up time in the air: a least-squares fit of the arrival delay for each.
+
+Below, ``a`` is the departure delay, ``b`` the distance and ``y`` the arrival delay. Two letters name a covariance.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this share of a variance, what remains after a subtraction is rounding error.
-_NEGLIGIBLE = 1e-12
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.snapshots import snapshot
+
+_FIT = ["carrier", "n_flights", "intercept", "per_delay_minute", "per_mile"]
+
+# Inputs whose squared correlation is this close to 1 differ by rounding only.
+_COLLINEAR = 1e-12
+# A fit that leaves less than this share of the variance has too few digits left for its error.
+_NEARLY_PERFECT = 1e-5
 
 
 def fit_arrival_delays(flights: DataFrame, min_flights: int = 30) -> DataFrame:
-    """Per carrier, ``arr_delay`` as a constant plus multiples of ``dep_delay`` and ``distance``, with its error.
+    """Per carrier, ``arr_delay`` as a constant plus multiples of ``dep_delay`` and ``distance``, with its ``rmse``.
 
-    One aggregation gives the means and covariances of all carriers, and the solution follows from them. The
-    figures are null where it is not unique, as for a carrier that flies a single distance.
+    One aggregation gives the means and covariances of all carriers, and the solution follows from them. The figures
+    are null where it is not unique, as for a carrier that flies a single distance. Only the errors of nearly perfect
+    fits, which one extreme flight can cause, take a second pass.
     """
-    moments = (
-        flights.selectExpr("carrier", "dep_delay AS a", "distance AS b", "arr_delay AS y")
-        .dropna()
-        .groupBy("carrier")
-        .agg(
-            F.count("*").alias("n_flights"),
-            *(F.avg(name).alias(name) for name in "aby"),
-            *(F.covar_pop(*pair).alias(pair) for pair in ("aa", "ab", "bb", "ay", "by", "yy")),
-        )
-        .where(F.col("n_flights") >= min_flights)
+    points = flights.selectExpr("carrier", "dep_delay AS a", "distance AS b", "arr_delay AS y").dropna()
+    moments = points.groupBy("carrier").agg(
+        F.count("*").alias("n_flights"),
+        *(F.avg(name).alias(f"mean_{name}") for name in "aby"),
+        *(F.covar_pop(*pair).alias(pair) for pair in ("aa", "ab", "bb", "ay", "by", "yy")),
     )
+    lacks_error = F.expr("intercept IS NOT NULL AND rmse IS NULL")
+    fits = snapshot(_solve(moments.where(F.col("n_flights") >= min_flights)), n_lacking=F.count_if(lacks_error))
+    if not fits.metrics["n_lacking"]:
+        return fits.rows
+    fitted = lookup_join(points, fits.part(fits.rows.where(lacks_error)), ["carrier"], "inner")
+    rmse = F.expr("sqrt(avg(pow(y - intercept - per_delay_minute * a - per_mile * b, 2))) AS rmse")
+    return fits.rows.where(~lacks_error).unionByName(fitted.groupBy(*_FIT).agg(rmse))
+
+
+def _solve(moments: DataFrame) -> DataFrame:
     solved = moments.selectExpr(
         "*",
-        f"IF(aa * bb - ab * ab > {_NEGLIGIBLE} * aa * bb, aa * bb - ab * ab, NULL) AS determinant",
+        f"IF(aa * bb - ab * ab > {_COLLINEAR} * aa * bb, aa * bb - ab * ab, NULL) AS determinant",
         "(bb * ay - ab * by) / determinant AS per_delay_minute",
         "(aa * by - ab * ay) / determinant AS per_mile",
+        "mean_y - per_delay_minute * mean_a - per_mile * mean_b AS intercept",
         "yy - per_delay_minute * ay - per_mile * by AS unexplained",
     )
-    return solved.selectExpr(
-        "carrier",
-        "n_flights",
-        "y - per_delay_minute * a - per_mile * b AS intercept",
-        "per_delay_minute",
-        "per_mile",
-        f"sqrt(IF(unexplained < {_NEGLIGIBLE} * yy, 0, unexplained)) AS rmse",
-    )
+    return solved.selectExpr(*_FIT, f"IF(unexplained > {_NEARLY_PERFECT} * yy, sqrt(unexplained), NULL) AS rmse")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.snapshots import snapshot
-from skyledger.plans.network.contraction import both_ways, contract, final_groups
+from skyledger.plans.network.contraction import both_ways, final_groups, merge_nodes
 from skyledger.plans.records import route_records
 from skyledger.schemas import ROUTE
 
@@ -34,6 +34,6 @@ def _connected_groups(links: DataFrame) -> DataFrame:
     edges, groupings = snapshot(links.distinct()), []
     while True:
         groupings.append(snapshot(edges.rows.groupBy(F.col("origin").alias("node")).agg(lowest)))
-        edges = snapshot(contract(edges, groupings[-1]).where("origin <> dest").distinct())
+        edges = snapshot(merge_nodes(edges, groupings[-1]).where("origin <> dest").distinct())
         if not edges.n_rows:
             return final_groups(groupings)

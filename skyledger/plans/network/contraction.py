@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, with_both_ends
 from skyledger.operators.snapshots import Snapshot
 from skyledger.schemas import ROUTE
 
@@ -21,14 +21,10 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 def with_node_columns(edges: Snapshot, nodes: Snapshot) -> DataFrame:
     """Add the columns of both ends, prefixed with ``origin_`` and ``dest_``."""
-    rows = edges.rows
-    for end in ROUTE:
-        names = {name: f"{end}_{name}" for name in nodes.rows.columns} | {"node": end}
-        rows = lookup_join(rows, nodes.renamed(**names), [end], "inner", like=edges)
-    return rows
+    return with_both_ends(edges.rows, nodes, "node", like=edges)
 
 
-def contract(edges: Snapshot, grouping: Snapshot) -> DataFrame:
+def merge_nodes(edges: Snapshot, grouping: Snapshot) -> DataFrame:
     """The edges with each end replaced by its group. Loops and parallel edges remain."""
     ends = [f"{end}_group AS {end}" for end in ROUTE]
     return with_node_columns(edges, grouping).selectExpr(*ends, *_attributes(edges.rows))

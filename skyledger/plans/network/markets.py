@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.aggregates import top_value
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.snapshots import Snapshot, snapshot
-from skyledger.plans.network.contraction import both_ways, contract, final_groups, with_node_columns
+from skyledger.plans.network.contraction import both_ways, final_groups, merge_nodes, with_node_columns
 from skyledger.plans.records import route_records
 from skyledger.schemas import ROUTE
 
@@ -33,7 +33,7 @@ def find_markets(legs: DataFrame, min_gain: float = 0.02) -> DataFrame:
         groupings.append(grouping)
         if not improved:
             break
-        edges = _weighted(contract(edges, grouping))
+        edges = _weighted(merge_nodes(edges, grouping))
     return _describe(snapshot(final_groups(groupings).select("node", "degree", "group")), routes)
 
 

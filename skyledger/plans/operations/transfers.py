@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import MINUTES_PER_DAY
-from skyledger.operators.joins import lookup_join, without_matches
+from skyledger.operators.joins import lookup_join, with_both_ends, without_matches
 from skyledger.operators.snapshots import snapshot
-from skyledger.plans.enrichment.names import with_both_ends
 from skyledger.plans.lookups.batch import distinct_requests
 from skyledger.plans.records import MIN_TRANSFER_MINUTES, current_flights, route_links, with_flown_times
 from skyledger.schemas import ROUTE
@@ -76,8 +75,9 @@ def one_stop_alternatives(requests: DataFrame, legs: DataFrame) -> DataFrame:
     asked = distinct_requests(requests, "route", *ROUTE).where("origin <> dest")
     unlinked = without_matches(asked.groupBy(*ROUTE).agg(F.count("*").alias("n_requests")), direct, ROUTE)
 
-    sized = with_both_ends(unlinked, degrees, like=requests).withColumn("leaves", F.expr("origin_n_out <= dest_n_in"))
-    starts = snapshot(sized.selectExpr(*unlinked.columns, "IF(leaves, origin, dest) AS iata", "leaves"))
+    sized = with_both_ends(unlinked, links.part(degrees), like=requests)
+    directed = sized.withColumn("leaves", F.col("origin_n_out") <= F.col("dest_n_in"))
+    starts = snapshot(directed.selectExpr(*unlinked.columns, "IF(leaves, origin, dest) AS iata", "leaves"))
     halfway = lookup_join(starts.rows, links, ["iata", "leaves"], like=starts).selectExpr(
         *unlinked.columns, "IF(leaves, dest, origin) AS iata", "NOT leaves AS leaves", "via", "minutes AS first_minutes"
     )

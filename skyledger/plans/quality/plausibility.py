@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.aggregates import top_value
 from skyledger.functions.geo import great_circle_miles
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, with_both_ends
 from skyledger.operators.quantiles import value_counts, with_median
 from skyledger.operators.windows import SplitWindow, running_sum
-from skyledger.plans.enrichment.names import with_both_ends
 from skyledger.plans.records import current_flights, keyed_records, located_airports, route_records, with_flown_times
 from skyledger.schemas import ROUTE
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.plans.enrichment.names import with_both_ends, with_carrier_name, with_model
+from skyledger.operators.joins import with_both_ends
+from skyledger.plans.enrichment.names import with_carrier_name, with_model
 from skyledger.plans.records import current_airports
 from skyledger.plans.routes.summary import add_totals, rank_carriers, route_totals
 from skyledger.schemas import ROUTE_CARRIER

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import plain_int
 from skyledger.operators.projections import select_once
+from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import HEADER_NAMES, RECORD_COLUMNS, TEXT_COLUMNS
 from skyledger.sources.lines import below_header
@@ -56,7 +57,10 @@ def well_formed_records(parsed: DataFrame) -> DataFrame:
 
 
 def as_legs(lines: DataFrame) -> DataFrame:
-    """The well-formed lines in the form that the reports take: typed, and numbered by ``seq`` in load order."""
+    """The well-formed lines in the form that the reports take: typed, and numbered by ``seq`` in load order.
+
+    They are parsed now and kept in the shared folder, ready for any number of jobs.
+    """
     records = well_formed_records(parse_flight_lines(lines, list(HEADER_NAMES)))
     load_order = SplitWindow(lines, [], ["file_name", "position"])
-    return load_order.apply(records, seq=row_number()).select("seq", *HEADER_NAMES)
+    return spill(load_order.apply(records, seq=row_number()).select("seq", *HEADER_NAMES)).rows

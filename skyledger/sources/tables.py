@@ -6,7 +6,8 @@ stopped job leaves the previous version intact, and a DataFrame that was read ea
     <table>/data/write=<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/0000000001.json
 
-A table has one writer at a time. Nothing is ever deleted; ``stale_folders`` tells a retention job what can go.
+A table has one writer at a time. Nothing is ever deleted here: a retention job may remove the ``stale_folders`` and
+all version files but the last.
 """
 
 from __future__ import annotations
@@ -139,6 +140,12 @@ class Table:
         touched = self.partitions_of(changes) if touched is None else touched
         self.replace_partitions(reduce(self.read(touched).unionByName(changes)), touched, batch)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small appends as full files. The table still knows the batches that it took."""
+        version = self._current()
+        rows = self.read() if self._sort_by else self.read().hint("rebalance")
+        self._publish(rows, _Version(version.number, version.buckets, progress=version.progress), None)
+
     def stale_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask while no job is writing the table."""
         written = [folder for write in Folder(self.spark, f"{self.path}/data").names() for folder in self._list(write)]

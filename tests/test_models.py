@@ -95,6 +95,15 @@ def test_a_fit_is_null_when_it_is_not_unique_and_exact_when_the_data_is(spark):
     assert_same_rows(fits.collect(), expected)
 
 
+def test_one_extreme_flight_does_not_swamp_the_error_of_a_fit(spark):
+    points = np.array([*((n, 100 + n * n, n + n % 7) for n in range(40)), (2 * 10**9, 300, 2 * 10**9)])
+    inputs = np.column_stack([np.ones(len(points)), points[:, :2]])
+    residual = np.linalg.lstsq(inputs / inputs.max(axis=0), points[:, 2])[1][0]
+    rows = [(*point, "WX") for point in points.tolist()]
+    fit = fit_arrival_delays(frame(spark, "dep_delay int, distance int, arr_delay int, carrier string", rows)).first()
+    assert fit.rmse == pytest.approx(np.sqrt(residual / len(points)), rel=1e-6)
+
+
 def test_route_clusters_are_compact_and_numbered_by_traffic(spark, sample_dir):
     routes = queries.route_clusters(spark, sample_dir).toPandas()
     features = routes[["avg_air_time", "avg_arr_delay"]].assign(traffic=np.log(routes.n_flights))

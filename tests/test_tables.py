@@ -46,6 +46,15 @@ def test_each_batch_is_taken_once(spark, table):
     assert table.progress() == {"feed": 1, "other": 0}
 
 
+def test_compacting_keeps_the_rows_and_the_batches_in_fewer_files(spark, table):
+    table.append(frame(spark, SCHEMA, [("c", 3, 200701)]), Batch("feed"))
+    before = table.read()
+    table.compact()
+    assert rows_of(table.read()) == rows_of(before)
+    assert (len(before.inputFiles()), len(table.read().inputFiles())) == (3, 2)
+    assert table.has_taken(Batch("feed"))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     key = "IF(id = 8, raise_error('executor lost'), 'a') AS key"
     failing = spark.range(9).selectExpr(key, "9 AS seq", "200701 AS ym")
