@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import SAMPLES_OF_HOT_KEY, SAMPLES_PER_SLICE, slice_sample
@@ -32,7 +34,36 @@ def lookup_join(
         lookup = snapshot(lookup)
     if lookup.fits_broadcast:
         return facts.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(facts, lookup.rows, list(on), how, slice_sample(facts if like is None else like, on))
+    salting = _Salting(facts if like is None else like, on)
+    return salting.join(salting.spread(facts), lookup.rows, how)
+
+
+@contextmanager
+def repeated_lookups(facts: Snapshot, on: Sequence[str]) -> Iterator[Callable[[Snapshot], DataFrame]]:
+    """An inner ``lookup_join`` for a loop in which only the lookup changes.
+
+    The facts are salted, shuffled and sorted once, when a lookup is first too large to broadcast, and stay cached
+    until the block ends.
+    """
+    cleanup = ExitStack()
+
+    @cache
+    def arranged() -> tuple[_Salting, DataFrame]:
+        salting = _Salting(facts, on)
+        spread = salting.spread(facts.rows).repartition(*salting.keys).sortWithinPartitions(*salting.keys).persist()
+        cleanup.callback(spread.unpersist)
+        # Spark knows how a cached table is partitioned only once it is filled.
+        spread.count()
+        return salting, spread
+
+    def join(lookup: Snapshot) -> DataFrame:
+        if lookup.fits_broadcast:
+            return lookup_join(facts.rows, lookup, on, "inner")
+        salting, spread = arranged()
+        return salting.join(spread, lookup.rows, "inner")
+
+    with cleanup:
+        yield join
 
 
 def with_both_ends(
@@ -56,20 +87,25 @@ def without_matches(totals: DataFrame, other: DataFrame, on: Sequence[str]) -> D
     return totals.join(matches, list(on), "left").where("_matched IS NULL").drop("_matched")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, sample: DataFrame) -> DataFrame:
-    """Spread each hot key over as many salts as it fills slices, and copy only its lookup rows to each."""
-    key_hash = F.xxhash64(*on)
-    frequent = sample.groupBy(key_hash.alias("_key")).count().where(F.col("count") >= SAMPLES_OF_HOT_KEY)
-    # The bounded sample can hold only a few thousand hot keys, so they are safe to broadcast.
-    hot = snapshot(frequent.selectExpr("_key", f"INT(count / {SAMPLES_PER_SLICE}) AS _salts"))
-    if not hot.n_rows:
-        return facts.join(lookup.hint("merge"), on, how)
+class _Salting:
+    """Gives each hot key as many salts as it fills slices. Only the lookup rows of those keys are copied."""
+
+    def __init__(self, like: DataFrame | Snapshot, on: Sequence[str]):
+        self.keys = [*on, "_salt"]
+        self._key_hash = F.xxhash64(*on).alias("_key")
+        frequent = slice_sample(like, on).groupBy(self._key_hash).count().where(F.col("count") >= SAMPLES_OF_HOT_KEY)
+        self._hot = snapshot(frequent.selectExpr("_key", f"INT(count / {SAMPLES_PER_SLICE}) AS _salts")).rows
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Salt the facts by their contents, so that a task that is run again sends each row to the same place."""
+        return self._salted(facts, F.pmod(F.hash(*facts.columns), "_salts"))
 
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", key_hash).join(F.broadcast(hot.rows), "_key", "left").drop("_key")
+    def join(self, spread: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join spread facts to a lookup with a shuffle, whatever Spark estimates its size to be."""
+        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        return spread.join(copied.hint("merge"), self.keys, how).drop("_salt")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from the row's contents, so a task that is run again sends each row to the same place.
-    spread = with_salts(facts).withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        # The bounded sample can hold only a few thousand hot keys, so they are safe to broadcast.
+        counted = rows.select("*", self._key_hash).join(F.broadcast(self._hot), "_key", "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")

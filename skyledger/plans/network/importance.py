@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import repeated_lookups
 from skyledger.operators.snapshots import Snapshot, snapshot
 from skyledger.plans.records import route_counts
 
@@ -13,20 +13,21 @@ from skyledger.plans.records import route_counts
 def pagerank(legs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each airport's ``score``; they add up to 1. An airport without departures passes its score to all evenly."""
     routes = snapshot(route_counts(legs))
-    ends = routes.rows.selectExpr("stack(2, origin, n_records, dest, 0L) AS (iata, n_leaving)")
     # Until the end, scores are scaled to a mean of 1.
-    airports = _scored(ends.groupBy("iata").agg(F.expr("sum(n_leaving) AS n_leaving"), F.expr("1D AS score")))
+    airports = _scored(routes.rows.selectExpr("stack(2, origin, n_records, dest, 0L) AS (iata, n_leaving)"), F.lit(1.0))
     n_airports = max(airports.n_rows, 1)
 
-    for _ in range(iterations):
-        flows = lookup_join(routes.rows, airports.renamed(iata="origin"), ["origin"], "inner", like=routes)
-        passed = flows.selectExpr("dest AS iata", "0L AS n_leaving", "score * n_records / n_leaving AS received")
-        everyone = airports.rows.selectExpr("iata", "n_leaving", "0D AS received")
-        floor = 1 - damping + damping * airports.metrics["stranded"] / n_airports
-        score = (floor + damping * F.sum("received")).alias("score")
-        airports = _scored(passed.union(everyone).groupBy("iata").agg(F.expr("sum(n_leaving) AS n_leaving"), score))
+    with repeated_lookups(routes, ["origin"]) as routes_from:
+        for _ in range(iterations):
+            flows = routes_from(airports.renamed(iata="origin"))
+            passed = flows.selectExpr("dest AS iata", "0L AS n_leaving", "score * n_records / n_leaving AS received")
+            everyone = airports.rows.selectExpr("iata", "n_leaving", "0D AS received")
+            floor = 1 - damping + damping * airports.metrics["stranded"] / n_airports
+            airports = _scored(passed.union(everyone), floor + damping * F.sum("received"))
     return airports.rows.select("iata", (F.col("score") / n_airports).alias("score"))
 
 
-def _scored(airports: DataFrame) -> Snapshot:
+def _scored(rows: DataFrame, score: Column) -> Snapshot:
+    """One row per airport with its aggregate ``score``, and the total that is ``stranded`` at dead ends."""
+    airports = rows.groupBy("iata").agg(F.expr("sum(n_leaving) AS n_leaving"), score.alias("score"))
     return snapshot(airports, stranded=F.expr("coalesce(sum(IF(n_leaving = 0, score, NULL)), 0D)"))

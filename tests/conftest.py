@@ -28,10 +28,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_cluster(spark):
-    """A session in which nothing is small enough to broadcast, and whose other settings are not the usual ones."""
+    """A session in which nothing is small enough to broadcast or coalesce, and with unusual other settings."""
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "7")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup_join, without_matches
+from skyledger.operators.joins import lookup_join, repeated_lookups, without_matches
+from skyledger.operators.snapshots import snapshot
 from tests.support import frame, plan_of, rows_of
 
 LOOKUP = [(0, "hot"), (0, "hot too"), (1, None), (7, "cold"), (None, "no key"), (99, "unused")]
@@ -29,6 +32,22 @@ def test_a_large_lookup_is_joined_on_salted_keys(large_cluster):
     assert "SortMergeJoin" in plan and "_salt" in plan
 
 
+def test_salting_evens_out_the_tasks(large_cluster):
+    facts, lookup = tables(large_cluster)
+    sizes = lookup_join(facts, lookup, ["key"], "left_semi").groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(sizes)) < facts.where("key = 0").count() / 2
+
+
+def test_a_loop_shuffles_only_the_lookup_and_leaves_nothing_cached(large_cluster):
+    facts, lookup = tables(large_cluster)
+    with repeated_lookups(snapshot(facts), ["key"]) as join:
+        joined = join(snapshot(lookup))
+        above_the_cache = re.search(r"SortMergeJoin(.*?)InMemoryTableScan", plan_of(joined), re.DOTALL).group(1)
+        assert "Exchange" not in above_the_cache and "Sort" not in above_the_cache
+        assert rows_of(joined) == rows_of(facts.join(lookup, "key"))
+    assert "InMemory" not in plan_of(joined.select("id"))
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(*tables(spark), ["key"], "full")

@@ -40,7 +40,8 @@ def test_a_traveller_needs_time_to_change_but_not_to_start(spark):
     ]
 
 
-def test_pagerank_equals_the_matrix_iteration_with_loops_dead_ends_and_sources(spark):
+@pytest.mark.parametrize("session", ["spark", "large_cluster"])
+def test_pagerank_equals_the_matrix_iteration_with_loops_dead_ends_and_sources(request, session):
     pairs = ["AB", "AB", "AC", "BA", "BB", "CD", "EA", "EF"]
     codes = sorted(set("".join(pairs)))
     weights = np.array([[pairs.count(origin + dest) for dest in codes] for origin in codes], dtype=float)
@@ -48,7 +49,7 @@ def test_pagerank_equals_the_matrix_iteration_with_loops_dead_ends_and_sources(s
     scores = np.full(len(codes), 1 / len(codes))
     for _ in range(20):
         scores = 0.15 / len(codes) + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    found = dict(rows_of(pagerank(routes(spark, [*pairs, ("A", None)]))))
+    found = dict(rows_of(pagerank(routes(request.getfixturevalue(session), [*pairs, ("A", None)]))))
     assert found == pytest.approx(dict(zip(codes, scores)), rel=1e-12)
 
 
