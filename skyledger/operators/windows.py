@@ -11,6 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.window import WindowSpec
 from skyledger.operators.sampling import SAMPLES_OF_HOT_KEY, SAMPLES_PER_SLICE, slice_sample
 from skyledger.operators.snapshots import Snapshot
 
-_SLICE = "_slice"
+_window_numbers = count()
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -101,16 +102,17 @@ class SplitWindow:
     """
 
     def __init__(self, like: DataFrame | Snapshot, keys: Sequence[str], order: Sequence[str]):
+        self.slice_column = f"_slice_{next(_window_numbers)}"
         self._keys = list(keys)
         self._order = list(order)
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
         sample = slice_sample(like, [*keys, *order])
         self._cut_type = sample.schema
         self._large_groups, self._cuts = _choose_cuts(sample, self._group)
-        self._window = Window.partitionBy(*keys, *([_SLICE] if self._cuts else [])).orderBy(*order)
+        self._window = Window.partitionBy(*keys, *([self.slice_column] if self._cuts else [])).orderBy(*order)
 
     def apply(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add one column per function. A helper column may remain, which lets further calls share the shuffle."""
+        """Add one column per function. ``slice_column`` may remain, which lets further calls share the shuffle."""
         own = {name: function.within_slice(self._window) for name, function in functions.items()}
         if not self._cuts:
             return rows.withColumns(own)
@@ -128,30 +130,31 @@ class SplitWindow:
             earlier = F.coalesce(f"_carried.{number}", F.lit(0))
             rows = self._with_carried(sliced, sliced, {number: numbering}).where(earlier < n_rows)
             own += earlier
-        return rows.withColumn(number, own).where(F.col(number) <= n_rows).drop(_SLICE, "_carried")
+        return rows.withColumn(number, own).where(F.col(number) <= n_rows).drop(self.slice_column, "_carried")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the number of cuts at or below each row: a binary search, one compiled projection per level."""
-        if _SLICE in rows.columns:
+        name = self.slice_column
+        if name in rows.columns:
             return rows
-        rows = rows.withColumns({"_value": F.struct(*self._cut_type.names), _SLICE: F.lit(0)})
+        rows = rows.withColumns({"_value": F.struct(*self._cut_type.names), name: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
             pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)], default=str)
-            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._cut_type)), _SLICE)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(pivot <= F.col("_value"), 1).otherwise(0))
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._cut_type)), name)
+            rows = rows.withColumn(name, F.col(name) * 2 + F.when(pivot <= F.col("_value"), 1).otherwise(0))
         return rows.drop("_value")
 
     def _with_carried(self, rows: DataFrame, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         order = F.struct(*self._order)
         summaries = (
             sliced.where(self._group.isin(self._large_groups))
-            .groupBy(_SLICE, *self._keys)
+            .groupBy(self.slice_column, *self._keys)
             .agg(*(function.slice_summary(order).alias(name) for name, function in functions.items()))
         )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        slices = Window.partitionBy(*self._keys).orderBy(self.slice_column)
         carried = F.struct(*(f.across_slices(F.col(name), slices).alias(name) for name, f in functions.items()))
         # Inside a struct, null keys match each other as they do in a window.
-        place = F.struct(_SLICE, *self._keys)
+        place = F.struct(self.slice_column, *self._keys)
         # One row per slice of a large group, and the size of the sample bounds the number of both.
         per_slice = F.broadcast(summaries.select(place.alias("_place"), carried.alias("_carried")))
         return rows.withColumn("_place", place).join(per_slice, "_place", "left").drop("_place")

@@ -77,13 +77,12 @@ def head_lines(lines: DataFrame, n_records: int) -> DataFrame:
     """Each file's header and the ``n_records`` lines after it, with ``line_no``."""
     if n_records < 0:
         raise ValueError(f"The number of records cannot be negative: {n_records}")
-    return _file_order(lines).first_rows(lines, n_records + 1, "line_no")
+    return _first_lines(lines, n_records + 1)
 
 
 def fetch_lines(lines: DataFrame, file_name: str, line_numbers: Collection[int]) -> DataFrame:
     """The lines of one file that have the given numbers, with ``line_no``."""
-    in_file = lines.where(F.col("file_name") == file_name)
-    numbered = _file_order(in_file).first_rows(in_file, max(line_numbers, default=0), "line_no")
+    numbered = _first_lines(lines.where(F.col("file_name") == file_name), max(line_numbers, default=0))
     return numbered.where(F.col("line_no").isin(list(line_numbers)))
 
 
@@ -102,6 +101,16 @@ def lines_with_wrong_field_count(lines: DataFrame, field_count: Column) -> DataF
     return numbered.selectExpr("file_name", "record_no + 1 AS line_no", "n_fields", "expected_fields", "line")
 
 
+def _first_lines(lines: DataFrame, n_lines: int) -> DataFrame:
+    """Number the first lines of each file. Counts per power of two of the position tell how much text to read."""
+    bands = lines.groupBy("file_name", F.floor(F.log2("position")))
+    counts = bands.agg(F.count("*").alias("n"), F.max("position").alias("last"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("last")) - F.col("n")
+    needed = counts.withColumn("earlier", earlier).where(F.col("earlier") < n_lines)
+    openings = lines.where(F.col("position") <= needed.agg(F.max("last")).first()[0])
+    return _file_order(openings).first_rows(openings, n_lines, "line_no")
+
+
 def _with_split(text: DataFrame, encoded_name: str) -> DataFrame:
     name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
     return text.select(

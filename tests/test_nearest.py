@@ -5,7 +5,7 @@ import pytest
 
 from skyledger.functions.geo import EARTH_RADIUS_MILES
 from skyledger.operators.nearest import nearest_sites
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "name string, lat double, long double"
 

@@ -45,6 +45,10 @@ def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(year,2008)" in plan_of(QUERIES["late_arrival_risk"](spark, sample_dir))
 
 
+def test_a_trial_reads_text_only_near_the_starts_of_the_files(spark, sample_dir):
+    assert "LessThanOrEqual(byte_offset," in plan_of(QUERIES["head_per_file"](spark, sample_dir, 10))
+
+
 def test_flights_are_not_shuffled_again_for_small_registers(spark, sample_dir):
     plan = plan_of(QUERIES["flight_details"](spark, sample_dir))
     assert (count_nodes(plan, "Exchange"), count_nodes(plan, "BroadcastHashJoin")) == (1, 4)

@@ -31,6 +31,16 @@ def test_lines_are_fetched_by_number(spark):
     assert rows_of(lines.fetch_lines(files, "a", [2, 250, 999]), "line_no", "line") == [(2, "a2"), (250, "a250")]
 
 
+@pytest.mark.parametrize("n_records", [0, 1, 2, 3, 4, 40])
+def test_the_heads_of_files_do_not_depend_on_how_positions_are_spaced(spark, n_records):
+    spacings = {"dense": range(-2, 30), "wide": range(0, 9000, 300), "late": range(2**40, 2**40 + 9), "short": [5]}
+    rows = [(name, position, "text") for name, positions in spacings.items() for position in positions]
+    heads = lines.head_lines(frame(spark, "file_name string, position bigint, line string", rows), n_records)
+    assert rows_of(heads, "file_name", "line_no", "position") == [
+        (name, *numbered) for name in sorted(spacings) for numbered in enumerate(spacings[name][: n_records + 1], 1)
+    ]
+
+
 def test_records_are_numbered_across_files_without_their_headers(spark):
     numbered = lines.number_records(make_lines(spark, {"c": ["head", "z"], "b": ["head"], "a": ["head", "", "y"]}))
     assert rows_of(numbered, "file_name", "line_no", "record_no") == [

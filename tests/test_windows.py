@@ -53,9 +53,16 @@ def test_a_misleading_sample_changes_no_result(skewed, unlike):
     assert rows_of(split_results(window, skewed)) == rows_of(plain_results(["key"], skewed))
 
 
+def test_one_window_can_follow_another_with_a_different_order(skewed):
+    by_label = SplitWindow(skewed, ["key"], ORDER).apply(skewed, in_group=row_number())
+    by_id = SplitWindow(skewed, [], ["id"]).apply(by_label, overall=row_number())
+    assert by_id.where("overall <> id + 1").isEmpty()
+
+
 def test_a_hot_group_is_spread_over_many_slices(skewed):
-    sliced = SplitWindow(skewed, ["key"], ORDER).apply(skewed, number=row_number())
-    largest = sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
+    window = SplitWindow(skewed, ["key"], ORDER)
+    sliced = window.apply(skewed, number=row_number())
+    largest = sliced.groupBy("key", window.slice_column).count().agg(F.max("count")).first()[0]
     assert largest < skewed.where("key = 'hot'").count() / 5
 
 
@@ -64,8 +71,9 @@ def test_a_small_table_is_not_split(spark, n_rows, is_split):
     session = spark.newSession()
     session.conf.set(SPLIT_SETTING, "1000")
     rows = session.range(n_rows)
-    numbered = SplitWindow(rows, [], ["id"]).apply(rows, number=row_number())
-    assert ("_slice" in numbered.columns) == is_split
+    window = SplitWindow(rows, [], ["id"])
+    numbered = window.apply(rows, number=row_number())
+    assert (window.slice_column in numbered.columns) == is_split
     assert rows_of(numbered, "id", "number") == [(number, number + 1) for number in range(n_rows)]
 
 
