@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "--airports": {"default": "airports*.csv", "help": "names of the airport files (default: %(default)s)"},
     "--flights": {"default": "[0-9]*.csv", "help": "names of the flight files (default: %(default)s)"},
     "--fixes": {"help": "CSV file of hand repairs to airport lines"},
+    "--buckets": {"type": int, "help": "hash partitions of the airports and routes (default: one per core)"},
     "--records": {"type": int, "default": 10_000, "help": "records per file (default: %(default)s)"},
 }
 
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load airports, flights and routes, and compare their counts with the files."""
     airports, flights = (read_lines(spark, args.source, pattern) for pattern in (args.airports, args.flights))
-    return load_all(airports, read_fixes(spark, args.fixes), flights, Warehouse(spark, args.warehouse))
+    return load_all(airports, read_fixes(spark, args.fixes), flights, Warehouse(spark, args.warehouse, args.buckets))
 
 
 def _trial(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,7 +134,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[_Command, list[str]]] = {
-    "load": (_load, ["source", "warehouse", "--airports", "--flights", "--fixes"]),
+    "load": (_load, ["source", "warehouse", "--airports", "--flights", "--fixes", "--buckets"]),
     "trial": (_trial, ["source", "warehouse", "--flights", "--records"]),
     "resume": (_resume, ["source", "warehouse", "--flights"]),
     "pickup": (_pickup, ["source", "warehouse", "--flights"]),

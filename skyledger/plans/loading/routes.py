@@ -34,7 +34,11 @@ def add_to_routes(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     added = snapshot(route_totals(legs)).rows
     touched = totals.partitions_of(added)
     totals.merge(added, add_totals, batch, touched)
-    routes.replace_partitions(summarize_totals(totals.read(touched)), touched, batch)
+    if routes.buckets() == totals.buckets():
+        routes.replace_partitions(summarize_totals(totals.read(touched)), touched, batch)
+    else:
+        # The tables were created by different runs, on clusters of different sizes.
+        routes.replace_partitions(summarize_totals(totals.read()), routes.partitions(), batch)
 
 
 def with_previous_rank(routes: DataFrame, before: DataFrame) -> DataFrame:

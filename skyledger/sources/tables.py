@@ -74,6 +74,10 @@ class Table:
         """Whether a version has been published."""
         return self._current().number > 0
 
+    def buckets(self) -> int:
+        """The number of hash partitions that the table has, or will have once it is written."""
+        return self._current().buckets
+
     def progress(self) -> dict[str, int]:
         """The last batch number taken from each source, in the order in which the sources first wrote."""
         return self._current().progress

@@ -33,7 +33,7 @@ def maintain_airport_cells(puts: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the sound lines of ``watch_lines`` to ``flight_records`` and the rest to ``flight_line_quarantine``."""
+    """Append the sound lines of ``watch_lines`` to ``flight_records`` and the rest to ``landed_line_quarantine``."""
     return each_batch(lines, "flight_files", warehouse, _append_files)
 
 
@@ -48,6 +48,6 @@ def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     checked = check_lines(locate_lines(lines))
     run_together(
         warehouse.spark,
-        lambda: warehouse.table("flight_line_quarantine").append(rejected_lines(checked), batch),
+        lambda: warehouse.table("landed_line_quarantine").append(rejected_lines(checked), batch),
         lambda: warehouse.table("flight_records").append(accepted_lines(checked), batch),
     )

@@ -10,6 +10,7 @@ from skyledger.plans.loading.resumable import ResumableFlightLoad
 from skyledger.plans.routes.summary import summarize_routes
 from skyledger.sources.datasets import read_input
 from skyledger.sources.tables import Batch
+from skyledger.sources.warehouse import Warehouse
 from tests.support import (
     AIRPORT_HEADER,
     FLIGHT_CELL,
@@ -150,6 +151,16 @@ def test_a_route_refresh_equals_a_rebuild_also_after_a_stop_and_a_repeat(spark,
     assert stored(warehouse, "routes") == rows_of(summarize_routes(make_legs(spark, *base, *delivery)))
 
 
+def test_a_route_refresh_can_resume_on_a_cluster_of_another_size(spark, tmp_path):
+    small, large = (Warehouse(spark, str(tmp_path), buckets) for buckets in (2, 7))
+    deliveries = [[{"dest": code} for code in "BCDEFGH"], [{"dest": "B", "carrier": "AX"}]]
+    with stopped_before_writing("routes"):
+        routes.add_to_routes(make_legs(spark, *deliveries[0]), Batch("feed", 0), small)
+    for number, delivery in enumerate(deliveries):
+        routes.add_to_routes(make_legs(spark, *delivery), Batch("feed", number), large)
+    assert stored(large, "routes") == rows_of(summarize_routes(make_legs(spark, *deliveries[0], *deliveries[1])))
+
+
 def test_a_route_reload_leaves_no_stale_ranks(spark, warehouse):
     routes.store_routes(make_legs(spark, {}, {"carrier": "AX"}, {"dest": "CCC"}), warehouse)
     routes.store_routes(make_legs(spark, {}), warehouse)

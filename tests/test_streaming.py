@@ -133,4 +133,4 @@ def test_each_file_is_loaded_once_by_its_own_header(spark, warehouse, tmp_path):
         return [(Path(path).name, value) for path, value in rows_of(warehouse.table(table).read(), "file_name", column)]
 
     assert by_file("flight_records", "day_key") == [("a.csv", "20070102"), ("b.csv", "20070101")]
-    assert by_file("flight_line_quarantine", "position") == [("a.csv", 3)]
+    assert by_file("landed_line_quarantine", "position") == [("a.csv", 3)]
