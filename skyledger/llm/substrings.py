@@ -111,7 +111,7 @@ def _compacted(edges: DataFrame) -> DataFrame:
     leaving = edges.selectExpr("doc", "place + 1 AS place", "IF(one_way, n_walks, 0) AS n_walks", "true AS leaves")
     entering = edges.select("doc", "place", "n_walks", "kmer")
     joints = leaving.join(entering.hint("shuffle_hash"), ["doc", "place", "n_walks"], "full")
-    along = Window.partitionBy("doc").orderBy("place", F.col("kmer").asc_nulls_first())
+    along = Window.partitionBy("doc", F.expr(_VERSION)).orderBy("place", F.col("kmer").asc_nulls_first())
     ends = joints.where("leaves IS NULL OR kmer IS NULL")
     return stored(ends.select("kmer", (F.lead("place").over(along) - F.col("place")).alias("length")).dropna())
 
