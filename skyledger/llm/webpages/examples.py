@@ -24,7 +24,7 @@ _PARTS = {
 }
 
 
-def labelled_pages(n_pages: int = 500, seed: int = 0) -> list[tuple[str, list[str]]]:
+def labelled_pages(n_pages: int = 800, seed: int = 0) -> list[tuple[str, list[str]]]:
     """Pairs of a page and the texts of its article's blocks."""
     chance = random.Random(seed)
     pages = [_Page(chance) for _ in range(n_pages)]
@@ -39,7 +39,12 @@ class _Page:
 
     def html(self) -> str:
         """The whole page."""
-        middle = self._article() + self._some(0.4, self._comments, self._advert, self._form)
+        if self._maybe(0.03):
+            return self._chance.choice([self._plain_article, self._article])()
+        if self._naming != "nothing" and self._maybe(0.05):
+            return self._some(0.6, self._notice, self._header, self._menu, self._advert, self._sidebar, self._footer)
+        article = self._part("article", self._plain_article()) if self._maybe(0.1) else self._article()
+        middle = article + self._some(0.4, self._comments, self._advert, self._form)
         if self._maybe(0.5):
             middle = self._part("main", self._some(0.25, self._menu, self._advert) + middle)
         columns = self._chance.sample([middle, self._some(0.6, self._sidebar)], 2)
@@ -63,6 +68,9 @@ class _Page:
             ending += self._some(0.12, self._footer, self._comments, self._menu)
         return self._part("article", title + body + ending)
 
+    def _plain_article(self) -> str:
+        return self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(self._prose())
+
     def _passage(self, paragraph: str) -> str:
         pieces = [paragraph.format(self._prose())]
         for _ in range(self._chance.choice([0, 1, 2, 4, 8])):

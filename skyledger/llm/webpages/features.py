@@ -25,7 +25,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         climb = min(_climb(block.element, climbs), 3)
         side = "after" if climb == 0 else side
         place = "inside" if climb == 0 else f"{side} {climb}"
-        # What the densest prose itself lies within, such as a form around the whole page, tells nothing.
+        # What the densest prose itself lies within, such as a form around the whole page, tells less.
         hints = sorted(block.hints - core.hints - {"content"})
         tag, links = block.element.tag, round(2 * block.link_share)
         length = min(len(block.text).bit_length(), 9)
@@ -36,6 +36,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 "any",
                 *(f"ancestor {name}" for name in sorted(block.element.tags - core.tags)),
                 *(f"hint {hint}" for hint in hints),
+                *(f"shared hint {hint}, content {'content' in block.hints}" for hint in sorted(block.hints & core.hints)),
                 f"tag {tag}, {place}",
                 f"tag {tag}, in article {in_article}, hints {hints == ['header'] or not hints}",
                 f"hinted {bool(hints)}, {place}",
