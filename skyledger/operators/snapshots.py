@@ -45,7 +45,7 @@ class Snapshot:
 def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Checkpoint ``rows``. The same job measures them and evaluates the aggregates given."""
     shared_folder(rows.sparkSession)
-    return _measured(rows, metrics, lambda observed: observed.checkpoint())
+    return _measured(rows, metrics, lambda observed: _without_estimates(observed.checkpoint()))
 
 
 def spill(rows: DataFrame, **metrics: Column) -> Snapshot:
@@ -59,6 +59,16 @@ def spill(rows: DataFrame, **metrics: Column) -> Snapshot:
     return _measured(rows, metrics, write)
 
 
+def _without_estimates(checkpointed: DataFrame) -> DataFrame:
+    """The same rows without the size estimate that a checkpoint inherits from its plan.
+
+    Joins multiply estimates, so in a loop the number would soon take megabytes, and planning would stall on it.
+    """
+    spark, rows = checkpointed.sparkSession, checkpointed._jdf
+    fresh = spark._jsparkSession.internalCreateDataFrame(rows.queryExecution().toRdd(), rows.schema(), False)
+    return DataFrame(fresh, spark)
+
+
 def _measured(rows: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Snapshot:
     row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *_field_bytes(rows.schema, "")])
     sizes = [F.expr("count(1) AS n_rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")]

@@ -14,8 +14,11 @@ from skyledger.schemas import ROUTE
 _FEATURES = ["ln(n_flights)", "avg_air_time", "avg_arr_delay"]
 
 
-def cluster_routes(legs: DataFrame, n_clusters: int, seed: int = 1) -> DataFrame:
-    """The routes that have both means, each with a ``cluster_id``. Clusters are numbered from the quietest up."""
+def cluster_routes(legs: DataFrame, n_clusters: int, seed: int = 1, max_iterations: int = 500) -> DataFrame:
+    """The routes that have both means, each with a ``cluster_id``. Clusters are numbered from the quietest up.
+
+    The job fails if the centres still move after ``max_iterations``.
+    """
     figures = route_records(legs).groupBy(*ROUTE)
     figures = figures.agg(
         F.count("*").alias("n_flights"),
@@ -30,7 +33,9 @@ def cluster_routes(legs: DataFrame, n_clusters: int, seed: int = 1) -> DataFrame
     standardized = [(F.expr(feature) - mean) / (spread or 1) for feature, (mean, spread) in routes.metrics.items()]
     points = routes.rows.withColumn("features", array_to_vector(F.array(*standardized)))
     # The default solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    model = KMeans(k=n_clusters, seed=seed, maxIter=max_iterations + 1, tol=0.01, solver="row").fit(points)
+    if model.summary.numIter > max_iterations:
+        raise RuntimeError(f"k-means did not converge within {max_iterations} iterations")
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*figures.columns, numbers[F.col("prediction")].alias("cluster_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import snapshot
+from skyledger.operators.snapshots import Snapshot, snapshot
 from skyledger.plans.network.contraction import both_ways, final_groups, merge_nodes
 from skyledger.plans.records import route_records
 from skyledger.schemas import ROUTE
@@ -15,7 +15,7 @@ from skyledger.schemas import ROUTE
 def carrier_components(legs: DataFrame) -> DataFrame:
     """Per carrier and airport: the smallest code among those that the carrier's routes join to it, and their number."""
     ends = [f"struct(carrier, {end} AS iata) AS {end}" for end in ROUTE]
-    members = snapshot(_connected_groups(both_ways(route_records(legs, "carrier").selectExpr(*ends))))
+    members = _connected_groups(both_ways(route_records(legs, "carrier").selectExpr(*ends)))
     components = members.rows.groupBy("group").agg(
         F.min("node.iata").alias("component"), F.count("*").alias("component_size")
     )
@@ -23,7 +23,7 @@ def carrier_components(legs: DataFrame) -> DataFrame:
     return labelled.select("node.*", "component", "component_size")
 
 
-def _connected_groups(links: DataFrame) -> DataFrame:
+def _connected_groups(links: DataFrame) -> Snapshot:
     """Merge every node into the lowest of its neighbourhood until no edge is left.
 
     Nodes are ranked by a hash. By their codes, a chain in alphabetical order would lose one node per step; this way

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.operators.joins import lookup_join, with_both_ends
-from skyledger.operators.snapshots import Snapshot
+from skyledger.operators.snapshots import Snapshot, snapshot
 from skyledger.schemas import ROUTE
 
 
@@ -30,13 +30,16 @@ def merge_nodes(edges: Snapshot, grouping: Snapshot) -> DataFrame:
     return with_node_columns(edges, grouping).selectExpr(*ends, *_attributes(edges.rows))
 
 
-def final_groups(groupings: Sequence[Snapshot]) -> DataFrame:
-    """Follow the nodes of the first grouping through all later ones. A group that they lack stays as it is."""
-    members = groupings[0].rows
-    for grouping in groupings[1:]:
-        merges = grouping.part(grouping.rows.selectExpr("node AS group", "group AS merged"))
-        merged = lookup_join(members, merges, ["group"])
-        members = merged.selectExpr("* EXCEPT (group, merged)", "coalesce(merged, group) AS group")
+def final_groups(groupings: Sequence[Snapshot]) -> Snapshot:
+    """Follow the nodes of the first grouping through all later ones. A group that they lack stays as it is.
+
+    It works back from the last and smallest, so the large early groupings are joined once each.
+    """
+    members = groupings[-1]
+    for earlier in reversed(groupings[:-1]):
+        merges = members.part(members.rows.selectExpr("node AS group", "group AS merged"))
+        merged = lookup_join(earlier.rows, merges, ["group"], like=earlier)
+        members = snapshot(merged.selectExpr("* EXCEPT (group, merged)", "coalesce(merged, group) AS group"))
     return members
 
 

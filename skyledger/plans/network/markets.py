@@ -7,6 +7,8 @@ does not let a hub swallow the whole network.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,43 +19,54 @@ from skyledger.plans.network.contraction import both_ways, final_groups, merge_n
 from skyledger.plans.records import route_records
 from skyledger.schemas import ROUTE
 
-_SWEEPS_PER_LEVEL = 5
-_MAX_LEVELS = 12
-
 
-def find_markets(legs: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_markets(legs: DataFrame, min_gain: float = 0.003) -> DataFrame:
     """One row per airport: its ``market``, named after the busiest member, and how much of its traffic stays inside.
 
-    The search ends when all possible moves together promise less modularity than ``min_gain``.
+    The modularity is measured after every sweep, and only improvements are kept. The search ends when a whole level
+    raises it by no more than ``min_gain``.
     """
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, not {min_gain}")
     routes = edges = _weighted(both_ways(route_records(legs).selectExpr(*ROUTE, "1L AS weight")))
     groupings = []
-    for level in range(_MAX_LEVELS):
-        grouping, improved = _group_nodes(edges, level, min_gain)
+    while True:
+        grouping, gain = _group_nodes(edges, len(groupings), min_gain)
         groupings.append(grouping)
-        if not improved:
-            break
+        if gain <= min_gain:
+            return _describe(final_groups(groupings), routes)
         edges = _weighted(merge_nodes(edges, grouping))
-    return _describe(snapshot(final_groups(groupings).select("node", "degree", "group")), routes)
 
 
 def _weighted(edges: DataFrame) -> Snapshot:
     return snapshot(edges.groupBy(*ROUTE).agg(F.sum("weight").alias("weight")), total=F.zeroifnull(F.sum("weight")))
 
 
-def _group_nodes(edges: Snapshot, level: int, min_gain: float) -> tuple[Snapshot, bool]:
-    """Start with each node alone and sweep; also tell whether the first sweep found enough to gain."""
-    degrees = edges.rows.groupBy(F.col("origin").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = snapshot(degrees.withColumn("group", F.col("node")))
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        members = snapshot(_move(edges, members, seed=level * _SWEEPS_PER_LEVEL + sweep), gain=F.sum("gain"))
-        if (members.metrics["gain"] or 0) < min_gain:
-            return members, sweep > 0
-    return members, True
-
+def _group_nodes(edges: Snapshot, level: int, min_gain: float) -> tuple[Snapshot, float]:
+    """Start with each node alone and sweep while the modularity rises; also tell by how much it rose.
 
-def _move(edges: Snapshot, members: Snapshot, seed: int) -> DataFrame:
-    """Each node's next group, and the ``gain`` in modularity that its best move would bring."""
+    Nodes that move at once can spoil each other's gain, so only the keenest and a random share of the others move.
+    After a sweep that gains little, the share is halved; one that gains nothing is also undone.
+    """
+    degrees = edges.rows.groupBy(F.col("origin").alias("node")).agg(F.sum("weight").alias("degree"))
+    best, share = _assessed(edges, snapshot(degrees.withColumn("group", F.col("node")))), 2 / 3
+    for sweep in count():
+        top_gain, keenest = best.metrics["keenest"] or (0, None)
+        if max(top_gain, share * best.metrics["promised"]) <= min_gain:
+            return best.part(best.rows.select("node", "degree", "group")), best.metrics["modularity"]
+        moves = F.expr(f"pmod(xxhash64({level}, {sweep}, node), 1000000) + 1 <= {share} * 1000000")
+        group = F.when(moves | (F.col("node") == keenest), F.col("preferred")).otherwise(F.col("group"))
+        tried = _assessed(edges, best.part(best.rows.select("node", "degree", group.alias("group"))))
+        gain = tried.metrics["modularity"] - best.metrics["modularity"]
+        best, share = tried if gain > 0 else best, share if gain > min_gain else share / 2
+
+
+def _assessed(edges: Snapshot, members: Snapshot) -> Snapshot:
+    """Each node's group and the one that it ``preferred``.
+
+    It measures the grouping's ``modularity`` above that of single nodes, the gain ``promised`` by all moves if each
+    were made alone, and the ``keenest`` node with its gain.
+    """
     total = edges.metrics["total"]
     neighbours = with_node_columns(edges, members).where("origin <> dest")
     at_home = members.rows.selectExpr("node", "degree", "group AS home", "group", "0L AS weight")
@@ -73,10 +86,13 @@ def _move(edges: Snapshot, members: Snapshot, seed: int) -> DataFrame:
             F.expr("max(IF(group = home, surplus, NULL)) AS present"),
         )
     )
-    # If all nodes moved at once, neighbours would swap places for ever. A third sit each sweep out.
-    sits_out = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(3)) == 0
-    group = F.when(sits_out, F.col("home")).otherwise(F.col("best.group")).alias("group")
-    return choices.select("node", "degree", group, F.expr(f"2 * (best.surplus - present) / {total} AS gain"))
+    gain = f"2 * (surplus - present) / {total}"
+    return snapshot(
+        choices.selectExpr("node", "degree", "home AS group", "best.group AS preferred", "best.surplus", "present"),
+        modularity=F.expr(f"zeroifnull(sum(present / {total}))"),
+        promised=F.expr(f"zeroifnull(sum({gain}))"),
+        keenest=F.expr(f"max(struct({gain}, node))"),
+    )
 
 
 def _describe(members: Snapshot, routes: Snapshot) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import first_minute_from, minute_timestamp
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, repeated_lookups
 from skyledger.operators.projections import literal_rows
 from skyledger.operators.snapshots import Snapshot, snapshot, spill
 from skyledger.plans.records import MIN_TRANSFER_MINUTES, current_flights, route_links, route_records, with_flown_times
@@ -68,16 +68,22 @@ def _best_labels(
     """
     source = literal_rows(edges.rows.sparkSession, "iata", [start])
     state = snapshot(source.withColumns({"label": initial, "changed": F.lit(True)}))
-    for step in count(1):
-        frontier = state.part(state.rows.where("changed").selectExpr("iata AS origin", "label"))
-        onward = lookup_join(edges.rows, frontier, ["origin"], "inner", like=edges)
-        offers = onward.select("dest", extended, F.lit(True))
-        # False sorts first, so a label that is offered again does not count as changed.
-        candidates = state.rows.selectExpr("iata", "label", "FALSE AS changed").union(offers).where("label IS NOT NULL")
-        best = candidates.groupBy("iata").agg(F.expr("min(struct(label, changed)) AS best"))
-        state = snapshot(best.select("iata", "best.*"), n_changed=F.count_if("changed"))
-        if not state.metrics["n_changed"]:
-            return state.rows.drop("changed")
-        if useful is not None and not edges.fits_broadcast and step > 1 and step.bit_count() == 1:
-            labelled = lookup_join(edges.rows, state.renamed(iata="dest"), ["dest"], like=edges)
-            edges = spill(labelled.where(useful).select(*edges.rows.columns))
+    steps = count(1)
+    while True:
+        with repeated_lookups(edges, ["origin"]) as leaving_from:
+            for step in steps:
+                onward = leaving_from(state.part(state.rows.where("changed").selectExpr("iata AS origin", "label")))
+                state = _improved(state, onward.select("dest", extended, F.lit(True)))
+                if not state.metrics["n_changed"]:
+                    return state.rows.drop("changed")
+                if useful is not None and not edges.fits_broadcast and step > 1 and step.bit_count() == 1:
+                    break
+        labelled = lookup_join(edges.rows, state.renamed(iata="dest"), ["dest"], like=edges)
+        edges = spill(labelled.where(useful).select(*edges.rows.columns))
+
+
+def _improved(state: Snapshot, offers: DataFrame) -> Snapshot:
+    # False sorts first, so a label that is offered again does not count as changed.
+    candidates = state.rows.selectExpr("iata", "label", "FALSE AS changed").union(offers).where("label IS NOT NULL")
+    best = candidates.groupBy("iata").agg(F.expr("min(struct(label, changed)) AS best"))
+    return snapshot(best.select("iata", "best.*"), n_changed=F.count_if("changed"))

@@ -54,13 +54,15 @@ def test_pagerank_equals_the_matrix_iteration_with_loops_dead_ends_and_sources(r
 
 
 def test_a_long_chain_is_one_component_and_other_carriers_join_nothing(spark):
-    chain = [{"origin": origin, "dest": dest} for origin, dest in pairwise(f"C{number:03d}" for number in range(500))]
-    others = [{"origin": "Z", "dest": "Z"}, {"carrier": "AX", "origin": "Z", "dest": "C499"}]
+    chain = [
+        {"origin": origin, "dest": dest} for origin, dest in pairwise(f"C{number:05d}" for number in range(20_001))
+    ]
+    others = [{"origin": "Z", "dest": "Z"}, {"carrier": "AX", "origin": "Z", "dest": "C00499"}]
     found = carrier_components(make_legs(spark, *chain, *others))
     assert Counter(rows_of(found, "carrier", "component", "component_size")) == {
-        ("WX", "C000", 500): 500,
+        ("WX", "C00000", 20_001): 20_001,
         ("WX", "Z", 1): 1,
-        ("AX", "C499", 2): 2,
+        ("AX", "C00499", 2): 2,
     }
 
 

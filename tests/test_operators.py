@@ -49,6 +49,14 @@ def test_stored_rows_are_measured_and_lie_in_the_shared_folder(spark, store):
     assert set(shared.rglob("part-*")) - before
 
 
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    rows, estimates = snapshot(spark.range(3)).rows, set()
+    for _ in range(30):
+        rows = snapshot(rows.join(rows, "id")).rows
+        estimates.add(rows._jdf.queryExecution().optimizedPlan().stats().simpleString())
+        assert len(estimates) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
