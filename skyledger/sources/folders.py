@@ -5,6 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_watcher(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for which no file is too old.
+
+    By default Spark skips a file that is a week older than the newest, and a moved or copied file keeps its age.
+    """
+    return spark.readStream.option("maxFileAge", "3650000d")
 
 
 class Folder:
@@ -16,6 +25,10 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is absent."""
         found = self._fs.globStatus(self._to_path(self._path, pattern)) or []

@@ -15,10 +15,10 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from skyledger.operators.projections import no_rows
 from skyledger.sources.folders import Folder
 
 _BUCKET = "bucket"
+_MAX_WRITES_BEFORE_COMPACTION = 16
 
 
 class Batch(NamedTuple):
@@ -42,6 +43,16 @@ class _Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
+    turns: dict[str, int] = field(default_factory=dict)
+    upserts: list[str] = field(default_factory=list)
+
+    def last_turns(self) -> dict[str, int]:
+        # Versions that were stored without turns ranked their sources by their first write.
+        return {source: turn for turn, source in enumerate(self.progress, 1)} | self.turns
+
+    def next_turn(self, source: str) -> int:
+        latest = max(self.last_turns().values(), default=0)
+        return latest if self.last_turns().get(source) == latest else latest + 1
 
 
 class Table:
@@ -49,7 +60,9 @@ class Table:
 
     Partitions follow either the integer column ``partition_by`` or a hash of the ``bucket_by`` columns.
     ``buckets`` applies when the table is created or replaced. Files are sorted by ``sort_by``, so that Parquet
-    statistics let a lookup skip most of a partition.
+    statistics let a lookup skip most of a partition. With ``spread_by``, each file also covers its own range of
+    ``sort_by``, and these further columns divide a value that is too large for one task. ``upsert`` replaces the rows
+    under a ``key``.
     """
 
     def __init__(
@@ -61,6 +74,8 @@ class Table:
         bucket_by: Sequence[str] = (),
         buckets: int = 1,
         sort_by: Sequence[str] = (),
+        spread_by: Sequence[str] = (),
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -68,6 +83,8 @@ class Table:
         self._bucket_by = list(bucket_by)
         self._buckets = buckets
         self._sort_by = list(sort_by)
+        self._spread_by = list(spread_by)
+        self._key = list(key)
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def exists(self) -> bool:
@@ -82,6 +99,14 @@ class Table:
         """The last batch number taken from each source, in the order in which the sources first wrote."""
         return self._current().progress
 
+    def last_turn(self, source: str) -> int:
+        """The turn in which ``source`` last wrote. Turns count from 1 and rise whenever another source writes."""
+        return self._current().last_turns()[source]
+
+    def next_turn(self, source: str) -> int:
+        """The turn that a write by ``source`` would now belong to."""
+        return self._current().next_turn(source)
+
     def has_taken(self, batch: Batch) -> bool:
         """Whether ``batch`` is already part of the table."""
         return self.progress().get(batch.source, -1) >= batch.number
@@ -94,7 +119,9 @@ class Table:
         """The rows under one value of the ``bucket_by`` columns, read from its bucket alone."""
         version = self._current()
         bucket = self._bucket([F.lit(key[name]) for name in self._bucket_by], version)
-        rows = self._read(version, None).where(F.col(_BUCKET) == bucket)
+        # Over literal values, this is worked out without a job.
+        number = self.spark.sql("VALUES (0)").select(bucket).first()[0]
+        rows = self._read(version, [number]).where(F.col(_BUCKET) == number)
         for name, value in key.items():
             rows = rows.where(F.col(name) == value)
         return rows.drop(_BUCKET)
@@ -108,9 +135,9 @@ class Table:
         values = self._with_bucket(rows, self._current()).select(self._partition_by).distinct()
         return sorted(row[0] for row in values.collect())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. No earlier partition or batch remains."""
-        self._publish(rows, _Version(self._current().number, self._buckets), None)
+        self._publish(rows, _Version(self._current().number, self._buckets), batch)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add ``rows``, unless the table has taken this batch before."""
@@ -144,11 +171,28 @@ class Table:
         touched = self.partitions_of(changes) if touched is None else touched
         self.replace_partitions(reduce(self.read(touched).unionByName(changes)), touched, batch)
 
-    def compact(self) -> None:
-        """Rewrite the rows of many small appends as full files. The table still knows the batches that it took."""
-        version = self._current()
-        rows = self.read() if self._sort_by else self.read().hint("rebalance")
-        self._publish(rows, _Version(version.number, version.buckets, progress=version.progress), None)
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Let ``rows`` stand for all earlier rows of their keys, once per ``batch``.
+
+        Only they are written, which suits changes that are few but touch every bucket. Readers skip the older rows.
+        """
+        if not self.has_taken(batch):
+            self._publish(rows, self._current(), batch, is_upsert=self.exists())
+            self.compact_if_fragmented()
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the rows of many small writes as full files, through ``reduce`` if that is given.
+
+        The table still knows the batches that it took.
+        """
+        rows = reduce(self.read()) if reduce else self.read()
+        emptied = replace(self._current(), folders=[], upserts=[])
+        self._publish(rows if self._sort_by else rows.hint("rebalance"), emptied, None)
+
+    def compact_if_fragmented(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """``compact`` once readers have more than a few writes to combine."""
+        if len(set(map(_write_of, self._current().folders))) > _MAX_WRITES_BEFORE_COMPACTION:
+            self.compact(reduce)
 
     def stale_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask while no job is writing the table."""
@@ -164,18 +208,31 @@ class Table:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(version.schema)
         folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
+        settled = self._scan([name for name in folders if _write_of(name) not in version.upserts], schema)
+        if upserted := [name for name in folders if _write_of(name) in version.upserts]:
+            order = F.array_position(F.lit(version.upserts), F.concat(F.lit("write="), "write"))
+            changes = self._scan(upserted, schema)
+            newest = changes.withColumn("_newest", order == F.max(order).over(Window.partitionBy(*self._key)))
+            unchanged = settled.join(changes, self._key, "left_anti")
+            settled = unchanged.unionByName(newest.where("_newest"), allowMissingColumns=True)
+        return settled.selectExpr(*schema.names)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).selectExpr(*schema.names)
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
 
-    def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None) -> None:
+    def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None, is_upsert: bool = False) -> None:
         rows = self._with_bucket(rows, base)
         write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
         partitioning = [self._partition_by] if self._partition_by else []
-        if self._sort_by:
+        order = [*partitioning, *self._sort_by]
+        if self._spread_by:
+            rows = rows.repartitionByRange(*order, *self._spread_by).sortWithinPartitions(*order)
+        elif self._sort_by:
             # A rebalance splits a large partition over many tasks and gathers small ones into full files.
-            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*partitioning, *self._sort_by)
+            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*order)
         rows.write.partitionBy(partitioning).parquet(f"{self.path}/data/{write}")
         version = _Version(
             number=base.number + 1,
@@ -183,6 +240,8 @@ class Table:
             schema=rows.schema.jsonValue(),
             folders=base.folders + self._list(write),
             progress=base.progress | ({batch.source: batch.number} if batch else {}),
+            turns=base.turns | ({batch.source: base.next_turn(batch.source)} if batch else {}),
+            upserts=[*base.upserts, write] if is_upsert else base.upserts,
         )
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
@@ -202,3 +261,7 @@ class Table:
 
 def _partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.schemas import ROUTE, ROUTE_CARRIER
+from skyledger.schemas import AIRPORT_CELL, FLIGHT_IN_DAY, ROUTE, ROUTE_CARRIER
 from skyledger.scratch import scratch_path
 from skyledger.sources.tables import Table
 
 _MAX_DEFAULT_BUCKETS = 1024
 
-_RANKED_ROUTES = {"bucket_by": ROUTE, "sort_by": [*ROUTE, "carrier_rank"]}
+_RANKED_ROUTES = {"bucket_by": ROUTE, "sort_by": [*ROUTE, "carrier_rank"], "key": ROUTE}
+_BY_DAY = {"partition_by": "ym", "sort_by": ["day_key"]}
 
 # Tables that are not listed, such as the quarantines, have no partitions.
 _LAYOUTS = {
     "airports": {"bucket_by": ["iata"], "sort_by": ["iata"]},
-    "airport_cells": {"bucket_by": ["iata"], "sort_by": ["iata", "qualifier"]},
-    "flights": {"partition_by": "ym", "sort_by": ["day_key"]},
+    "airport_cells": {"bucket_by": ["iata"], "sort_by": AIRPORT_CELL, "key": AIRPORT_CELL},
+    "flights": _BY_DAY | {"spread_by": FLIGHT_IN_DAY},
     "staged_flight_lines": {"partition_by": "step"},
     "routes": _RANKED_ROUTES,
+    "named_routes": _RANKED_ROUTES,
     "route_report": _RANKED_ROUTES,
     "route_totals": {"bucket_by": ROUTE, "sort_by": ROUTE_CARRIER},
     "departure_windows": {"partition_by": "ym", "sort_by": ["origin", "window_start"]},
     "duty_periods": {"partition_by": "ym", "sort_by": ["tail_num", "first_minute"]},
-    "stopover_legs": {"partition_by": "ym", "sort_by": ["day_key"]},
+    "stopover_legs": _BY_DAY | {"spread_by": ["seq"]},
 }
 
 

@@ -134,10 +134,10 @@ def plain(value):
 def _stopped(table_name, after):
     publish = Table._publish
 
-    def publish_or_stop(table, *arguments):
+    def publish_or_stop(table, *arguments, **options):
         is_target = table.path.endswith(f"/{table_name}")
         if after or not is_target:
-            publish(table, *arguments)
+            publish(table, *arguments, **options)
         if is_target:
             raise InterruptedError("stopped for the test")
 

@@ -69,7 +69,21 @@ def test_a_key_is_read_from_its_bucket_whatever_the_reader_was_told(spark, tmp_p
     Table(spark, str(tmp_path), bucket_by=["key"], buckets=5, sort_by=["key"]).replace(rows)
     found = Table(spark, str(tmp_path), bucket_by=["key"], buckets=64).get(key="k7")
     assert rows_of(found) == [("k7", 7, 1)]
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(found)
+    assert "PartitionFilters: [isnotnull(bucket" in plan_of(found) and len(found.inputFiles()) == 1
+
+
+def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_now_and_then(spark, tmp_path):
+    table = Table(spark, str(tmp_path), bucket_by=["key"], buckets=3, sort_by=["key"], key=["key"])
+    expected = {}
+    for number in range(19):
+        key = "abcde"[number % 5]
+        expected[key] = [(key, number, ym) for ym in range(1 + number % 2)]
+        for _ in range(2):
+            table.upsert(frame(spark, SCHEMA, expected[key]), Batch("feed", number))
+        if number % 6 == 0:
+            assert rows_of(table.read()) == sorted(row for rows in expected.values() for row in rows)
+            assert rows_of(table.get(key=key)) == expected[key]
+    assert len(table.read().inputFiles()) <= 5
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
