@@ -11,6 +11,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PLAIN_INTEGER = r"\A-?[0-9]+\z"
 
 
 def strip_space(text: Column | str) -> Column:
@@ -20,7 +21,7 @@ def strip_space(text: Column | str) -> Column:
 
 def plain_int(text: Column) -> Column:
     """A 32-bit integer spelt as an optional minus and digits, else null. A cast alone would allow padding."""
-    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("int"))
+    return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("int"))
 
 
 def plain_decimal(text: Column) -> Column:

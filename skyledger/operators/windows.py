@@ -111,13 +111,17 @@ class SplitWindow:
         self._large_groups, self._cuts = _choose_cuts(sample, self._group)
         self._window = Window.partitionBy(*keys, *([self.slice_column] if self._cuts else [])).orderBy(*order)
 
-    def apply(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add one column per function. ``slice_column`` may remain, which lets further calls share the shuffle."""
+    def apply(self, rows: DataFrame, summarized: DataFrame | None = None, **functions: WindowFunction) -> DataFrame:
+        """Add one column per function. ``slice_column`` may remain, which lets further calls share the shuffle.
+
+        The slices' summaries take a second pass. For that, ``summarized`` may give a cheaper form of the rows.
+        """
         own = {name: function.within_slice(self._window) for name, function in functions.items()}
         if not self._cuts:
             return rows.withColumns(own)
         sliced = self._sliced(rows)
-        joined = self._with_carried(sliced.withColumns(own), sliced, functions)
+        counted = sliced if summarized is None else self._sliced(summarized)
+        joined = self._with_carried(sliced.withColumns(own), counted, functions)
         combined = {name: f.combine(F.col(name), F.col(f"_carried.{name}")) for name, f in functions.items()}
         return joined.withColumns(combined).drop("_carried")
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.routes.summary import SOURCE_COLUMNS
 from skyledger.sources import lines
-from skyledger.sources.airport_csv import airport_field_count, parse_airport_lines
+from skyledger.sources.airport_csv import parse_airport_lines
 from skyledger.sources.datasets import read_line_table
-from skyledger.sources.flight_csv import flight_field_count, parse_flight_lines, well_formed_records
+from skyledger.sources.flight_csv import flight_field_count, parse_flight_lines, unreadable_numbers, well_formed_records
+from skyledger.sources.quoted_csv import quoted_field_count
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,18 @@ def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(source).alias("source_name"), "*"
         )
         for source, table, field_count in [
-            ("airports", "airport_lines", airport_field_count()),
+            ("airports", "airport_lines", quoted_field_count()),
             ("flights", "flight_lines", flight_field_count()),
         ]
     )
     return airports.unionByName(flights)
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the flight files that the loads would turn into null, with its line and column."""
+    return unreadable_numbers(read_line_table(spark, data_dir, "flight_lines"))
+
+
 def numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the flight files, numbered within each file and in overall load order."""
     numbered = lines.number_records(read_line_table(spark, data_dir, "flight_lines"))

@@ -30,6 +30,8 @@ INPUT_SCHEMAS = {
 
 AIRPORT_ATTRIBUTES = ["airport", "city", "state", "country", "lat", "long"]
 AIRPORT_COLUMNS = ["iata", *AIRPORT_ATTRIBUTES]
+CARRIER_COLUMNS = ["carrier", "carrier_name"]
+PLANE_COLUMNS = ["tail_num", "model"]
 AIRPORT_CELL = ["iata", "qualifier"]
 PUT_ORDER = ["put_at", "put_seq"]
 

@@ -2,31 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.projections import no_rows, select_once
+from skyledger.operators.projections import no_rows
 from skyledger.schemas import AIRPORT_COLUMNS, INPUT_SCHEMAS
-from skyledger.sources.lines import number_lines
-
-# A field with the comma before it. A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-
-
-def airport_field_count() -> Column:
-    """The number of fields in ``line``; commas inside quotes do not separate."""
-    return F.size(_raw_fields())
+from skyledger.sources.quoted_csv import parse_quoted_lines
 
 
 def parse_airport_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``line_no`` and seven fields, which mean nothing unless it is ``well_formed``.
 
-    Fields stay text as written: ``NA`` is a valid state, and an empty field is the empty string.
+    Fields are bound by the header's names and stay text: ``NA`` is a valid state, and an empty field is empty.
     """
-    numbered = number_lines(lines).where("line_no > 1").withColumn("fields", _raw_fields())
-    well_formed = (F.size("fields") == len(AIRPORT_COLUMNS)).alias("well_formed")
-    values = [_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(AIRPORT_COLUMNS)]
-    return select_once(numbered, "file_name", "line_no", "line", well_formed, *values)
+    return parse_quoted_lines(lines, AIRPORT_COLUMNS)
 
 
 def read_fixes(spark: SparkSession, path: str | None) -> DataFrame:
@@ -38,12 +26,3 @@ def read_fixes(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return no_rows(spark, schema)
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-
-
-def _raw_fields() -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

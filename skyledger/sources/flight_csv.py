@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import plain_int
+from skyledger.functions.text import PLAIN_INTEGER, plain_int
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.projections import select_once
 from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import HEADER_NAMES, RECORD_COLUMNS, TEXT_COLUMNS
-from skyledger.sources.lines import below_header
+from skyledger.sources.lines import below_header, file_headers, number_chosen_lines
 
 MISSING_MARKERS = ("", "NA")
 
@@ -37,14 +38,11 @@ def parse_flight_lines(
     if unknown:
         raise ValueError(f"Unknown flight columns {unknown}; choose from {list(HEADER_NAMES)}")
 
-    def place(column: str) -> Column:
-        return F.expr(f"INT(array_position(split(line, ','), '{HEADER_NAMES[column]}') - 1)")
-
     def typed(column: str) -> Column:
         field = F.get("fields", f"{column}_at")
         return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
 
-    places = {f"{column}_at": place(column) for column in columns}
+    places = {f"{column}_at": _place(column) for column in columns}
     bound = below_header(lines, expected_fields=flight_field_count(), **places)
     split = bound.withColumn("fields", F.split("line", ","))
     well_formed = F.expr("size(fields) = expected_fields AS well_formed")
@@ -64,3 +62,34 @@ def as_legs(lines: DataFrame) -> DataFrame:
     records = well_formed_records(parse_flight_lines(lines, list(HEADER_NAMES)))
     load_order = SplitWindow(lines, [], ["file_name", "position"])
     return spill(load_order.apply(records, seq=row_number()).select("seq", *HEADER_NAMES)).rows
+
+
+def unreadable_numbers(lines: DataFrame) -> DataFrame:
+    """The values of well-formed lines that are neither missing nor plain 32-bit integers, and so are loaded as null.
+
+    Each comes with its line, its column's header name and whether it is ``out_of_range`` or ``not_integer``.
+    """
+
+    def fault(column: str) -> Column:
+        field = F.get("fields", f"{column}_at")
+        found = F.struct(F.lit(HEADER_NAMES[column]).alias("column_name"), field.alias("raw_value"))
+        return F.when(~field.isin(list(MISSING_MARKERS)) & plain_int(field).isNull(), found)
+
+    numbers = [column for column in RECORD_COLUMNS if column not in TEXT_COLUMNS]
+    layouts = file_headers(lines).select(
+        "file_name",
+        F.col("position").alias("header"),
+        flight_field_count().alias("n_fields"),
+        *(_place(column).alias(f"{column}_at") for column in numbers),
+    )
+    split = lookup_join(lines, layouts, ["file_name"], "inner").withColumn("fields", F.split("line", ","))
+    faults = F.array_compact(F.array(*map(fault, numbers)))
+    is_record = F.expr("position > header AND size(fields) = n_fields")
+    described = select_once(split, "file_name", "position", F.when(is_record, faults).alias("faults"))
+    found = number_chosen_lines(lines, described, F.size("faults") > 0)
+    reason = F.when(F.col("raw_value").rlike(PLAIN_INTEGER), "out_of_range").otherwise("not_integer")
+    return found.select("file_name", "line_no", F.inline("faults")).withColumn("reason", reason)
+
+
+def _place(column: str) -> Column:
+    return F.expr(f"INT(array_position(split(line, ','), '{HEADER_NAMES[column]}') - 1)")

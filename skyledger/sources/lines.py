@@ -1,34 +1,81 @@
 """Text files as rows of ``(file_name, position, line)``.
 
 ``position`` is any number that rises along a file: a byte offset in an archived line table, a line number when
-the files are read directly. A file's first line is its header. No step handles a whole file in one task.
+the files are read directly; then ``file_name`` is the path below the source folder. A file's first line is its
+header. No step handles a whole file in one task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.projections import no_rows
 from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
+from skyledger.scratch import scratch_path
+from skyledger.sources.folders import Folder, file_watcher
+
+_LINE_SCHEMA = "file_name string, position bigint, line string"
+# Marks a column of positions that are line numbers already.
+_NUMBERED = {"line_numbers": True}
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The paths, relative to ``folder``, of the files in or below it whose own names match ``pattern``.
+
+    As everywhere in Spark, names that begin with a dot or an underscore are hidden.
+    """
+    paths = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles()
+    prefix = re.compile(_folder_prefix(spark, folder))
+    return sorted(unquote(prefix.sub("", path)) for path in paths)
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The lines of the files in ``folder`` whose names match ``pattern``; positions are line numbers."""
-    text = spark.read.text(folder, pathGlobFilter=pattern)
+    """The lines of the files that ``list_files`` finds; positions are line numbers."""
+    names = list_files(spark, folder, pattern)
     # A mistyped pattern must not lead to a table being replaced with nothing.
-    if text.isEmpty():
-        raise FileNotFoundError(f"No file with any lines matches {pattern!r} in {folder}")
-    return locate_lines(_with_split(text, "_metadata.file_name"))
+    if not names:
+        raise FileNotFoundError(f"No file matches {pattern!r} in {folder}")
+    return read_files(spark, folder, names)
+
+
+def read_files(spark: SparkSession, folder: str, names: Collection[str], where: Column | None = None) -> DataFrame:
+    """The numbered lines of the named files, or those ``where`` a condition on ``line`` holds."""
+    if not names:
+        return _numbered(no_rows(spark, _LINE_SCHEMA))
+    lines = _scan(spark, folder, names)
+    if where is None:
+        return locate_lines(lines)
+    return locate_lines(lines.withColumn("line", F.when(where, F.col("line")))).where("line IS NOT NULL")
+
+
+def read_heads(spark: SparkSession, folder: str, names: Collection[str], n_lines: int) -> DataFrame:
+    """The first ``n_lines`` of the named files, at a cost that does not depend on how long they are.
+
+    Each file gets one task, which stops reading when it has enough.
+    """
+    if not names:
+        return read_files(spark, folder, names)
+    unsplit = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        unsplit.conf.set(f"spark.sql.files.{setting}", "64t")
+    unsplit.conf.unset("spark.sql.files.maxPartitionNum")
+    # The low 33 bits of a generated ID count the rows of a task.
+    position = (F.monotonically_increasing_id() % 2**33 + 1).alias("position")
+    path = scratch_path(spark, "heads")
+    _limit_each_task(_scan(unsplit, folder, names), n_lines).select("file_name", position, "line").write.parquet(path)
+    return _numbered(spark.read.schema(_LINE_SCHEMA).parquet(path))
 
 
 def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """A stream of the files that land in or below ``folder``, named by their paths. Batches need ``locate_lines``."""
-    text = spark.readStream.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _with_split(text, "_metadata.file_path")
+    """A stream of the files that land in or below ``folder``, however old they are. Batches need ``locate_lines``."""
+    return _with_split(file_watcher(spark).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True), folder)
 
 
 def locate_lines(split_lines: DataFrame) -> DataFrame:
@@ -42,11 +89,13 @@ def locate_lines(split_lines: DataFrame) -> DataFrame:
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_id")).alias("shift"))
     shifted = lookup_join(stored, shifts, ["file_name", "split"], "inner")
-    return shifted.select("file_name", (F.col("row_id") + F.col("shift")).alias("position"), "line")
+    return _numbered(shifted.selectExpr("file_name", "row_id + shift AS position", "line"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of each file. Only positions are scanned in full; the text is read where files start."""
+    if _is_numbered(lines):
+        return lines.where("position = 1").select("file_name", "position", "line")
     starts = lines.groupBy("file_name").agg(F.min("position").alias("position"))
     last_start = starts.agg(F.max("position")).first()[0] or 0
     openings = lines.where(F.col("position") <= last_start).groupBy("file_name")
@@ -61,6 +110,8 @@ def below_header(lines: DataFrame, **header_facts: Column) -> DataFrame:
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, counted from 1 in each file."""
+    if _is_numbered(lines):
+        return lines.withColumn("line_no", F.col("position"))
     return _file_order(lines).apply(lines, line_no=row_number()).select(*lines.columns, "line_no")
 
 
@@ -93,16 +144,29 @@ def search_lines(lines: DataFrame, pattern: str) -> DataFrame:
 
 def lines_with_wrong_field_count(lines: DataFrame, field_count: Column) -> DataFrame:
     """The lines whose ``field_count`` differs from their header's, with ``line_no`` and both counts."""
-    counted = below_header(lines, expected_fields=field_count).withColumn("n_fields", field_count)
-    is_wrong = F.col("n_fields") != F.col("expected_fields")
-    # Sound lines are only needed for the numbering, so their text stays out of the shuffle.
-    slim = counted.withColumn("line", F.when(is_wrong, F.col("line")))
-    numbered = _file_order(lines).apply(slim, record_no=row_number()).where(is_wrong)
-    return numbered.selectExpr("file_name", "record_no + 1 AS line_no", "n_fields", "expected_fields", "line")
+    expected = file_headers(lines).select("file_name", field_count.alias("expected_fields"))
+    counted = lookup_join(lines, expected, ["file_name"], "inner").withColumn("n_fields", field_count)
+    wrong = number_chosen_lines(lines, counted, F.col("n_fields") != F.col("expected_fields"))
+    return wrong.select("file_name", "line_no", "n_fields", "expected_fields", "line")
+
+
+def number_chosen_lines(lines: DataFrame, described: DataFrame, chosen: Column) -> DataFrame:
+    """The ``chosen`` rows of ``described``, which has one row for each of ``lines``, with their ``line_no``.
+
+    The other rows are only counted, so their contents stay out of the shuffle.
+    """
+    if _is_numbered(lines):
+        return described.where(chosen).withColumn("line_no", F.col("position"))
+    place = ["file_name", "position"]
+    slim = described.select(*place, F.when(chosen, F.struct(*described.drop(*place).columns)).alias("chosen"))
+    numbered = _file_order(lines).apply(slim, summarized=lines, line_no=row_number())
+    return numbered.where("chosen IS NOT NULL").select(*place, "chosen.*", "line_no")
 
 
 def _first_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     """Number the first lines of each file. Counts per power of two of the position tell how much text to read."""
+    if _is_numbered(lines):
+        return number_lines(lines.where(F.col("position") <= n_lines))
     bands = lines.groupBy("file_name", F.floor(F.log2("position")))
     counts = bands.agg(F.count("*").alias("n"), F.max("position").alias("last"))
     earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("last")) - F.col("n")
@@ -111,8 +175,36 @@ def _first_lines(lines: DataFrame, n_lines: int) -> DataFrame:
     return _file_order(openings).first_rows(openings, n_lines, "line_no")
 
 
-def _with_split(text: DataFrame, encoded_name: str) -> DataFrame:
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+def _limit_each_task(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The first half of a limit, which SQL does not offer alone: every task stops after ``n_rows``."""
+    spark = rows.sparkSession
+    within_tasks = rows.limit(n_rows)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, within_tasks), spark)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withMetadata("position", _NUMBERED)
+
+
+def _is_numbered(lines: DataFrame) -> bool:
+    return lines.schema["position"].metadata == _NUMBERED
+
+
+def _scan(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    without_wildcards = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names)
+    text = spark.read.text([f"{folder}/{name}" for name in without_wildcards], recursiveFileLookup=True)
+    return _with_split(text, folder)
+
+
+def _folder_prefix(spark: SparkSession, folder: str) -> str:
+    """A pattern for the part of a file's URL that names ``folder``, however its scheme and host are spelt."""
+    return f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
+
+
+def _with_split(text: DataFrame, folder: str) -> DataFrame:
+    encoded = F.regexp_replace("_metadata.file_path", _folder_prefix(text.sparkSession, folder), "")
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return text.select(
         name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
     )
