@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.catalog import all_queries
+from skyledger.plans.audit.verification import verify_tables
 from skyledger.plans.export.cells import export_warehouse
+from skyledger.plans.loading.deliveries import load_delivery
 from skyledger.plans.loading.flights import try_flight_files
-from skyledger.plans.loading.reconcile import load_all
+from skyledger.plans.loading.reconcile import reconcile_files
 from skyledger.plans.loading.resumable import ResumableFlightLoad
 from skyledger.plans.lookups import keyed
+from skyledger.plans.lookups.preview import VIEWS, count_table, preview_table
 from skyledger.session import build_session
-from skyledger.sources.airport_csv import airport_field_count, read_fixes
-from skyledger.sources.flight_csv import flight_field_count
-from skyledger.sources.lines import fetch_lines, lines_with_wrong_field_count, read_lines, search_lines, watch_lines
+from skyledger.sources.airport_csv import read_fixes
+from skyledger.sources.flight_csv import flight_field_count, unreadable_numbers
+from skyledger.sources.lines import (
+    fetch_lines,
+    lines_with_wrong_field_count,
+    list_files,
+    read_files,
+    read_heads,
+    watch_lines,
+)
+from skyledger.sources.quoted_csv import quoted_field_count
+from skyledger.sources.source_files import UNCLAIMED, SourceFiles
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.loads import append_flight_files
 from skyledger.streaming.runner import catch_up
@@ -36,11 +50,13 @@ _ARGUMENTS = {
     "origin": {"help": "code of the departure airport"},
     "dest": {"help": "code of the arrival airport"},
     "kind": {"choices": ["airports", "flights"], "help": "which files to check"},
-    "file": {"help": "name of one file in the source folder"},
+    "file": {"help": "path of one file below the source folder"},
     "numbers": {"nargs": "+", "type": int, "help": "line numbers; the header is 1"},
     "pattern": {"help": "regular expression"},
-    "--airports": {"default": "airports*.csv", "help": "names of the airport files (default: %(default)s)"},
-    "--flights": {"default": "[0-9]*.csv", "help": "names of the flight files (default: %(default)s)"},
+    "table": {"choices": list(VIEWS), "help": "which stored table"},
+    "--files": {"default": "*", "help": "consider only the files whose names match this glob pattern"},
+    "--replace": {"action": "store_true", "help": "replace the flights even if they are more than a trial"},
+    "--keys": {"type": int, "default": 3, "help": "row keys to show (default: %(default)s)"},
     "--fixes": {"help": "CSV file of hand repairs to airport lines"},
     "--buckets": {"type": int, "help": "hash partitions of the airports and routes (default: one per core)"},
     "--records": {"type": int, "default": 10_000, "help": "records per file (default: %(default)s)"},
@@ -61,28 +77,62 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(args.rows, truncate=False)
 
 
+def _source_files(spark: SparkSession, args: Namespace, skip: Collection[str] = ()) -> SourceFiles:
+    files = SourceFiles.in_folder(spark, args.source, args.files, skip)
+    for name in files.names(UNCLAIMED):
+        print(f"No loader claims {name}: its header is of no known kind", file=sys.stderr)
+    return files
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load airports, flights and routes, and compare their counts with the files."""
-    airports, flights = (read_lines(spark, args.source, pattern) for pattern in (args.airports, args.flights))
-    return load_all(airports, read_fixes(spark, args.fixes), flights, Warehouse(spark, args.warehouse, args.buckets))
+    """Load airports, flights, routes and any registers, and compare their counts with the files."""
+    warehouse = Warehouse(spark, args.warehouse, args.buckets)
+    load_delivery(_source_files(spark, args).require("airports", "flights"), read_fixes(spark, args.fixes), warehouse)
+    return warehouse.table("reconciliation").read()
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the counts of the stored tables with the files, without loading."""
+    files = _source_files(spark, args)
+    return reconcile_files(files.lines("airports"), files.lines("flights"), Warehouse(spark, args.warehouse))
+
+
+def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the stored rows that are missing, extra or different against the files."""
+    files, fixes = _source_files(spark, args), read_fixes(spark, args.fixes)
+    return verify_tables(files.lines("airports"), fixes, files.lines("flights"), Warehouse(spark, args.warehouse))
 
 
 def _trial(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the flights with those among the first records of each file."""
-    lines = read_lines(spark, args.source, args.flights)
-    return try_flight_files(lines, args.records, Warehouse(spark, args.warehouse)).read()
+    """Load the flights among the first records of each file."""
+    names = _source_files(spark, args).require("flights").names("flights")
+    heads = read_heads(spark, args.source, names, args.records + 1)
+    return try_flight_files(heads, args.records, Warehouse(spark, args.warehouse), args.replace).read()
 
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the flights of the files that earlier runs of this command have not finished."""
     load = ResumableFlightLoad(Warehouse(spark, args.warehouse))
-    load.run(read_lines(spark, args.source, args.flights))
+    load.run(_source_files(spark, args, load.finished_files()).lines("flights"))
     return load.report()
 
 
-def _pickup(spark: SparkSession, args: Namespace) -> None:
-    """Append the records of the flight files that have landed since the last run."""
-    catch_up(append_flight_files(watch_lines(spark, args.source, args.flights), Warehouse(spark, args.warehouse)))
+def _pickup(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Append the records of the flight files that have landed since the last run, and list all other files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    catch_up(append_flight_files(watch_lines(spark, args.source, args.files), warehouse))
+    others = warehouse.table("landed_other_files")
+    return others.read() if others.exists() else None
+
+
+def _count(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count a stored table's row keys and rows."""
+    return count_table(Warehouse(spark, args.warehouse), args.table)
+
+
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the rows under a stored table's first row keys."""
+    return preview_table(Warehouse(spark, args.warehouse), args.table, args.keys).orderBy("key_pos", "row_pos")
 
 
 def _airport(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -97,8 +147,8 @@ def _flights(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _route(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Look up a route's carriers, most frequent first."""
-    return keyed.find_route(Warehouse(spark, args.warehouse).table("routes"), args.origin, args.dest)
+    """Look up a route's carriers, most frequent first, with their names and models if the registers are loaded."""
+    return keyed.describe_route(Warehouse(spark, args.warehouse), args.origin, args.dest)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -108,20 +158,27 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _malformed(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines whose field count differs from their header's."""
-    field_count = airport_field_count() if args.kind == "airports" else flight_field_count()
-    found = lines_with_wrong_field_count(read_lines(spark, args.source, getattr(args, args.kind)), field_count)
-    return found.orderBy("file_name", "line_no")
+    field_count = quoted_field_count() if args.kind == "airports" else flight_field_count()
+    lines = _source_files(spark, args).require(args.kind).lines(args.kind)
+    return lines_with_wrong_field_count(lines, field_count).orderBy("file_name", "line_no")
+
+
+def _unreadable(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the numbers in the flight files that a load would turn into null."""
+    lines = _source_files(spark, args).require("flights").lines("flights")
+    return unreadable_numbers(lines).orderBy("file_name", "line_no", "column_name")
 
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show given lines of a file."""
-    found = fetch_lines(read_lines(spark, args.source, args.file), args.file, args.numbers)
+    found = fetch_lines(read_files(spark, args.source, [args.file]), args.file, args.numbers)
     return found.select("line_no", "line").orderBy("line_no")
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines that match a pattern."""
-    found = search_lines(read_lines(spark, args.source), args.pattern)
+    names = list_files(spark, args.source, args.files)
+    found = read_files(spark, args.source, names, where=F.col("line").rlike(args.pattern))
     return found.withColumnRenamed("position", "line_no").orderBy("file_name", "line_no")
 
 
@@ -134,17 +191,22 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[_Command, list[str]]] = {
-    "load": (_load, ["source", "warehouse", "--airports", "--flights", "--fixes", "--buckets"]),
-    "trial": (_trial, ["source", "warehouse", "--flights", "--records"]),
-    "resume": (_resume, ["source", "warehouse", "--flights"]),
-    "pickup": (_pickup, ["source", "warehouse", "--flights"]),
+    "load": (_load, ["source", "warehouse", "--files", "--fixes", "--buckets"]),
+    "trial": (_trial, ["source", "warehouse", "--files", "--records", "--replace"]),
+    "resume": (_resume, ["source", "warehouse", "--files"]),
+    "pickup": (_pickup, ["source", "warehouse", "--files"]),
+    "reconcile": (_reconcile, ["source", "warehouse", "--files"]),
+    "verify": (_verify, ["source", "warehouse", "--files", "--fixes"]),
+    "count": (_count, ["warehouse", "table"]),
+    "preview": (_preview, ["warehouse", "table", "--keys"]),
     "airport": (_airport, ["warehouse", "code", "attributes"]),
     "flights": (_flights, ["warehouse", "period"]),
     "route": (_route, ["warehouse", "origin", "dest"]),
     "export": (_export, ["warehouse", "target"]),
-    "malformed": (_malformed, ["source", "kind", "--airports", "--flights"]),
+    "malformed": (_malformed, ["source", "kind", "--files"]),
+    "unreadable": (_unreadable, ["source", "--files"]),
     "lines": (_lines, ["source", "file", "numbers"]),
-    "search": (_search, ["source", "pattern"]),
+    "search": (_search, ["source", "pattern", "--files"]),
     "query": (_query, ["name", "data_dir"]),
 }
 

@@ -1,4 +1,7 @@
-"""The ``airports`` table: one row per code, with six text attributes and whether a hand repair supplied them."""
+"""The ``airports`` table: one row per code, with six text attributes, their file and whether they were repaired.
+
+Once single attributes have been written, it also holds each one's newest write, so that a late older one loses.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import strip_space
+from skyledger.operators.concurrency import run_together
 from skyledger.operators.snapshots import snapshot
 from skyledger.operators.versions import last_write
 from skyledger.plans.records import current_airports, strip_attributes
@@ -29,43 +33,60 @@ def repair_lines(parsed: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
+def check_airport_lines(lines: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Parse and repair airport lines, and add the ``reason`` to reject each, if any."""
+    reason = F.expr("CASE WHEN NOT well_formed THEN 'field_count' WHEN coalesce(iata, '') = '' THEN 'missing_key' END")
+    return repair_lines(parse_airport_lines(lines), fixes).withColumn("reason", reason)
+
+
+def last_airports(checked: DataFrame) -> DataFrame:
+    """The table that a full load of ``check_airport_lines`` gives."""
+    accepted = checked.where("reason IS NULL").select(*_LINE, *AIRPORT_COLUMNS, "repaired")
+    return strip_attributes(last_write(accepted, ["iata"], _LINE)).select(*AIRPORT_COLUMNS, "repaired", "file_name")
+
+
 def load_airport_files(lines: DataFrame, fixes: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the last sound record of each code.
 
     Broken lines that nobody has fixed go to ``airport_line_quarantine``; where a comma belongs is never guessed.
     """
-    reason = F.expr("CASE WHEN NOT well_formed THEN 'field_count' WHEN coalesce(iata, '') = '' THEN 'missing_key' END")
-    checked = snapshot(repair_lines(parse_airport_lines(lines), fixes).withColumn("reason", reason)).rows
+    checked, airports = snapshot(check_airport_lines(lines, fixes)).rows, warehouse.table("airports")
     rejected = checked.where("reason IS NOT NULL").select(*_LINE, "reason", "line")
-    warehouse.table("airport_line_quarantine").replace(rejected.hint("rebalance"))
-
-    accepted = checked.where("reason IS NULL").select(*_LINE, *AIRPORT_COLUMNS, "repaired")
-    airports = warehouse.table("airports")
-    airports.replace(strip_attributes(last_write(accepted, ["iata"], _LINE).drop(*_LINE)))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table("airport_line_quarantine").replace(rejected.hint("rebalance")),
+        lambda: airports.replace(last_airports(checked)),
+    )
     return airports
 
 
 def store_airports(register: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the last record of each code in an already parsed register."""
     airports = warehouse.table("airports")
-    airports.replace(current_airports(register).withColumn("repaired", F.lit(False)))
+    airports.replace(current_airports(register).selectExpr("*", "FALSE AS repaired", "STRING(NULL) AS file_name"))
     return airports
 
 
 def apply_puts(puts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write single attributes into the stored airports, leaving the others as they are.
 
-    The latest put of an attribute wins, even with a null. An unknown code becomes a new airport. Returns the
-    resulting airports with ``n_written``, the number of attributes that had a put, and ``is_new``.
+    The latest put of an attribute wins, even with a null, and in whichever delivery it came. An unknown code becomes
+    a new airport. Returns the resulting airports with ``n_written``, the number of attributes that had a put in this
+    delivery, and ``is_new``.
     """
     airports = warehouse.table("airports")
     writes = snapshot(_latest_writes(puts)).rows
     touched = airports.partitions_of(writes)
     stored = airports.read(touched)
-    updated = stored.join(writes, "iata", "full").selectExpr(
+    newest = {f"{name}_write": F.col(f"{name}_put") for name in AIRPORT_ATTRIBUTES}
+    newest |= {name: F.greatest(put, name) for name, put in newest.items() if name in stored.columns}
+    merged = stored.join(writes, "iata", "full").withColumns(newest)
+    updated = merged.selectExpr(
         "iata",
-        *(f"IF({name}_put IS NULL, {name}, {name}_put.cell_value) AS {name}" for name in AIRPORT_ATTRIBUTES),
+        *(f"IF({name}_write IS NULL, {name}, {name}_write.cell_value) AS {name}" for name in AIRPORT_ATTRIBUTES),
         "coalesce(repaired, FALSE) AS repaired",
+        "file_name",
+        *newest,
     )
     airports.replace_partitions(updated, touched)
 
@@ -73,7 +94,8 @@ def apply_puts(puts: DataFrame, warehouse: Warehouse) -> DataFrame:
     effects = writes.join(stored.selectExpr("iata", "TRUE AS was_stored"), "iata", "left").selectExpr(
         "iata", f"{n_written} AS n_written", "was_stored IS NULL AS is_new"
     )
-    return airports.read().drop("repaired").join(effects, "iata", "left").fillna({"n_written": 0, "is_new": False})
+    current = airports.read().select(*AIRPORT_COLUMNS)
+    return current.join(effects, "iata", "left").fillna({"n_written": 0, "is_new": False})
 
 
 def _latest_writes(puts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The ``flights`` table: the last record of every flight, partitioned by month and sorted by day.
 
-Three columns say where a row came from and decide which of two records is the later: ``load_no`` rises with each
-source that is merged in, then come ``file_name`` and ``position``. A typed record has no file, and its ``seq``
+Three columns say where a row came from and decide which of two records is the later: ``load_no`` rises whenever
+another source is merged in, then come ``file_name`` and ``position``. A typed record has no file, and its ``seq``
 is its position.
 """
 
@@ -26,6 +26,8 @@ from skyledger.sources.warehouse import Warehouse
 
 PRECEDENCE = ["load_no", "file_name", "position"]
 
+_TRIAL = Batch("trial")
+
 
 def check_lines(lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS)) -> DataFrame:
     """Parse flight lines and add the ``reason`` to reject each, if any. Only rejected lines keep their text."""
@@ -49,25 +51,31 @@ def load_flight_files(lines: DataFrame, warehouse: Warehouse) -> Table:
     return store_checked_lines(spill(check_lines(lines)).rows, warehouse)
 
 
-def store_checked_lines(checked: DataFrame, warehouse: Warehouse) -> Table:
+def store_checked_lines(checked: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> Table:
     """Replace the table with the flights among ``check_lines``. Rejected lines go to ``flight_line_quarantine``."""
     run_together(
         warehouse.spark,
-        lambda: _replace_flights(accepted_lines(checked), warehouse),
+        lambda: warehouse.table("flights").replace(last_flights(accepted_lines(checked)), batch),
         lambda: warehouse.table("flight_line_quarantine").replace(rejected_lines(checked)),
     )
     return warehouse.table("flights")
 
 
-def try_flight_files(lines: DataFrame, records_per_file: int, warehouse: Warehouse) -> Table:
-    """Run the load on the first lines of each file only. The stored positions are line numbers."""
+def try_flight_files(lines: DataFrame, records_per_file: int, warehouse: Warehouse, replace: bool = False) -> Table:
+    """Run the load on the first lines of each file only. The stored positions are line numbers.
+
+    It replaces an earlier trial, but any other flights only if told to ``replace`` them.
+    """
+    flights = warehouse.table("flights")
+    if flights.exists() and list(flights.progress()) != [_TRIAL.source] and not replace:
+        raise ValueError(f"{flights.path} holds more than a trial; use another warehouse, or ask to replace it")
     heads = head_lines(lines, records_per_file).selectExpr("file_name", "line_no AS position", "line")
-    return store_checked_lines(check_lines(snapshot(heads).rows), warehouse)
+    return store_checked_lines(check_lines(snapshot(heads).rows), warehouse, _TRIAL)
 
 
 def store_flights(legs: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the flights among typed records."""
-    _replace_flights(_positioned(legs), warehouse)
+    warehouse.table("flights").replace(last_flights(_positioned(legs)))
     return warehouse.table("flights")
 
 
@@ -87,17 +95,17 @@ def merge_records(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
 
 
 def merge_outcomes(source: str, warehouse: Warehouse) -> DataFrame:
-    """The stored flights with the ``outcome`` of merging ``source``: kept, inserted or updated."""
+    """The stored flights with the ``outcome`` of the last merge from ``source``: kept, inserted or updated."""
     flights = warehouse.table("flights")
-    load_no = _load_no(flights, source)
+    load_no = flights.last_turn(source)
     outcome = F.when(F.col("load_no") != load_no, "kept").when(F.col("first_load_no") == load_no, "inserted")
     return flights.read().withColumn("outcome", outcome.otherwise("updated"))
 
 
 def upsert_flights(records: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Merge ``records`` into the months that they touch. They outrank everything from earlier sources."""
+    """Merge ``records`` into the months that they touch. They outrank all that came before their source's turn."""
     flights = warehouse.table("flights")
-    flights.merge(flight_rows(records, _load_no(flights, batch.source)), _last_records, batch)
+    flights.merge(flight_rows(records, flights.next_turn(batch.source)), _last_records, batch)
 
 
 def flight_rows(records: DataFrame, load_no: int) -> DataFrame:
@@ -106,12 +114,9 @@ def flight_rows(records: DataFrame, load_no: int) -> DataFrame:
     return records.selectExpr("ym", *FLIGHT_KEY, *FLIGHT_DETAILS, "file_name", "position", *loads)
 
 
-def _replace_flights(records: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.table("flights").replace(_last_records(flight_rows(records, load_no=0)))
-
-
-def _load_no(flights: Table, source: str) -> int:
-    return [*flights.progress(), source].index(source) + 1
+def last_flights(records: DataFrame) -> DataFrame:
+    """The table that a full load of ``records`` gives."""
+    return _last_records(flight_rows(records, load_no=0))
 
 
 def _positioned(legs: DataFrame) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import flight_id
+from skyledger.operators.concurrency import run_together
+from skyledger.plans.audit.verification import verify_tables
 from skyledger.plans.loading import airports, flights, routes
 from skyledger.plans.loading.migration import migrate_cells
 from skyledger.plans.loading.raw import store_raw_records
 from skyledger.plans.loading.reconcile import load_all
+from skyledger.plans.loading.registers import store_named_routes
 from skyledger.plans.loading.resumable import ResumableFlightLoad
+from skyledger.plans.lookups.preview import count_table, preview_table
 from skyledger.plans.records import current_flights, strip_attributes
 from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
 from skyledger.sources.airport_csv import parse_airport_lines
@@ -20,6 +26,7 @@ from skyledger.sources.warehouse import Warehouse
 
 TRIAL_RECORDS = 10_000
 DELIVERY_START = "2008-01-01 00:00:00"
+PREVIEWED_KEYS = {"airports": 3, "flights": 1, "routes": 10}
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def dedup_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the airport files with their hand repairs."""
     lines, fixes = read_line_table(spark, data_dir, "airport_lines"), read_input(spark, data_dir, "airport_fixes")
-    return airports.load_airport_files(lines, fixes, Warehouse.scratch(spark)).read()
+    return airports.load_airport_files(lines, fixes, Warehouse.scratch(spark)).read().drop("file_name")
 
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +65,41 @@ def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load all three tables, under ``target`` if that is given, and compare their counts with the source files."""
-    return load_all(
-        read_line_table(spark, data_dir, "airport_lines"),
-        read_input(spark, data_dir, "airport_fixes"),
-        _flight_lines(spark, data_dir),
-        Warehouse(spark, target) if target else Warehouse.scratch(spark),
+    return load_all(*_sources(spark, data_dir), Warehouse(spark, target) if target else Warehouse.scratch(spark))
+
+
+def load_route_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the routes of the flight files and both registers, and from them the routes with names and models."""
+    warehouse = Warehouse.scratch(spark)
+    run_together(
+        spark,
+        lambda: warehouse.table("carriers").replace(read_input(spark, data_dir, "carriers")),
+        lambda: warehouse.table("planes").replace(read_input(spark, data_dir, "planes")),
+        lambda: routes.load_route_files(_flight_lines(spark, data_dir), warehouse),
+    )
+    return store_named_routes(warehouse).read()
+
+
+def verify_warehouse(spark: SparkSession, data_dir: str, late_prefix: str = "resent") -> DataFrame:
+    """Load the tables without the hand repairs and the late files, then count what they lack against all sources."""
+    airport_lines, fixes, flight_lines = _sources(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    load_all(airport_lines, fixes.limit(0), flight_lines.where(~F.col("file_name").startswith(late_prefix)), warehouse)
+    return verify_tables(airport_lines, fixes, flight_lines, warehouse)
+
+
+def inspect_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three tables, then list the rows under the first row keys of each, beside its size."""
+
+    def inspected(name: str, limit: int) -> DataFrame:
+        sizes = count_table(warehouse, name).first().asDict()
+        preview = preview_table(warehouse, name, limit).select(F.lit(name).alias("table_name"), "*")
+        return preview.withColumns({column: F.lit(size).cast("bigint") for column, size in sizes.items()})
+
+    warehouse = Warehouse.scratch(spark)
+    load_all(*_sources(spark, data_dir), warehouse)
+    return reduce(
+        DataFrame.union, run_together(spark, *(partial(inspected, *table) for table in PREVIEWED_KEYS.items()))
     )
 
 
@@ -130,6 +167,11 @@ def migrate_flight_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().select("day_key", flight_id(), *FLIGHT_IN_DAY, *FLIGHT_DETAILS)
 
 
+def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    airport_lines = read_line_table(spark, data_dir, "airport_lines")
+    return airport_lines, read_input(spark, data_dir, "airport_fixes"), _flight_lines(spark, data_dir)
+
+
 def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, data_dir, "flight_lines")
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import run_together
-from skyledger.operators.snapshots import spill
+from skyledger.operators.projections import no_rows
+from skyledger.operators.snapshots import snapshot, spill
 from skyledger.plans.loading.airports import load_airport_files
 from skyledger.plans.loading.flights import check_lines, store_checked_lines
 from skyledger.plans.loading.routes import store_routes
 from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, RECORD_COLUMNS, ROUTE
-from skyledger.sources.flight_csv import well_formed_records
+from skyledger.sources.flight_csv import parse_flight_lines, well_formed_records
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -25,19 +26,24 @@ def load_all(airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame
     """
     checked = spill(check_lines(flight_lines, RECORD_COLUMNS)).rows
     records = well_formed_records(checked)
-    run_together(
+    *_, in_files = run_together(
         warehouse.spark,
         lambda: load_airport_files(airport_lines, fixes, warehouse),
         lambda: store_checked_lines(checked, warehouse),
         lambda: store_routes(records, warehouse),
+        lambda: snapshot(count_sources(airport_lines, records)).rows,
     )
-    report = warehouse.table("reconciliation")
-    report.replace(reconcile(airport_lines, records, warehouse))
-    return report.read()
+    return reconcile(in_files, warehouse)
+
+
+def reconcile_files(airport_lines: DataFrame, flight_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return the ``reconciliation`` of an existing warehouse, without loading anything."""
+    records = well_formed_records(parse_flight_lines(flight_lines, RAW_FLIGHT_KEY))
+    return reconcile(count_sources(airport_lines, records), warehouse)
 
 
-def reconcile(airport_lines: DataFrame, flight_records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Count airports, flight days, flights and routes in the files alone and in the tables as stored."""
+def count_sources(airport_lines: DataFrame, flight_records: DataFrame) -> DataFrame:
+    """Count airports, flight days, flights and routes in the files alone."""
     flight_keys = flight_records.select(*RAW_FLIGHT_KEY).distinct()
     in_files = [
         airport_lines.agg((F.count("*") - F.count_distinct("file_name")).alias("airports")),
@@ -47,14 +53,25 @@ def reconcile(airport_lines: DataFrame, flight_records: DataFrame, warehouse: Wa
             F.count_distinct(F.struct(*ROUTE)).alias("routes"),
         ),
     ]
-    airports, flights, routes = (warehouse.table(name).read() for name in ("airports", "flights", "routes"))
+    return _by_check(in_files, "source_count")
+
+
+def reconcile(in_files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return ``count_sources`` beside the same counts of the tables. One not yet loaded counts 0."""
+    tables = [warehouse.table(name) for name in ("airports", "flights", "routes")]
+    if not any(table.exists() for table in tables):
+        raise FileNotFoundError(f"No table has been stored at {warehouse.root}")
+    absent = no_rows(warehouse.spark, "day_key string, origin string, dest string")
+    airports, flights, routes = (table.read() if table.exists() else absent for table in tables)
     in_tables = [
         airports.agg(F.count("*").alias("airports")),
         flights.agg(F.count_distinct("day_key").alias("flight_days"), F.count("*").alias("flights")),
         routes.agg(F.count_distinct(*ROUTE).alias("routes")),
     ]
-    report = _by_check(in_files, "source_count").join(_by_check(in_tables, "loaded_count"), "check_name")
-    return report.withColumn("matches", F.col("source_count") == F.col("loaded_count"))
+    counts = in_files.join(_by_check(in_tables, "loaded_count"), "check_name")
+    report = warehouse.table("reconciliation")
+    report.replace(counts.withColumn("matches", F.col("source_count") == F.col("loaded_count")))
+    return report.read()
 
 
 def _by_check(counts: list[DataFrame], name: str) -> DataFrame:

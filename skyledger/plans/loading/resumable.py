@@ -38,6 +38,12 @@ class ResumableFlightLoad:
         self.stage(lines)
         self.publish()
 
+    def finished_files(self) -> list[str]:
+        """The files that need not be read again."""
+        if not self._ledger.exists():
+            return []
+        return [row.file_name for row in self._ledger.read().select("file_name").collect()]
+
     def stage(self, lines: DataFrame, max_steps: int | None = None) -> None:
         """Parse unfinished files in name order, stopping after ``max_steps`` if that is given."""
         files = lines.select("file_name").distinct()

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.snapshots import snapshot
+from skyledger.plans.loading.registers import store_named_routes, with_stored_names
 from skyledger.plans.routes.summary import SOURCE_COLUMNS, add_totals, route_totals, summarize_totals
-from skyledger.schemas import ROUTE_CARRIER
+from skyledger.schemas import ROUTE, ROUTE_CARRIER
 from skyledger.sources.flight_csv import parse_flight_lines, well_formed_records
 from skyledger.sources.tables import Batch, Table
 from skyledger.sources.warehouse import Warehouse
@@ -23,22 +25,24 @@ def store_routes(legs: DataFrame, warehouse: Warehouse) -> Table:
     totals, routes = warehouse.table("route_totals"), warehouse.table("routes")
     totals.replace(route_totals(legs))
     routes.replace(summarize_totals(totals.read()))
+    if warehouse.table("named_routes").exists():
+        store_named_routes(warehouse)
     return routes
 
 
 def add_to_routes(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Count further records, once per ``batch``, and rank the routes in the buckets that they touch afresh."""
-    totals, routes = warehouse.table("route_totals"), warehouse.table("routes")
+    """Count further records, once per ``batch``. Their totals are appended, and only their routes are ranked afresh."""
+    totals, routes, named = map(warehouse.table, ("route_totals", "routes", "named_routes"))
     if routes.has_taken(batch):
         return
-    added = snapshot(route_totals(legs)).rows
-    touched = totals.partitions_of(added)
-    totals.merge(added, add_totals, batch, touched)
-    if routes.buckets() == totals.buckets():
-        routes.replace_partitions(summarize_totals(totals.read(touched)), touched, batch)
-    else:
-        # The tables were created by different runs, on clusters of different sizes.
-        routes.replace_partitions(summarize_totals(totals.read()), routes.partitions(), batch)
+    added = snapshot(route_totals(legs))
+    totals.append(added.rows, batch)
+    changed = added.part(added.rows.select(*ROUTE).distinct())
+    history = lookup_join(totals.read(totals.partitions_of(added.rows)), changed, ROUTE, "left_semi")
+    if named.exists():
+        named.upsert(with_stored_names(history, warehouse), batch)
+    routes.upsert(summarize_totals(add_totals(history)), batch)
+    totals.compact_if_fragmented(add_totals)
 
 
 def with_previous_rank(routes: DataFrame, before: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_KEY, FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
 from skyledger.sources.legacy_cells import newest_cells
 from skyledger.sources.tables import Table
+from skyledger.sources.warehouse import Warehouse
 
 
 def find_airport(airports: Table, code: str, attributes: Sequence[str] = ()) -> DataFrame:
@@ -30,6 +31,16 @@ def find_route(routes: Table, origin: str, dest: str) -> DataFrame:
     return routes.get(origin=origin, dest=dest).orderBy("carrier_rank")
 
 
+def describe_route(warehouse: Warehouse, origin: str, dest: str) -> DataFrame:
+    """Like ``find_route``, and with airline names and most-used models if the warehouse has its registers."""
+    carriers, named = find_route(warehouse.table("routes"), origin, dest), warehouse.table("named_routes")
+    if not named.exists():
+        return carriers
+    added = ["carrier_name", "top_model", "top_model_flights"]
+    names = named.get(origin=origin, dest=dest).select("carrier", *added)
+    return carriers.join(names, "carrier", "left").select(*carriers.columns, *added).orderBy("carrier_rank")
+
+
 def flights_in_month(flights: Table, month: str) -> DataFrame:
     """The flights of a month given as YYYYMM, in no particular order."""
     return flights.read([parse_month(month)]).select(*FLIGHT_KEY, *FLIGHT_DETAILS, flight_id())

@@ -1,4 +1,4 @@
-"""Lookups over the tables of a data folder. Those by key first store their table in a scratch warehouse."""
+"""Lookups over the tables of a data folder. Those by key first store their table, unless ``warehouse`` has it."""
 
 from __future__ import annotations
 
@@ -12,39 +12,49 @@ from skyledger.plans.lookups import batch, keyed
 from skyledger.plans.records import current_airports, current_flights
 from skyledger.plans.routes.summary import summarize_routes
 from skyledger.sources.datasets import read_input, read_legs
+from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def airport_lookup(spark: SparkSession, data_dir: str, code: str = "QVX") -> DataFrame:
+def airport_lookup(
+    spark: SparkSession, data_dir: str, code: str = "QVX", warehouse: Warehouse | None = None
+) -> DataFrame:
     """All attributes of one airport."""
-    return airport_projection(spark, data_dir, code, attributes=())
+    return airport_projection(spark, data_dir, code, (), warehouse)
 
 
 def airport_projection(
-    spark: SparkSession, data_dir: str, code: str = "ZUQ", attributes: Sequence[str] = ("airport", "lat", "long")
+    spark: SparkSession,
+    data_dir: str,
+    code: str = "ZUQ",
+    attributes: Sequence[str] = ("airport", "lat", "long"),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Chosen attributes of one airport."""
-    airports = store_airports(read_input(spark, data_dir, "airport_records"), Warehouse.scratch(spark))
-    return keyed.find_airport(airports, code, attributes)
+    return keyed.find_airport(_table(spark, data_dir, "airports", warehouse), code, attributes)
 
 
-def flights_by_day(spark: SparkSession, data_dir: str, day: str = "20070102") -> DataFrame:
+def flights_by_day(
+    spark: SparkSession, data_dir: str, day: str = "20070102", warehouse: Warehouse | None = None
+) -> DataFrame:
     """One day's flights in the order of their IDs."""
     keyed.parse_day(day)
-    return keyed.flights_on_day(store_flights(read_legs(spark, data_dir), Warehouse.scratch(spark)), day)
+    return keyed.flights_on_day(_table(spark, data_dir, "flights", warehouse), day)
 
 
-def flights_by_month(spark: SparkSession, data_dir: str, month: str = "200804") -> DataFrame:
+def flights_by_month(
+    spark: SparkSession, data_dir: str, month: str = "200804", warehouse: Warehouse | None = None
+) -> DataFrame:
     """One month's flights."""
     keyed.parse_month(month)
-    return keyed.flights_in_month(store_flights(read_legs(spark, data_dir), Warehouse.scratch(spark)), month)
+    return keyed.flights_in_month(_table(spark, data_dir, "flights", warehouse), month)
 
 
-def route_lookup(spark: SparkSession, data_dir: str, origin: str = "QVX", dest: str = "ZUQ") -> DataFrame:
+def route_lookup(
+    spark: SparkSession, data_dir: str, origin: str = "QVX", dest: str = "ZUQ", warehouse: Warehouse | None = None
+) -> DataFrame:
     """One route's carriers, most frequent first."""
-    routes = Warehouse.scratch(spark).table("routes")
-    routes.replace(summarize_routes(read_legs(spark, data_dir)))
-    return keyed.find_route(routes, origin, dest)
+    return keyed.find_route(_table(spark, data_dir, "routes", warehouse), origin, dest)
 
 
 def flight_legs(spark: SparkSession, data_dir: str, day: str = "20070101", flight_num: int | None = 2891) -> DataFrame:
@@ -73,3 +83,16 @@ def batch_route_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all route requests in the log."""
     routes = summarize_routes(read_legs(spark, data_dir))
     return batch.answer_route_requests(read_input(spark, data_dir, "lookup_requests"), routes)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> Table:
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table(name)
+    loads = {
+        "airports": lambda: store_airports(read_input(spark, data_dir, "airport_records"), warehouse),
+        "flights": lambda: store_flights(read_legs(spark, data_dir), warehouse),
+        "routes": lambda: table.replace(summarize_routes(read_legs(spark, data_dir))),
+    }
+    if not table.exists():
+        loads[name]()
+    return table

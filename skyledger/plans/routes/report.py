@@ -11,18 +11,16 @@ from skyledger.plans.routes.summary import add_totals, rank_carriers, route_tota
 from skyledger.schemas import ROUTE_CARRIER
 
 
-def describe_routes(legs: DataFrame, register: DataFrame, carriers: DataFrame, planes: DataFrame) -> DataFrame:
-    """One row per route and carrier with airport and airline names, mean times and the most-used model.
+def name_routes(
+    totals: DataFrame, carriers: DataFrame, planes: DataFrame, *, like: DataFrame | None = None
+) -> DataFrame:
+    """Rank the carriers behind ``route_totals``, with their names and the model that each uses most on the route.
 
     The registers are joined to totals, never to single records. What they lack is null.
     """
-    per_model = add_totals(with_model(route_totals(legs), planes, like=legs), "model")
-    ranked = rank_carriers(per_model, "model", "top_model", "top_model_flights")
-    placed = with_both_ends(ranked, current_airports(register, "airport"), like=legs)
-    return with_carrier_name(placed, carriers).select(
+    per_model = add_totals(with_model(totals, planes, like=like), "model")
+    return with_carrier_name(rank_carriers(per_model, "model", "top_model", "top_model_flights"), carriers).select(
         *ROUTE_CARRIER,
-        "origin_airport",
-        "dest_airport",
         "carrier_name",
         "carrier_rank",
         "n_flights",
@@ -30,4 +28,13 @@ def describe_routes(legs: DataFrame, register: DataFrame, carriers: DataFrame, p
         "avg_arr_delay",
         "route_avg_air_time",
         "top_model",
+        "top_model_flights",
     )
+
+
+def describe_routes(legs: DataFrame, register: DataFrame, carriers: DataFrame, planes: DataFrame) -> DataFrame:
+    """One row per route and carrier with airport and airline names, mean times and the most-used model."""
+    named = name_routes(route_totals(legs), carriers, planes, like=legs)
+    figures = named.drop(*ROUTE_CARRIER, "top_model_flights").columns
+    placed = with_both_ends(named, current_airports(register, "airport"), like=legs)
+    return placed.select(*ROUTE_CARRIER, "origin_airport", "dest_airport", *figures)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.cli import main
 from skyledger.operators.sampling import SPLIT_SETTING
 from skyledger.operators.snapshots import BROADCAST_SETTING
 from skyledger.scratch import CHECKPOINT_SETTING
@@ -44,8 +45,23 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def shown(spark, capsys):
+    """Runs a command and returns the cells of the table that it prints."""
+
+    def run(*arguments):
+        capsys.readouterr()
+        main([str(argument) for argument in arguments], spark)
+        rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        return [[cell.strip() for cell in row.strip("|").split("|")] for row in rows[1:]]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

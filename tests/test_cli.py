@@ -36,19 +36,6 @@ def loaded(spark, source, tmp_path_factory):
     return root
 
 
-@pytest.fixture
-def shown(spark, capsys):
-    """Runs a command and returns the cells of the table that it prints."""
-
-    def run(*arguments):
-        capsys.readouterr()
-        main([str(argument) for argument in arguments], spark)
-        rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-        return [[cell.strip() for cell in row.strip("|").split("|")] for row in rows[1:]]
-
-    return run
-
-
 def test_the_three_lookups(shown, loaded):
     assert shown("airport", loaded, "1C2", "airport") == [["1C2", "Gamma County, Smith"]]
     assert [row[-2] for row in shown("flights", loaded, "20070102")] == ["WX11AAABBB", "WX11AAABBB"]
@@ -98,7 +85,7 @@ def test_a_query_can_write_its_result(spark, shown, empty_dir, tmp_path):
         (["flights", "{loaded}", "2007"], "not a day"),
         (["route", "{loaded}/absent", "AAA", "BBB"], "No table"),
         (["query", "absent", "{loaded}"], "Unknown query"),
-        (["load", "{source}", "{loaded}", "--flights", "typo*.csv"], "No file"),
+        (["load", "{source}", "{loaded}", "--files", "typo*.csv"], "No file"),
     ],
 )
 def test_mistakes_are_reported_as_usage_errors(shown, capsys, source, loaded, arguments, complaint):

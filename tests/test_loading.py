@@ -1,6 +1,9 @@
 """What the loads do beyond their results: quarantines, reruns and stops. Broken lines are corrupted on purpose."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.loading import airports, flights, routes
 from skyledger.plans.loading.migration import migrate_cells
@@ -176,6 +179,36 @@ def test_applying_the_same_puts_again_changes_no_airport(spark, warehouse, awkwa
     assert states[0] != states[1] == states[2]
 
 
+@pytest.mark.parametrize("deliveries", [[[0, 1, 2, 3]], [[0], [1, 3], [2]], [[2, 3], [1], [0]]])
+def test_the_newest_put_wins_however_the_puts_are_delivered(spark, warehouse, deliveries):
+    puts = [
+        (2, datetime(2008, 1, 1), "AAA", "city", None),
+        (1, datetime(2008, 1, 1), "AAA", "city", "Tied"),
+        (3, datetime(2007, 1, 1), "AAA", "city", "Late"),
+        (4, datetime(2007, 1, 1), "AAA", "state", "NV"),
+    ]
+    airports.store_airports(frame(spark, "airport_records", [(1, "AAA", "Alpha", "Base", "CA")]), warehouse)
+    for delivery in deliveries:
+        airports.apply_puts(frame(spark, "airport_puts", [puts[number] for number in delivery]), warehouse)
+    assert stored(warehouse, "airports", "airport", "city", "state") == [("Alpha", None, "NV")]
+
+
+def test_a_source_that_writes_again_outranks_the_one_in_between(spark, warehouse):
+    writes = [(Batch("feed", 0), 1, 1), (Batch("fix"), 9, 9), (Batch("feed", 1), 3, 3), (Batch("feed", 2), 2, 3)]
+    for batch, seq, winner in writes:
+        flights.merge_records(make_legs(spark, {"seq": seq}), batch, warehouse)
+        warehouse.table("flights").compact()
+        assert stored(warehouse, "flights", "position") == [(winner,)]
+
+
+def test_a_day_lies_in_few_files_of_its_month_and_a_hot_day_in_several(large_cluster, tmp_path):
+    days = [*range(1, 32), *[15] * 20]
+    legs = make_legs(large_cluster, *({"day": day, "flight_num": number} for number, day in enumerate(days * 40)))
+    table = flights.store_flights(legs, Warehouse(large_cluster, tmp_path)).read()
+    n_files = dict(table.select("day_key", F.input_file_name()).distinct().groupBy("day_key").count().collect())
+    assert len(table.inputFiles()) == 7 and n_files.pop("20070115") >= 3 and max(n_files.values()) <= 2
+
+
 def test_cells_that_cannot_be_migrated_are_quarantined_with_a_reason(spark, warehouse):
     cells = [
         (1, "20070101", "X77AB", FLIGHT_CELL),
