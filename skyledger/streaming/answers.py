@@ -26,4 +26,4 @@ def answer_route_stream(requests: DataFrame, warehouse: Warehouse, overview: Sna
         warehouse.table("route_answers").append(answers.hint("rebalance"), batch)
 
     asked = requests.where("kind = 'route'").select("request_id", *ROUTE)
-    return each_new_row(asked, "route_answers", warehouse, append)
+    return each_new_row(asked, "request_id", "route_answers", warehouse, append)

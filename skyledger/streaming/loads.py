@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.concurrency import run_together
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.versions import last_write
 from skyledger.plans.loading.flights import accepted_lines, check_lines, merge_records, rejected_lines
 from skyledger.plans.loading.routes import add_to_routes
 from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
 from skyledger.sources.lines import locate_lines
+from skyledger.sources.source_files import SourceFiles
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import each_batch, each_new_row
@@ -29,25 +31,32 @@ def maintain_routes(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def maintain_airport_cells(puts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each cell's newest write and its number of versions in ``airport_cells``. A redelivery counts once."""
-    return each_new_row(puts, "airport_cells", warehouse, _upsert_cells)
+    return each_new_row(puts, "put_seq", "airport_cells", warehouse, _upsert_cells)
 
 
 def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the sound lines of ``watch_lines`` to ``flight_records`` and the rest to ``landed_line_quarantine``."""
+    """Append the sound lines of ``watch_lines`` to ``flight_records`` and the rest to ``landed_line_quarantine``.
+
+    Files whose header is not that of flights are named in ``landed_other_files``.
+    """
     return each_batch(lines, "flight_files", warehouse, _append_files)
 
 
 def _upsert_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    def newest(versions: DataFrame) -> DataFrame:
-        return last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions"))
-
-    warehouse.table("airport_cells").merge(puts.withColumn("n_versions", F.lit(1)), newest, batch)
+    cells = warehouse.table("airport_cells")
+    versions = puts.withColumn("n_versions", F.lit(1))
+    if cells.exists():
+        stored, changed = cells.read(cells.partitions_of(puts)), puts.select(*AIRPORT_CELL).distinct()
+        versions = versions.unionByName(lookup_join(stored, changed, AIRPORT_CELL, "left_semi"))
+    cells.upsert(last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions")), batch)
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    checked = check_lines(locate_lines(lines))
+    files = SourceFiles.among(locate_lines(lines))
+    checked = check_lines(files.lines("flights"))
     run_together(
         warehouse.spark,
+        lambda: warehouse.table("landed_other_files").append(files.listing().where("kind <> 'flights'"), batch),
         lambda: warehouse.table("landed_line_quarantine").append(rejected_lines(checked), batch),
         lambda: warehouse.table("flight_records").append(accepted_lines(checked), batch),
     )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.operators.projections import no_rows
+from skyledger.operators.joins import lookup_join
 from skyledger.operators.snapshots import snapshot
 from skyledger.scratch import scratch_path
+from skyledger.sources.folders import file_watcher
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
 
@@ -29,23 +30,27 @@ def each_batch(stream: DataFrame, job_name: str, warehouse: Warehouse, store: Ba
     return writer.foreachBatch(lambda rows, number: store(rows, Batch(f"stream {job_name}", number), warehouse))
 
 
-def each_new_row(stream: DataFrame, job_name: str, warehouse: Warehouse, store: BatchStore) -> DataStreamWriter:
-    """Like ``each_batch``, but ``store`` gets each distinct row once, however often and late it is delivered.
+def each_new_row(
+    stream: DataFrame, key: str, job_name: str, warehouse: Warehouse, store: BatchStore
+) -> DataStreamWriter:
+    """Like ``each_batch``, but ``store`` gets the row of each numeric ``key`` once, however often and late it comes.
 
-    Spark's state store remembers the rows. ``dropDuplicates`` would send all copies of a row to one task, whereas
-    an aggregation merges them before the shuffle. The clock stands still during a batch, so a row is new if it was
-    first and last seen at the same time.
+    The keys seen so far lie in a table, of which a batch reads only the range that its own keys span.
     """
-    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
-    flagged = sightings.agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
 
     def store_new(rows: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-        # Reading the batch commits its state, so it is read exactly once, even if the tables have it already.
-        new_rows = snapshot(rows.where("_is_new").drop("_is_new")).rows
-        # The union moves the rows to the warehouse's session; that of a stateful stream lacks adaptive execution.
-        store(no_rows(warehouse.spark, new_rows.schema).union(new_rows), batch, warehouse)
+        seen = warehouse.table(f"{job_name}_keys")
+        delivered = snapshot(rows.distinct(), low=F.min(key), high=F.max(key))
+        new_rows = delivered.rows
+        if seen.exists():
+            in_range = F.col(key).between(delivered.metrics["low"], delivered.metrics["high"])
+            earlier = seen.read().where(in_range & (F.col("batch_no") < batch.number))
+            repeated = lookup_join(earlier, delivered.part(new_rows.select(key)), [key], "left_semi")
+            new_rows = snapshot(new_rows.join(repeated, key, "left_anti")).rows
+        seen.append(new_rows.select(key, F.lit(batch.number).cast("bigint").alias("batch_no")), batch)
+        store(new_rows, batch, warehouse)
 
-    return each_batch(flagged, job_name, warehouse, store_new).outputMode("update")
+    return each_batch(stream, job_name, warehouse, store_new)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -66,4 +71,4 @@ def stream_archive(spark: SparkSession, path: str, schema: str, n_batches: int =
         path = scratch_path(spark, "archive")
         archive.write.option("maxRecordsPerFile", n_rows // enough_files + 1).parquet(path)
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)
+    return file_watcher(spark).schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)

@@ -1,7 +1,7 @@
 """Matching the legs before and after a stopover of one flight number, whichever is reported first.
 
-A stream-stream join would hold every leg in its state for ever. The legs are kept in a table by month instead, and
-a batch is matched against the months that it touches.
+A stream-stream join would hold every leg in its state for ever. The legs are kept in a table by day instead, and a
+batch is matched against the stored legs of its own days and flight numbers.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.dates import clock_minutes, is_valid_clock
+from skyledger.operators.concurrency import run_together
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.snapshots import snapshot
 from skyledger.plans.records import keyed_records
 from skyledger.schemas import FLIGHT_KEY, NUMBERED_FLIGHT
-from skyledger.sources.tables import Batch
+from skyledger.sources.tables import Batch, Table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import each_batch
 
@@ -28,12 +30,28 @@ def match_stopovers(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return each_batch(legs, "stopovers", warehouse, _match_batch)
 
 
+def legs_of_same_flights(seen: Table, records: DataFrame) -> DataFrame:
+    """The stored legs that share day, carrier and number with one of ``records``. Other days are not read."""
+    # The calendar bounds the number of days.
+    flights = snapshot(records.select(*NUMBERED_FLIGHT).distinct(), days=F.collect_set("day_key"))
+    days = flights.metrics["days"]
+    on_those_days = seen.read({int(day[:6]) for day in days}).where(F.col("day_key").isin(days))
+    return lookup_join(on_those_days, flights, NUMBERED_FLIGHT, "left_semi")
+
+
 def _match_batch(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    records = keyed_records(legs).select("ym", *FLIGHT_KEY, "seq", "dep_time", "arr_time")
+    columns = ["ym", *FLIGHT_KEY, "seq", "dep_time", "arr_time", f"{batch.number}L AS batch_no"]
+    nearby = records = snapshot(keyed_records(legs).selectExpr(*columns)).rows
     seen = warehouse.table("stopover_legs")
-    seen.append(records.withColumn("batch_no", F.lit(batch.number).cast("bigint")), batch)
-    nearby = seen.read(seen.partitions_of(records)).withColumn("is_new", F.col("batch_no") == batch.number)
-    warehouse.table("stopovers").append(_new_pairs(nearby), batch)
+    if seen.exists():
+        earlier = legs_of_same_flights(seen, records).where(F.col("batch_no") < batch.number)
+        nearby = records.unionByName(snapshot(earlier).rows)
+    nearby = nearby.withColumn("is_new", F.col("batch_no") == batch.number)
+    run_together(
+        warehouse.spark,
+        lambda: seen.append(records, batch),
+        lambda: warehouse.table("stopovers").append(_new_pairs(nearby), batch),
+    )
 
 
 def _new_pairs(records: DataFrame) -> DataFrame:

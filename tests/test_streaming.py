@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators.snapshots import snapshot
+from skyledger.plans.records import keyed_records
 from skyledger.plans.routes.summary import route_overview
 from skyledger.schemas import INPUT_SCHEMAS
 from skyledger.sources.lines import watch_lines
@@ -15,12 +16,13 @@ from skyledger.streaming.answers import answer_route_stream
 from skyledger.streaming.departures import departure_windows, monitor_departures
 from skyledger.streaming.duty_periods import duty_periods, track_duty_periods
 from skyledger.streaming.runner import catch_up, each_batch, stream_archive
-from skyledger.streaming.stopovers import match_stopovers
+from skyledger.streaming.stopovers import legs_of_same_flights, match_stopovers
 from tests.support import (
     FLIGHT_HEADER,
     frame,
     leg_rows,
     make_legs,
+    plan_of,
     rows_of,
     stopped_after_writing,
     stopped_before_writing,
@@ -105,6 +107,33 @@ def test_legs_are_matched_once_whichever_comes_first(feed):
     assert rows_of(matches, "first_seq", "second_seq", "stop_minutes") == [(1, 2, 30), (1, 4, 1), (3, 1, 45)]
 
 
+def rows_of_second_write(warehouse, name):
+    return warehouse.spark.read.parquet(f"{warehouse.root}/{name}/data/write=v2-*").count()
+
+
+def test_a_small_batch_writes_only_its_own_routes(feed, warehouse):
+    history = leg_rows(*({"dest": f"D{number}", "tail_num": tail} for number in range(300) for tail in "XYZ"))
+    routes = feed(loads.maintain_routes, "legs", "routes", history, leg_rows({"dest": "D7", "carrier": "AX"}))
+    assert routes.count() == 301
+    assert [rows_of_second_write(warehouse, name) for name in ("route_totals", "routes")] == [1, 2]
+
+
+def test_a_small_batch_writes_only_its_own_cells(feed, warehouse):
+    history = [(number, datetime(2007, 1, 1), f"A{number}", "city", "Old") for number in range(300)]
+    change = (300, datetime(2007, 1, 2), "A7", "city", "New")
+    cells = feed(loads.maintain_airport_cells, "airport_puts", "airport_cells", history, [change, history[5]])
+    assert rows_of(cells.groupBy("cell_value", "n_versions").count()) == [("New", 2, 1), ("Old", 1, 299)]
+    assert rows_of_second_write(warehouse, "airport_cells") == 1
+
+
+def test_a_small_batch_is_matched_only_against_its_own_flights(spark, feed, warehouse):
+    history = leg_rows(*({"day": day, "flight_num": number} for day in range(1, 29) for number in range(20)))
+    onward = {"seq": 999, "origin": "BBB", "dest": "CCC", "dep_time": 1100}
+    assert rows_of(feed(match_stopovers, "legs", "stopovers", history, leg_rows(onward)), "first_seq") == [(11,)]
+    nearby = legs_of_same_flights(warehouse.table("stopover_legs"), keyed_records(make_legs(spark, onward)))
+    assert rows_of(nearby, "seq") == [(11,), (999,)] and "EqualTo(day_key,20070101)" in plan_of(nearby)
+
+
 @pytest.mark.parametrize("n_files, is_copied", [(1, True), (30, False)])
 def test_an_archive_is_streamed_in_batches_and_if_possible_in_place(spark, warehouse, tmp_path, n_files, is_copied):
     spark.range(300, numPartitions=n_files).write.parquet(str(tmp_path / "archive"))
