@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import route_key
 from skyledger.operators.projections import literal_rows
+from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, last_known, next_row, previous_row, row_number
 from skyledger.plans.records import route_counts
 
@@ -26,8 +27,12 @@ def key_runs(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     keyed = records.select("seq", F.struct(*keys).alias("key"))
     in_order = SplitWindow(keyed, [], ["seq"])
     placed = in_order.apply(keyed, place=row_number(), before=previous_row("key"), after=next_row("key"))
-    started = in_order.apply(placed, start=last_known(F.expr("IF(before.key <=> key, NULL, struct(seq, place))")))
-    return started.where("NOT after.key <=> key").selectExpr(
+    ends = placed.selectExpr(
+        "seq", "key", "place", "NOT before.key <=> key AS opens", "NOT after.key <=> key AS closes"
+    )
+    ends = spill(ends.where("opens OR closes")).rows
+    started = in_order.apply(ends, start=last_known(F.expr("IF(opens, struct(seq, place), NULL)")))
+    return started.where("closes").selectExpr(
         "start.seq AS first_seq", "seq AS last_seq", "key.*", "place - start.place + 1 AS run_length"
     )
 

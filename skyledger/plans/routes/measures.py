@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.plans.records import route_records
-from skyledger.plans.routes.summary import frequency_rank
+from skyledger.plans.routes.summary import frequency_rank, summarize_routes
 from skyledger.schemas import ROUTE, ROUTE_CARRIER
 
 
@@ -38,10 +36,9 @@ def most_frequent_first(counts: DataFrame) -> DataFrame:
     return counts.orderBy(*ROUTE, F.desc("n_flights"), "carrier")
 
 
-def combine_measures(carriers: DataFrame, *measures: DataFrame) -> DataFrame:
-    """Add measures per route, or per route and carrier, to carrier rows. A carrier that lacks one stays."""
-
-    def add(combined: DataFrame, measure: DataFrame) -> DataFrame:
-        return combined.join(measure, [key for key in ROUTE_CARRIER if key in measure.columns], "left")
-
-    return reduce(add, measures, carriers)
+def route_figures(legs: DataFrame, *figures: str) -> DataFrame:
+    """Some columns of the route table side by side, from one scan. Spark computes only those that are asked for."""
+    if not {"top_tail_num", "top_tail_flights"} & set(figures):
+        # Then the records need not be counted by aircraft first.
+        legs = legs.withColumn("tail_num", F.lit(None).cast("string"))
+    return summarize_routes(legs).select(*ROUTE_CARRIER, *figures)

@@ -45,20 +45,17 @@ def sort_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_route_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's mean delays beside the mean duration of the route."""
-    legs = read_legs(spark, data_dir)
-    return measures.combine_measures(measures.mean_delays(legs), measures.mean_durations(legs))
+    return measures.route_figures(read_legs(spark, data_dir), "avg_dep_delay", "avg_arr_delay", "route_avg_air_time")
 
 
 def join_carrier_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's mean delays beside the number of records behind them."""
-    legs = read_legs(spark, data_dir)
-    return measures.combine_measures(measures.mean_delays(legs), measures.carrier_counts(legs))
+    return measures.route_figures(read_legs(spark, data_dir), "avg_dep_delay", "avg_arr_delay", "n_flights")
 
 
 def join_top_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's frequency beside its most-used aircraft; carriers with no known aircraft stay."""
-    legs = read_legs(spark, data_dir)
-    return measures.combine_measures(measures.carrier_counts(legs), fleet.top_aircraft(legs))
+    return measures.route_figures(read_legs(spark, data_dir), "n_flights", "top_tail_num", "top_tail_flights")
 
 
 def aircraft_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

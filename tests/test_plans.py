@@ -24,6 +24,9 @@ def columns_read(plan):
         ("airport_connections", 4),
         ("approx_source_counts", 2),
         ("dedup_last_write", 1),
+        ("join_carrier_frequency", 2),
+        ("join_route_duration", 3),
+        ("join_top_aircraft", 2),
         ("period_rollup", 3),
         ("route_delay_percentiles", 2),
         ("route_summary", 3),
@@ -36,6 +39,16 @@ def test_reports_take_one_scan_and_no_join(spark, sample_dir, name, n_shuffles):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("name, n_text_scans", [("csv_malformed_rows", 2), ("unreadable_values", 1)])
+def test_each_line_table_has_its_text_read_once(spark, sample_dir, name, n_text_scans):
+    assert len(re.findall("ReadSchema: .*,line:", plan_of(QUERIES[name](spark, sample_dir)))) == n_text_scans
+
+
+def test_runs_are_paired_from_their_stored_ends(spark, sample_dir):
+    plan = plan_of(QUERIES["adjacent_key_runs"](spark, sample_dir))
+    assert (count_nodes(plan, "Scan"), count_nodes(plan, "Exchange")) == (2, 3) and "legs.parquet" not in plan
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert columns_read(plan_of(QUERIES["route_competition"](spark, sample_dir))) == {"origin", "dest", "carrier"}
 
