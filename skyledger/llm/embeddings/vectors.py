@@ -19,7 +19,7 @@ def by_width(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length in double precision, each scaled exactly, by a power of two, so that no square overflows."""
+    """Vectors of one length in double precision, each scaled by a power of two so that no square overflows."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 

@@ -133,7 +133,8 @@ def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str,
 
     def paragraph(label: str) -> str:
         holder = f"Copyright (c) {chance.randrange(1990, 2030)} {coined()}."
-        heading = "" if label == NO_LICENSE else chance.choice(["", "", "", "", holder, f"{holder} All rights reserved."])
+        headings = ["", "", "", "", holder, f"{holder} All rights reserved."]
+        heading = "" if label == NO_LICENSE else chance.choice(headings)
         return " ".join(filter(None, [prose(), heading, statement(label), prose()]))
 
     labels = [*NAMES, *[UNKNOWN] * 2, *[NO_LICENSE] * 4] * per_class

@@ -33,7 +33,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, *, text:
     rows = docs.select(carried(docs, "spans", "redacted_text"), F.col(text).cast("string").alias("text"))
     chosen = rows.withColumn("chosen", F.expr(_chosen_spans(model or starter_model(docs.sparkSession))))
     spans = "transform(chosen, s -> struct(s.kind, s.start, s.end, s.probability, NOT s.loose AS strict))"
-    return chosen.selectExpr("row.*", f"{spans} AS spans", f"IF(size(chosen) = 0, text, {_redacted()}) AS redacted_text")
+    return chosen.selectExpr(
+        "row.*", f"{spans} AS spans", f"IF(size(chosen) = 0, text, {_redacted()}) AS redacted_text"
+    )
 
 
 def _chosen_spans(model: SpanModel) -> str:

@@ -24,7 +24,9 @@ _ALPHABETS = {
 _ANYWHERE = ["{}", "{}", "it is {}", "see {}", "({})", "note: {}", "use {} now"]
 _OF_THINGS = ["order {}", "invoice no. {}", "serial {}", "part number: {}", "tracking id {}", "ticket {}", "build {}"]
 _AMOUNTS = ["{} bytes", "a total of {}", "{} units", "about {} people", "{} dollars", "ISBN {}", "id={}"]
-_ASSIGNED = ["password={}", "Password: {}", 'token = "{}"', "api_key='{}'", '"secret": "{}"', "DB_PASSWD={}", "pwd = {}"]
+_ASSIGNED = [
+    "password={}", "Password: {}", 'token = "{}"', "api_key='{}'", '"secret": "{}"', "DB_PASSWD={}", "pwd = {}"
+]
 _SETTINGS = ["name={}", "Subject: {}", 'mode = "{}"', "color: {}", '"title": "{}"', "Example: {}", "lang='{}'"]
 _DATES = ["19##-0%-1#", "1#/0%/19##", "%.%.19##", "20##-1#-2#"]
 
@@ -46,15 +48,27 @@ _CASES = [
     (None, ["%#########", "########", "1###########", "%# ### ###", "%##.###.###"], _ANYWHERE + _AMOUNTS),
     (None, ["%#########", "####-####-###", "##-####-####", "%########", "0########"], _OF_THINGS),
     ("national_id", ["%##-%#-%###"], _ANYWHERE),
-    ("national_id", ["%##-%#-%###", "%## %# %###", "%##%#%###"], ["SSN {}", "social security number: {}", "passport {}"]),
+    (
+        "national_id",
+        ["%##-%#-%###", "%## %# %###", "%##%#%###"],
+        ["SSN {}", "social security number: {}", "passport {}"],
+    ),
     (None, ["9##-##-####", "000-##-####", "%##-00-####"], _OF_THINGS + _ANYWHERE),
     ("iban", ["DE## #### #### #### #### ##", "GB##^^^^##############", "ES######################"], _ANYWHERE),
     ("iban", ["FR## #### #### #### #### #### ###", "NL##^^^^##########"], ["IBAN: {}", "transfer to {}"]),
     (None, ["^^##^^^^####", "^^##########", "^^## #### ####", "^^##^^##########"], _OF_THINGS + _ANYWHERE),
     ("birth_date", _DATES, ["born on {}", "DOB: {}", "date of birth {}", "geboren am {}", "née le {}"]),
     (None, _DATES, [*_ANYWHERE, "published {}", "due on {}", "Date: {}"]),
-    ("address", ["%# ^~~~~ Street", "%### ^~~~~~ Ave", "% ^~~~ ^~~~~ Road", "%## ^~~~ Lane"], [*_ANYWHERE, "lives at {}"]),
-    ("secret", ["AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 40, "AIza" + "*" * 35], _ANYWHERE),
+    (
+        "address",
+        ["%# ^~~~~ Street", "%### ^~~~~~ Ave", "% ^~~~ ^~~~~ Road", "%## ^~~~ Lane"],
+        [*_ANYWHERE, "lives at {}"],
+    ),
+    (
+        "secret",
+        ["AKIA" + "&" * 16, "AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 40, "AIza" + "*" * 35],
+        _ANYWHERE,
+    ),
     ("secret", ["*" * 24 + "#", "*" * 40 + "#", "xoxb-####-" + "*" * 24], [*_ANYWHERE, "Bearer {}"]),
     ("secret", ["$" * 12, "$" * 20, "$" * 32, "$" * 40, "$" * 64, "*" * 10, "*" * 32], _ASSIGNED),
     ("secret", ["^~~~~~##!", "~~~~~~#", "~~~~~~~~~~##", "sk-" + "*" * 32], _ASSIGNED),

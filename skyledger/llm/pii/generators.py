@@ -40,7 +40,8 @@ LOOSE = (
     Generator("card", r"\d(?<!\w\d)(?:\d{12,18}|\d{3}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\w)"),
     Generator(
         "phone",
-        r"(?=[+(\d])(?<![\w+])(?:0\d(?:[ .]\d\d){4}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,5})(?:[ .-]?\d{3,4}){2})(?!\w)",
+        r"(?=[+(\d])(?<![\w+])"
+        r"(?:0\d(?:[ .]\d\d){4}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,5})(?:[ .-]?\d{3,4}){2})(?!\w)",
     ),
     Generator("national_id", r"\d(?<![\w-]\d)\d\d[ -]?\d\d[ -]?\d{4}(?![\w-])"),
     Generator("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),

@@ -163,6 +163,8 @@ def judge_quality(
         reasons = pa.array([*names, None], pa.string()).take(blamed)
         return pa.StructArray.from_arrays([*reported, reasons, reasons.is_null()], [*report, "rejected_by", "kept"])
 
-    judge = text_function(verdicts, ", ".join([*(f"{name} long" for name in report), "rejected_by string, kept boolean"]))
+    judge = text_function(
+        verdicts, ", ".join([*(f"{name} long" for name in report), "rejected_by string, kept boolean"])
+    )
     judged = docs.select(carried(docs, *report, "rejected_by", "kept"), judge(text).alias("verdict"))
     return judged.select("row.*", "verdict.*")

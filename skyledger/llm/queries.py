@@ -81,7 +81,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its main signals, whether it fails one of the base rules, and whether the whole cascade keeps it."""
+    """Per document: its main signals, whether it fails a base rule, and whether the whole cascade keeps it."""
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, data_dir, "documents"), report=signals)
     base_failed = reduce(operator.or_, (rule.rejects(judged) for rule in BASE_RULES))

@@ -14,7 +14,9 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     " ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNREAD_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 # The open blocks that the start of each of these ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},

@@ -50,7 +50,9 @@ class _Page:
         columns = self._chance.sample([middle, self._some(0.6, self._sidebar)], 2)
         middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self._maybe(0.1) else "".join(columns)
         top = self._some(0.55, self._notice, self._header, self._menu, self._advert)
-        frame = self._chance.choice(["{}", "{}", "<div>{}</div>", '<div class="has-sidebar">{}</div>', "<form>{}</form>"])
+        frame = self._chance.choice(
+            ["{}", "{}", "<div>{}</div>", '<div class="has-sidebar">{}</div>', "<form>{}</form>"]
+        )
         body = frame.format(top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice))
         return f"<html><head><title>{self._words(5)}</title></head><body>{body}</body></html>"
 
@@ -90,7 +92,9 @@ class _Page:
                 ]
             )
             if self._maybe(0.35):
-                pieces.append(outer.format("".join(inner.format(self._main(self._words(n_words))) for _ in range(n_blocks))))
+                pieces.append(
+                    outer.format("".join(inner.format(self._main(self._words(n_words))) for _ in range(n_blocks)))
+                )
             if self._naming != "nothing":
                 pieces.append(self._some(0.04, self._advert, self._sidebar, self._form, self._notice))
             pieces.append(paragraph.format(self._prose()))
@@ -132,7 +136,9 @@ class _Page:
         return self._part("comments", (f"<h2>{self._words(2)}</h2>" if self._maybe(0.6) else "") + "".join(comments))
 
     def _advert(self) -> str:
-        return self._part("advert", self._chance.choice(["{}", "<p>{}</p>", self._link("{}")]).format(self._sentence(20)))
+        return self._part(
+            "advert", self._chance.choice(["{}", "<p>{}</p>", self._link("{}")]).format(self._sentence(20))
+        )
 
     def _notice(self) -> str:
         wording = self._chance.choice(["{}", "<p>{}</p>"]).format(f"{self._sentence(35)} {self._link(self._words(2))}")

@@ -29,19 +29,19 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         hints = sorted(block.hints - core.hints - {"content"})
         tag, links = block.element.tag, round(2 * block.link_share)
         length = min(len(block.text).bit_length(), 9)
-        in_article = "article" in block.element.tags
+        in_article, in_content = "article" in block.element.tags, "content" in block.hints
         titled = titled or tag == "h1"
         described.append(
             [
                 "any",
                 *(f"ancestor {name}" for name in sorted(block.element.tags - core.tags)),
                 *(f"hint {hint}" for hint in hints),
-                *(f"shared hint {hint}, content {'content' in block.hints}" for hint in sorted(block.hints & core.hints)),
+                *(f"shared hint {hint}, in content {in_content}" for hint in sorted(block.hints & core.hints)),
                 f"tag {tag}, {place}",
                 f"tag {tag}, in article {in_article}, hints {hints == ['header'] or not hints}",
                 f"hinted {bool(hints)}, {place}",
                 f"hinted {bool(hints)}, in article {in_article}, core in article {'article' in core.tags}",
-                f"in content {'content' in block.hints}, core in content {'content' in core.hints}",
+                f"in content {in_content}, core in content {'content' in core.hints}",
                 f"links {links}, inside {climb == 0}, paragraph {tag == 'p' or tag in HEADINGS}",
                 f"length {length}, inside {climb == 0}",
                 f"sentence {block.text[-1] in '.!?'}, inside {climb == 0}",
