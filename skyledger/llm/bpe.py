@@ -9,10 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,21 +19,23 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.arrays import list_array, offsets, ranges, text_function
+from skyledger.functions.text import WHITE_SPACE
+from skyledger.llm.support.arrays import list_array, offsets, text_function
 
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NOTHING = np.iinfo(np.int32).max
 _ROWS_PER_DECODING = 512
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [sign.encode()[-1] for sign in WHITE_SPACE])
 
 
 class Vocabulary:
     """The bytes of each token. A token's index is both its id and the rank of the merge that makes it."""
 
-    def __init__(self, tokens: Sequence[bytes | None], pattern: str = SPLIT_PATTERN):
-        self.tokens, self.pattern = list(tokens), pattern
-        self.ids = ids = {token: rank for rank, token in enumerate(tokens) if token}
+    def __init__(self, tokens: Sequence[bytes | None]):
+        self.tokens = pa.array(tokens, pa.binary())
+        ids = {token: rank for rank, token in enumerate(tokens) if token}
         if any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
@@ -49,11 +48,11 @@ class Vocabulary:
         self._pairs, self._merged = np.array([*merges, (np.iinfo(np.int64).max, _NOTHING)]).T.copy()
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def from_rank_file(cls, path: str) -> Vocabulary:
         """Read a file in which every line holds a token in Base64 and its rank."""
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        return cls([tokens.get(rank) for rank in range(max(tokens) + 1)], pattern)
+        return cls([tokens.get(rank) for rank in range(max(tokens) + 1)])
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or a number above all ranks."""
@@ -70,15 +69,16 @@ def encode(text: Column | str, vocabulary: Vocabulary, replay_bytes: int = 8 <<
     """
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        split = regex.compile(vocabulary.pattern).findall
-        numbers, words, bounds = defaultdict(count().__next__), array("i"), [0]
-        for content in texts.fill_null("").cast(pa.large_binary()):
-            words.extend(map(numbers.__getitem__, split(content.as_py().decode(errors="replace"))))
-            bounds.append(len(words))
-        tokens = _Replay([word.encode() for word in numbers], vocabulary).run().take(np.asarray(words))
-        return pa.ListArray.from_arrays(tokens.offsets.take(bounds), tokens.values)
+        stretches = _cut_before_spaces(texts)
+        coded_stretches = pc.dictionary_encode(stretches.values)
+        distinct = coded_stretches.dictionary.to_numpy(zero_copy_only=False)
+        words = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.binary()))
+        coded_words = pc.dictionary_encode(words.values)
+        word_tokens = _Replay(coded_words.dictionary, vocabulary).run()
+        stretch_tokens = _joined(word_tokens.take(coded_words.indices), words.offsets)
+        return _joined(stretch_tokens.take(coded_stretches.indices), stretches.offsets)
 
-    return text_function(encode_texts, "array<int>", replay_bytes)(text)
+    return text_function(encode_texts, "array<int>", replay_bytes)(F.make_valid_utf8(text))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -88,30 +88,49 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
 
     def decode_ids(id_lists):
-        tokens = pa.array([token or b"" for token in vocabulary.tokens], pa.binary())
-        decoded = [tokens[:0]]
+        decoded = [vocabulary.tokens[:0]]
         for first in range(0, len(id_lists), _ROWS_PER_DECODING):
             lists = id_lists[first : first + _ROWS_PER_DECODING]
-            pieces = tokens.take(lists.flatten()).fill_null(b"")
+            pieces = vocabulary.tokens.take(lists.flatten()).fill_null(b"")
             decoded.append(pc.binary_join(list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b""))
         return pa.concat_arrays(decoded)
 
     return F.arrow_udf(decode_ids, "binary")(token_ids)
 
 
+def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut at each space that surely follows no white space. No word spans such a cut, and most stretches recur."""
+    content, text_bounds = _bytes_of(texts.fill_null(""))
+    spaces = np.flatnonzero(content[1:] == ord(" "))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[text_bounds] = is_cut[spaces[~_MAY_END_WHITE_SPACE[content[spaces]]] + 1] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    stretches = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return list_array(stretches, np.diff(np.searchsorted(cuts, text_bounds)))
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes in one array, and the bounds of each value in it."""
+    whole = pc.binary_join(list_array(values.cast(pa.binary()), [len(values)]), b"")[0]
+    return np.frombuffer(whole.as_buffer(), np.uint8), offsets(pc.binary_length(values).to_numpy())
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array) -> pa.ListArray:
+    """Concatenate the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
+
 class _Replay:
     """The symbols of many words in one linked list, with an empty position around each word."""
 
-    def __init__(self, words: list[bytes], vocabulary: Vocabulary):
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         # A word that is a token stays whole, whether or not the merges would lead to it.
-        whole = np.array([vocabulary.ids.get(word, _NOTHING) for word in words], np.int32)
-        words = [word[:1] if word in vocabulary.ids else word for word in words]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self._starts = offsets(lengths + 1) + 1
-        self._symbols = symbols = np.full(self._starts[-1], _NOTHING, np.int32)
-        symbols[ranges(self._starts[:-1], lengths)] = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        symbols[self._starts[:-1][whole != _NOTHING]] = whole[whole != _NOTHING]
+        whole = pc.index_in(words, vocabulary.tokens)
+        content, bounds = _bytes_of(pc.if_else(whole.is_valid(), b" ", words))
+        self._starts = bounds + np.arange(1, len(bounds) + 1)
+        self._symbols = symbols = np.insert(vocabulary.byte_ids[content], bounds, _NOTHING)
+        symbols[self._starts[np.flatnonzero(whole.is_valid())]] = whole.drop_null()
 
         positions = np.arange(len(symbols), dtype=np.int32)
         self._before, self._after = positions - 1, positions + 1
@@ -124,18 +143,18 @@ class _Replay:
         """Apply all merges and return the tokens of each word."""
         while self._waiting_ranks:
             rank = heapq.heappop(self._waiting_ranks)
-            listed = np.concatenate(self._positions_by_rank.pop(rank))
+            listed = np.concatenate(self._positions_by_rank.pop(rank), dtype=np.intp)
             standing = np.sort(listed[self._pair_ranks[listed] == rank])
             if len(standing):
-                self._merge(rank, standing[np.diff(standing, prepend=-1) > 0])
+                self._merge(rank, standing[_run_starts(standing)])
         left = np.flatnonzero(self._symbols != _NOTHING)
         return list_array(self._symbols[left], np.diff(np.searchsorted(left, self._starts)))
 
     def _index(self, positions: np.ndarray) -> None:
         positions = positions[self._pair_ranks[positions] != _NOTHING]
-        positions = positions[np.argsort(self._pair_ranks[positions])]
-        ranks = self._pair_ranks[positions]
-        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        entries = np.sort(self._pair_ranks[positions].astype(np.int64) << 32 | positions)
+        ranks, positions = entries >> 32, entries.astype(np.int32)
+        cuts = _run_starts(ranks).tolist()
         for rank, start, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
             if rank not in self._positions_by_rank:
                 heapq.heappush(self._waiting_ranks, rank)
@@ -143,25 +162,26 @@ class _Replay:
 
     def _merge(self, rank: int, standing: np.ndarray) -> None:
         at = self._without_overlaps(standing)
-        absorbed, token = self._after[at], np.full(len(at), rank)
-        after_merge = np.append(False, absorbed[:-1] == self._before[at[1:]])
-        left_ranks = self._vocabulary.merged(np.where(after_merge, rank, self._symbols[self._before[at]]), token)
-        right_ranks = self._vocabulary.merged(token, self._symbols[self._after[absorbed]])
+        absorbed, before = self._after[at].astype(np.intp), self._before[at].astype(np.intp)
+        after, token = self._after[absorbed].astype(np.intp), np.int64(rank)
+        after_merge = np.concatenate([[False], absorbed[:-1] == before[1:]])
+        left_ranks = self._vocabulary.merged(np.where(after_merge, rank, self._symbols[before]), token)
+        right_ranks = self._vocabulary.merged(token, self._symbols[after])
 
         urgent = np.minimum(left_ranks, right_ranks) < rank
         if urgent.any():
             # A new pair of a lower rank goes first, so the rest of its word has to wait.
             words = np.searchsorted(self._starts, at, "right")
             now = words != np.append(0, np.maximum.accumulate(words * urgent)[:-1])
-            at, absorbed, left_ranks, right_ranks = at[now], absorbed[now], left_ranks[now], right_ranks[now]
+            at, absorbed, after = at[now], absorbed[now], after[now]
+            left_ranks, right_ranks = left_ranks[now], right_ranks[now]
             self._index(standing)
 
         self._symbols[at], self._symbols[absorbed], self._pair_ranks[absorbed] = rank, _NOTHING, _NOTHING
-        self._after[at] = self._after[absorbed]
-        self._before[self._after[at]] = at
-        self._pair_ranks[at] = right_ranks
-        self._pair_ranks[self._before[at]] = left_ranks
-        self._index(np.concatenate([self._before[at], at]))
+        self._after[at], self._before[after], self._pair_ranks[at] = after, at, right_ranks
+        before = self._before[at]
+        self._pair_ranks[before] = left_ranks
+        self._index(np.concatenate([before, at]))
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
         """In a run such as ``aaaaa``, every other pair from the left."""
@@ -171,3 +191,9 @@ class _Replay:
         numbers = np.arange(len(positions))
         run_starts = np.maximum.accumulate(np.where(np.append(False, overlapping), 0, numbers))
         return positions[(numbers - run_starts) % 2 == 0]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return is_new.nonzero()[0]
