@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -42,17 +43,19 @@ _HINT_WORDS = {
 }
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_RANDOM_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
+# Generated names, and those that tell what a part is about or has rather than what it is.
+_IDLE_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*|(?<!\S)(?:tag|category|has|with|no)-\S*")
+_SEPARATORS = " \t\r\n\xa0|/·•»>,-"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the block tags and hints of itself and all its ancestors."""
+    """An element, with the block tags and hints of itself and its ancestors, and a checksum of their names."""
 
     tag: str
     parent: Element | None
-    depth: int
+    path: int
     tags: frozenset[str]
     hints: frozenset[str]
     unread: bool
@@ -99,7 +102,9 @@ class _BlockReader(HTMLParser):
         tags = outer.tags | {tag} if tag in _BLOCK_TAGS else outer.tags
         hints = outer.hints if tag in ("html", "body") else outer.hints | _hints(tag, given)
         parent = self._container()
-        self._open.append(Element(tag, parent, parent.depth + 1, tags, hints, bool(unread)))
+        # A paragraph's own class only styles it.
+        path = zlib.crc32(f"{tag}.{'' if tag == 'p' else given.get('class')}".encode(), parent.path)
+        self._open.append(Element(tag, parent, path, tags, hints, bool(unread)))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,8 +122,9 @@ class _BlockReader(HTMLParser):
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join(data for data, _, _ in pieces).split())):
             hints = frozenset.intersection(*(element.hints for data, element, _ in pieces if data.strip()))
-            linked = sum(len(data.strip()) for data, _, is_link in pieces if is_link)
-            self.blocks.append(Block(text, self._container(), hints, min(linked / len(text), 1.0)))
+            sizes = [(len(data.strip(_SEPARATORS)), is_link) for data, _, is_link in pieces]
+            link_share = sum(size for size, is_link in sizes if is_link) / (sum(size for size, _ in sizes) or 1)
+            self.blocks.append(Block(text, self._container(), hints, link_share))
 
     def _container(self) -> Element:
         innermost = self._open[-1]
@@ -134,5 +140,5 @@ class _BlockReader(HTMLParser):
 def _hints(tag: str, attributes: dict[str, str]) -> set[str]:
     words = [tag]
     if names := " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes):
-        words += map(str.lower, _NAME_PARTS.findall(_RANDOM_NAME.sub("", names)))
+        words += map(str.lower, _NAME_PARTS.findall(_IDLE_NAME.sub("", names)))
     return {_HINTS[word] for word in words if word in _HINTS}

@@ -35,7 +35,7 @@ class ChainModel:
         return labels[::-1]
 
 
-def fit_chain_model(labelled: Sequence[tuple[Chain, Sequence[bool]]], penalty: float = 0.3) -> ChainModel:
+def fit_chain_model(labelled: Sequence[tuple[Chain, Sequence[bool]]], penalty: float = 1.5) -> ChainModel:
     """Maximize the penalized conditional likelihood. The forward-backward passes run over all chains at once."""
     labelled = [(chain, labels) for chain, labels in labelled if chain]
     if not labelled:

@@ -24,7 +24,7 @@ _PARTS = {
 }
 
 
-def labelled_pages(n_pages: int = 800, seed: int = 0) -> list[tuple[str, list[str]]]:
+def labelled_pages(n_pages: int = 1200, seed: int = 0) -> list[tuple[str, list[str]]]:
     """Pairs of a page and the texts of its article's blocks."""
     chance = random.Random(seed)
     pages = [_Page(chance) for _ in range(n_pages)]
@@ -35,43 +35,78 @@ class _Page:
     def __init__(self, chance: random.Random):
         self.main_blocks: list[str] = []
         self._chance = chance
-        self._naming = chance.choice(["tags", "tags", "classes", "classes", "nothing"])
+        self._naming = chance.choice(["tags", "tags", "classes", "classes", "nothing", "nothing"])
+        self._idle_names = {part: f' class="c{number}"' for number, part in enumerate(_PARTS) if self._maybe(0.6)}
 
     def html(self) -> str:
         """The whole page."""
-        if self._maybe(0.03):
-            return self._chance.choice([self._plain_article, self._article])()
-        if self._naming != "nothing" and self._maybe(0.05):
-            return self._some(0.6, self._notice, self._header, self._menu, self._advert, self._sidebar, self._footer)
-        article = self._part("article", self._plain_article()) if self._maybe(0.1) else self._article()
-        middle = article + self._some(0.4, self._comments, self._advert, self._form)
+        layouts = {
+            self._nested: 68,
+            self._tabular: 12,
+            self._flat: 9,
+            self._without_article: 4,
+            self._article: 3,
+            self._plain_article: 4,
+        }
+        (layout,) = self._chance.choices(list(layouts), list(layouts.values()))
+        return f"<html><head><title>{self._words(5)}</title></head><body>{layout()}</body></html>"
+
+    def _nested(self) -> str:
+        middle = self._any_article() + self._some(0.35, self._teasers, self._comments, self._advert, self._form)
         if self._maybe(0.5):
             middle = self._part("main", self._some(0.25, self._menu, self._advert) + middle)
-        columns = self._chance.sample([middle, self._some(0.6, self._sidebar)], 2)
-        middle = "<table><tr><td>{}<td>{}</table>".format(*columns) if self._maybe(0.1) else "".join(columns)
+        columns = "".join(self._chance.sample([middle, self._some(0.6, self._sidebar)], 2))
         top = self._some(0.55, self._notice, self._header, self._menu, self._advert)
-        frame = self._chance.choice(
-            ["{}", "{}", "<div>{}</div>", '<div class="has-sidebar">{}</div>', "<form>{}</form>"]
-        )
-        body = frame.format(top + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice))
-        return f"<html><head><title>{self._words(5)}</title></head><body>{body}</body></html>"
+        bottom = self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        frames = ["{}", "{}", "<div>{}</div>", '<div class="sidebar-layout">{}</div>', "<form>{}</form>"]
+        return self._chance.choice(frames).format(top + self._chance.choice(frames[:4]).format(columns) + bottom)
+
+    def _tabular(self) -> str:
+        article = self._plain_article() if self._maybe(0.6) else self._title() + self._passage("<p>{}</p>")
+        remark, footnote = (f"<td>{self._sentence(15)}" if self._maybe(0.6) else "" for _ in range(2))
+        rows = [
+            f"<td>{self._links(2)}" if self._maybe(0.5) else "", f"<td>{self._links(2)}<td>{article}{remark}", footnote
+        ]
+        return f"<table><tr>{'<tr>'.join(rows)}</table>{self._some(0.4, self._footer)}"
+
+    def _flat(self) -> str:
+        ending = self._chance.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(self._link(self._words(6)))
+        return f"{self._menu()}{self._title()}{self._passage('<p>{}</p>')}{ending}{self._footer()}"
+
+    def _without_article(self) -> str:
+        if self._naming == "nothing":
+            return self._menu()
+        return self._some(0.6, self._notice, self._header, self._menu, self._advert, self._sidebar, self._footer)
+
+    def _any_article(self) -> str:
+        return self._part("article", self._plain_article()) if self._maybe(0.15) else self._article()
+
+    def _title(self) -> str:
+        tag = self._chance.choice([*["h1"] * 8, "h2", "h2", None])
+        return f"<{tag}>{self._main(self._words(10) + self._chance.choice(['', '.']))}</{tag}>" if tag else ""
 
     def _article(self) -> str:
-        title = f"<h1>{self._main(self._words(10) + self._chance.choice(['', '.']))}</h1>" if self._maybe(0.85) else ""
+        wrapped = ["<div>{}</div>", "<div><p>{}</p></div>"]
+        paragraph = self._chance.choice([*["<p>{}</p>"] * 5, "<p>{}", *wrapped])
+        title = self._title()
         if self._naming != "nothing" and self._maybe(0.25):
             title = self._part("header", title + self._some(0.5, self._extra))
-        paragraph = self._chance.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>"])
-        if self._maybe(0.2):
-            body = "".join(f"<section>{self._passage(paragraph)}</section>" for _ in range(self._chance.randint(2, 4)))
-        else:
-            body = self._chance.choice(["{}", "{}", "<div>{}</div>"]).format(self._passage(paragraph))
+        holder = self._chance.choice(
+            ["{}", "{}", "<div>{}</div>", '<div class="text">{}</div>', "<section>{}</section>"]
+        )
+        passages = [holder.format(self._passage(paragraph)) for _ in range(self._chance.choice([1, 1, 2, 3]))]
+        interlude = f"<div>{self._link(self._words(9))}</div>" if self._naming == "nothing" else self._advert()
+        body = self._chance.choice(["", interlude]).join(passages)
         ending = self._some(0.15, self._extra)
         if self._naming != "nothing":
             ending += self._some(0.12, self._footer, self._comments, self._menu)
+        if self._maybe(0.2):
+            return title + self._part("article", body + ending)
         return self._part("article", title + body + ending)
 
     def _plain_article(self) -> str:
-        return self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(self._prose())
+        text = self._main(self._sentence(self._chance.choice([1, 10, 60, 250])))
+        return self._some(0.4, self._title) + self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(text)
 
     def _passage(self, paragraph: str) -> str:
         pieces = [paragraph.format(self._prose())]
@@ -112,13 +147,14 @@ class _Page:
 
     def _header(self) -> str:
         name = self._chance.choice(['<h1><a href="/">{}</a></h1>', "<div>{}</div>", "<h2>{}</h2>"])
-        if self._naming != "nothing" and self._maybe(0.3):
+        if self._maybe(0.5):
             name = "<h1>{}</h1>"
         motto = f"<p>{self._sentence(10)}</p>" if self._maybe(0.4) else ""
-        return self._part("header", name.format(self._words(3)) + motto + self._some(0.5, self._menu))
+        return self._part("header", name.format(self._words(3)) + motto + self._some(0.7, self._menu))
 
     def _footer(self) -> str:
-        line = self._chance.choice(["© {}", "<p>© {}</p>", "<p>{}</p>"]).format(self._sentence(25))
+        line = self._chance.choice(["{}", "© {}", "<p>© {}</p>", "<p>{}</p>", "<address>© {}</address>"])
+        line = line.format(self._sentence(25))
         return self._part("footer", (self._links(3) if self._maybe(0.5) else "") + f"<div></div>{line}")
 
     def _sidebar(self) -> str:
@@ -126,6 +162,11 @@ class _Page:
         links = self._links(8) if self._maybe(0.8) else ""
         return self._part("sidebar", f"<h3>{self._words(3)}</h3>{about}{links}")
 
+    def _teasers(self) -> str:
+        tag = "article" if self._naming != "nothing" and self._maybe(0.6) else "div"
+        shape = f"<{tag}><h3>{self._link('{}')}</h3><p>{{}}</p></{tag}>"
+        return f"<div>{''.join(shape.format(self._words(8), self._sentence(30)) for _ in range(3))}</div>"
+
     def _comments(self) -> str:
         shape = self._chance.choice(
             ["<div><div>{}</div><p>{}</p></div>", "<div><b>{}</b><p>{}</p></div>", "<ul><li>{}<p>{}</p></li></ul>"]
@@ -153,7 +194,7 @@ class _Page:
     def _part(self, part: str, inner: str) -> str:
         tag, names = _PARTS[part]
         if self._naming == "nothing":
-            return f"<form>{inner}</form>" if tag == "form" else f"<div>{inner}</div>"
+            return f"<form>{inner}</form>" if tag == "form" else f"<div{self._idle_names.get(part, '')}>{inner}</div>"
         if self._naming == "tags" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
         tag = tag if self._naming == "tags" else "div"
@@ -174,7 +215,7 @@ class _Page:
         return self._words(n_words) + ("." if self._maybe(0.85) else "")
 
     def _words(self, most: int) -> str:
-        lengths = self._chance.choices(range(3, 9), k=self._chance.randint((most + 3) // 4, most))
+        lengths = self._chance.choices(range(1, 11), k=self._chance.randint((most + 3) // 4, most))
         return " ".join("".join(self._chance.choices(string.ascii_lowercase, k=length)) for length in lengths)
 
     def _some(self, probability: float, *parts) -> str:

@@ -3,77 +3,122 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 
 from skyledger.llm.webpages.blocks import HEADINGS, Block, Element
 
-# Elements that structure a text from within, and so are not what holds it.
-_TEXT_PARTS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption table tbody thead tr".split())
-_MAX_CLIMB = 4
+# Elements that are parts of a text, and so are not what holds it.
+_TEXT_PARTS = HEADINGS | frozenset("p pre blockquote li dt dd figcaption".split())
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block of one page."""
     if not blocks:
         return []
-    core = _densest(blocks)
-    climbs, ancestor = {}, core
-    while ancestor:
-        climbs[ancestor], ancestor = core.depth - ancestor.depth, ancestor.parent
-
-    described, side, titled = [], "before", False
-    for block in blocks:
-        climb = min(_climb(block.element, climbs), 3)
-        side = "after" if climb == 0 else side
-        place = "inside" if climb == 0 else f"{side} {climb}"
+    outline = _Outline(blocks)
+    return [outline.features(number) for number in range(len(blocks))]
+
+
+class _Outline:
+    """A page as nested regions, each the range of the blocks of an element. Mere wrappers thus fall away."""
+
+    def __init__(self, blocks: list[Block]):
+        self._blocks = blocks
+        self._wider = _wider_regions(blocks)
+        self._weights = [_weight(block) for block in blocks]
+        self._n_linked = [0, *accumulate(block.link_share > 0.5 for block in blocks)]
+        titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 1]
+        self._title = max(titles, key=lambda at: (not blocks[at].hints - {"content", "header"}, at), default=-1)
+
+        self._core = core = self._densest()
+        self._typical = blocks[max(core, key=self._weights.__getitem__)]
+        # For a region: how far above the core they meet, in which region, and through which of its parts.
+        self._meetings, region = {}, core
+        while region:
+            self._meetings[region], region = (len(self._meetings), region, None), self._wider.get(region)
+
+    def features(self, number: int) -> list[str]:
+        """The features of one block."""
+        block, typical, own = self._blocks[number], self._typical, range(number, number + 1)
+        climb, shared, branch = self._meeting(own)
+        branch, inside = branch or own, climb == 0
+        place = "inside" if inside else f"{'before' if number < self._core.start else 'after'} {min(climb, 2)}"
+        title = "absent" if self._title < 0 else "in core" if self._title in self._core else self._title in shared
         # What the densest prose itself lies within, such as a form around the whole page, tells less.
-        hints = sorted(block.hints - core.hints - {"content"})
-        tag, links = block.element.tag, round(2 * block.link_share)
-        length = min(len(block.text).bit_length(), 9)
-        in_article, in_content = "article" in block.element.tags, "content" in block.hints
-        titled = titled or tag == "h1"
-        described.append(
-            [
-                "any",
-                *(f"ancestor {name}" for name in sorted(block.element.tags - core.tags)),
-                *(f"hint {hint}" for hint in hints),
-                *(f"shared hint {hint}, in content {in_content}" for hint in sorted(block.hints & core.hints)),
-                f"tag {tag}, {place}",
-                f"tag {tag}, in article {in_article}, hints {hints == ['header'] or not hints}",
-                f"hinted {bool(hints)}, {place}",
-                f"hinted {bool(hints)}, in article {in_article}, core in article {'article' in core.tags}",
-                f"in content {in_content}, core in content {'content' in core.hints}",
-                f"links {links}, inside {climb == 0}, paragraph {tag == 'p' or tag in HEADINGS}",
-                f"length {length}, inside {climb == 0}",
-                f"sentence {block.text[-1] in '.!?'}, inside {climb == 0}",
-                f"deeper {max(-1, min(block.element.depth - core.depth, 3))}, text part {tag in _TEXT_PARTS}, {place}",
-                f"titled {titled}, {place}",
-                f"copyright {'©' in block.text}, inside {climb == 0}",
-            ]
-        )
-    return described
-
-
-def _densest(blocks: list[Block]) -> Element:
-    """The element that most directly holds the most unlinked text, preferring content and the title's surroundings."""
-    weights, around_title = Counter(), set()
-    for block in blocks:
-        holder = block.element.parent if block.element.tag in ("td", "th") else block.element
-        for _ in range(_MAX_CLIMB):
-            holder = holder.parent if holder.tag in _TEXT_PARTS else holder
-        trust = 0.003 ** len(block.hints - {"content"}) * 4 ** (("content" in block.hints) + ("article" in holder.tags))
-        weight = trust * len(block.text) * (1.001 - block.link_share)
-        weights[holder] += weight
-        weights[holder.parent or holder] += 0.6 * weight
-        if block.element.tag == "h1" and block.link_share < 1:
-            around_title.add(holder)
-    return max(weights, key=lambda element: weights[element] * (3 if element in around_title else 1))
-
-
-def _climb(element: Element, known: dict[Element, int]) -> int:
-    """How many levels above the densest prose its lowest common ancestor with ``element`` lies."""
-    path = []
-    while element not in known:
-        path.append(element)
-        element = element.parent
-    known.update(dict.fromkeys(path, known[element]))
-    return known[element]
+        hints = sorted(block.hints - typical.hints - {"content"})
+        tag, tags, links = block.element.tag, block.element.tags, round(2 * block.link_share)
+        same_path = block.element.path == typical.element.path
+        headed, core_headed = (self._blocks[region.start].element.tag in HEADINGS for region in (branch, self._core))
+        linked_branch = self._has_link_blocks(branch)
+        plain = not hints and not links
+        return [
+            f"first {number == 0}, last {number == len(self._blocks) - 1}, {inside} {not block.hints - {'content'}}",
+            f"plain {plain} {inside} {same_path} {own == self._core}",
+            f"heaviest {block is typical} {bool(block.hints - {'content'})} {links}",
+            *(f"ancestor {name}" for name in sorted(tags - typical.element.tags)),
+            *(f"hint {hint}" for hint in hints),
+            *(f"shared hint {hint} {'content' in block.hints}" for hint in sorted(block.hints & typical.hints)),
+            f"tag {tag} {place}",
+            f"hinted {bool(hints)} {place}",
+            f"in article {'article' in tags} {'article' in typical.element.tags} {bool(hints)}",
+            f"in content {'content' in block.hints} {'content' in typical.hints}",
+            f"links {links} {inside} {same_path}",
+            f"length {min(len(block.text).bit_length(), 9)} {inside} {block is typical}",
+            f"sentence {block.text[-1] in '.!?'} {inside}",
+            f"copyright {'©' in block.text} {same_path}",
+            f"same path {same_path} {tag in _TEXT_PARTS} {place}",
+            f"title {title} {same_path} {place}",
+            f"is title {number == self._title} {number < self._title} {linked_branch and plain} {inside} {core_headed}",
+            f"leads the core {number + 1 == self._core.start} {tag in HEADINGS} {title}",
+            f"branch {min(len(branch), 3)} {headed} {linked_branch} {place}",
+            f"surroundings {self._has_link_blocks(shared)} {len(shared) == len(self._blocks)} {place}",
+        ]
+
+    def _densest(self) -> range:
+        """The region that most directly holds the most weight, preferring the one around the title."""
+        scores = Counter()
+        for number, (block, weight) in enumerate(zip(self._blocks, self._weights)):
+            holder = range(number, number + 1)
+            around = self._wider.get(holder, holder)
+            if block.element.tag in _TEXT_PARTS or not self._has_link_blocks(around):
+                holder = around
+            scores[holder] += weight
+            scores[self._wider.get(holder, holder)] += 0.55 * weight * (holder in self._wider)
+        if around_title := self._wider.get(range(self._title, self._title + 1)):
+            scores[around_title] *= 5
+        return max(scores, key=scores.get)
+
+    def _meeting(self, region: range) -> tuple[int, range, range | None]:
+        path = []
+        while region not in self._meetings:
+            path.append(region)
+            region = self._wider[region]
+        climb, shared, branch = self._meetings[region]
+        meeting = climb, shared, branch or (path[-1] if path else None)
+        self._meetings.update(dict.fromkeys(path, meeting))
+        return meeting
+
+    def _has_link_blocks(self, region: range) -> bool:
+        return self._n_linked[region.stop] > self._n_linked[region.start]
+
+
+def _weight(block: Block) -> float:
+    """The unlinked text, which counts for more in an article and for little in a menu, a comment and the like."""
+    promise = ("content" in block.hints) + ("article" in block.element.tags)
+    return 3**promise * 0.003 ** len(block.hints - {"content"}) * len(block.text) * (1.001 - block.link_share)
+
+
+def _wider_regions(blocks: list[Block]) -> dict[range, range]:
+    def first_visits(numbers: range) -> dict[Element, int]:
+        visits = {}
+        for number in numbers:
+            element = blocks[number].element
+            while element and element not in visits:
+                visits[element], element = number, element.parent
+        return visits
+
+    firsts, lasts = first_visits(range(len(blocks))), first_visits(range(len(blocks))[::-1])
+    regions = {element: range(first, lasts[element] + 1) for element, first in firsts.items()}
+    nested = [(range(number, number + 1), regions[block.element]) for number, block in enumerate(blocks)]
+    nested += [(region, regions[element.parent]) for element, region in regions.items() if element.parent]
+    return {inner: outer for inner, outer in nested if inner != outer}
