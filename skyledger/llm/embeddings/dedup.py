@@ -157,15 +157,15 @@ def _adjacency(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     return pa.table({"node": nodes, "neighbours": list_array(nodes[chosen[chosen >= 0]], (chosen >= 0).sum(axis=1))})
 
 
-def _graph_of(shard: pa.Table, values: np.ndarray) -> Graph:
+def _graph_of(shard: pa.RecordBatch, values: np.ndarray) -> Graph:
     """The part of the united graph that lies within a shard."""
-    lists = shard["neighbours"].chunk(0)
-    targets = pc.index_in(lists.flatten(), shard["node"].chunk(0)).fill_null(-1).to_numpy()
+    lists = shard["neighbours"]
+    targets = pc.index_in(lists.flatten(), shard["node"]).fill_null(-1).to_numpy()
     return Graph(directions(values), lists.value_parent_indices().to_numpy()[targets >= 0], targets[targets >= 0])
 
 
-def _search_tile(settings: GraphSettings, left: pa.Table, right: pa.Table) -> pa.Table:
-    lefts, rights = (matrix(side["vector"].chunk(0)) for side in (left, right))
+def _search_tile(settings: GraphSettings, left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+    lefts, rights = (matrix(side["vector"]) for side in (left, right))
     here, reach = _graph_of(left, lefts), (settings.threshold, settings.beam)
     if left is right:
         found = here.within_range(here, *reach)
@@ -173,7 +173,7 @@ def _search_tile(settings: GraphSettings, left: pa.Table, right: pa.Table) -> pa
     else:
         there = _graph_of(right, rights)
         found = there.within_range(here, *reach) | here.within_range(there, *reach).T
-        members = pa.concat_tables([left, right])
+        members = pa.concat_batches([left, right])
 
     nodes, copies, shift = members["node"].to_numpy(), members["copies"].to_numpy(), len(members) - len(right)
     cells = pc.list_flatten(members["cells"]).to_numpy().reshape(len(members), -1)
@@ -190,18 +190,21 @@ def _search_tile(settings: GraphSettings, left: pa.Table, right: pa.Table) -> pa
         np.add.at(n_links, rows, copies[columns])
         np.add.at(n_links, columns, copies[rows])
         roots = local_components(len(members), roots[rows], roots[columns])[roots]
-    return pa.table({"node": nodes, "n_links": n_links, "other": nodes[roots]}).filter(n_links > 0)
+    return pa.record_batch({"node": nodes, "n_links": n_links, "other": nodes[roots]}).filter(n_links > 0)
 
 
 def _exact_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many vectors of one task each probe is truly linked with, besides its own copies."""
     probe_nodes, n_true = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
     of_width = {values.shape[1]: (rows, values) for rows, values in by_width(probes["vector"].chunk(0))}
-    blocks = (batch[first : first + _ROWS_PER_STEP] for batch in batches for first in range(0, len(batch), _ROWS_PER_STEP))
+    blocks = (
+        batch[first : first + _ROWS_PER_STEP] for batch in batches for first in range(0, len(batch), _ROWS_PER_STEP)
+    )
     for block in blocks:
         for rows, values in by_width(block["vector"]):
             if values.shape[1] in of_width:
                 asking, wanted = of_width[values.shape[1]]
                 others = probe_nodes[asking, None] != block["node"].to_numpy()[rows]
-                n_true[asking] += ((all_cosines(wanted, values) >= threshold) & others) @ block["copies"].to_numpy()[rows]
+                linked = (all_cosines(wanted, values) >= threshold) & others
+                n_true[asking] += linked @ block["copies"].to_numpy()[rows]
     yield pa.record_batch({"node": probe_nodes[n_true > 0], "n_true": n_true[n_true > 0]})

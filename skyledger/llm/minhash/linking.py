@@ -27,9 +27,9 @@ def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, s
     def hold_pairs(lefts, rights):
         return pa.array(map(test.holds, list_views(lefts), list_views(rights)), pa.bool_())
 
-    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        lefts = list_views(left["values"].chunk(0))
-        rights = lefts if left is right else list_views(right["values"].chunk(0))
+    def link_tile(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+        lefts = list_views(left["values"])
+        rights = lefts if left is right else list_views(right["values"])
         rows, columns = np.nonzero(test.matrix(lefts, rights))
         return star_links(left["node"].to_numpy()[rows], right["node"].to_numpy()[columns])
 

@@ -54,26 +54,25 @@ def local_components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def star_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
+def star_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """The fewest links that connect the same nodes: from each one to the smallest that it can reach."""
     nodes, index = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = nodes[local_components(len(nodes), index[: len(left)], index[len(left) :])]
-    return pa.table({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
+    return pa.record_batch({"node": nodes[roots != nodes], "other": roots[roots != nodes]})
 
 
 def _stars(batches: Iterator[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
-    def reduced(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        ends = pa.Table.from_batches(held).columns
-        return star_links(*(end.to_numpy() for end in ends)).to_batches()
+    def reduced(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return star_links(*(ends.to_numpy() for ends in pa.concat_batches(held).columns))
 
     held = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= max_links:
-            yield from reduced(held)
+            yield reduced(held)
             held = []
     if held:
-        yield from reduced(held)
+        yield reduced(held)
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ LOOSE = -1
 def in_parts(members: DataFrame, share: Column) -> DataFrame:
     """Cut each ``group`` into numbered parts, of which every ``node`` takes up the given ``share``.
 
-    Members of the same ``crowd`` are known to belong together and need no comparison. They get parts of their own.
+    Members of the same ``crowd`` need no comparison with each other. They get parts of their own.
     Members of no crowd have the value ``LOOSE``. Groups that hold nothing to compare are left out.
     """
     group = Window.partitionBy("group")
@@ -36,18 +35,24 @@ def in_parts(members: DataFrame, share: Column) -> DataFrame:
     return members.join(layout, ["group", "crowd"]).withColumn("part", part).drop("own_parts", "n_members")
 
 
-def for_each_tile(parts: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def for_each_tile(
+    parts: DataFrame, compare: Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
     """Call ``compare`` on every two parts of a group that are not of one crowd. A loose part also meets itself.
 
-    In that case both arguments are the same object.
+    In that case both arguments are the same object. A part travels as one row, so small tiles cost little.
     """
 
-    def tile(members: pa.Table) -> pa.Table:
-        sides = [members.filter(pc.equal(members["part"], part)) for part in pc.unique(members["part"]).sort()]
-        sides = [side.sort_by("node").combine_chunks() for side in sides]
-        return compare(sides[0], sides[-1])
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tiles = ([pa.RecordBatch.from_struct_array(side.values) for side in tile.values] for tile in batch["sides"])
+            yield pa.concat_batches([compare(sides[0], sides[-1]) for sides in tiles])
 
+    layout = ["group", "part", "first_part", "skipped_parts", "all_parts"]
+    member = F.struct("node", *parts.drop("node", *layout).columns)
+    packed = parts.groupBy(*layout).agg(F.sort_array(F.collect_list(member)).alias("members"))
     partners = "transform(sequence(0, all_parts - skipped_parts - 1), n -> IF(n < first_part, n, n + skipped_parts))"
-    tiles = parts.selectExpr("* EXCEPT (first_part, skipped_parts, all_parts)", f"explode({partners}) AS partner")
-    tiles = tiles.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    return tiles.drop("partner").groupBy("group", "low", "high").applyInArrow(tile, schema)
+    paired = packed.selectExpr("group", "part", "members", f"explode({partners}) AS partner")
+    tiles = paired.groupBy("group", F.least("part", "partner"), F.greatest("part", "partner"))
+    sides = tiles.agg(F.sort_array(F.collect_list("members")).alias("sides")).select("sides")
+    return sides.mapInArrow(compare_all, schema)
