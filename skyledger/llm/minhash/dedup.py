@@ -5,6 +5,9 @@
    listed, but so many that any two sketches that can pass the next step share a list.
 3. The estimate from the union sketch connects the members of a list into neighbourhoods.
 4. Within these, the exact Jaccard similarity of the full sets decides.
+
+Sketches cannot tell a large family of merely similar documents from copies. So an overlong list becomes one
+neighbourhood as it is, and an overlarge neighbourhood is cut into lists again, this time by its full sets.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.minhash.linking import link_within_groups
+from skyledger.llm.minhash.lists import exact_lists, with_rarest_values
 from skyledger.llm.minhash.sets import Resemblance, shingle_sets
 from skyledger.llm.support.arrays import list_array, text_function
 from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.frames import carried, first_per_key, stored
+from skyledger.llm.support.tiles import LOOSE
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,7 @@ class MinHashSettings:
     """Documents are linked when their sets of ``shingle_words``-word shingles share ``percent`` of their union.
 
     The sketches miss a pair exactly at the threshold with a chance of about ``miss_rate``, and closer pairs far less
-    often. ``sets_per_part`` bounds the size of a task and does not change the result.
+    often. ``sets_per_part`` bounds the size of a task, and ``max_parts`` the groups that are compared as they are.
     """
 
     shingle_words: int = 5
@@ -38,6 +43,7 @@ class MinHashSettings:
     sketch_size: int = 64
     miss_rate: float = 1e-6
     sets_per_part: int = 512
+    max_parts: int = 16
 
 
 def near_duplicate_groups(
@@ -55,19 +61,24 @@ def near_duplicate_groups(
     documents = stored(first_per_key(sketched, "node", F.col("version")).select("node", "set.*"))
 
     originals = stored(documents.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("original")))
-    sketches = documents.join(originals.selectExpr("original AS node").hint("shuffle_hash"), "node")
+    sketches = documents.join(originals.selectExpr("original AS node"), "node")
     neighbours = _neighbourhoods(stored(sketches.drop("digest")), settings)
 
     full_sets = text_function(partial(_full_sets, settings), "array<long>")
-    suspects = first_per_key(texts.join(neighbours.hint("shuffle_hash"), "node", "semi"), "node", F.xxhash64("text"))
+    suspects = first_per_key(texts.join(neighbours, "node", "semi"), "node", F.xxhash64("text"))
     sets = stored(suspects.select("node", full_sets("text").alias("values")))
-    links = link_within_groups(neighbours, sets, Resemblance(settings.percent), settings.sets_per_part)
+    groups, overlarge = _split_by_size(neighbours, settings)
+    if overlarge is not None:
+        groups = stored(groups.unionByName(exact_lists(sets.join(overlarge, "node", "semi"), settings.percent)))
+    links = link_within_groups(groups, sets, Resemblance(settings.percent), settings.sets_per_part)
 
     components = connected_components(links).toDF("original", "component")
     labelled = documents.join(originals, "digest", "left").join(components, "original", "left")
     component = F.coalesce("component", "original", "node")
     return labelled.select(
-        F.col("node").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("node")).alias("kept")
+        F.col("node").alias(key), "n_shingles", component.alias("component_id"), (
+            component == F.col("node")
+        ).alias("kept")
     )
 
 
@@ -78,37 +89,30 @@ def drop_near_duplicates(
     kept = near_duplicate_groups(docs, settings, key=key, text=text).where("kept").select(F.col(key).alias("node"))
     rows = docs.select(carried(docs), F.col(key).cast("long").alias("node"))
     firsts = first_per_key(rows, "node", F.xxhash64(F.col("row")[text]))
-    survivors = firsts.join(stored(kept).hint("shuffle_hash"), "node")
+    survivors = firsts.join(stored(kept), "node")
     return survivors.select("row.*").union(docs.where(F.col(key).isNull()))
 
 
 def _neighbourhoods(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The nodes whose sketches resemble another's, with their connected ``group``."""
     estimate = Resemblance(settings.percent).on_sketches(settings.sketch_size, settings.miss_rate)
-    ranked = _with_rarest_values(sketches, estimate.percent)
-    lists = ranked.selectExpr("explode(rarest) AS group", "node", "n_values", "typicality")
+    ranked = with_rarest_values(sketches, estimate.percent).withColumn("crowd", F.lit(LOOSE))
+    lists = ranked.selectExpr("explode(rarest) AS group", "node", "n_values", "typicality", "crowd")
+    lists, overlong = _split_by_size(lists, settings)
     links = link_within_groups(lists, sketches.select("node", "values"), estimate, settings.sets_per_part)
+    if overlong is not None:
+        links = links.union(overlong.select("node", "first").distinct())
     grouped = ranked.join(connected_components(links), "node")
-    return stored(grouped.selectExpr("component AS group", "node", "n_shingles AS n_values", "typicality"))
-
+    return stored(grouped.selectExpr("component AS group", "node", "n_shingles AS n_values", "typicality", "crowd"))
 
-def _with_rarest_values(sketches: DataFrame, percent: int) -> DataFrame:
-    """For each node, the values under which it must be listed, and how common its values are.
 
-    A sketch that passes shares at least ``percent`` of its values. So with the values in order of their frequency, two
-    such sketches meet before the last that many, less one. Values of a single sketch come first and need no list.
-    """
-    postings = sketches.selectExpr("node", "explode(values) AS value")
-    frequencies = stored(postings.groupBy("value").count().where("count > 1"))
-    shared = (
-        postings.join(frequencies.hint("shuffle_hash"), "value")
-        .groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(count, value))).value AS shared"), F.expr("sum(ln(count)) AS typicality"))
-    )
-    sized = shared.join(sketches.selectExpr("node", "n_shingles", "size(values) AS n_values"), "node")
-    listed = sized.withColumn("n_listed", F.expr(f"INT(size(shared) - ceil(n_values * {percent} / 100) + 1)"))
-    rarest = F.expr("slice(shared, 1, n_listed) AS rarest")
-    return stored(listed.where("n_listed > 0").select("node", "n_shingles", "n_values", "typicality", rarest))
+def _split_by_size(members: DataFrame, settings: MinHashSettings) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the groups that fit ``max_parts``, and those of any others, with their group's ``first`` node."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+    large = stored(sizes.where(F.col("size") > settings.max_parts * settings.sets_per_part))
+    if large.isEmpty():
+        return members, None
+    return stored(members.join(large, "group", "anti")), stored(members.join(large, "group"))
 
 
 def _sketches(settings: MinHashSettings, texts: pa.Array) -> pa.Array:

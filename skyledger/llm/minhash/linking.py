@@ -11,15 +11,16 @@ from skyledger.llm.minhash.sets import Resemblance
 from skyledger.llm.support.arrays import list_views
 from skyledger.llm.support.components import LINK_SCHEMA, star_links
 from skyledger.llm.support.frames import stored
-from skyledger.llm.support.tiles import LOOSE, for_each_tile, in_parts
+from skyledger.llm.support.tiles import for_each_tile, in_parts
 
 _VALUES_PER_PART = 500_000
+_WITH_THE_LEADER = 0
 
 
 def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, sets_per_part: int) -> DataFrame:
     """Links that pass ``test`` and connect the same nodes as all passing pairs within the groups would.
 
-    ``members`` has a ``group``, a ``node``, its ``n_values`` and its ``typicality``; ``sets`` has each node's
+    ``members`` has a ``group``, a ``node``, its ``n_values``, ``typicality`` and ``crowd``; ``sets`` has each node's
     ``values``. Every member is first held against the most typical one of its group. Those that pass are connected,
     so a group of near copies costs one comparison for each. The others meet the rest of the group in tiles.
     """
@@ -38,7 +39,8 @@ def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, s
     pairs = followers.select("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "leading"), "other")
     to_leaders = stored(pairs.where(F.arrow_udf(hold_pairs, "boolean")("values", "leading")).select("node", "other"))
 
-    settled = followers.join(to_leaders.withColumn("crowd", F.lit(0)), ["node", "other"], "left")
+    judged = followers.join(to_leaders.withColumn("passed", F.lit(True)), ["node", "other"], "left")
+    settled = stored(judged.selectExpr("group", "node", "n_values", f"IF(passed, {_WITH_THE_LEADER}, crowd) AS crowd"))
     share = F.greatest(F.lit(1 / sets_per_part), F.col("n_values") / _VALUES_PER_PART)
-    parts = in_parts(stored(settled.drop("other").fillna({"crowd": LOOSE})), share).drop("n_values", "crowd")
+    parts = in_parts(settled, share).drop("n_values", "crowd")
     return to_leaders.union(for_each_tile(parts.join(sets, "node"), link_tile, LINK_SCHEMA))
