@@ -75,7 +75,7 @@ def _repeats(texts: DataFrame, k: int) -> DataFrame:
     suspects = _suspects(texts.drop("row").where("doc IS NOT NULL"), k)
     kmers = suspects.mapInArrow(partial(_kmers, k), f"{_PLACE}, kmer long, successor long")
     paths = _compacted(_repeated_edges(kmers))
-    walks = _with_spans(suspects.drop("spans"), kmers.join(paths.hint("shuffle_hash"), "kmer"), "inner")
+    walks = _with_spans(suspects.drop("spans"), kmers.join(paths, "kmer"), "inner")
     spelled = stored(walks.mapInArrow(partial(_spellings, k), f"{_SPAN}, spelling binary"))
     sources = spelled.groupBy("spelling").agg(F.min("doc").alias("source_id"))
     return spelled.join(stored(sources), "spelling").where("doc > source_id")
@@ -86,7 +86,7 @@ def _suspects(texts: DataFrame, k: int) -> DataFrame:
     runs = stored(texts.mapInArrow(partial(_minimizer_runs, k), f"{_SPAN}, minimizer long"))
     spread = runs.groupBy("minimizer").agg(F.expr("min(doc) < max(doc) AS shared"))
     shared = stored(spread.where("shared").select("minimizer"))
-    spans = stored(runs.join(shared.hint("shuffle_hash"), "minimizer").drop("minimizer"))
+    spans = stored(runs.join(shared, "minimizer").drop("minimizer"))
     return stored(_with_spans(texts, spans, "inner").dropDuplicates(["doc", "version"]))
 
 
@@ -110,7 +110,7 @@ def _compacted(edges: DataFrame) -> DataFrame:
     """
     leaving = edges.selectExpr("doc", "place + 1 AS place", "IF(one_way, n_walks, 0) AS n_walks", "true AS leaves")
     entering = edges.select("doc", "place", "n_walks", "kmer")
-    joints = leaving.join(entering.hint("shuffle_hash"), ["doc", "place", "n_walks"], "full")
+    joints = leaving.join(entering, ["doc", "place", "n_walks"], "full")
     along = Window.partitionBy("doc", F.expr(_VERSION)).orderBy("place", F.col("kmer").asc_nulls_first())
     ends = joints.where("leaves IS NULL OR kmer IS NULL")
     return stored(ends.select("kmer", (F.lead("place").over(along) - F.col("place")).alias("length")).dropna())
@@ -120,7 +120,7 @@ def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Give each text its ``spans``, of which it has at most one for each word."""
     span = F.expr(f"struct({_POSITION} AS position, length)")
     gathered = spans.groupBy("doc", F.expr(f"{_VERSION} AS version")).agg(F.collect_set(span).alias("spans"))
-    return texts.join(gathered.hint("shuffle_hash"), ["doc", "version"], how)
+    return texts.join(gathered, ["doc", "version"], how)
 
 
 def _minimizer_runs(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from skyledger.scratch import scratch_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing needs a stored step's shuffle files afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join may skip its sorts if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet to the shared folder and read them back, so that a lost executor costs one step only.
-
-    Nothing needs the step's shuffle files afterwards, so Spark is told to release them at once.
-    """
+    """Write ``rows`` as Parquet to the shared folder and read them back, so that a lost executor costs one step."""
     spark = rows.sparkSession
-    path, usual = scratch_path(spark, "step"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    path, usual = scratch_path(spark, "step"), {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, usual)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -41,4 +45,4 @@ def first_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
 def bounded_sample(rows: DataFrame, max_rows: int, draw: Column) -> DataFrame:
     """About ``max_rows`` rows, chosen by the hash ``draw``, and never more."""
     share = max_rows / max(rows.count(), 1)
-    return rows.where(F.pmod(draw, F.lit(1 << 40)) < share * (1 << 40)).limit(max_rows)
+    return rows.where(F.pmod(draw, F.lit(1 << 40)) < share * (1 << 40)).orderBy(draw).limit(max_rows)
