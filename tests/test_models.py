@@ -13,6 +13,7 @@ from skyledger.plans.models.demand import forecast_departures
 from skyledger.plans.models.lateness import fit_lateness
 from skyledger.plans.models.route_kinds import cluster_routes
 from skyledger.plans.records import dated_records
+from skyledger.sources.datasets import read_legs
 from tests.support import assert_same_rows, defined_rows, frame, make_legs, rows_of
 
 
@@ -115,6 +116,11 @@ def test_route_clusters_are_compact_and_numbered_by_traffic(spark, sample_dir):
     assert distances[routes.index, routes.cluster_id].sum() <= 0.5 * (points.values**2).sum()
 
 
+def test_clusters_that_have_not_converged_are_refused(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_routes(read_legs(spark, sample_dir), 5, max_iterations=1)
+
+
 def test_routes_that_are_all_alike_share_a_cluster(spark):
     legs = make_legs(spark, {}, {"dest": "CCC"}, {"dest": "DDD", "air_time": None})
     assert rows_of(cluster_routes(legs, 5)) == [("AAA", "BBB", 1, 50.0, 0.0, 0), ("AAA", "CCC", 1, 50.0, 0.0, 0)]
