@@ -118,7 +118,7 @@ def _search(nodes: DataFrame, cells: Cells, settings: GraphSettings) -> DataFram
     placement = F.arrow_udf(place, "cells array<long>, crowd long")("vector").alias("placement")
     placed = stored(nodes.select("*", placement).select(*nodes.columns, "placement.*"))
     members = placed.selectExpr("*", "explode(cells) AS cell").withColumn("group", F.xxhash64(F.size("vector"), "cell"))
-    shards = stored(in_parts(members.select("group", "cell", "node", "crowd"), F.lit(1 / settings.shard_size)))
+    shards = stored(in_parts(members.select("group", "cell", "node", "crowd"), F.lit(1), settings.shard_size))
 
     lists = shards.select("group", "part", "node").join(nodes, "node").groupBy("group", "part")
     lists = lists.applyInArrow(build, "node long, neighbours array<long>")

@@ -41,6 +41,6 @@ def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, s
 
     judged = followers.join(to_leaders.withColumn("passed", F.lit(True)), ["node", "other"], "left")
     settled = stored(judged.selectExpr("group", "node", "n_values", f"IF(passed, {_WITH_THE_LEADER}, crowd) AS crowd"))
-    share = F.greatest(F.lit(1 / sets_per_part), F.col("n_values") / _VALUES_PER_PART)
-    parts = in_parts(settled, share).drop("n_values", "crowd")
+    load = F.greatest("n_values", F.lit(_VALUES_PER_PART // sets_per_part))
+    parts = in_parts(settled, load, _VALUES_PER_PART).drop("n_values", "crowd")
     return to_leaders.union(for_each_tile(parts.join(sets, "node"), link_tile, LINK_SCHEMA))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 LOOSE = -1
 
 
-def in_parts(members: DataFrame, share: Column) -> DataFrame:
-    """Cut each ``group`` into numbered parts, of which every ``node`` takes up the given ``share``.
+def in_parts(members: DataFrame, load: Column, capacity: int) -> DataFrame:
+    """Cut each ``group`` into numbered parts, in which the integer ``load`` of the nodes adds up to about ``capacity``.
 
     Members of the same ``crowd`` need no comparison with each other. They get parts of their own.
     Members of no crowd have the value ``LOOSE``. Groups that hold nothing to compare are left out.
@@ -20,7 +20,7 @@ def in_parts(members: DataFrame, share: Column) -> DataFrame:
     group = Window.partitionBy("group")
     layout = (
         members.groupBy("group", "crowd")
-        .agg(F.count("*").alias("n_members"), F.least(F.ceil(F.sum(share)), F.count("*")).alias("own_parts"))
+        .agg(F.count("*").alias("n_members"), F.least(F.ceil(F.sum(load) / capacity), F.count("*")).alias("own_parts"))
         .withColumns(
             {
                 "first_part": F.sum("own_parts").over(group.orderBy("crowd")) - F.col("own_parts"),

@@ -58,7 +58,7 @@ def test_tiles_are_small_and_meet_every_pair_outside_the_crowds_once(spark):
         met = [sorted([a, b]) for a in ends[0] for b in ends[1] if left is not right or a < b]
         return pa.record_batch({"pairs": pa.array([met], pa.list_(pa.list_(pa.int64()))), "size": [len(left)]})
 
-    parts = in_parts(frame(spark, "group int, node long, crowd int", members), F.lit(1 / 5))
+    parts = in_parts(frame(spark, "group int, node long, crowd int", members), F.lit(1), 5)
     tiles = for_each_tile(parts, pairs, "pairs array<array<long>>, size long").collect()
     wanted = [[a[1], b[1]] for a, b in combinations(members, 2) if a[0] == b[0] and (a[2] != b[2] or a[2] == LOOSE)]
     assert sorted(pair for tile in tiles for pair in tile.pairs) == wanted
