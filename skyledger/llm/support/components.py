@@ -18,9 +18,9 @@ LINK_SCHEMA = "node long, other long"
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For each ``node`` with a link to another, the smallest node that it can reach, as ``component``.
 
-    Every round first reduces bounded batches of links to stars within the tasks. Then each node merges into the
-    lowest of its neighbourhood, and the links between the merged nodes go on to the next round. From the second
-    round on, lowest is by hash, so that even a chain in ascending order shrinks by a fixed share.
+    Every pass first reduces bounded batches of links to stars within the tasks. Then each node merges into the
+    lowest of its neighbourhood, and the links between the merged nodes go on to the next pass. From the second
+    pass on, lowest is by hash, so that even a chain in ascending order shrinks by a fixed share.
     """
     merges = []
     links = stored(links.select("node", "other").where("node <> other"))

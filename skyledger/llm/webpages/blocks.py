@@ -51,7 +51,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the block tags and hints of itself and its ancestors, and a checksum of their names."""
+    """An element and its block-level ``parent``, with the ``hints`` below that.
+
+    ``tags`` are the block tags of itself and all its ancestors, and ``path`` is a checksum of their names.
+    """
 
     tag: str
     parent: Element | None
@@ -63,7 +66,7 @@ class Element:
 
 @dataclass(frozen=True)
 class Block:
-    """Text with single spaces, the block-level ``element`` around it, and the share of it that is linked."""
+    """Text with single spaces, the block-level ``element`` around it, its hints, and how much is linked."""
 
     text: str
     element: Element
@@ -100,7 +103,7 @@ class _BlockReader(HTMLParser):
         outer, given = self._open[-1], {name: value or "" for name, value in attrs}
         unread = outer.unread or tag in _UNREAD_TAGS or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         tags = outer.tags | {tag} if tag in _BLOCK_TAGS else outer.tags
-        hints = outer.hints if tag in ("html", "body") else outer.hints | _hints(tag, given)
+        hints = _hints(tag, given) if outer.tag in _BLOCK_TAGS else _hints(tag, given) | outer.hints
         parent = self._container()
         # A paragraph's own class only styles it.
         path = zlib.crc32(f"{tag}.{'' if tag == 'p' else given.get('class')}".encode(), parent.path)
@@ -137,8 +140,10 @@ class _BlockReader(HTMLParser):
             self._n_open[ended] -= 1
 
 
-def _hints(tag: str, attributes: dict[str, str]) -> set[str]:
+def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    if tag in ("html", "body"):
+        return frozenset()
     words = [tag]
     if names := " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes):
         words += map(str.lower, _NAME_PARTS.findall(_IDLE_NAME.sub("", names)))
-    return {_HINTS[word] for word in words if word in _HINTS}
+    return frozenset(_HINTS[word] for word in words if word in _HINTS)

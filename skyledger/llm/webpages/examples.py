@@ -46,7 +46,7 @@ class _Page:
             self._flat: 9,
             self._without_article: 4,
             self._article: 3,
-            self._plain_article: 4,
+            self._fragment: 4,
         }
         (layout,) = self._chance.choices(list(layouts), list(layouts.values()))
         return f"<html><head><title>{self._words(5)}</title></head><body>{layout()}</body></html>"
@@ -79,7 +79,7 @@ class _Page:
         return self._some(0.6, self._notice, self._header, self._menu, self._advert, self._sidebar, self._footer)
 
     def _any_article(self) -> str:
-        return self._part("article", self._plain_article()) if self._maybe(0.15) else self._article()
+        return self._part("article", self._plain_article()) if self._maybe(0.2) else self._article()
 
     def _title(self) -> str:
         tag = self._chance.choice([*["h1"] * 8, "h2", "h2", None])
@@ -105,9 +105,12 @@ class _Page:
         return self._part("article", title + body + ending)
 
     def _plain_article(self) -> str:
-        text = self._main(self._sentence(self._chance.choice([1, 10, 60, 250])))
+        text = self._main(self._sentence(self._chance.choice([60, 250])))
         return self._some(0.4, self._title) + self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(text)
 
+    def _fragment(self) -> str:
+        return self._chance.choice(["{}", "<p>{}</p>"]).format(self._main(self._sentence(self._chance.choice([1, 30]))))
+
     def _passage(self, paragraph: str) -> str:
         pieces = [paragraph.format(self._prose())]
         for _ in range(self._chance.choice([0, 1, 2, 4, 8])):
@@ -193,7 +196,7 @@ class _Page:
 
     def _part(self, part: str, inner: str) -> str:
         tag, names = _PARTS[part]
-        if self._naming == "nothing":
+        if self._naming == "nothing" or (part in ("article", "main") and self._maybe(0.25)):
             return f"<form>{inner}</form>" if tag == "form" else f"<div{self._idle_names.get(part, '')}>{inner}</div>"
         if self._naming == "tags" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"

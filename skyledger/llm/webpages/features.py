@@ -23,11 +23,14 @@ class _Outline:
     """A page as nested regions, each the range of the blocks of an element. Mere wrappers thus fall away."""
 
     def __init__(self, blocks: list[Block]):
-        self._blocks = blocks
-        self._wider = _wider_regions(blocks)
+        regions = _regions(blocks)
+        nested = [(range(number, number + 1), regions[block.element]) for number, block in enumerate(blocks)]
+        nested += [(region, regions[element.parent]) for element, region in regions.items() if element.parent]
+        self._wider = {inner: outer for inner, outer in nested if inner != outer}
+        self._blocks = blocks = _with_inherited_hints(blocks, regions)
         self._weights = [_weight(block) for block in blocks]
         self._n_linked = [0, *accumulate(block.link_share > 0.5 for block in blocks)]
-        titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 1]
+        titles = [at for at, block in enumerate(blocks) if _is_title(block)]
         self._title = max(titles, key=lambda at: (not blocks[at].hints - {"content", "header"}, at), default=-1)
 
         self._core = core = self._densest()
@@ -44,7 +47,6 @@ class _Outline:
         branch, inside = branch or own, climb == 0
         place = "inside" if inside else f"{'before' if number < self._core.start else 'after'} {min(climb, 2)}"
         title = "absent" if self._title < 0 else "in core" if self._title in self._core else self._title in shared
-        # What the densest prose itself lies within, such as a form around the whole page, tells less.
         hints = sorted(block.hints - typical.hints - {"content"})
         tag, tags, links = block.element.tag, block.element.tags, round(2 * block.link_share)
         same_path = block.element.path == typical.element.path
@@ -108,17 +110,39 @@ def _weight(block: Block) -> float:
     return 3**promise * 0.003 ** len(block.hints - {"content"}) * len(block.text) * (1.001 - block.link_share)
 
 
-def _wider_regions(blocks: list[Block]) -> dict[range, range]:
+def _is_title(block: Block) -> bool:
+    return block.element.tag == "h1" and block.link_share < 1
+
+
+def _with_inherited_hints(blocks: list[Block], regions: dict[Element, range]) -> list[Block]:
+    """Give blocks the hints of their ancestors, except those that frame the page, like a form around all of it."""
+    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
+    n_titles = [0, *accumulate(map(_is_title, blocks))]
+    inherited = {None: frozenset()}
+    for element, region in regions.items():
+        hints = element.hints
+        if hints and prose[region.stop] - prose[region.start] > prose[-1] / 2:
+            if n_titles[region.stop] > n_titles[region.start] or len(region) > max(0.8 * len(blocks), 4):
+                hints &= {"content", "comment"}
+        inherited[element] = inherited[element.parent] | hints
+    return [
+        Block(block.text, block.element, block.hints - block.element.hints | inherited[block.element], block.link_share)
+        for block in blocks
+    ]
+
+
+def _regions(blocks: list[Block]) -> dict[Element, range]:
+    """The blocks of every element that has any, parents first."""
+
     def first_visits(numbers: range) -> dict[Element, int]:
         visits = {}
         for number in numbers:
-            element = blocks[number].element
+            element, new = blocks[number].element, []
             while element and element not in visits:
-                visits[element], element = number, element.parent
+                new.append(element)
+                element = element.parent
+            visits.update(dict.fromkeys(reversed(new), number))
         return visits
 
     firsts, lasts = first_visits(range(len(blocks))), first_visits(range(len(blocks))[::-1])
-    regions = {element: range(first, lasts[element] + 1) for element, first in firsts.items()}
-    nested = [(range(number, number + 1), regions[block.element]) for number, block in enumerate(blocks)]
-    nested += [(region, regions[element.parent]) for element, region in regions.items() if element.parent]
-    return {inner: outer for inner, outer in nested if inner != outer}
+    return {element: range(first, lasts[element] + 1) for element, first in firsts.items()}
