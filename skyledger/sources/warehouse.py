@@ -17,6 +17,8 @@ _BY_DAY = {"partition_by": "ym", "sort_by": ["day_key"]}
 _LAYOUTS = {
     "airports": {"bucket_by": ["iata"], "sort_by": ["iata"]},
     "airport_cells": {"bucket_by": ["iata"], "sort_by": AIRPORT_CELL, "key": AIRPORT_CELL},
+    "airport_cells_keys": {"sort_by": ["put_seq"]},
+    "route_answers_keys": {"sort_by": ["request_id"]},
     "flights": _BY_DAY | {"spread_by": FLIGHT_IN_DAY},
     "staged_flight_lines": {"partition_by": "step"},
     "routes": _RANKED_ROUTES,

@@ -52,7 +52,7 @@ def test_the_verification_counts_what_the_repairs_and_resent_files_would_change(
             {values(row, key): row | {"repaired": None} for row in defined_rows(f"load_{name}", folder)}
             for folder in (sample_dir, early_dir)
         )
-        n_different = sum(wanted[both] != pytest.approx(stored[both], rel=1e-9) for both in wanted.keys() & stored)
+        n_different = sum(wanted[both] != stored[both] for both in wanted.keys() & stored)
         faults = [len(wanted.keys() - stored), len(stored.keys() - wanted), n_different]
         expected.append((name, len(wanted), len(stored), *faults, False))
     assert rows_of(verify_warehouse(spark, sample_dir)) == expected
