@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 
 NO_LICENSE, UNKNOWN = "none", "unknown"
@@ -115,6 +116,7 @@ def templates() -> list[tuple[str, str]]:
 def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str, str]]:
     """Made-up pairs of a paragraph and its class: notices, alone or amid other words, and ordinary prose."""
     chance = random.Random(seed)
+    stray_words = sorted({word for names in NAMES.values() for name in names for word in re.split("[ -]", name)[1:]})
 
     def coined() -> str:
         return "".join(chance.choices(string.ascii_lowercase, k=7))
@@ -124,6 +126,8 @@ def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str,
         return " ".join(chance.choice(_COMMON_WORDS) if chance.random() < 0.7 else coined() for _ in range(length))
 
     def statement(label: str) -> str:
+        if label == NO_LICENSE and chance.random() < 0.3:
+            return " ".join(f"{chance.choice(_COMMON_WORDS)} {word}" for word in chance.choices(stray_words, k=2))
         if label == NO_LICENSE:
             return chance.choice([*_LOOK_ALIKES, *(f"{coined()}{version}." for version in _VERSIONS)])
         if label in WORDINGS and chance.random() < (0.8 if label == "proprietary" else 0.3):
@@ -137,5 +141,5 @@ def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str,
         heading = "" if label == NO_LICENSE else chance.choice(headings)
         return " ".join(filter(None, [prose(), heading, statement(label), prose()]))
 
-    labels = [*NAMES, *[UNKNOWN] * 2, *[NO_LICENSE] * 4] * per_class
+    labels = [*NAMES, *[UNKNOWN] * 2, *[NO_LICENSE] * 6] * per_class
     return [(paragraph(label), label) for label in labels]
