@@ -8,7 +8,6 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.catalog import all_queries
 from skyledger.plans.audit.verification import verify_tables
@@ -28,10 +27,11 @@ from skyledger.sources.lines import (
     list_files,
     read_files,
     read_heads,
+    search_files,
     watch_lines,
 )
 from skyledger.sources.quoted_csv import quoted_field_count
-from skyledger.sources.source_files import UNCLAIMED, SourceFiles
+from skyledger.sources.source_files import UNCLAIMED, SourceFolder
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.loads import append_flight_files
 from skyledger.streaming.runner import catch_up
@@ -77,8 +77,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(args.rows, truncate=False)
 
 
-def _source_files(spark: SparkSession, args: Namespace, skip: Collection[str] = ()) -> SourceFiles:
-    files = SourceFiles.in_folder(spark, args.source, args.files, skip)
+def _source_files(spark: SparkSession, args: Namespace, skip: Collection[str] = ()) -> SourceFolder:
+    files = SourceFolder(spark, args.source, args.files, skip)
     for name in files.names(UNCLAIMED):
         print(f"No loader claims {name}: its header is of no known kind", file=sys.stderr)
     return files
@@ -177,8 +177,7 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines that match a pattern."""
-    names = list_files(spark, args.source, args.files)
-    found = read_files(spark, args.source, names, where=F.col("line").rlike(args.pattern))
+    found = search_files(spark, args.source, list_files(spark, args.source, args.files), args.pattern)
     return found.withColumnRenamed("position", "line_no").orderBy("file_name", "line_no")
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.plans.loading.reconcile import load_all
+from skyledger.plans.loading.flights import check_lines
+from skyledger.plans.loading.reconcile import store_all
 from skyledger.plans.loading.registers import REGISTERS, line_quarantine, load_register_files, store_named_routes
+from skyledger.schemas import RECORD_COLUMNS
 from skyledger.sources.source_files import UNCLAIMED, SourceFiles
 from skyledger.sources.warehouse import Warehouse
 
@@ -22,23 +24,26 @@ def load_delivery(files: SourceFiles, fixes: DataFrame, warehouse: Warehouse) ->
     registers = [name for name in REGISTERS if files.names(name)]
     for name in registers:
         load_register_files(name, files.lines(name), warehouse)
-    load_all(files.lines("airports"), fixes, files.lines("flights"), warehouse)
+    checked = files.parsed("flights", partial(check_lines, columns=RECORD_COLUMNS))
+    store_all(files.lines("airports"), fixes, checked, warehouse)
     # From then on, every load of the routes renews them.
     if registers and not warehouse.table("named_routes").exists():
         store_named_routes(warehouse)
 
     loaded = ["airports", "flights", *registers]
     quarantines = [warehouse.table(line_quarantine(kind)).read() for kind in loaded]
+    with_headers = _per_file([files.lines(kind) for kind in ("airports", *registers, UNCLAIMED)], "n_lines")
+    data_lines = _per_file([checked], "n_lines").union(with_headers.selectExpr("file_name", "n_lines - 1"))
     counted = (
         files.listing()
-        .join(_per_file([files.lines(kind) for kind in (*loaded, UNCLAIMED)], "n_lines"), "file_name", "left")
+        .join(data_lines, "file_name", "left")
         .join(_per_file(quarantines, "n_rejected"), "file_name", "left")
         .join(_per_file([warehouse.table(kind).read() for kind in loaded], "n_stored"), "file_name", "left")
     )
     outcomes = [f"IF(kind = '{UNCLAIMED}', NULL, zeroifnull({name})) AS {name}" for name in ("n_rejected", "n_stored")]
     report = warehouse.table("source_files")
     report.replace(
-        counted.selectExpr("file_name AS file_path", "kind", "zeroifnull(n_lines - 1) AS n_lines", *outcomes)
+        counted.selectExpr("file_name AS file_path", "kind", "zeroifnull(n_lines) AS n_lines", *outcomes)
     )
     return report.read()
 

@@ -29,10 +29,12 @@ PRECEDENCE = ["load_no", "file_name", "position"]
 _TRIAL = Batch("trial")
 
 
-def check_lines(lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS)) -> DataFrame:
+def check_lines(
+    lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS), headers: DataFrame | None = None
+) -> DataFrame:
     """Parse flight lines and add the ``reason`` to reject each, if any. Only rejected lines keep their text."""
     reason = F.when(~F.col("well_formed"), "field_count").otherwise(key_fault())
-    judged = parse_flight_lines(lines, columns).withColumn("reason", reason)
+    judged = parse_flight_lines(lines, columns, headers=headers).withColumn("reason", reason)
     return judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 

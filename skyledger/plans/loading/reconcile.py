@@ -24,7 +24,11 @@ def load_all(airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame
     The flight lines are parsed once for all steps. A mismatch does not stop the job: it is expected where lines were
     quarantined or keys repeat.
     """
-    checked = spill(check_lines(flight_lines, RECORD_COLUMNS)).rows
+    return store_all(airport_lines, fixes, spill(check_lines(flight_lines, RECORD_COLUMNS)).rows, warehouse)
+
+
+def store_all(airport_lines: DataFrame, fixes: DataFrame, checked: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``load_all`` for flight lines that have been through ``check_lines`` with all record columns."""
     records = well_formed_records(checked)
     *_, in_files = run_together(
         warehouse.spark,

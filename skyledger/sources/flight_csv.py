@@ -28,11 +28,15 @@ def flight_field_count() -> Column:
 
 
 def parse_flight_lines(
-    lines: DataFrame, columns: Sequence[str] = tuple(RECORD_COLUMNS), missing: Sequence[str] = MISSING_MARKERS
+    lines: DataFrame,
+    columns: Sequence[str] = tuple(RECORD_COLUMNS),
+    missing: Sequence[str] = MISSING_MARKERS,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Every data line with typed ``columns``, which mean nothing unless the line is ``well_formed``.
 
     Text that is one of ``missing`` is null, and so are absent columns and numbers that are not plain 32-bit integers.
+    If the files' ``headers`` are given, every one of ``lines`` is taken for data.
     """
     unknown = [column for column in columns if column not in HEADER_NAMES]
     if unknown:
@@ -43,7 +47,11 @@ def parse_flight_lines(
         return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
 
     places = {f"{column}_at": _place(column) for column in columns}
-    bound = below_header(lines, expected_fields=flight_field_count(), **places)
+    layout = {"expected_fields": flight_field_count(), **places}
+    if headers is None:
+        bound = below_header(lines, **layout)
+    else:
+        bound = lookup_join(lines, headers.withColumns(layout).select("file_name", *layout), ["file_name"], "inner")
     split = bound.withColumn("fields", F.split("line", ","))
     well_formed = F.expr("size(fields) = expected_fields AS well_formed")
     return select_once(split, "file_name", "position", "line", well_formed, *map(typed, columns))

@@ -8,7 +8,7 @@ header. No step handles a whole file in one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +21,8 @@ from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.scratch import scratch_path
 from skyledger.sources.folders import Folder, file_watcher
 
+LineParser = Callable[[DataFrame], DataFrame]
+
 _LINE_SCHEMA = "file_name string, position bigint, line string"
 # Marks a column of positions that are line numbers already.
 _NUMBERED = {"line_numbers": True}
@@ -45,14 +47,21 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     return read_files(spark, folder, names)
 
 
-def read_files(spark: SparkSession, folder: str, names: Collection[str], where: Column | None = None) -> DataFrame:
-    """The numbered lines of the named files, or those ``where`` a condition on ``line`` holds."""
+def read_files(spark: SparkSession, folder: str, names: Collection[str], parse: LineParser | None = None) -> DataFrame:
+    """The numbered lines of the named files. With ``parse``, as in ``locate_lines``, their text is never copied."""
     if not names:
-        return _numbered(no_rows(spark, _LINE_SCHEMA))
-    lines = _scan(spark, folder, names)
-    if where is None:
-        return locate_lines(lines)
-    return locate_lines(lines.withColumn("line", F.when(where, F.col("line")))).where("line IS NOT NULL")
+        lines = _numbered(no_rows(spark, _LINE_SCHEMA))
+        return parse(lines) if parse else lines
+    return locate_lines(_scan(spark, folder, names), parse)
+
+
+def search_files(spark: SparkSession, folder: str, names: Collection[str], pattern: str) -> DataFrame:
+    """``search_lines`` in the named files. The other lines are only counted."""
+
+    def matches(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line", F.when(F.col("line").rlike(pattern), F.col("line")))
+
+    return read_files(spark, folder, names, matches).where("line IS NOT NULL")
 
 
 def read_heads(spark: SparkSession, folder: str, names: Collection[str], n_lines: int) -> DataFrame:
@@ -78,18 +87,22 @@ def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     return _with_split(file_watcher(spark).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True), folder)
 
 
-def locate_lines(split_lines: DataFrame) -> DataFrame:
+def locate_lines(split_lines: DataFrame, parse: LineParser | None = None) -> DataFrame:
     """Turn rows of ``(file_name, split, line)`` into numbered lines without shuffling the text.
 
     Generated IDs are consecutive within a split, so the sizes of the earlier splits turn them into line numbers.
-    They are stored once, because a second scan might split the files differently.
+    They are stored once, because a second scan might split the files differently. What is stored and returned can be
+    the result of ``parse`` instead, which must keep every row with its ``file_name`` and ``position``.
     """
-    stored = spill(split_lines.withColumn("row_id", F.monotonically_increasing_id())).rows
-    splits = stored.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
+    place = F.struct("split", F.monotonically_increasing_id().alias("row_id"))
+    placed = split_lines.select("file_name", place.alias("position"), "line")
+    stored = spill(parse(placed) if parse else placed).rows
+    splits = stored.groupBy("file_name", F.col("position.split").alias("split"))
+    splits = splits.agg(F.count("*").alias("n_lines"), F.max("position.row_id").alias("last_id"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_id")).alias("shift"))
-    shifted = lookup_join(stored, shifts, ["file_name", "split"], "inner")
-    return _numbered(shifted.selectExpr("file_name", "row_id + shift AS position", "line"))
+    shifted = lookup_join(stored.withColumn("split", F.col("position.split")), shifts, ["file_name", "split"], "inner")
+    return _numbered(shifted.withColumn("position", F.expr("position.row_id + shift")).select(*stored.columns))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.projections import literal_rows
+from skyledger.operators.snapshots import spill
 from skyledger.schemas import AIRPORT_COLUMNS, CARRIER_COLUMNS, HEADER_NAMES, PLANE_COLUMNS, RAW_FLIGHT_KEY
 from skyledger.sources.lines import file_headers, list_files, read_files, read_heads
 from skyledger.sources.quoted_csv import header_names
@@ -17,28 +18,15 @@ UNCLAIMED = "unclaimed"
 
 
 class SourceFiles:
-    """Files sorted into ``airports``, ``flights``, ``carriers``, ``planes`` and those that no loader claims.
+    """The files of a line table, as ``airports``, ``flights``, ``carriers``, ``planes`` or unclaimed.
 
     It holds one entry per file, which is no more than the listing that Spark holds for any scan.
     """
 
-    def __init__(self, lines: DataFrame, read: Callable[[list[str]], DataFrame], listed: Collection[str] = ()):
+    def __init__(self, lines: DataFrame):
         self._spark = lines.sparkSession
-        self._read = read
-        self._kinds = dict.fromkeys(listed, UNCLAIMED)
-        self._kinds.update(file_headers(lines).select("file_name", _kind()).collect())
-        self._lines: dict[str, DataFrame] = {}
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, pattern: str = "*", skip: Collection[str] = ()) -> SourceFiles:
-        """The files in and below ``folder``, except those to ``skip``. At first only their headers are read."""
-        names = sorted(set(list_files(spark, folder, pattern)) - set(skip))
-        return cls(read_heads(spark, folder, names, 1), partial(read_files, spark, folder), names)
-
-    @classmethod
-    def among(cls, lines: DataFrame) -> SourceFiles:
-        """The files whose lines are in a DataFrame already."""
-        return cls(lines, lambda names: lines.where(F.col("file_name").isin(names)))
+        self._given = lines
+        self._kinds = dict(file_headers(lines).select("file_name", _kind()).collect())
 
     def names(self, kind: str) -> list[str]:
         """The files of one kind, in load order."""
@@ -52,10 +40,12 @@ class SourceFiles:
         return self
 
     def lines(self, kind: str) -> DataFrame:
-        """The lines of the files of one kind, which are read when first asked for."""
-        if kind not in self._lines:
-            self._lines[kind] = self._read(self.names(kind))
-        return self._lines[kind]
+        """The lines of the files of one kind."""
+        return self._given.where(F.col("file_name").isin(self.names(kind)))
+
+    def parsed(self, kind: str, parse: Callable[..., DataFrame]) -> DataFrame:
+        """Store what ``parse`` makes of the data lines of one kind. It may be given their ``headers`` separately."""
+        return spill(parse(self.lines(kind))).rows
 
     def listing(self) -> DataFrame:
         """Every ``file_name`` with its ``kind``."""
@@ -63,6 +53,28 @@ class SourceFiles:
         return entries.selectExpr("split(entry, ' ', 2)[1] AS file_name", "split(entry, ' ', 2)[0] AS kind")
 
 
+class SourceFolder(SourceFiles):
+    """The files in and below a folder, except those to ``skip``. Only their headers are read until more is needed."""
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*", skip: Collection[str] = ()):
+        names = sorted(set(list_files(spark, folder, pattern)) - set(skip))
+        self._headers = read_heads(spark, folder, names, 1)
+        super().__init__(self._headers)
+        # An empty file has no header.
+        self._kinds = dict.fromkeys(names, UNCLAIMED) | self._kinds
+        self._folder = folder
+        self._read: dict[str, DataFrame] = {}
+
+    def lines(self, kind: str) -> DataFrame:
+        if kind not in self._read:
+            self._read[kind] = read_files(self._spark, self._folder, self.names(kind))
+        return self._read[kind]
+
+    def parsed(self, kind: str, parse: Callable[..., DataFrame]) -> DataFrame:
+        in_one_pass = read_files(self._spark, self._folder, self.names(kind), partial(parse, headers=self._headers))
+        return in_one_pass.where("position > 1")
+
+
 def _kind() -> Column:
     def holds(names: Column, wanted: list[str]) -> Column:
         return F.size(F.array_except(F.lit(wanted), names)) == 0

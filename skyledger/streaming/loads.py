@@ -52,7 +52,7 @@ def _upsert_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    files = SourceFiles.among(locate_lines(lines))
+    files = SourceFiles(locate_lines(lines))
     checked = check_lines(files.lines("flights"))
     run_together(
         warehouse.spark,
