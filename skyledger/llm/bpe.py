@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding by replaying the merges over many texts at once.
 
-Each task splits its share of the corpus into words and keeps every distinct word once. An inverted index leads from
-each token pair to the positions where it stands. The merges are applied in the order of their ranks, each to all its
-positions together, and only the pairs beside a merge are indexed anew. Nothing is shuffled.
+A task splits its share of the corpus into words, some megabytes at a time, and keeps every distinct word once. An
+inverted index leads from each token pair to the positions where it stands. The merges are applied in the order of their
+ranks, each to all its positions together, and only the pairs beside a merge are indexed anew. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import WHITE_SPACE
-from skyledger.llm.support.arrays import list_array, offsets, text_function
+from skyledger.llm.support.arrays import list_array, offsets, slices, text_function
 
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NOTHING = np.iinfo(np.int32).max
+_BYTES_PER_REPLAY = 8 << 20
 _ROWS_PER_DECODING = 512
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [sign.encode()[-1] for sign in WHITE_SPACE])
 
@@ -61,24 +63,12 @@ class Vocabulary:
         return np.where(self._pairs[at] == pairs, self._merged[at], _NOTHING)
 
 
-def encode(text: Column | str, vocabulary: Vocabulary, replay_bytes: int = 8 << 20) -> Column:
+def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each whole text, without special tokens. A null or empty text gives an empty array.
 
-    One replay serves about ``replay_bytes`` of text, which bounds its memory and does not change the result. Being a
-    column function, it leaves other columns, repeated rows and empty tables as they are.
+    Being a column function, it leaves other columns, repeated rows and empty tables as they are.
     """
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        stretches = _cut_before_spaces(texts)
-        coded_stretches = pc.dictionary_encode(stretches.values)
-        distinct = coded_stretches.dictionary.to_numpy(zero_copy_only=False)
-        words = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.binary()))
-        coded_words = pc.dictionary_encode(words.values)
-        word_tokens = _Replay(coded_words.dictionary, vocabulary).run()
-        stretch_tokens = _joined(word_tokens.take(coded_words.indices), words.offsets)
-        return _joined(stretch_tokens.take(coded_stretches.indices), stretches.offsets)
-
-    return text_function(encode_texts, "array<int>", replay_bytes)(F.make_valid_utf8(text))
+    return text_function(partial(_encoded, vocabulary), "array<int>", _BYTES_PER_REPLAY)(F.make_valid_utf8(text))
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -86,16 +76,45 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     An id outside the vocabulary is an error, since it shows that another vocabulary made it.
     """
+    return F.arrow_udf(lambda id_lists: _decoded(vocabulary, id_lists), "binary")(token_ids)
+
 
-    def decode_ids(id_lists):
-        decoded = [vocabulary.tokens[:0]]
-        for first in range(0, len(id_lists), _ROWS_PER_DECODING):
-            lists = id_lists[first : first + _ROWS_PER_DECODING]
-            pieces = vocabulary.tokens.take(lists.flatten()).fill_null(b"")
-            decoded.append(pc.binary_join(list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b""))
-        return pa.concat_arrays(decoded)
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``token_ids`` that ``encode`` gives and the bytes ``decoded`` from them.
+
+    Two separate columns would take two Python processes for each task, and send all ids to the second.
+    """
 
-    return F.arrow_udf(decode_ids, "binary")(token_ids)
+    def with_bytes(id_lists):
+        return pa.StructArray.from_arrays([id_lists, _decoded(vocabulary, id_lists)], ["token_ids", "decoded"])
+
+    both = F.arrow_udf(with_bytes, "token_ids array<int>, decoded binary")
+    return both(encode(text, vocabulary))
+
+
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    stretches = _cut_before_spaces(texts)
+    coded_stretches = pc.dictionary_encode(stretches.values)
+    distinct, split = coded_stretches.dictionary, regex.compile(SPLIT_PATTERN).findall
+    words = pa.concat_arrays(
+        [
+            pa.array(map(split, distinct[rows].to_numpy(False)), pa.list_(pa.binary()))
+            for rows in slices(distinct, 1 << 16)
+        ]
+    )
+    coded_words = pc.dictionary_encode(words.values)
+    word_tokens = _Replay(coded_words.dictionary, vocabulary).run()
+    stretch_tokens = _joined(word_tokens.take(coded_words.indices), words.offsets)
+    return _joined(stretch_tokens.take(coded_stretches.indices), stretches.offsets)
+
+
+def _decoded(vocabulary: Vocabulary, id_lists: pa.ListArray) -> pa.Array:
+    decoded = [vocabulary.tokens[:0]]
+    for first in range(0, len(id_lists), _ROWS_PER_DECODING):
+        lists = id_lists[first : first + _ROWS_PER_DECODING]
+        pieces = vocabulary.tokens.take(lists.flatten()).fill_null(b"")
+        decoded.append(pc.binary_join(list_array(pieces, lists.value_lengths().fill_null(0).to_numpy()), b""))
+    return pa.concat_arrays(decoded)
 
 
 def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:

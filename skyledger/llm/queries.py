@@ -61,17 +61,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
 
-    def id_digests(id_lists):
-        return pa.array((hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in list_views(id_lists)), pa.string())
-
-    vocabulary = multilingual_vocabulary()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    def digested(trips):
+        id_lists, decoded = trips.flatten()
+        contents = [ids.astype("<u4") for ids in list_views(id_lists)], decoded.to_pylist()
+        digests = (
+            pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string()) for values in contents
+        )
+        return pa.StructArray.from_arrays(
+            [id_lists.value_lengths().cast(pa.int64()), *digests], ["n_tokens", "ids_sha256", "decoded_sha256"]
+        )
+
+    digest = F.arrow_udf(digested, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    trip = digest(bpe.round_trip("text", multilingual_vocabulary()))
+    return read_table(spark, data_dir, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

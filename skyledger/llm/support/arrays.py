@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
@@ -51,10 +53,19 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def text_function(
     compute: Callable[..., pa.Array], result_type: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that hands ``compute`` bounded slices of a text column and of any further arguments."""
+    """A column function that hands ``compute`` bounded slices of a text column and of any further arguments.
+
+    Spark's usual batches of 64 MB exist in several copies outside the heap, so a session that has not chosen their
+    size gets smaller ones.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "8m")
 
     def by_slices(texts, *others):
         parts = [compute(texts[rows], *(other[rows] for other in others)) for rows in slices(texts, max_bytes)]
+        # Workers outlive their tasks, and would each hold on to the most memory that they ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Otherwise Spark copies the call into any filter on its result, and it runs twice.

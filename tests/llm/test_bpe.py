@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from skyledger.llm import bpe, queries
 from tests.llm import plain
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -39,7 +39,9 @@ def test_sample_digests_equal_those_of_the_library(spark, sample_dir, vocabulary
         expected.append(
             (doc_id, len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), plain.sha256(text))
         )
-    assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == sorted(expected)
+    found = queries.bpe_round_trip(spark, sample_dir)
+    assert rows_of(found) == sorted(expected)
+    assert plan_of(found).count(") ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
 
 
 def test_odd_and_very_long_texts(spark, vocabulary):
