@@ -46,11 +46,15 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null text, and tell whether they decode to the text again."""
-    vocabulary = multilingual_vocabulary()
-    encoded = docs.select(*COLUMNS, bpe.encode("text", vocabulary).alias("token_ids"))
-    round_trips = bpe.decode("token_ids", vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trips.alias("round_trips"))
+    encoded = docs.select(*COLUMNS, bpe.round_trip("text", multilingual_vocabulary()).alias("trip"))
+    return encoded.selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "trip.token_ids",
+        "BIGINT(size(trip.token_ids)) AS n_tokens",
+        "trip.decoded = BINARY(coalesce(text, '')) AS round_trips",
+    )
 
 
 STAGES = [
