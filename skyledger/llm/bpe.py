@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NOTHING = np.iinfo(np.int32).max
 _BYTES_PER_REPLAY = 8 << 20
+_BYTES_PER_SPLITTING = 1 << 16
 _ROWS_PER_DECODING = 512
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [sign.encode()[-1] for sign in WHITE_SPACE])
 
@@ -95,19 +96,19 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     stretches = _cut_before_spaces(texts)
     coded_stretches = pc.dictionary_encode(stretches.values)
-    distinct, split = coded_stretches.dictionary, regex.compile(SPLIT_PATTERN).findall
-    words = pa.concat_arrays(
-        [
-            pa.array(map(split, distinct[rows].to_numpy(False)), pa.list_(pa.binary()))
-            for rows in slices(distinct, 1 << 16)
-        ]
-    )
+    distinct = coded_stretches.dictionary
+    words = pa.concat_arrays([_words(distinct[rows]) for rows in slices(distinct, _BYTES_PER_SPLITTING)])
     coded_words = pc.dictionary_encode(words.values)
     word_tokens = _Replay(coded_words.dictionary, vocabulary).run()
     stretch_tokens = _joined(word_tokens.take(coded_words.indices), words.offsets)
     return _joined(stretch_tokens.take(coded_stretches.indices), stretches.offsets)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    split = regex.compile(SPLIT_PATTERN).findall
+    return pa.array(map(split, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
+
+
 def _decoded(vocabulary: Vocabulary, id_lists: pa.ListArray) -> pa.Array:
     decoded = [vocabulary.tokens[:0]]
     for first in range(0, len(id_lists), _ROWS_PER_DECODING):

@@ -61,15 +61,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
 
+    def digests(contents) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
     def digested(trips):
         id_lists, decoded = trips.flatten()
-        contents = [ids.astype("<u4") for ids in list_views(id_lists)], decoded.to_pylist()
-        digests = (
-            pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string()) for values in contents
-        )
-        return pa.StructArray.from_arrays(
-            [id_lists.value_lengths().cast(pa.int64()), *digests], ["n_tokens", "ids_sha256", "decoded_sha256"]
-        )
+        results = {
+            "n_tokens": id_lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": digests(ids.astype("<u4") for ids in list_views(id_lists)),
+            "decoded_sha256": digests(decoded.to_pylist()),
+        }
+        return pa.record_batch(results).to_struct_array()
 
     digest = F.arrow_udf(digested, "n_tokens long, ids_sha256 string, decoded_sha256 string")
     trip = digest(bpe.round_trip("text", multilingual_vocabulary()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,14 +10,14 @@ import numpy as np
 from skyledger.llm.support.arrays import offsets
 from skyledger.llm.support.fitting import Indicators, minimize
 
-Chain = Sequence[Sequence[str]]
+Chain = Sequence[Sequence[Hashable]]
 
 
 @dataclass(frozen=True)
 class ChainModel:
     """What each feature adds to the score of the true label, and the score of each label after each other."""
 
-    weights: dict[str, float]
+    weights: dict[Hashable, float]
     transitions: list[list[float]]
 
     def decode(self, chain: Chain) -> list[bool]:
@@ -41,7 +41,7 @@ def fit_chain_model(labelled: Sequence[tuple[Chain, Sequence[bool]]], penalty: f
     if not labelled:
         raise ValueError("There is nothing to learn from")
     items = [features for chain, _ in labelled for features in chain]
-    numbers = {name: number for number, name in enumerate(sorted({name for item in items for name in item}))}
+    numbers = {name: number for number, name in enumerate(dict.fromkeys(name for item in items for name in item))}
     rows = np.repeat(np.arange(len(items)), [len(item) for item in items])
     features = Indicators(rows, np.array([numbers[name] for item in items for name in item]), len(items), len(numbers))
     truth = np.array([label for _, labels in labelled for label in labels], int)

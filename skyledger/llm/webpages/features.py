@@ -11,8 +11,8 @@ from skyledger.llm.webpages.blocks import HEADINGS, Block, Element
 _TEXT_PARTS = HEADINGS | frozenset("p pre blockquote li dt dd figcaption".split())
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the features of each block of one page."""
+def block_features(blocks: list[Block]) -> list[list[tuple]]:
+    """The features of each block of one page."""
     if not blocks:
         return []
     outline = _Outline(blocks)
@@ -40,40 +40,43 @@ class _Outline:
         while region:
             self._meetings[region], region = (len(self._meetings), region, None), self._wider.get(region)
 
-    def features(self, number: int) -> list[str]:
-        """The features of one block."""
+    def features(self, number: int) -> list[tuple]:
+        """The features of one block. Each is a name and the facts that the model weighs together."""
         block, typical, own = self._blocks[number], self._typical, range(number, number + 1)
+        tag, tags, links = block.element.tag, block.element.tags, round(2 * block.link_share)
+        hints, is_doubtful = sorted(block.hints - typical.hints - {"content"}), bool(block.hints - {"content"})
+        plain, same_path = not hints and not links, block.element.path == typical.element.path
+
         climb, shared, branch = self._meeting(own)
         branch, inside = branch or own, climb == 0
-        place = "inside" if inside else f"{'before' if number < self._core.start else 'after'} {min(climb, 2)}"
+        place = min(climb, 2) * (-1 if number < self._core.start else 1)
         title = "absent" if self._title < 0 else "in core" if self._title in self._core else self._title in shared
-        hints = sorted(block.hints - typical.hints - {"content"})
-        tag, tags, links = block.element.tag, block.element.tags, round(2 * block.link_share)
-        same_path = block.element.path == typical.element.path
         headed, core_headed = (self._blocks[region.start].element.tag in HEADINGS for region in (branch, self._core))
         linked_branch = self._has_link_blocks(branch)
-        plain = not hints and not links
         return [
-            f"first {number == 0}, last {number == len(self._blocks) - 1}, {inside} {not block.hints - {'content'}}",
-            f"plain {plain} {inside} {same_path} {own == self._core}",
-            f"heaviest {block is typical} {bool(block.hints - {'content'})} {links}",
-            *(f"ancestor {name}" for name in sorted(tags - typical.element.tags)),
-            *(f"hint {hint}" for hint in hints),
-            *(f"shared hint {hint} {'content' in block.hints}" for hint in sorted(block.hints & typical.hints)),
-            f"tag {tag} {place}",
-            f"hinted {bool(hints)} {place}",
-            f"in article {'article' in tags} {'article' in typical.element.tags} {bool(hints)}",
-            f"in content {'content' in block.hints} {'content' in typical.hints}",
-            f"links {links} {inside} {same_path}",
-            f"length {min(len(block.text).bit_length(), 9)} {inside} {block is typical}",
-            f"sentence {block.text[-1] in '.!?'} {inside}",
-            f"copyright {'©' in block.text} {same_path}",
-            f"same path {same_path} {tag in _TEXT_PARTS} {place}",
-            f"title {title} {same_path} {place}",
-            f"is title {number == self._title} {number < self._title} {linked_branch and plain} {inside} {core_headed}",
-            f"leads the core {number + 1 == self._core.start} {tag in HEADINGS} {title}",
-            f"branch {min(len(branch), 3)} {headed} {linked_branch} {place}",
-            f"surroundings {self._has_link_blocks(shared)} {len(shared) == len(self._blocks)} {place}",
+            # Its ancestors
+            *(("ancestor", name) for name in sorted(tags - typical.element.tags)),
+            *(("hint", hint) for hint in hints),
+            *(("shared hint", hint, "content" in block.hints) for hint in sorted(block.hints & typical.hints)),
+            ("tag", tag, place),
+            ("hinted", bool(hints), place),
+            ("in article", "article" in tags, "article" in typical.element.tags, bool(hints)),
+            ("in content", "content" in block.hints, "content" in typical.hints),
+            ("same path", same_path, tag in _TEXT_PARTS, place),
+            # Its text
+            ("plain", plain, inside, same_path, own == self._core),
+            ("heaviest", block is typical, is_doubtful, links),
+            ("links", links, inside, same_path),
+            ("length", min(len(block.text).bit_length(), 9), inside, block is typical),
+            ("sentence", block.text[-1] in ".!?", inside),
+            ("copyright", "©" in block.text, same_path),
+            # Its place
+            ("edge", number == 0, number == len(self._blocks) - 1, inside, is_doubtful),
+            ("title", title, same_path, place),
+            ("is title", number == self._title, number < self._title, linked_branch and plain, inside, core_headed),
+            ("leads the core", number + 1 == self._core.start, tag in HEADINGS, title),
+            ("branch", min(len(branch), 3), headed, linked_branch, place),
+            ("surroundings", self._has_link_blocks(shared), len(shared) == len(self._blocks), place),
         ]
 
     def _densest(self) -> range:

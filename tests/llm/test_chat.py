@@ -92,8 +92,7 @@ def test_escaping_removes_control_strings_reversibly_and_spares_other_text(spark
     texts = ["".join(chance.choices(pieces, k=6)) for _ in range(3000)]
     ordinary = r"a[i] < b \n <strong> C:\[x] $1"
     rows = frame(spark, "text string", [(text,) for text in [*texts, ordinary]])
-    for text, escaped, back in rows.select(
-        "text", chat.escaped("text"), chat.unescaped(chat.escaped("text"))
-    ).collect():
+    both_ways = rows.select("text", chat.escaped("text"), chat.unescaped(chat.escaped("text")))
+    for text, escaped, back in both_ways.collect():
         assert back == text and not any(control in escaped for control in CONTROL_STRINGS)
         assert text != ordinary or escaped == text

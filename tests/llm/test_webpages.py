@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import pytest
 from hypothesis import given
@@ -99,9 +99,7 @@ def test_a_model_learns_the_labels_that_it_is_given(spark):
 @given(st.lists(st.integers(-5, 5), max_size=7), st.lists(st.integers(-5, 5), min_size=4, max_size=4))
 def test_viterbi_finds_the_best_of_all_labellings(scores, moves):
     def total(labels):
-        return sum(
-            score for score, label in zip(scores, labels) if label
-        ) + sum(moves[2 * a + b] for a, b in pairwise(labels))
+        return sum(compress(scores, labels)) + sum(moves[2 * a + b] for a, b in pairwise(labels))
 
     model = ChainModel({str(score): score for score in scores}, [moves[:2], moves[2:]])
     best = max(map(total, product([False, True], repeat=len(scores))))
