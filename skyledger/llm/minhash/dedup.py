@@ -65,7 +65,7 @@ def near_duplicate_groups(
     neighbours = _neighbourhoods(stored(sketches.drop("digest")), settings)
 
     full_sets = text_function(partial(_full_sets, settings), "array<long>")
-    suspects = first_per_key(texts.join(neighbours, "node", "semi"), "node", F.xxhash64("text"))
+    suspects = first_per_key(texts, "node", F.xxhash64("text")).join(neighbours.hint("merge"), "node")
     sets = stored(suspects.select("node", full_sets("text").alias("values")))
     groups, overlarge = _split_by_size(neighbours, settings)
     if overlarge is not None:
@@ -75,11 +75,8 @@ def near_duplicate_groups(
     components = connected_components(links).toDF("original", "component")
     labelled = documents.join(originals, "digest", "left").join(components, "original", "left")
     component = F.coalesce("component", "original", "node")
-    return labelled.select(
-        F.col("node").alias(key), "n_shingles", component.alias("component_id"), (
-            component == F.col("node")
-        ).alias("kept")
-    )
+    kept = (component == F.col("node")).alias("kept")
+    return labelled.select(F.col("node").alias(key), "n_shingles", component.alias("component_id"), kept)
 
 
 def drop_near_duplicates(
@@ -89,7 +86,7 @@ def drop_near_duplicates(
     kept = near_duplicate_groups(docs, settings, key=key, text=text).where("kept").select(F.col(key).alias("node"))
     rows = docs.select(carried(docs), F.col(key).cast("long").alias("node"))
     firsts = first_per_key(rows, "node", F.xxhash64(F.col("row")[text]))
-    survivors = firsts.join(stored(kept), "node")
+    survivors = firsts.join(stored(kept).hint("merge"), "node")
     return survivors.select("row.*").union(docs.where(F.col(key).isNull()))
 
 

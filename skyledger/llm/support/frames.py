@@ -36,10 +36,12 @@ def carried(rows: DataFrame, *outputs: str) -> Column:
 
 
 def first_per_key(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """The first row of each key. Every task drops its other rows before the shuffle, so a hot key does no harm."""
-    ranked = rows.select(carried(rows), F.col(key).alias("key"), order.alias("order"))
-    number = F.row_number().over(Window.partitionBy("key").orderBy("order"))
-    return ranked.withColumn("number", number).where("number = 1").select("row.*")
+    """The first row of each key. Every task drops its other rows before the shuffle, so a hot key does no harm.
+
+    The result stays partitioned and sorted by ``key``, which a join on it can use.
+    """
+    number = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("number", number).where("number = 1").drop("number")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, draw: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from skyledger.llm.minhash.lists import exact_lists
 from skyledger.llm.minhash.sets import Resemblance
 from skyledger.llm.support.tiles import LOOSE
 from tests.llm import plain
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 def numbered(prefix, start, end):
@@ -57,6 +57,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
         (2, text, "a"), (2, text, "a"), (3, text + " more", "b"), (4, None, None), (None, text, "c"), (None, text, "d")
     ]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string, node string", rows))
+    assert plan_of(kept).count(") Exchange") == 2, "once the texts, and once the keys to keep"
     assert rows_of(kept) == [rows[4], rows[5], rows[0], rows[3]]
 
 
