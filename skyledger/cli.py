@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _source_files(spark: SparkSession, args: Namespace, skip: Collection[str] = ()) -> SourceFolder:
     files = SourceFolder(spark, args.source, args.files, skip)
     for name in files.names(UNCLAIMED):
-        print(f"No loader claims {name}: its header is of no known kind", file=sys.stderr)
+        print(f"No loader claims {name}: its header is of no known kind, or its name hides it", file=sys.stderr)
     return files
 
 

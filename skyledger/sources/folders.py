@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -34,6 +35,12 @@ class Folder:
         found = self._fs.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def file_urls(self) -> Iterator[str]:
+        """Every file in or below the folder, also those that Spark hides."""
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getPath().toUri().toString()
+
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, found without fetching them all."""
         found = self._fs.globStatus(self._to_path(self._path, pattern))

@@ -8,7 +8,7 @@ header. No step handles a whole file in one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,9 +33,14 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
 
     As everywhere in Spark, names that begin with a dot or an underscore are hidden.
     """
-    paths = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles()
-    prefix = re.compile(_folder_prefix(spark, folder))
-    return sorted(unquote(prefix.sub("", path)) for path in paths)
+    urls = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles()
+    return _relative_paths(spark, folder, urls)
+
+
+def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files that ``list_files`` leaves out for their names."""
+    paths = _relative_paths(spark, folder, Folder(spark, folder).file_urls())
+    return [path for path in paths if re.search(r"(^|/)[._].*\.csv(\.gz|\.bz2)?$", path, re.IGNORECASE)]
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -210,6 +215,11 @@ def _scan(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame
     return _with_split(text, folder)
 
 
+def _relative_paths(spark: SparkSession, folder: str, urls: Iterable[str]) -> list[str]:
+    prefix = re.compile(_folder_prefix(spark, folder))
+    return sorted(unquote(prefix.sub("", url)) for url in urls)
+
+
 def _folder_prefix(spark: SparkSession, folder: str) -> str:
     """A pattern for the part of a file's URL that names ``folder``, however its scheme and host are spelt."""
     return f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"

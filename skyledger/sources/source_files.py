@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.projections import literal_rows
 from skyledger.operators.snapshots import spill
 from skyledger.schemas import AIRPORT_COLUMNS, CARRIER_COLUMNS, HEADER_NAMES, PLANE_COLUMNS, RAW_FLIGHT_KEY
-from skyledger.sources.lines import file_headers, list_files, read_files, read_heads
+from skyledger.sources.lines import file_headers, hidden_csv_files, list_files, read_files, read_heads
 from skyledger.sources.quoted_csv import header_names
 
 UNCLAIMED = "unclaimed"
@@ -60,8 +60,8 @@ class SourceFolder(SourceFiles):
         names = sorted(set(list_files(spark, folder, pattern)) - set(skip))
         self._headers = read_heads(spark, folder, names, 1)
         super().__init__(self._headers)
-        # An empty file has no header.
-        self._kinds = dict.fromkeys(names, UNCLAIMED) | self._kinds
+        # An empty file has no header, and Spark does not open a hidden one.
+        self._kinds = dict.fromkeys([*names, *hidden_csv_files(spark, folder)], UNCLAIMED) | self._kinds
         self._folder = folder
         self._read: dict[str, DataFrame] = {}
 

@@ -31,6 +31,8 @@ FILES = {
     "fleet.csv": ["model,built,tail_num", "Prop,1990,T1", "Jet,2001,T2", "Jet,,T3", ",,T9", "cut"],
     "notes.csv": ["author,remark", "kim,hello"],
     "empty.csv": [],
+    "_hidden.csv": [FLIGHT_HEADER],
+    "_SUCCESS": [],
 }
 
 
@@ -55,6 +57,7 @@ def loaded(spark, source, tmp_path_factory):
 
 def test_every_file_is_accounted_for(loaded):
     assert rows_of(loaded.table("source_files").read()) == [
+        ("_hidden.csv", "unclaimed", 0, None, None),
         ("empty.csv", "unclaimed", 0, None, None),
         ("fleet.csv", "planes", 5, 1, 4),
         ("names.csv", "carriers", 3, 0, 2),
@@ -97,9 +100,8 @@ def test_a_reload_and_a_later_delivery_leave_no_stale_name_or_rank(spark, shown,
 
 
 def test_counts_and_previews(shown, loaded):
-    assert [
-        shown("count", loaded.root, name) for name in ("airports", "flights", "routes")
-    ] == [[[*"11"]], [[*"23"]], [[*"22"]]]
+    counts = [shown("count", loaded.root, name)[0] for name in ("airports", "flights", "routes")]
+    assert counts == [["1", "1"], ["2", "3"], ["2", "2"]]
     first_day = shown("preview", loaded.root, "flights", "--keys", 1)
     assert [row[:4] for row in first_day] == [["20070102", "1", "1", "AX1BBBAAA"], ["20070102", "1", "2", "WX11AAABBB"]]
     routes = shown("preview", loaded.root, "routes")
@@ -135,9 +137,8 @@ def test_a_file_a_month_old_is_picked_up_exactly_once(shown, warehouse, tmp_path
     os.utime(inbox / "old.csv", (time.time() - 30 * 86_400,) * 2)
     for _ in range(2):
         assert shown("pickup", inbox, warehouse.root) == [["notes.csv", "unclaimed"]]
-        assert rows_of(
-            warehouse.table("flight_records").read(), "file_name"
-        ) == [("new.csv",), ("old.csv",), ("old.csv",)]
+        records = warehouse.table("flight_records").read()
+        assert rows_of(records, "file_name") == [("new.csv",), ("old.csv",), ("old.csv",)]
 
 
 def test_a_resumed_load_does_not_open_finished_files(shown, warehouse, tmp_path):
