@@ -290,7 +290,7 @@ EXAMPLES = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def outputs(spark, tmp_path_factory):
     def run(name, data_dir):
         return queries[name](spark, data_dir).collect()
 
@@ -301,9 +301,9 @@ def results(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_query_gives_the_result_worked_out_by_hand(results, name):
-    assert_same_rows(results[name].result(), EXAMPLES[name][1])
+def test_query_gives_the_result_worked_out_by_hand(outputs, name):
+    assert_same_rows(outputs[name].result(), EXAMPLES[name][1])
 
 
-def test_the_frequency_listing_comes_in_order(results):
-    assert results["sort_by_frequency"].result() == ROUTE_RESULTS["sort_by_frequency"]
+def test_the_frequency_listing_comes_in_order(outputs):
+    assert outputs["sort_by_frequency"].result() == ROUTE_RESULTS["sort_by_frequency"]
