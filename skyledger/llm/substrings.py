@@ -75,7 +75,7 @@ def _repeats(texts: DataFrame, k: int) -> DataFrame:
     suspects = _suspects(texts.drop("row").where("doc IS NOT NULL"), k)
     kmers = suspects.mapInArrow(partial(_kmers, k), f"{_PLACE}, kmer long, successor long")
     paths = _compacted(_repeated_edges(kmers))
-    walks = _with_spans(suspects.drop("spans"), kmers.join(paths, "kmer"), "inner")
+    walks = _with_spans(suspects.drop("spans"), kmers.join(paths.hint("merge"), "kmer"), "inner")
     spelled = stored(walks.mapInArrow(partial(_spellings, k), f"{_SPAN}, spelling binary"))
     sources = spelled.groupBy("spelling").agg(F.min("doc").alias("source_id"))
     return spelled.join(stored(sources), "spelling").where("doc > source_id")
