@@ -61,7 +61,7 @@ def near_duplicate_groups(
     documents = stored(first_per_key(sketched, "node", F.col("version")).select("node", "set.*"))
 
     originals = stored(documents.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("original")))
-    sketches = documents.join(originals.selectExpr("original AS node"), "node")
+    sketches = documents.join(originals.selectExpr("original AS node").hint("merge"), "node")
     neighbours = _neighbourhoods(stored(sketches.drop("digest")), settings)
 
     full_sets = text_function(partial(_full_sets, settings), "array<long>")

@@ -34,6 +34,8 @@ def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, s
         rows, columns = np.nonzero(test.matrix(lefts, rights))
         return star_links(left["node"].to_numpy()[rows], right["node"].to_numpy()[columns])
 
+    # Both sides of a join with the sets grow with the corpus, so neither is ever broadcast.
+    sets = sets.hint("merge")
     leaders = stored(members.groupBy("group").agg(F.max_by("node", "typicality").alias("other")))
     followers = stored(members.join(leaders, "group").where("node <> other").drop("typicality"))
     pairs = followers.select("node", "other").distinct().join(sets, "node").join(sets.toDF("other", "leading"), "other")
