@@ -26,6 +26,17 @@ from skyledger.llm.support.arrays import list_array, offsets, slices, text_funct
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. The tiktoken library splits by that version, so to it they are signs.
+_NEWER_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff]"
+)
+_SPLIT_PATTERN_WITHOUT_NEWER = "(?V1)" + regex.sub(r"\\p\{.\}", rf"[\g<0>--{_NEWER_CHARACTERS}]", SPLIT_PATTERN)
+
 _NOTHING = np.iinfo(np.int32).max
 _BYTES_PER_REPLAY = 8 << 20
 _BYTES_PER_SPLITTING = 1 << 16
@@ -96,8 +107,7 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     stretches = _cut_before_spaces(texts)
     coded_stretches = pc.dictionary_encode(stretches.values)
-    distinct = coded_stretches.dictionary
-    words = pa.concat_arrays([_words(distinct[rows]) for rows in slices(distinct, _BYTES_PER_SPLITTING)])
+    words = _words(coded_stretches.dictionary)
     coded_words = pc.dictionary_encode(words.values)
     word_tokens = _Replay(coded_words.dictionary, vocabulary).run()
     stretch_tokens = _joined(word_tokens.take(coded_words.indices), words.offsets)
@@ -105,8 +115,11 @@ def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    split = regex.compile(SPLIT_PATTERN).findall
-    return pa.array(map(split, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.binary()))
+    """The matches of the split pattern. Its plain form is faster, and the same where no newer character stands."""
+    has_newer = pc.any(pc.match_substring_regex(texts, _NEWER_CHARACTERS)).as_py()
+    split = regex.compile(_SPLIT_PATTERN_WITHOUT_NEWER if has_newer else SPLIT_PATTERN).findall
+    parts = (texts[rows].to_numpy(zero_copy_only=False) for rows in slices(texts, _BYTES_PER_SPLITTING))
+    return pa.concat_arrays([pa.array(map(split, part), pa.list_(pa.binary())) for part in parts])
 
 
 def _decoded(vocabulary: Vocabulary, id_lists: pa.ListArray) -> pa.Array:

@@ -62,6 +62,14 @@ def test_odd_and_very_long_texts(spark, vocabulary):
     assert_like_the_library(spark, [*texts, "a".join(map(chr, range(0x800)))], vocabulary)
 
 
+def test_every_character_is_a_letter_digit_or_sign_as_it_is_for_the_library(spark):
+    # These tokens form only where the character shares a word with the letter, digit or sign before it.
+    telling = bpe.Vocabulary(BYTES + [first + byte for first in (b"a", b"1", b"!") for byte in BYTES])
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [" ".join(first + character for character in characters) for first in "a1!"]
+    assert_like_the_library(spark, texts, telling)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_ranks_in_any_order_give_the_result_of_merging_one_pair_at_a_time(spark, seed):
     chance = random.Random(seed)
