@@ -6,7 +6,8 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from skyledger.llm.webpages.markup import END, START, tokens
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = HEADINGS | frozenset(
@@ -77,30 +78,35 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks of a page in order. Missing and stray end tags are tolerated, much as a browser does."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    for kind, value, attributes in tokens(html):
+        if kind == START:
+            reader.start_element(value, attributes)
+        elif kind == END:
+            reader.end_element(value)
+        else:
+            reader.add_text(value)
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [Element("html", None, 0, frozenset(), frozenset(), False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Element, bool]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, given: dict[str, str]) -> None:
+        """Open an element with the ``given`` attributes, after closing those that cannot hold it."""
         if tag in _BLOCK_TAGS and (not self._open[-1].unread or self._container().unread):
             self.end_block()
             while (ended := self._container().tag) == "p" or ended in _IMPLIED_ENDS.get(tag, ()):
                 self._close(ended)
         if tag in _VOID_TAGS:
             if tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
-        outer, given = self._open[-1], {name: value or "" for name, value in attrs}
+        outer = self._open[-1]
         unread = outer.unread or tag in _UNREAD_TAGS or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         tags = outer.tags | {tag} if tag in _BLOCK_TAGS else outer.tags
         hints = _hints(tag, given) if outer.tag in _BLOCK_TAGS else _hints(tag, given) | outer.hints
@@ -110,13 +116,15 @@ class _BlockReader(HTMLParser):
         self._open.append(Element(tag, parent, path, tags, hints, bool(unread)))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
+        """Close the innermost such element and all within it."""
         if tag in _BLOCK_TAGS and not self._open[-1].unread:
             self.end_block()
         if self._n_open[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
+        """Add text to the current block, if a reader would see it."""
         if not self._open[-1].unread:
             self._pieces.append((data, self._open[-1], self._n_open["a"] > 0))
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import compress, pairwise, product
 
 import pytest
@@ -73,12 +74,29 @@ def test_empty_very_long_and_very_deep_pages(spark):
         ('<p><b>one<p title="a>b">two<!-- <p>no --></i></div>', ["one", "two"]),
         ("<title>t</title><style>p{}</style>a<div hidden><p>h</div><p style='display: none'>h<p>b", ["a", "b"]),
         ("<div>a<ul><li>b<li>c</ul>d<select><option>e</select><svg/></div>f", ["a", "b", "c", "d", "f"]),
+        ("<?xml?><!DOCTYPE html><P>a<![if x]>b<![odd[ x ]]>c<![CDATA[ > ]]>d<!-->e</>f<![ g", ["abcdef"]),
+        ("<p>1 < 2 <3 <= 4<SCRIPT>a<b; '<!--'</SCRIPT >!<textarea><!--</textarea>?<a href='x", ["1 < 2 <3 <= 4!?"]),
+        ("<div HIDDEN data-url=/x/>no</div><p style=color:red style='display:none'>yes<script src='x'/>!", ["yes!"]),
+        pytest.param(f"<p title='&#{'1' * 5000};'>&#{'0' * 5000}65;&#{'1' * 5000};", ["A\ufffd"], id="long numbers"),
     ],
 )
 def test_blocks(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b="c ', "<!--", "<![CDATA[", "</", "<?", "<", "&a", "<title>"])
+def test_unfinished_markup_takes_linear_time(piece):
+    start = time.process_time()
+    assert leaf_blocks(f"<p>{FIRST}</p>{piece * 200_000}")[0].text == FIRST
+    assert time.process_time() - start < 5
+
+
+@given(st.lists(st.sampled_from([*"<>/!-[]?='\" &#;1a", "<p", "<div", "<li", "<h1", "</p", "</div", "</html", "<svg"])))
+def test_any_markup_gives_blocks_with_features(pieces):
+    blocks = leaf_blocks("".join(pieces))
+    assert len(block_features(blocks)) == len(blocks) and all(block.text for block in blocks)
+
+
 def test_accuracy_on_pages_not_trained_on():
     right = []
     for page, main_blocks in labelled_pages(200, seed=7):
