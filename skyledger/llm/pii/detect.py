@@ -28,9 +28,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, *, text:
     do not lie within another span.
 
     Texts are read whole and rows are treated one by one, repeated ones too. A null or empty text has no spans and
-    stays as it is. Other columns pass through, unless a result has their name. An empty table stays empty.
+    stays as it is. Bytes that are not UTF-8 first become U+FFFD. Other columns pass through, unless a result has their
+    name. An empty table stays empty.
     """
-    rows = docs.select(carried(docs, "spans", "redacted_text"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(carried(docs, "spans", "redacted_text"), F.make_valid_utf8(text).alias("text"))
     chosen = rows.withColumn("chosen", F.expr(_chosen_spans(model or starter_model(docs.sparkSession))))
     spans = "transform(chosen, s -> struct(s.kind, s.start, s.end, s.probability, NOT s.loose AS strict))"
     return chosen.selectExpr(

@@ -116,7 +116,8 @@ def order_rules(
 
     if len(rules) > 63:
         raise ValueError("A cascade holds at most 63 rules")
-    sample = docs.select(F.col(text).alias("text")).sample(min(1.0, sample_size / max(docs.count(), 1)), seed=1)
+    share = min(1.0, sample_size / max(docs.count(), 1))
+    sample = docs.select(text).sample(share, seed=1).select(F.make_valid_utf8(text).alias("text"))
     trials = sample.mapInArrow(try_rules, ", ".join(["failed long", *(f"{name} double" for name in costs)]))
     outcomes = trials.groupBy("failed").agg(F.count("*"), *map(F.sum, costs)).collect()
     seconds = [sum(outcome[2 + number] for outcome in outcomes) for number in range(len(rules))]
@@ -147,7 +148,8 @@ def judge_quality(
 
     Reported signals are computed for all documents, the others only for those that reach a rule needing them. Texts
     are read whole and rows are judged one by one, repeated ones too, without a shuffle. A null text is empty, and so
-    too short. Other columns pass through, unless a result has their name. An empty table stays empty.
+    too short. Bytes that are not UTF-8 count as U+FFFD. Other columns pass through, unless a result has their name. An
+    empty table stays empty.
     """
     cascade = order_rules(docs, rules, text=text)
     names = [rule.name for rule in cascade]
@@ -166,5 +168,6 @@ def judge_quality(
     judge = text_function(
         verdicts, ", ".join([*(f"{name} long" for name in report), "rejected_by string, kept boolean"])
     )
-    judged = docs.select(carried(docs, *report, "rejected_by", "kept"), judge(text).alias("verdict"))
+    verdict = judge(F.make_valid_utf8(text)).alias("verdict")
+    judged = docs.select(carried(docs, *report, "rejected_by", "kept"), verdict)
     return judged.select("row.*", "verdict.*")

@@ -60,3 +60,21 @@ def test_repeated_rows_null_rows_and_clashing_columns(spark, name):
     assert len({column.lower() for column in found.columns}) == len(found.columns)
     assert len(records) == n_rows and any(record.items() >= result.items() for record in records)
     assert all(record.get(column, "mine") == "mine" for record in records for column in ("row", "node", "a.b"))
+
+
+@pytest.mark.parametrize(
+    "name, result",
+    {
+        "pii": {"redacted_text": "caf\ufffd \ufffd [EMAIL] today"},
+        "bpe": {"n_tokens": 32},
+        "substrings": {"n_words": 4},
+        "quality": {"rejected_by": "too_short"},
+        "webpages": {"text": "caf\ufffd \ufffd kim@example.org today"},
+        "licenses": {"license": "none"},
+    }.items(),
+)
+def test_bytes_that_are_not_utf8(spark, name, result):
+    # Corrupted on purpose.
+    text = F.lit(b"caf\xe9 \xff kim@example.org today").cast("string")
+    found = OPERATORS[name][0](frame(spark, SCHEMA, [ROW]).withColumn("text", text))
+    assert [row.asDict() for row in found.select(*result).collect()] == [result]
