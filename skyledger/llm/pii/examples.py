@@ -28,7 +28,11 @@ _ASSIGNED = [
     "password={}", "Password: {}", 'token = "{}"', "api_key='{}'", '"secret": "{}"', "DB_PASSWD={}", "pwd = {}"
 ]
 _SETTINGS = ["name={}", "Subject: {}", 'mode = "{}"', "color: {}", '"title": "{}"', "Example: {}", "lang='{}'"]
-_DATES = ["19##-0%-1#", "1#/0%/19##", "%.%.19##", "20##-1#-2#"]
+_DATES = ["19##-0%-1#", "1#/0%/19##", "%.%.19##", "20##-1#-2#", "May 1#, 19##", "% October 19##", "2#. Juli 19##"]
+_KEY_FILES = [
+    f"-----BEGIN {kind}PRIVATE KEY-----\n{'*' * length}+{'*' * 20}/\n{'*' * 30}=\n-----END {kind}PRIVATE KEY-----"
+    for kind, length in (("", 10), ("RSA ", 200), ("OPENSSH ", 60))
+]
 
 # The kind, or None for a look-alike; the shapes of its values; and the phrases in which they stand.
 _CASES = [
@@ -40,6 +44,7 @@ _CASES = [
     (None, ["1#:%#:%#", "#:%#:%#", "#:#:#", "0#:##:##:##"], [*_ANYWHERE, "login at {}"]),
     ("card", ["4###############", "5### #### #### ####", "4###.####.####.####", "37## ###### #####"], _ANYWHERE),
     ("card", ["4###############", "5###-####-####-####"], ["card {}", "Visa: {}", "payment with {}", "room 12 {}"]),
+    ("card", ["4###############", "5### #### #### ####"], ["{} 0%/2#", "card {} 1#/3# ###", "{} ###"]),
     (None, ["978##########", "1############", "################", "####-####-####", "20## 20## 20##"], _OF_THINGS),
     (None, ["#############", "##################", "#### #### #### ####"], _ANYWHERE + _AMOUNTS),
     ("phone", ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "+44 ## #### ####"], _ANYWHERE),
@@ -72,6 +77,8 @@ _CASES = [
     ("secret", ["*" * 24 + "#", "*" * 40 + "#", "xoxb-####-" + "*" * 24], [*_ANYWHERE, "Bearer {}"]),
     ("secret", ["$" * 12, "$" * 20, "$" * 32, "$" * 40, "$" * 64, "*" * 10, "*" * 32], _ASSIGNED),
     ("secret", ["^~~~~~##!", "~~~~~~#", "~~~~~~~~~~##", "sk-" + "*" * 32], _ASSIGNED),
+    ("secret", ["~~~~~:" + "*" * 12, "~~~~:~~~~~~##", ":" + "$" * 16], ["postgres://{}@db/shop", "see ftp://{}@nas"]),
+    ("secret", _KEY_FILES, _ANYWHERE),
     (None, ["$" * 32, "$" * 40, "$" * 64], ["commit {}", "sha256: {}", "md5 {}", "checksum={}", "{}"]),
     (None, ["~~~~~~_~~~~~~~_~~~~~~~~", "~~~~~~~-~~~~~-20##-~~~~~~", "$$$$$$$$-$$$$-4$$$-$$$$-$$$$$$$$$$$$"], _ANYWHERE),
     (None, ["~~~~~~~", "^~~~~~~~~~", "~~~~~~.~~~", "#.##.##", "^^^^^_^^^^^^^^_^^^^^^^", "~~~~~#"], _SETTINGS),

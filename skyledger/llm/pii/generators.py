@@ -45,10 +45,13 @@ LOOSE = (
     ),
     Generator("national_id", r"\d(?<![\w-]\d)\d\d[ -]?\d\d[ -]?\d{4}(?![\w-])"),
     Generator("iban", r"[A-Z](?<!\w\w)[A-Z]\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
-    Generator("birth_date", r"\d(?<!\w\d)(?:\d{3}-\d\d-\d\d|\d?[./]\d\d?[./]\d{4})(?!\w)"),
+    Generator("birth_date", r"\d(?<!\w\d)(?:\d{3}-\d\d-\d\d|\d?(?:[./]\d\d?[./]|\.? \p{L}{3,9} )\d{4})(?!\w)"),
+    Generator("birth_date", r"[JFMASOND](?<!\w\w)[a-z]{2,8} \d\d?, \d{4}(?!\w)"),
     Generator("address", r"\d(?<!\w\d)\d{0,4} (?:[A-Z][a-z]++ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way)\b"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z-]*+[0-9_]|AKIA)[\w-]++", "[0-9_]|AKIA"),
     Generator("secret", r"(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27,;&]{6,}+", "[=:]"),
+    Generator("secret", r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", "@"),
+    Generator("secret", r"-----BEGIN ([A-Z ]{0,12}PRIVATE KEY-----)[\s\w+/=\\]++-----END \1", "PRIVATE KEY"),
 )
 
 KINDS = tuple(dict.fromkeys(generator.kind for generator in STRICT + LOOSE))
@@ -67,8 +70,8 @@ _CUES = {
 }
 # Words that announce a number or code of a thing rather than of a person.
 _OTHER_CUES = "order|invoice|isbn|serial|part|version|build|commit|sha|md5|checksum|ticket|tracking|total|published"
-# How well-known services begin their access keys.
-_KEY_PREFIXES = "AKIA|AIza|gh[pos]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|hf_|eyJ"
+# How key files and the access keys of well-known services begin.
+_KEY_PREFIXES = "-----BEGIN|AKIA|AIza|gh[pos]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|hf_|eyJ"
 
 _LUHN_DIGIT = "IF(i % 2 = 0, ascii(digit) - 48, (ascii(digit) - 48) * 2 - IF(digit > '4', 9, 0))"
 _LUHN_SUM = f"aggregate(transform(split(reverse(digits), ''), (digit, i) -> {_LUHN_DIGIT}), 0, (sum, n) -> sum + n)"
@@ -108,6 +111,7 @@ _FEATURES = (
     rf"words RLIKE r'(?<!\p{{L}})(?:{_OTHER_CUES})(?!\p{{L}})'",
     r"words RLIKE r'[=:] ?[\x22\x27]?$'",
     r"words RLIKE r'\d[ .,-]$'",
+    "endswith(words, '://') AND startswith(c.after, '@')",
     r"c.after RLIKE r'^[ .,-]\d{1,4}(?![\d.])'",
     r"c.after RLIKE r'^ ?(?:%|(?:km|kg|bytes|units|people|dollars|euros)\b)'",
 )
