@@ -15,9 +15,11 @@ _BLOCK_TAGS = HEADINGS | frozenset(
     " form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr"
     " ul".split()
 )
+_PAGE_TAGS = ("html", "body")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noscript object script select style svg template textarea title"
+    " video".split()
 )
 # The open blocks that the start of each of these ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -43,6 +45,11 @@ _HINT_WORDS = {
     "extra": "share sharing social tags byline meta",
 }
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
+# What names often glue to such a word, as in "sitefooter" and "commentlist".
+_AFFIXES = re.compile(
+    "^(?:site|page|top|bottom|left|right|main|sub|user|reader)"
+    "|(?:area|bar|block|body|box|container|links|list|panel|section|slot|unit|wrap|wrapper)$"
+)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Generated names, and those that tell what a part is about or has rather than what it is.
 _IDLE_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*|(?<!\S)(?:tag|category|has|with|no)-\S*")
@@ -95,6 +102,7 @@ class _BlockReader:
         self._open = [Element("html", None, 0, frozenset(), frozenset(), False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Element, bool]] = []
+        self._in_link = False
 
     def start_element(self, tag: str, given: dict[str, str]) -> None:
         """Open an element with the ``given`` attributes, after closing those that cannot hold it."""
@@ -106,6 +114,9 @@ class _BlockReader:
             if tag == "br":
                 self.add_text(" ")
             return
+        if tag == "a":
+            # Links do not nest, and an anchor without a target is none.
+            self._in_link = "href" in given
         outer = self._open[-1]
         unread = outer.unread or tag in _UNREAD_TAGS or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         tags = outer.tags | {tag} if tag in _BLOCK_TAGS else outer.tags
@@ -120,13 +131,13 @@ class _BlockReader:
         """Close the innermost such element and all within it."""
         if tag in _BLOCK_TAGS and not self._open[-1].unread:
             self.end_block()
-        if self._n_open[tag]:
+        if self._n_open[tag] and tag not in _PAGE_TAGS:
             self._close(tag)
 
     def add_text(self, data: str) -> None:
         """Add text to the current block, if a reader would see it."""
         if not self._open[-1].unread:
-            self._pieces.append((data, self._open[-1], self._n_open["a"] > 0))
+            self._pieces.append((data, self._open[-1], self._in_link))
 
     def end_block(self) -> None:
         """Make a block of the text read since the last one."""
@@ -146,12 +157,16 @@ class _BlockReader:
         while ended != tag:
             ended = self._open.pop().tag
             self._n_open[ended] -= 1
+            self._in_link &= ended != "a"
 
 
 def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    if tag in ("html", "body"):
+    if tag in _PAGE_TAGS:
         return frozenset()
     words = [tag]
-    if names := " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes):
-        words += map(str.lower, _NAME_PARTS.findall(_IDLE_NAME.sub("", names)))
+    # A heading's id only repeats its words.
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop", "aria-label")
+    if names := " ".join(attributes[name] for name in naming if name in attributes):
+        parts = [part.lower() for part in _NAME_PARTS.findall(_IDLE_NAME.sub("", names))]
+        words += [part if part in _HINTS else _AFFIXES.sub("", part) for part in parts]
     return frozenset(_HINTS[word] for word in words if word in _HINTS)

@@ -76,7 +76,8 @@ class _Page:
     def _without_article(self) -> str:
         if self._naming == "nothing":
             return self._menu()
-        return self._some(0.6, self._notice, self._header, self._menu, self._advert, self._sidebar, self._footer)
+        top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
+        return top + self._some(0.3, self._comments, self._form) + self._some(0.6, self._sidebar, self._footer)
 
     def _any_article(self) -> str:
         return self._part("article", self._plain_article()) if self._maybe(0.2) else self._article()
@@ -97,6 +98,8 @@ class _Page:
         passages = [holder.format(self._passage(paragraph)) for _ in range(self._chance.choice([1, 1, 2, 3]))]
         interlude = f"<div>{self._link(self._words(9))}</div>" if self._naming == "nothing" else self._advert()
         body = self._chance.choice(["", interlude]).join(passages)
+        if self._naming != "nothing":
+            body += self._some(0.12, self._section, self._section)
         ending = self._some(0.15, self._extra)
         if self._naming != "nothing":
             ending += self._some(0.12, self._footer, self._comments, self._menu)
@@ -104,6 +107,11 @@ class _Page:
             return title + self._part("article", body + ending)
         return self._part("article", title + body + ending)
 
+    def _section(self) -> str:
+        shapes = [*["<section><h2>{}</h2>{}</section>"] * 3, "<details><summary>{}</summary>{}</details>"]
+        heading = self._main(self._words(6))
+        return self._chance.choice(shapes).format(heading, self._passage("<p>{}</p>") + self._some(0.4, self._section))
+
     def _plain_article(self) -> str:
         text = self._main(self._sentence(self._chance.choice([60, 250])))
         return self._some(0.4, self._title) + self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(text)

@@ -1,4 +1,4 @@
-"""What the model sees of each block: its ancestors, its text, and where it lies from the page's densest prose."""
+"""What the model sees of each block: its ancestors, text and neighbours, and its place from the densest prose."""
 
 from __future__ import annotations
 
@@ -29,6 +29,7 @@ class _Outline:
         self._wider = {inner: outer for inner, outer in nested if inner != outer}
         self._blocks = blocks = _with_inherited_hints(blocks, regions)
         self._weights = [_weight(block) for block in blocks]
+        self._looks = {at: (block.element.tag, block.link_share > 0.5) for at, block in enumerate(blocks)}
         self._n_linked = [0, *accumulate(block.link_share > 0.5 for block in blocks)]
         titles = [at for at, block in enumerate(blocks) if _is_title(block)]
         self._title = max(titles, key=lambda at: (not blocks[at].hints - {"content", "header"}, at), default=-1)
@@ -52,14 +53,16 @@ class _Outline:
         place = min(climb, 2) * (-1 if number < self._core.start else 1)
         title = "absent" if self._title < 0 else "in core" if self._title in self._core else self._title in shared
         headed, core_headed = (self._blocks[region.start].element.tag in HEADINGS for region in (branch, self._core))
-        linked_branch = self._has_link_blocks(branch)
+        linked_branch, holder = self._has_link_blocks(branch), self._wider.get(own, own)
         return [
             # Its ancestors
             *(("ancestor", name) for name in sorted(tags - typical.element.tags)),
             *(("hint", hint) for hint in hints),
             *(("shared hint", hint, "content" in block.hints) for hint in sorted(block.hints & typical.hints)),
             ("tag", tag, place),
+            ("parent", tag, block.element.parent and block.element.parent.tag, bool(hints), links),
             ("hinted", bool(hints), place),
+            ("doubtful core", is_doubtful, bool(typical.hints - {"content"}), self._title < 0),
             ("in article", "article" in tags, "article" in typical.element.tags, bool(hints)),
             ("in content", "content" in block.hints, "content" in typical.hints),
             ("same path", same_path, tag in _TEXT_PARTS, place),
@@ -73,10 +76,16 @@ class _Outline:
             # Its place
             ("edge", number == 0, number == len(self._blocks) - 1, inside, is_doubtful),
             ("title", title, same_path, place),
+            ("below title", number > self._title >= 0, tag, links, bool(hints)),
             ("is title", number == self._title, number < self._title, linked_branch and plain, inside, core_headed),
             ("leads the core", number + 1 == self._core.start, tag in HEADINGS, title),
             ("branch", min(len(branch), 3), headed, linked_branch, place),
+            ("named alike", "content" in block.hints & typical.hints, bool(hints), linked_branch, "section" in tags),
             ("surroundings", self._has_link_blocks(shared), len(shared) == len(self._blocks), place),
+            # Its neighbours
+            ("holder", tag, min(len(holder), 4), number == holder.start, self._looks[holder.start][0], inside),
+            ("previous", self._looks.get(number - 1), tag, bool(hints)),
+            ("next", self._looks.get(number + 1), tag, bool(hints)),
         ]
 
     def _densest(self) -> range:

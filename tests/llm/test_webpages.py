@@ -60,6 +60,25 @@ def test_hand_written_layouts(spark):
     assert extracted(spark, pages) == [ARTICLE] * len(pages)
 
 
+def test_the_parts_of_an_article_stay_and_what_intrudes_goes(spark):
+    endings = {
+        f"<section><h2>A</h2><section><h3>B</h3><p>{FIRST}<p>{SECOND}</section></section>": f"A B {FIRST} {SECOND}",
+        f"<details><summary>More</summary><p>{SECOND}</p></details>": f"More {SECOND}",
+        f'<h2 id="search-and-rescue">Search and rescue</h2><p>{FIRST}': f"Search and rescue {FIRST}",
+        f'<a name="end"><p>{FIRST}<p>{SECOND}': f"{FIRST} {SECOND}",
+        f'<ins class="adslot">Buy boots now.</ins><p>{FIRST}': FIRST,
+        f'<div aria-label="Advertisement">Buy boots now.</div><object>No player.</object><p>{FIRST}': FIRST,
+        f'<p>{FIRST}<div class="commentlist"><p>{REMARK}<p>{REMARK}</div>': FIRST,
+    }
+    pages = [f"<nav>{LINKS}</nav><article>{BODY}{ending}</article><footer>© 2020</footer>" for ending in endings]
+    assert extracted(spark, pages) == [f"{ARTICLE} {text}" for text in endings.values()]
+
+
+def test_comments_alone_are_no_article(spark):
+    page = f'<nav>{LINKS}</nav><div class="comments"><p>{REMARK}<p>{REMARK}</div><footer>© 2020</footer>'
+    assert extracted(spark, [page]) == [""]
+
+
 def test_empty_very_long_and_very_deep_pages(spark):
     empty = [None, "", "<", "<script>let a = '<p>no</p>'", f"<nav>{LINKS}</nav><footer>© The Valley Post</footer>"]
     long, deep = f"<article>{f'<p>{FIRST}' * 20_000}<p>End.", "<div>" * 20_000 + "<b>" * 20_000 + FIRST
