@@ -6,12 +6,15 @@ import math
 
 import numpy as np
 
+from skyledger.llm.embeddings.vectors import directions
 from skyledger.llm.support.tiles import LOOSE
 
 _MAX_BRANCHES = 256
 _LLOYD_STEPS = 10
 _MIN_SAMPLES_OF_CROWD = 8
 _CROWD_TRIALS = 1024
+_OVERLAP_TRIALS = 4096
+_TRIALS_PER_STEP = 256
 _ROUNDING_MARGIN = 1e-4
 
 
@@ -48,6 +51,29 @@ class Cells:
             rest = np.take_along_axis(rest, parents[..., None], 1) - centres[children]
         return cells
 
+    def needed_overlap(self, sample: np.ndarray, cosine: float, share: float, overlap: int) -> int:
+        """``overlap``, raised until that ``share`` of the pairs at ``cosine`` have a cell in common.
+
+        The pairs are made by turning vectors of the sample, outside the crowds, towards others of them.
+        """
+        loose = np.random.default_rng(0).permutation(np.flatnonzero(self.crowd(sample) == LOOSE))
+        units = sample[loose[:_OVERLAP_TRIALS]]
+        others = np.roll(units, 1, axis=0)
+        aside = others - units * (units * others).sum(axis=1, keepdims=True)
+        apart = np.linalg.norm(aside, axis=1) > _ROUNDING_MARGIN
+        units = units[apart]
+        partners = cosine * units + math.sqrt(max(1 - cosine**2, 0)) * directions(aside[apart])
+        while overlap < math.prod(map(len, self._codebooks)):
+            n_together = 0
+            for first in range(0, len(units), _TRIALS_PER_STEP):
+                step = slice(first, first + _TRIALS_PER_STEP)
+                here, there = self.nearest(units[step], overlap), self.nearest(partners[step], overlap)
+                n_together += (here[:, :, None] == there[:, None]).any(axis=(1, 2)).sum()
+            if n_together >= share * len(units):
+                break
+            overlap += math.ceil(overlap / 8)
+        return overlap
+
     def crowd(self, units: np.ndarray) -> np.ndarray:
         """The number of each vector's crowd, or ``LOOSE``. All members of a crowd are linked with each other."""
         if not len(self._crowds) or units.shape[1] != self._crowds.shape[1]:

@@ -4,7 +4,9 @@
 2. Every shard builds a robustly pruned graph, and a node's adjacency lists from all its shards are united.
 3. Every node searches the shards of its clusters. What it finds is verified in double precision. A pair counts in the
    first cluster that its ends share, so only counts and spanning links leave a task, never the pairs.
-4. A sample of nodes is held against all others. If the search missed too much, it runs again, wider.
+4. A share of the nodes is held against all others. If the search missed too much in crowds, in large groups or among
+   the rest, it runs again, wider. If too few probes have a link to tell, even in a full block of them, it widens until
+   that adds little.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from skyledger.llm.support.frames import bounded_sample, first_per_key, stored
 from skyledger.llm.support.tiles import LOOSE, for_each_tile, in_parts
 
 _ROWS_PER_STEP = 256
+_MAX_NODES_OF_SMALL_GROUP = 16
+_LOSS_SHARE_OF_CELLS = 0.2
 _USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(vector, x -> x <> 0)"
 
 
@@ -36,8 +40,10 @@ _USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exis
 class GraphSettings:
     """Vectors are linked from a cosine of ``threshold``.
 
-    Each joins ``overlap`` clusters, fitted to at most ``sample_size`` vectors, and a shard holds about ``shard_size``.
-    ``degree`` and ``alpha`` shape the graph, and ``beam`` the search. At most ``n_probes`` vectors audit the recall.
+    Each joins ``overlap`` clusters, or as many more as ``min_recall`` needs. These are fitted to at most
+    ``sample_size`` vectors, and a shard holds about ``shard_size``. ``degree`` and ``alpha`` shape the graph, and
+    ``beam`` the search. A ``probe_share`` of the vectors, and about ``n_probes`` at least, audit the recall. They
+    suffice if ``min_linked_probes`` of those outside crowds and large groups have a true link.
     """
 
     threshold: float = 0.9
@@ -49,6 +55,8 @@ class GraphSettings:
     beam: int = 4
     n_probes: int = 2048
     min_recall: float = 0.95
+    probe_share: float = 0.01
+    min_linked_probes: int = 100
 
 
 def similar_vector_groups(
@@ -57,6 +65,7 @@ def similar_vector_groups(
     """One row per integer ``key``: ``n_links``, the smallest key it reaches as ``component_id``, and ``kept``.
 
     No link is below the threshold, and ``audited_recall`` estimates the share of the true links that were found.
+    It is null if only some vectors were probed and neither they nor a wider search showed any link.
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing; nor do vectors of
     different lengths. Rows of equal key are one row, with the vector of the smallest hash. Rows without a key are
     left out, other columns are ignored, and an empty table gives no rows.
@@ -64,12 +73,10 @@ def similar_vector_groups(
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).dropna(subset=["id"])
     rows = stored(first_per_key(rows, "id", F.xxhash64("vector")))
     nodes = stored(rows.where(_USABLE).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    findings, recall = _audited_search(nodes, settings)
+    groups, recall = _audited_search(nodes, settings)
 
-    described = (
-        nodes.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(findings), "node", "left")
-        .selectExpr("vector", "copies - 1 + zeroifnull(n_links) AS n_links", "coalesce(component, node) AS component")
+    described = nodes.join(groups, "node", "left").selectExpr(
+        "vector", "copies - 1 + zeroifnull(n_links) AS n_links", "coalesce(component, node) AS component"
     )
     component = F.coalesce("component", "id")
     return rows.join(described, "vector", "left").select(
@@ -77,30 +84,58 @@ def similar_vector_groups(
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _audited_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFrame, float]:
-    """Findings, each some ``n_links`` of a ``node`` and an ``other`` node that it reaches, and their recall."""
+def _audited_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFrame, float | None]:
+    """The ``n_links`` and ``component`` of each ``node`` that was found to have a link, and their recall."""
     n_nodes = nodes.count()
     if not n_nodes:
-        return nodes.selectExpr("node", "0L AS n_links", "node AS other"), 1.0
-    sample, probes = _sampled(nodes, settings.sample_size, 1), _sampled(nodes, settings.n_probes, 2)
+        return nodes.selectExpr("node", "0L AS n_links", "node AS component"), 1.0
+    sample = _sampled(nodes, settings.sample_size, 1)
     usual = directions(max((values for _, values in by_width(sample["vector"].chunk(0))), key=len))
     n_cells = math.ceil(2 * n_nodes * settings.overlap / settings.shard_size)
     cells = Cells(usual, n_cells, settings.shard_size / n_nodes, settings.threshold)
-
-    exact = nodes.mapInArrow(partial(_exact_links, probes, settings.threshold), "node long, n_true long")
-    truth = stored(exact.groupBy("node").agg(F.sum("n_true").alias("n_true")))
+    # The more cells there are, the more pairs they part. They may cause only a share of the loss that is allowed.
+    together = settings.min_recall**_LOSS_SHARE_OF_CELLS
+    settings = replace(settings, overlap=cells.needed_overlap(usual, settings.threshold, together, settings.overlap))
+
+    probe_share = min(max(settings.probe_share, settings.n_probes / n_nodes), 1)
+    block_share = min(settings.sample_size / n_nodes, 1)
+    truth = _true_links(nodes, n_nodes, probe_share, settings)
+    narrower = None
     while True:
-        findings = _search(nodes, cells, settings)
-        recall = _recall(findings, truth)
-        if recall >= settings.min_recall:
-            return findings, recall
-        if settings.beam >= settings.shard_size:
-            raise RuntimeError(f"The widest search reached a recall of only {recall:.3f}; raise the degree")
-        settings = replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
+        groups = _groups(_search(nodes, cells, settings))
+        recalls, n_linked = _recalls(groups, truth)
+        if n_linked < settings.min_linked_probes and probe_share < block_share:
+            # A full block of probes costs less than a wider search, and its evidence is exact.
+            probe_share, truth = block_share, _true_links(nodes, n_nodes, block_share, settings)
+            recalls, n_linked = _recalls(groups, truth)
+        is_known = probe_share == 1 or n_linked >= settings.min_linked_probes
+        if not is_known and narrower is not None:
+            # What the wider search found for all nodes shows how much the one before it had missed.
+            recalls += _recalls(narrower, groups.selectExpr("node", "n_links AS n_true"))[0]
+            is_known = True
+        if is_known and all(recall >= settings.min_recall for recall in recalls):
+            return groups, min(recalls, default=1.0 if probe_share == 1 else None)
+        if is_known and settings.beam >= settings.shard_size:
+            raise RuntimeError(f"The widest search reached a recall of only {min(recalls):.3f}; raise the degree")
+        narrower, settings = groups, replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
+
+
+def _true_links(nodes: DataFrame, n_nodes: int, share: float, settings: GraphSettings) -> DataFrame:
+    """``n_true`` for those of a ``share`` of the nodes that have a link. They are probed in blocks of bounded size."""
+    # Keys may follow any pattern, so their hashes choose.
+    probes = nodes.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1 << 40)) < share * (1 << 40))
+    n_blocks = math.ceil(share * n_nodes / settings.sample_size)
+    counts = [nodes.selectExpr("node", "0L AS n_true").limit(0)]
+    for number in range(n_blocks):
+        block = probes.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(n_blocks)) == number).toArrow().combine_chunks()
+        if len(block):
+            exact = nodes.mapInArrow(partial(_exact_links, block, settings.threshold), "node long, n_true long")
+            counts.append(stored(exact.groupBy("node").agg(F.sum("n_true").alias("n_true"))))
+    return reduce(DataFrame.union, counts)
 
 
 def _sampled(nodes: DataFrame, size: int, seed: int) -> pa.Table:
@@ -109,6 +144,8 @@ def _sampled(nodes: DataFrame, size: int, seed: int) -> pa.Table:
 
 
 def _search(nodes: DataFrame, cells: Cells, settings: GraphSettings) -> DataFrame:
+    """Findings, each some ``n_links`` of a ``node``, an ``other`` that it reaches, and whether it is ``crowded``."""
+
     def place(vectors):
         return _placements(vectors, cells, settings.overlap)
 
@@ -129,14 +166,28 @@ def _search(nodes: DataFrame, cells: Cells, settings: GraphSettings) -> DataFram
     crowded = placed.where(F.col("crowd") != LOOSE)
     # The bounded sample shows only so many crowds.
     crowds = F.broadcast(crowded.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("other")))
-    return stored(searched.union(crowded.join(crowds, "crowd").selectExpr("node", "size - copies", "other")))
+    cliques = crowded.join(crowds, "crowd").selectExpr("node", "size - copies", "other", "TRUE")
+    return stored(searched.withColumn("crowded", F.lit(False)).union(cliques))
+
 
+def _groups(findings: DataFrame) -> DataFrame:
+    """One row for each ``node`` with a link: ``n_links``, ``crowded`` and its ``component``."""
+    linked = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.max("crowded").alias("crowded"))
+    return stored(linked.join(connected_components(findings), "node"))
 
-def _recall(findings: DataFrame, truth: DataFrame) -> float:
-    """The lower of the share of the probes' links found and of its mean per probe, which large groups cannot carry."""
-    found = findings.join(F.broadcast(truth), "node", "semi").groupBy("node").agg(F.sum("n_links").alias("n_found"))
-    shares = truth.join(found, "node", "left").fillna(0)
-    return shares.selectExpr("least(sum(n_found) / sum(n_true), avg(n_found / n_true), 1D)").first()[0]
+
+def _recalls(groups: DataFrame, truth: DataFrame) -> tuple[list[float], int]:
+    """The recalls of the nodes of ``truth`` in crowds, in large groups and among the rest, and the number of the rest.
+
+    Each is the lower of the share of links found and of its mean per node. Taken together, the many easy links of near
+    copies would hide the loss of all others.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n_nodes"))
+    shares = truth.join(groups.join(truth, "node", "semi").join(sizes, "component"), "node", "left").fillna(0)
+    kind = f"CASE WHEN crowded THEN 'crowd' WHEN n_nodes > {_MAX_NODES_OF_SMALL_GROUP} THEN 'large' ELSE 'rest' END"
+    recall = F.expr("least(sum(n_links) / sum(n_true), avg(n_links / n_true), 1D) AS recall")
+    kinds = shares.groupBy(F.expr(kind).alias("kind")).agg(recall, F.count("*").alias("n_linked")).collect()
+    return [row.recall for row in kinds], sum(row.n_linked for row in kinds if row.kind == "rest")
 
 
 def _placements(vectors: pa.ListArray, cells: Cells, overlap: int) -> pa.Array:

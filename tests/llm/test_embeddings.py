@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.embeddings.cells import Cells
-from skyledger.llm.embeddings.dedup import GraphSettings, similar_vector_groups
+from skyledger.llm.embeddings.dedup import GraphSettings, _true_links, similar_vector_groups
 from skyledger.llm.embeddings.graph import Graph, pruned_neighbours
 from skyledger.llm.embeddings.vectors import directions
 from skyledger.llm.support.tiles import LOOSE
@@ -53,6 +53,59 @@ def test_the_audit_widens_a_search_that_misses_too_much(spark):
     assert recall_of(similar_vector_groups(rows, GraphSettings(**narrow)), vectors) >= 0.95
 
 
+def close_pairs(n_background, n_pairs, n_near_copies=0, noise=0.1):
+    """Pairs at a cosine of 0.91 in the first rows, then unrelated vectors and one group of near copies."""
+    chance = np.random.default_rng(0)
+    background = directions(chance.normal(size=(n_background, 64)))
+    firsts, aside = background[:n_pairs], chance.normal(size=(n_pairs, 64))
+    aside = directions(aside - firsts * (aside * firsts).sum(axis=1, keepdims=True))
+    near_copies = around(chance, background[[-1] * n_near_copies], noise)
+    return np.vstack([0.91 * firsts + np.sqrt(1 - 0.91**2) * aside, background, near_copies]).astype(float)
+
+
+def share_of_pairs_found(spark, vectors, n_pairs, **settings):
+    found = similar_vector_groups(frame(spark, SCHEMA, enumerate(vectors.tolist())), GraphSettings(**settings))
+    return found.where(f"vec_id < {2 * n_pairs} AND component_id = vec_id - {n_pairs}").count() / n_pairs
+
+
+@pytest.fixture
+def narrow_start(monkeypatch):
+    """Settings whose first search loses many pairs, so that only the audit can save them."""
+    monkeypatch.setattr(Cells, "needed_overlap", lambda *arguments: arguments[-1], raising=False)
+    return {"overlap": 1, "shard_size": 512}
+
+
+@pytest.mark.parametrize("noise", [0.1, 0.3])
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark, narrow_start, noise):
+    assert share_of_pairs_found(spark, close_pairs(2000, 40, 1000, noise), 40, **narrow_start) >= 0.95
+
+
+def test_the_search_widens_if_too_few_probes_have_a_link(spark, narrow_start):
+    assert share_of_pairs_found(spark, close_pairs(3000, 20), 20, n_probes=8, sample_size=64, **narrow_start) >= 0.95
+
+
+def test_no_recall_is_claimed_without_evidence(spark):
+    rows = frame(spark, SCHEMA, enumerate(close_pairs(200, 0).tolist()))
+    assert similar_vector_groups(rows, GraphSettings(n_probes=8, sample_size=64)).first().audited_recall is None
+    assert similar_vector_groups(rows).first().audited_recall == 1
+
+
+def test_probes_are_a_share_of_the_table_whatever_the_keys_and_come_in_blocks(spark):
+    nodes = spark.range(1, 6000, 2).selectExpr("id AS node", "array(DOUBLE(id), 0D) AS vector", "1L AS copies")
+    truth = rows_of(_true_links(nodes, 3000, 0.1, GraphSettings(sample_size=100)))
+    assert 250 < len(truth) == len(dict(truth)) < 350 and set(dict(truth).values()) == {2999}
+
+
+@pytest.mark.parametrize("n_rows", [50_000, 1_000_000, 10_000_000])
+def test_close_pairs_share_a_cell_however_many_cells_there_are(n_rows):
+    units = directions(close_pairs(18_000, 2000))
+    partners, firsts, sample = np.split(units, [2000, 4000])
+    cells = Cells(sample, n_rows // 256, 2048 / n_rows, 0.9)
+    overlap = cells.needed_overlap(sample, 0.9, 0.99, 4)
+    here, there = cells.nearest(firsts, overlap), cells.nearest(partners, overlap)
+    assert (here[:, :, None] == there[:, None]).any(axis=(1, 2)).mean() > 0.98
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_exact(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0], [-1.0, -1.0]]
     rows = [*enumerate(alone), (None, [1.0, 1.0])]
