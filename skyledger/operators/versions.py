@@ -23,3 +23,12 @@ def last_write(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **agg
         winner = f"max(struct({', '.join(kept)}))"
     others = [value.alias(name) for name, value in aggregates.items()]
     return rows.groupBy(*keys).agg(F.expr(f"{winner} AS _winner"), *others).selectExpr(*keys, "_winner.*", *aggregates)
+
+
+def newest_batch(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all ``rows`` of each key's highest ``batch_no``. The keys must not be null.
+
+    ``changes`` are the rows after the first batch. Only they are aggregated, to one number for each changed key.
+    """
+    newest = changes.groupBy(*keys).agg(F.max("batch_no").alias("_newest"))
+    return rows.join(newest, list(keys), "left").where("_newest IS NULL OR batch_no = _newest").drop("_newest")

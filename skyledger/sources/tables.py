@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses data when a job stops half way, and cannot read what it replaces. Here a
 stopped job leaves the previous version intact, and a DataFrame that was read earlier stays valid::
 
-    <table>/data/write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/data/write=v<batch_no>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/0000000001.json
 
 A table has one writer at a time. Nothing is ever deleted here: a retention job may remove the ``stale_folders`` and
@@ -18,11 +18,12 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.projections import no_rows
+from skyledger.operators.versions import newest_batch
 from skyledger.sources.folders import Folder
 
 _BUCKET = "bucket"
@@ -44,7 +45,6 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
     turns: dict[str, int] = field(default_factory=dict)
-    upserts: list[str] = field(default_factory=list)
 
     def last_turns(self) -> dict[str, int]:
         # Versions that were stored without turns ranked their sources by their first write.
@@ -174,10 +174,10 @@ class Table:
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Let ``rows`` stand for all earlier rows of their keys, once per ``batch``.
 
-        Only they are written, which suits changes that are few but touch every bucket. Readers skip the older rows.
+        They are just appended, which suits changes that are few but touch every bucket: a key's newest batch counts.
         """
         if not self.has_taken(batch):
-            self._publish(rows, self._current(), batch, is_upsert=self.exists())
+            self.append(rows, batch)
             self.compact_if_fragmented()
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -186,7 +186,7 @@ class Table:
         The table still knows the batches that it took.
         """
         rows = reduce(self.read()) if reduce else self.read()
-        emptied = replace(self._current(), folders=[], upserts=[])
+        emptied = replace(self._current(), folders=[])
         self._publish(rows if self._sort_by else rows.hint("rebalance"), emptied, None)
 
     def compact_if_fragmented(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -201,21 +201,23 @@ class Table:
 
     def _current(self) -> _Version:
         name = self._versions.last_name("[0-9]*.json")
-        return _Version(**json.loads(self._versions.read_text(name))) if name else _Version(0, self._buckets)
+        if not name:
+            return _Version(0, self._buckets)
+        entries = json.loads(self._versions.read_text(name))
+        # Older versions list their upserts, whose order the folder names give as well.
+        entries.pop("upserts", None)
+        return _Version(**entries)
 
     def _read(self, version: _Version, partitions: Collection[int] | None) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(version.schema)
         folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
-        settled = self._scan([name for name in folders if _write_of(name) not in version.upserts], schema)
-        if upserted := [name for name in folders if _write_of(name) in version.upserts]:
-            order = F.array_position(F.lit(version.upserts), F.concat(F.lit("write="), "write"))
-            changes = self._scan(upserted, schema)
-            newest = changes.withColumn("_newest", order == F.max(order).over(Window.partitionBy(*self._key)))
-            unchanged = settled.join(changes, self._key, "left_anti")
-            settled = unchanged.unionByName(newest.where("_newest"), allowMissingColumns=True)
-        return settled.selectExpr(*schema.names)
+        rows = self._scan(folders, schema)
+        if self._key and (later := [name for name in folders if _write_of(name) != _write_of(folders[0])]):
+            batch_no = F.regexp_extract("write", r"^v(\d+)-", 1).cast("long").alias("batch_no")
+            rows = newest_batch(rows.select("*", batch_no), self._scan(later, schema).select("*", batch_no), self._key)
+        return rows.selectExpr(*schema.names)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -223,7 +225,7 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
 
-    def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None, is_upsert: bool = False) -> None:
+    def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None) -> None:
         rows = self._with_bucket(rows, base)
         write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
         partitioning = [self._partition_by] if self._partition_by else []
@@ -241,7 +243,6 @@ class Table:
             folders=base.folders + self._list(write),
             progress=base.progress | ({batch.source: batch.number} if batch else {}),
             turns=base.turns | ({batch.source: base.next_turn(batch.source)} if batch else {}),
-            upserts=[*base.upserts, write] if is_upsert else base.upserts,
         )
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 

@@ -1,3 +1,4 @@
+import json
 from functools import partial
 
 import pytest
@@ -86,6 +87,21 @@ def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_now_and_then(s
     assert len(table.read().inputFiles()) <= 5
 
 
+def test_the_newest_batch_of_a_key_is_found_without_a_log(spark, tmp_path):
+    table = Table(spark, str(tmp_path), bucket_by=["key"], buckets=2, key=["key"])
+    table.replace(frame(spark, SCHEMA, [("a", 0, 1), ("a", 0, 2), ("b", 0, 1)]))
+    for number in range(1, 11):
+        table.upsert(frame(spark, SCHEMA, [("a", number, 1)]), Batch(f"delivery {number}"))
+    expected, last = [("a", 10, 1), ("b", 0, 1)], max((tmp_path / "versions").glob("*.json"))
+    version = json.loads(last.read_text())
+    assert "upserts" not in version and "Window" not in plan_of(table.read())
+    assert rows_of(table.read()) == expected
+
+    log = [folder.partition("/")[0] for folder in version["folders"][-10:]]
+    last.with_name("0000000012.json").write_text(json.dumps(version | {"number": 12, "upserts": log}))
+    assert rows_of(table.read()) == expected
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "fïrst")
