@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import bpe, chat
 from skyledger.llm.embeddings.dedup import similar_vector_groups
 from skyledger.llm.licenses.scan import scan_licenses
+from skyledger.llm.manifest import LEAF_COLUMNS, build_manifest, leaf_digest
 from skyledger.llm.minhash.dedup import MinHashSettings, near_duplicate_groups
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.pii.detect import find_personal_data
@@ -24,14 +25,23 @@ from skyledger.llm.pii.generators import KINDS, STRICT
 from skyledger.llm.quality import BASE_RULES, judge_quality
 from skyledger.llm.substrings import remove_repeats
 from skyledger.llm.support.arrays import list_views
+from skyledger.llm.support.frames import stored
+from skyledger.llm.urls.labels import label_pages
+from skyledger.llm.urls.rules import parse_rules
+from skyledger.llm.urls.templates import fit_template_tree
+from skyledger.llm.urls.verdicts import judge_urls
+from skyledger.llm.vector_codes import encode_vectors, fit_codebooks
 from skyledger.llm.webpages.extract import main_text
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.projections import literal_rows
 from skyledger.sources.datasets import input_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables: ``documents``, ``embeddings``, ``pages`` or ``conversations``."""
+    """One of the corpus tables: ``documents``, ``labels``, ``embeddings``, ``pages`` or ``conversations``."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
@@ -127,6 +137,44 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its host and path, the rule that fits, its verdict, and its path template with that one's purity."""
+    pages = read_table(spark, data_dir, "pages")
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good")
+    tree = fit_template_tree(label_pages(pages, read_table(spark, data_dir, "documents"), labels))
+    return judge_urls(pages.select("page_id", "url"), tree, parse_rules(literal_rows(spark, "value", URL_RULES)))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its code in hex, its error and that of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    # Within a struct, null joins with null.
+    label = F.struct("label").alias("label")
+    coded = stored(encode_vectors(embeddings, codebooks).select("vec_id", "code", "error", label))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup_join(coded, totals, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.sha256()}' AS codebooks_sha256"
+    )
+
+
+def manifest_audit(docs: DataFrame, edited: DataFrame) -> DataFrame:
+    """Per document: its digests, and whether its proof holds once the ``edited`` rows have their ``new_text``."""
+    new_values = ["new_text" if name == "text" else name for name in LEAF_COLUMNS]
+    edits = edited.select(leaf_digest(*LEAF_COLUMNS).alias("leaf"), leaf_digest(*new_values).alias("new_leaf"))
+    manifest = build_manifest(docs)
+    versions = manifest.versions(edits, unedited=True).withColumn("root", F.lit(manifest.root).cast("string"))
+    return versions.selectExpr(
+        "key AS doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        "sha2(array_join(transform(path, step -> concat(step.before, step.after)), ''), 256) AS proof_sha256",
+        "version_root AS folded_root",
+        "version_root = root AS verified",
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each conversation's turns and its text under the loss.
 

@@ -30,7 +30,7 @@ def fit_page_model(labelled: DataFrame, max_pages: int = 2_000) -> ChainModel:
     return _fitted(sorted(sample.collect()))
 
 
-def main_text(html: Column | str, model: ChainModel | None = None) -> Column:
+def main_text(html: Column | str, model: ChainModel | None = None, *, with_title: bool = True) -> Column:
     """The article of each whole page, without menus, adverts, notices, forms, comments and the like.
 
     Character references are decoded, and white space and the gaps between blocks become single spaces. A null or
@@ -41,7 +41,8 @@ def main_text(html: Column | str, model: ChainModel | None = None) -> Column:
 
     def article(page: str) -> str:
         blocks = leaf_blocks(page)
-        return " ".join(block.text for block in compress(blocks, model.decode(block_features(blocks))))
+        chosen = compress(blocks, model.decode(block_features(blocks)))
+        return " ".join(block.text for block in chosen if with_title or block.element.tag != "h1")
 
     def articles(pages: pa.Array) -> pa.Array:
         return pa.array(map(article, pages.fill_null("").to_pylist()), pa.string())

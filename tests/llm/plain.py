@@ -3,7 +3,8 @@
 import hashlib
 import re
 from collections import Counter
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, groupby
 
 import pyarrow.parquet as pq
 
@@ -105,3 +106,45 @@ def strict_spans(text):
         for match in re.finditer(pattern, text or "")
         if holds(match[0])
     ]
+
+
+def leaf(values):
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves, fanout):
+    """The root, and for each leaf the siblings before and after each of its ancestors."""
+    level, paths, span = leaves, [[] for _ in leaves], 1
+    while len(level) > 1:
+        for number, path in enumerate(paths):
+            at = number // span
+            first = at - at % fanout
+            path.append(("".join(level[first:at]), "".join(level[at + 1 : first + fanout])))
+        level = [sha256("".join(level[first : first + fanout])) for first in range(0, len(level), fanout)]
+        span *= fanout
+    return level[0], paths
+
+
+def manifest(docs, fanout=3):
+    """For rows that begin with key and source: the root, and in the tree's order each row's leaf, subroot and path."""
+
+    def nulls_first(value):
+        return value is not None, value
+
+    ordered = sorted(docs, key=lambda row: (nulls_first(row[1]), nulls_first(row[0]), leaf(row)))
+    sources = [list(rows) for _, rows in groupby(ordered, lambda row: row[1])]
+    trees = [merkle_tree(list(map(leaf, rows)), fanout) for rows in sources]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return root, [
+        (row, leaf(row), subroot, path + upper)
+        for rows, (subroot, paths), upper in zip(sources, trees, above)
+        for row, path in zip(rows, paths)
+    ]
+
+
+def manifest_audit(docs, edit):
+    """The audit of rows of which each is held against its proof as ``edit`` returns it."""
+    root, proofs = manifest(docs)
+    for row, digest, subroot, path in proofs:
+        folded = reduce(lambda node, step: sha256(step[0] + node + step[1]), path, leaf(edit(row)))
+        yield row[0], digest, subroot, root, sha256("".join(map("".join, path))), folded, folded == root

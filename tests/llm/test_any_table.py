@@ -7,11 +7,15 @@ from skyledger.llm import bpe
 from skyledger.llm.chat import format_conversations
 from skyledger.llm.embeddings.dedup import similar_vector_groups
 from skyledger.llm.licenses.scan import scan_licenses
+from skyledger.llm.manifest import build_manifest
 from skyledger.llm.minhash.dedup import near_duplicate_groups
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.pii.detect import find_personal_data
 from skyledger.llm.quality import judge_quality
 from skyledger.llm.substrings import remove_repeats
+from skyledger.llm.urls.templates import fit_template_tree
+from skyledger.llm.urls.verdicts import judge_urls
+from skyledger.llm.vector_codes import encode_vectors, fit_codebooks
 from skyledger.llm.webpages.extract import main_text
 from tests.support import frame
 
@@ -22,8 +26,15 @@ ROW = (1, 1, 1, 0, "assistant", "web", "Mail kim@example.org today.", [1.0, 2.0]
 CLASHING = (
     "row key node doc version spans kept KEPT_TEXT n_words n_tokens epoch weight position license notices c f chosen"
     " values group vector id number system draw cut verdict component_id n_links a.b"
+    " host path rule rules shapes best tree digest leaf code error result"
 ).split()
 
+
+def judged_urls(rows):
+    rules = frame(rows.sparkSession, "host string, path string, verdict string", [])
+    return judge_urls(rows, fit_template_tree(rows, url="text", good="turn"), rules, url="text")
+
+
 # Each operator, the rows that it makes of a repeated row and a row of nulls, and a result of the former.
 OPERATORS = {
     "pii": (find_personal_data, 3, {"redacted_text": "Mail [EMAIL] today."}),
@@ -42,6 +53,9 @@ OPERATORS = {
     "webpages": (lambda rows: rows.withColumn("text", main_text("text")), 3, {"text": ROW[6]}),
     "minhash": (near_duplicate_groups, 1, {"component_id": 1, "kept": True}),
     "licenses": (scan_licenses, 3, {"license": "none", "notices": []}),
+    "urls": (judged_urls, 3, {"host": "", "rule": None, "verdict": "allow"}),
+    "manifest": (lambda rows: build_manifest(rows, columns=["text"]).proofs(), 3, {"key": 1}),
+    "vector_codes": (lambda rows: encode_vectors(rows, fit_codebooks(rows)), 2, {"code": bytes(16), "error": 0}),
 }
 
 
