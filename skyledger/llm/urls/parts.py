@@ -14,7 +14,8 @@ _IDENTIFIER = r"\p{XDigit}[\p{XDigit}-]{15,}+"
 
 def host_and_path(url: Column | str) -> list[Column]:
     """The ``host``, with A-Z in lower case, and the ``path``. Both are empty for a null URL or one without ``://``."""
-    host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
+    text = F.coalesce(F.make_valid_utf8(url), F.lit(""))
+    host, path = (F.regexp_extract(text, _HOST_AND_PATH, group) for group in (1, 2))
     return [F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")]
 
 

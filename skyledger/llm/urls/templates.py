@@ -1,28 +1,35 @@
-"""A tree of path templates for every host, grown one segment at a time for all hosts together.
+"""A tree of path templates for every host.
 
-1. Under each template, the segments that few pages share are variable and become one wildcard.
-2. Sibling branches whose labels cannot be told apart, neither at their top nor anywhere below, are merged.
-3. A template's purity is its share of good labels, smoothed towards that of the rest of its parent.
+1. All pages are counted by host, depth and segment. Segments that few of them share become wildcards.
+2. The labels are summed by host and generalised path.
+3. Sibling branches whose labels cannot be told apart, neither at their top nor anywhere below, are merged.
+4. A template's purity is its share of good labels, smoothed towards that of the rest of its parent.
 
-All steps are sums over distinct shapes of paths and many-to-one joins, so no host meets in one task.
+The trees are one table of edges, which URLs descend by many-to-one joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.urls.branches import Branch
 from skyledger.llm.urls.parts import host_and_path, segment_shapes, wildcard
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import Snapshot, snapshot
+from skyledger.operators.snapshots import Snapshot, snapshot, spill
 
-_PARENT = ["host", "parent"]
-_BRANCH = [*_PARENT, "shape"]
-_COUNTS = ["n_pages", "n_labelled", "n_good"]
+_SEGMENT = ["host", "depth", "shape"]
+_EDGE = [*_SEGMENT, "parent"]
+_EDGE_TYPES = {
+    **dict.fromkeys(["host", "parent", "shape", "template"], "string"),
+    **dict.fromkeys(["depth", "n_labelled", "n_good"], "long"),
+    "purity": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -30,7 +37,8 @@ class TemplateSettings:
     """A segment is fixed if ``min_support`` pages have it, and branches differ at the level ``significance``.
 
     What a template inherits weighs as much as ``smoothing`` labels; a host inherits ``prior_purity``. Templates below
-    ``min_purity`` are rejected. They tell apart ``max_depth`` folders.
+    ``min_purity`` are rejected. They tell apart ``max_depth`` folders. A host with more than ``max_labels_per_host``
+    learns from the paths of a sample of about so many.
     """
 
     min_support: int = 5
@@ -39,43 +47,43 @@ class TemplateSettings:
     prior_purity: float = 0.9
     min_purity: float = 0.5
     max_depth: int = 8
+    max_labels_per_host: int = 50_000
+
+    def smoothed(self, n_good: int, n_labelled: int, prior: float) -> float:
+        """The purity of some labels."""
+        return (n_good + self.smoothing * prior) / (n_labelled + self.smoothing) if n_labelled else prior
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The root ``node`` of each host, and for each depth the ``child`` to which a parent and a segment's shape lead."""
+    """For each ``host``, the ``template`` to which a ``parent`` template and a segment's ``shape`` lead."""
 
-    roots: Snapshot
-    levels: Sequence[Snapshot]
+    edges: Snapshot
     settings: TemplateSettings
 
     def templates(self) -> DataFrame:
-        """Every ``host`` and ``template`` with its counts and ``purity``. ``{de|+2}`` is de merged with two others."""
-        nodes = self.roots.rows
-        for edges in self.levels:
-            nodes = nodes.union(edges.rows.select("host", "child").distinct())
-        return nodes.select("host", "node.*", self._purity()).drop("prior")
+        """Every template with its labels and purity. ``{de|+2}`` is de merged with two others, ``$`` no file name."""
+        return self.edges.rows.select("host", "template", "n_labelled", "n_good", "purity").distinct()
 
-    def walk(self, paths: DataFrame) -> DataFrame:
-        """Add to rows of ``host`` and ``shapes`` the deepest ``template`` that they reach, and its ``purity``.
+    def walk(self, urls: DataFrame) -> DataFrame:
+        """Add to rows of ``host`` and ``path`` the deepest ``template`` that they reach, and its ``purity``.
 
         An unknown segment follows the wildcard, if there is one. An unknown host has no template and the prior purity.
+        The rows are shuffled only if the trees are too large to broadcast.
         """
-        rows = lookup_join(paths, self.roots, ["host"])
-        for depth, edges in enumerate(self.levels):
+        edges = self.edges.part(self.edges.rows.select(*_EDGE, F.struct("template", "purity").alias("child")))
+        shapes = F.array_prepend(segment_shapes("path", self.settings.max_depth), "/")
+        start = F.struct(F.lit("").alias("template"), F.lit(float(self.settings.prior_purity)).alias("purity"))
+        rows = urls.withColumns({"shapes": shapes, "node": start})
+        for depth in range(self.edges.metrics["height"] or 0):
             shape = F.get("shapes", depth)
-            rows = snapshot(rows.withColumns({"parent": F.col("node.template"), "shape": shape})).rows
-            exact = lookup_join(rows, edges.renamed(child="exact"), _BRANCH)
-            fallback = {"shape": wildcard("shape")}
-            either = lookup_join(exact.withColumns(fallback), edges, _BRANCH, like=rows.withColumns(fallback))
+            rows = rows.withColumns({"depth": F.lit(depth).cast("long"), "shape": shape, "parent": rows.node.template})
+            rows = rows if edges.fits_broadcast else spill(rows).rows
+            exact, fallback = lookup_join(rows, edges.renamed(child="exact"), _EDGE), {"shape": wildcard("shape")}
+            either = lookup_join(exact.withColumns(fallback), edges, _EDGE, like=rows.withColumns(fallback))
             reached = F.coalesce("exact", F.when(shape.isNotNull(), F.col("child")), "node")
-            rows = either.select(*paths.columns, reached.alias("node"))
-        return rows.select(*paths.columns, "node.template", self._purity())
-
-    def _purity(self) -> Column:
-        node = F.col("node")
-        purity = _smoothed(node.n_good, node.n_labelled, node.prior, self.settings)
-        return F.coalesce(purity, F.lit(self.settings.prior_purity)).alias("purity")
+            rows = either.select(*urls.columns, "shapes", reached.alias("node"))
+        return rows.select(*urls.columns, F.nullif("node.template", F.lit("")).alias("template"), "node.purity")
 
 
 def fit_template_tree(
@@ -83,93 +91,52 @@ def fit_template_tree(
 ) -> TemplateTree:
     """Learn from all rows, repeated ones each time. ``good`` is true, false, or null for a page without a label.
 
-    Null and malformed URLs belong to the empty host. Other columns are ignored, and an empty table gives a tree that
-    knows no host.
+    Null and malformed URLs belong to the empty host. Other columns are ignored. The tree does not know a host without
+    labels, nor any for an empty table.
     """
     labels = pages.select(*host_and_path(url), F.col(good).cast("boolean").alias("good"))
-    counts = [F.count("*"), F.count("good"), F.count_if("good")]
-    by_shape = labels.groupBy("host", segment_shapes("path", settings.max_depth).alias("rest"))
-    paths = snapshot(by_shape.agg(*(count.alias(name) for count, name in zip(counts, _COUNTS))))
-    root = _node(F.lit("/"), F.lit(settings.prior_purity))
-    roots = snapshot(_summed(paths.rows, "host").select("host", root.alias("node")))
-
-    levels, paths = [], snapshot(lookup_join(paths.rows, roots, ["host"], "inner", like=paths))
-    while paths.n_rows:
-        branches = _generalised(paths.rows, settings)
-        levels.append(_edges(branches.rows, settings))
-        deeper = lookup_join(branches.rows.where("size(rest) > 0").drop("node"), levels[-1], _BRANCH, "inner")
-        paths = snapshot(_summed(deeper.withColumnRenamed("child", "node"), "host", "node", "rest"))
-    return TemplateTree(roots, levels, settings)
-
-
-def _generalised(paths: DataFrame, settings: TemplateSettings) -> Snapshot:
-    """Take the next ``shape`` off the ``rest`` of each path, and replace it with a wildcard if it is rare."""
-    split = paths.withColumns(
-        {"parent": F.col("node.template"), "shape": F.col("rest")[0], "rest": F.slice("rest", 2, F.size("rest"))}
-    )
-    fixed = _summed(split, *_BRANCH).where(F.col("n_pages") >= settings.min_support)
-    marked = lookup_join(split, fixed.select(*_BRANCH, F.col("shape").alias("fixed")), _BRANCH)
-    general = marked.withColumn("shape", F.coalesce("fixed", wildcard("shape")))
-    return snapshot(_summed(general, *_BRANCH, "node", "rest"))
-
-
-def _edges(branches: DataFrame, settings: TemplateSettings) -> Snapshot:
-    """Merge similar siblings, and give each branch the ``child`` that it belongs to.
-
-    The folders under a parent, and likewise its files, are first sorted into those that are worse than the others,
-    better, or neither. A branch is merged with the others of its sort, unless it differs from them as well.
-    """
-    folders = branches.withColumn("sort", wildcard("shape"))
-    sides = snapshot(_with_side(folders, settings).withColumn("sort", F.concat("sort", "side")).drop("side")).rows
-    grouped = _with_side(sides, settings).selectExpr("*", "struct(sort, IF(side = '=', NULL, shape) AS own) AS group")
-    members = snapshot(_summed(grouped, *_BRANCH, "node", "group"))
-
-    groups = members.rows.groupBy(*_PARENT, "node", "group").agg(
-        F.min("shape").alias("first"), (F.count("*") - 1).alias("n_others"), *_sums()
-    )
-    merged = "concat('{', replace(first, '/'), '|+', n_others, '}', IF(endswith(first, '/'), '/', ''))"
-    # The dollar sign tells a folder's own page from the folder.
-    template = F.expr(f"concat(parent, CASE WHEN n_others > 0 THEN {merged} WHEN first = '' THEN '$' ELSE first END)")
-    others = [F.col("node")[name] - F.col(name) for name in ("n_good", "n_labelled")]
-    child = _node(template, _smoothed(*others, F.col("node.prior"), settings)).alias("child")
-    edges = lookup_join(members.rows, groups.select(*_PARENT, "group", child), [*_PARENT, "group"], like=members)
-    return snapshot(edges.select(*_BRANCH, "child"))
-
-
-def _with_side(branches: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Add ``side``: whether a branch is worse, better or equal where it departs most from the rest of its sort."""
-    below = F.expr("explode(transform(sequence(0, size(rest)), n -> slice(rest, 1, n)))")
-    places = _summed(branches.where("n_labelled > 0").withColumn("below", below), *_BRANCH, "sort", "below")
-    pool_key = [*_PARENT, "sort", "below"]
-    pools = _summed(places, *pool_key).select(*pool_key, F.struct("n_labelled", "n_good").alias("pool"))
-
-    good, n, pool = F.col("n_good"), F.col("n_labelled"), F.col("pool")
-    apart = _log_likelihood(good, n) + _log_likelihood(pool.n_good - good, pool.n_labelled - n)
-    evidence = 2 * (apart - _log_likelihood(pool.n_good, pool.n_labelled))
-    side = F.when(good / n < pool.n_good / pool.n_labelled, "-").otherwise("+")
-    strongest = F.max(F.struct(evidence.alias("evidence"), side.alias("side")))
-    # A G-test with one degree of freedom. The logarithm allows for the number of places that are tested.
-    needed = NormalDist().inv_cdf(settings.significance / 2) ** 2 + 2 * F.ln(F.count("*"))
-    tested = lookup_join(places, pools, pool_key, "inner").where(n < pool.n_labelled).groupBy(*_BRANCH)
-    differing = tested.agg(F.when(strongest.evidence > needed, strongest.side).alias("side")).dropna(subset="side")
-    return lookup_join(branches, differing, _BRANCH).fillna({"side": "="})
-
-
-def _log_likelihood(n_good: Column, n: Column) -> Column:
-    return sum(F.when(count > 0, count * F.ln(count / n)).otherwise(0.0) for count in (n_good, n - n_good))
-
-
-def _smoothed(n_good: Column, n_labelled: Column, prior: Column, settings: TemplateSettings) -> Column:
-    return F.coalesce(F.try_divide(n_good + settings.smoothing * prior, n_labelled + settings.smoothing), prior)
-
-
-def _node(template: Column, prior: Column) -> Column:
-    return F.struct(template.alias("template"), *_COUNTS, prior.cast("double").alias("prior"))
-
-
-def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*_sums())
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
+    by_shapes = labels.groupBy("host", segment_shapes("path", settings.max_depth).alias("shapes"))
+    counts = ["count(*) AS n_pages", "count(good) AS n_labelled", "count_if(good) AS n_good"]
+    paths = snapshot(_generalised(snapshot(by_shapes.agg(*map(F.expr, counts))).rows, settings.min_support))
+
+    hosts = paths.rows.groupBy("host").agg((settings.max_labels_per_host / F.sum("n_labelled")).alias("share"))
+    drawn = "share IS NULL OR shiftrightunsigned(xxhash64(host, shapes), 11) / pow(2, 53) < share * n_labelled"
+    sample = lookup_join(paths.rows, hosts.where("share < 1"), ["host"], like=paths).where(drawn)
+    by_host = sample.groupBy("host").agg(F.expr("collect_list(struct(shapes, n_labelled, n_good)) AS paths"))
+    edges = by_host.mapInArrow(partial(_trees, settings), ", ".join(map(" ".join, _EDGE_TYPES.items())))
+    return TemplateTree(spill(edges, height=F.max("depth") + 1), settings)
+
+
+def _generalised(paths: DataFrame, min_support: int) -> DataFrame:
+    """The labels by host and ``shapes``, after wildcards have replaced the rare ones."""
+    segments = paths.selectExpr("*", "posexplode(shapes) AS (depth, shape)")
+    fixed = segments.groupBy(*_SEGMENT).agg(F.sum("n_pages").alias("support")).where(F.col("support") >= min_support)
+    marked = lookup_join(segments.where("n_labelled > 0"), fixed, _SEGMENT)
+    general = F.struct("depth", F.when(F.isnull("support"), wildcard("shape")).otherwise(F.col("shape")).alias("shape"))
+    rejoined = marked.groupBy(*paths.columns).agg(F.sort_array(F.collect_list(general))["shape"].alias("general"))
+    by_path = rejoined.groupBy("host", F.col("general").alias("shapes"))
+    return by_path.agg(F.sum("n_labelled").alias("n_labelled"), F.sum("n_good").alias("n_good"))
+
+
+def _trees(settings: TemplateSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for host, paths in zip(batch["host"].to_pylist(), batch["paths"]):
+            root = Branch.pooled(Branch.of_path(**path) for path in paths.as_py())
+            above = Branch(root.n_labelled, root.n_good, {"/": root})
+            edges = [(host, *edge) for edge in _edges(above, "", 0, settings.prior_purity, settings)]
+            yield pa.record_batch(dict(zip(_EDGE_TYPES, zip(*edges))))
+
+
+def _edges(parent: Branch, template: str, depth: int, prior: float, settings: TemplateSettings) -> Iterator[tuple]:
+    """The edges below a template. What a child inherits leaves out its own labels, so that none counts twice."""
+    for shapes in parent.similar_children(settings.significance):
+        child, name = Branch.pooled(parent.children[shape] for shape in shapes), template + _group_name(shapes)
+        inherited = settings.smoothed(parent.n_good - child.n_good, parent.n_labelled - child.n_labelled, prior)
+        purity = settings.smoothed(child.n_good, child.n_labelled, inherited)
+        yield from ((template, shape, name, depth, child.n_labelled, child.n_good, purity) for shape in shapes)
+        yield from _edges(child, name, depth + 1, inherited, settings)
+
+
+def _group_name(shapes: list[str]) -> str:
+    first, slash, _ = (shapes[0] or "$").partition("/")
+    return (first if len(shapes) == 1 else f"{{{first}|+{len(shapes) - 1}}}") + slash

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.support.frames import carried
-from skyledger.llm.urls.parts import host_and_path, segment_shapes
+from skyledger.llm.urls.parts import host_and_path
 from skyledger.llm.urls.rules import best_rule, rules_by_host
 from skyledger.llm.urls.templates import TemplateTree
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import snapshot
 
 
 def judge_urls(pages: DataFrame, tree: TemplateTree, rules: DataFrame, *, url: str = "url") -> DataFrame:
@@ -19,14 +18,12 @@ def judge_urls(pages: DataFrame, tree: TemplateTree, rules: DataFrame, *, url: s
     A rule fits its host and all subdomains if the path starts with its own, and the longest one decides. Without a
     rule, the verdict is ``block`` if the template's purity is below the tree's minimum, and else ``allow``.
 
-    URLs of any length are read whole. A null URL or one without ``://`` has an empty host and path. Every row gives
-    one row, repeated ones too. Other columns pass through, unless a result has their name. An empty table stays empty.
+    URLs of any length are read whole, and bytes that are not UTF-8 become U+FFFD. A null URL or one without ``://`` has
+    an empty host and path. Every row gives one row, repeated ones too. Other columns pass through, unless a result has
+    their name. An empty table stays empty.
     """
     rows = pages.select(carried(pages, "host", "path", "rule", "verdict", "template", "purity"), *host_and_path(url))
-    rows = rows.withColumn("shapes", segment_shapes("path", tree.settings.max_depth))
-    shapes = snapshot(rows.select("host", "shapes").distinct())
-    host_rules = rules_by_host(shapes.rows.select("host").distinct(), rules)
-    known = lookup_join(lookup_join(rows, tree.walk(shapes.rows), ["host", "shapes"]), host_rules, ["host"], like=rows)
+    known = lookup_join(tree.walk(rows), rules_by_host(rows.select("host").distinct(), rules), ["host"], like=rows)
 
     by_purity = F.when(F.col("purity") < tree.settings.min_purity, "block").otherwise("allow")
     return known.withColumn("best", best_rule("rules", "path")).select(

@@ -4,6 +4,7 @@ import html
 import random
 import re
 import string
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from skyledger.llm import queries
 from skyledger.llm.urls.labels import label_pages
 from skyledger.llm.urls.parts import segment_shapes
 from skyledger.llm.urls.rules import parse_rules
-from skyledger.llm.urls.templates import fit_template_tree
+from skyledger.llm.urls.templates import TemplateSettings, fit_template_tree
 from skyledger.llm.urls.verdicts import judge_urls
 from skyledger.operators.projections import literal_rows
 from tests.llm import plain
@@ -106,30 +107,40 @@ def test_shapes_hide_numbers_identifiers_and_great_depths(spark):
 def tree(spark):
     chance = random.Random(0)
     pages = [(url, chance.random() < purity if chance.random() < 0.3 else None) for url, purity in crawl(chance, 200)]
-    return fit_template_tree(frame(spark, LABELLED, [*pages, ("http://unlucky.example/one", False)]))
+    pages += [("http://unlucky.example/one", False), *((f"http://big.example/{'x' * n}", True) for n in range(1, 40))]
+    return fit_template_tree(frame(spark, LABELLED, pages))
 
 
 def test_unseen_urls_are_judged_by_their_kind_unless_a_rule_fits(spark, tree):
     expected = {url: "allow" if purity > 0.5 else "block" for url, purity in crawl(random.Random(1), 30)}
     expected |= {"http://new.example/casino/x": "allow", "http://unlucky.example/one": "allow"}
     expected |= {"http://farm.example/a/b/c/d": "block", "http://farm.example/about-us/": "allow"}
+    expected |= {"http://big.example/unheard-of/casino/x": "allow"}
     found = judge_urls(literal_rows(spark, "url", expected), tree, rules_of(spark, ["allow farm.example/about-"]))
     assert dict(rows_of(found, "url", "verdict")) == expected
 
 
 def test_like_branches_merge_and_those_that_differ_further_down_do_not(tree):
-    found = {(row.host.removesuffix(".example"), row.template): row.n_pages for row in tree.templates().collect()}
-    assert {template: n for (host, template), n in found.items() if host == "big"} == {
-        "/": 1200,
-        "/*": 200,
-        "/search": 200,
-        "/{casino|+1}/": 400,
-        "/{casino|+1}/*": 400,
-        "/{news|+1}/": 400,
-        "/{news|+1}/{n}/": 400,
-        "/{news|+1}/{n}/*": 400,
+    found = {row.host.removesuffix(".example") + row.template for row in tree.templates().collect()}
+    assert {template.removeprefix("big") for template in found if template.startswith("big")} == {
+        "/",
+        "/*",
+        "/search",
+        "/{casino|+1}/",
+        "/{casino|+1}/*",
+        "/{news|+1}/",
+        "/{news|+1}/{n}/",
+        "/{news|+1}/{n}/*",
     }
-    assert found.keys() >= {("people", "/*/likes"), ("twin", "/en/b/{n}"), ("twin", "/fr/b/{n}"), ("farm", "/*/$")}
+    assert found >= {"people/*/likes", "twin/en/b/{n}", "twin/fr/b/{n}", "farm/*/$"}
+
+
+def test_a_host_with_very_many_labels_learns_from_a_sample_that_keeps_its_large_branches(spark):
+    names = ["".join(letters) for letters in product(string.ascii_lowercase, repeat=2)]
+    pages = [(f"http://hot/{name}/posts", True) for name in names * 5] + [("http://hot/spam/x", False)] * 100
+    tree = fit_template_tree(frame(spark, LABELLED, pages), TemplateSettings(max_labels_per_host=100))
+    assert 50 < tree.edges.n_rows < 150
+    assert rows_of(tree.templates().where("purity < 0.5"), "template") == [("/spam/",), ("/spam/x",)]
 
 
 def test_purity_is_smoothed_towards_the_rest_of_the_parent_so_that_no_label_counts_twice(large_cluster):
