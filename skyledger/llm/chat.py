@@ -3,50 +3,63 @@ r"""Chat transcripts as training windows within a token budget, made with SQL fu
 A turn is written ``<|start|>role<|body|>text<|end|>``. Where a role or text holds one of these control strings, or
 one of the ``<s>`` and ``[INST]`` family, a backslash is put after its first character: ``<\|end|>``, ``[\INST]``.
 Backslashes that already stand there gain one more, so the escape can be undone and other text is never changed.
+
+The windows are those of one greedy walk along each conversation. To spread a long one over tasks, the prefix sums of
+its tokens cut it into overlapping stretches. Each stretch works out where the walk would leave it for every turn at
+which it might enter, and these maps are composed by doubling. So the cuts never show in the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.support.expressions import let, running, running_max
-from skyledger.operators.windows import SplitWindow, last_known, row_number
+from skyledger.llm.support.frames import stored
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.snapshots import snapshot
+from skyledger.operators.windows import SplitWindow, last_known, row_number, running_sum
 
 START, BODY, END = "<|start|>", "<|body|>", "<|end|>"
 
 # The first character of a control string, escaped or not.
 _CONTROL = r"(<(?=\\*+(?:\|(?:start|body|end)\||/?s)>)|\[(?=\\*+/?INST\]))"
-# The three markers and the role.
-_TOKENS_AROUND_TEXT = 4
 _TURN = "struct<number: bigint, role: string, head: string, body: string, n_tokens: bigint>"
-
-
-def estimated_tokens(text: Column) -> Column:
-    """One token for every four bytes, as is usual for byte-level vocabularies."""
-    return F.ceil(F.octet_length(text) / 4)
+_OWN_TURNS = "sequence(n_history, n_history + n_own - 1)"
+_ORDER = ["unnumbered", "turn", "role", "opening", "text_hash"]
 
 
 @dataclass(frozen=True)
 class WindowBudget:
     """A window holds ``max_tokens``. Of these, the last ``history_turns`` before it may take ``history_tokens``.
 
-    Windows are chosen within stretches of ``max_turns`` turns, so a conversation of any length spreads over tasks.
+    ``windows_per_stretch`` bounds how much of a conversation meets in one row, and changes no window.
     """
 
     max_tokens: int = 1024
     history_turns: int = 2
     history_tokens: int = 512
-    max_turns: int = 256
+    windows_per_stretch: int = 64
+
+    def __post_init__(self):
+        if min(self.max_tokens, self.windows_per_stretch) < 1 or self.history_turns < 0:
+            raise ValueError("A window and a stretch must have room, and the history cannot be negative")
+
+    @property
+    def stretch_tokens(self) -> int:
+        """The length of a stretch. A turn beyond the budget counts as just beyond it, so every stretch holds one."""
+        return self.windows_per_stretch * (self.max_tokens + 1)
+
+
+def written_turn() -> Column:
+    """The ``role`` and ``text`` of a row as they stand in a window, for counting their tokens beforehand."""
+    return F.concat(_head(), escaped(_given("text")), F.lit(END))
 
 
 def format_conversations(
-    turns: DataFrame,
-    budget: WindowBudget = WindowBudget(),
-    count_tokens: Callable[[Column], Column] = estimated_tokens,
+    turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens: Column | None = None
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
@@ -55,13 +68,15 @@ def format_conversations(
     assistant texts, in code points with the end excluded, so each is a target exactly once. A turn that does not fit
     is never cut: it gets a window of its own that is ``over_budget``.
 
+    ``tokens`` gives the size of each ``written_turn``. Where it is absent or null, the bytes stand in. No byte-level
+    vocabulary needs more tokens than that, so the budget holds for all of them; stored counts fill the windows better.
+
     Null texts and roles are empty, null turn numbers come last, and a null ``conv_id`` is one conversation. Repeated
     rows are all turns; those of equal number follow in a fixed order, by role first. Other columns are ignored, and
     an empty table gives no windows.
     """
-    if not 0 <= budget.history_turns <= budget.max_turns:
-        raise ValueError("history_turns must lie between 0 and max_turns")
-    windows = _stretches(turns, budget, count_tokens).selectExpr("conv_id", f"inline({_chosen_windows(budget)})")
+    stretches = _entered_stretches(_sized_turns(turns, tokens, budget), budget)
+    windows = stretches.selectExpr("conv_id", f"inline({_chosen_windows(budget)})")
     ends = running(f"transform(turns, turn -> length(turn.head) + length(turn.body) + {len(END)})")
     span = f"struct(ends[i] - {len(END)} - length(turn.body) AS start, ends[i] - {len(END)} AS end)"
     targets = f"transform(turns, (turn, i) -> IF(i >= n_context_turns AND turn.role = 'assistant', {span}, NULL))"
@@ -103,60 +118,116 @@ def loss_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     return F.array_join(pieces, "")
 
 
-def _stretches(turns: DataFrame, budget: WindowBudget, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Bounded arrays of ``turns``, which open with ``n_history`` earlier ones, and the ``system`` turn before them."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    order = {
-        "unnumbered": F.isnull("turn"),
-        "turn": F.col("turn"),
-        "role": role,
-        "opening": F.left(text, F.lit(32)),
-        "text_hash": F.xxhash64(text),
-    }
-    rows = turns.select("conv_id", text.alias("text"), *(value.alias(name) for name, value in order.items()))
-    system_text = last_known(F.when(F.col("role") == "system", F.col("text")))
-    numbered = SplitWindow(rows, ["conv_id"], list(order)).apply(rows, number=row_number(), system_text=system_text)
-
-    def written(role: Column, text: Column) -> Column:
-        head = F.concat(F.lit(START), escaped(role), F.lit(BODY))
-        return F.struct(F.col("number") - 1, role, head, escaped(text), count_tokens(text) + _TOKENS_AROUND_TEXT)
-
-    own, last = (f"(number - 1 + {ahead}) div {budget.max_turns}" for ahead in (0, budget.history_turns))
-    opens = F.expr(f"number > 1 AND (number - 1) % {budget.max_turns} = 0 AND system_text IS NOT NULL")
-    placed = numbered.select(
+def _given(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def _head() -> Column:
+    return F.concat(F.lit(START), escaped(_given("role")), F.lit(BODY))
+
+
+def _sized_turns(turns: DataFrame, tokens: Column | None, budget: WindowBudget) -> DataFrame:
+    text, n_bytes = _given("text"), F.octet_length(written_turn())
+    order = [F.isnull("turn"), F.col("turn"), _given("role"), F.left(text, F.lit(32)), F.xxhash64(text)]
+    rows = turns.select(
+        "conv_id",
+        *(value.alias(name) for value, name in zip(order, _ORDER)),
+        _head().alias("head"),
+        escaped(text).alias("body"),
+        F.greatest(n_bytes if tokens is None else F.coalesce(tokens, n_bytes), F.lit(1)).cast("long").alias("n_tokens"),
+    )
+    return rows.withColumn("size", F.least("n_tokens", F.lit(budget.max_tokens + 1)))
+
+
+def _entered_stretches(rows: DataFrame, budget: WindowBudget) -> DataFrame:
+    """The stretches, each with its ``entry``: how many of its turns the last window of the one before it holds."""
+    # Within a struct, null joins with null.
+    key = {"conversation": F.struct("conv_id")}
+    in_order = SplitWindow(rows, ["conv_id"], _ORDER)
+    totals = rows.withColumns(key).groupBy(*key).agg(F.sum("size").alias("total"))
+    long = snapshot(totals.where(F.col("total") > budget.stretch_tokens), longest=F.max("total"))
+    stretches = _stretches(rows, in_order, budget)
+    if not long.n_rows:
+        return stretches.withColumn("entry", F.lit(0))
+
+    of_long = _stretches(lookup_join(rows.withColumns(key), long, list(key), "left_semi"), in_order, budget)
+    maps = stored(of_long.withColumns(key).selectExpr(*key, "stretch", f"{_exits(budget)} AS exits"))
+    for level in range((long.metrics["longest"] // budget.stretch_tokens - 1).bit_length()):
+        earlier = maps.selectExpr(*key, f"stretch + {1 << level} AS stretch", "exits AS entries")
+        composed = "coalesce(transform(entries, entry -> get(exits, entry)), exits) AS exits"
+        maps = stored(maps.join(earlier, [*key, "stretch"], "left").selectExpr(*key, "stretch", composed))
+    entries = maps.selectExpr(*key, "stretch + 1 AS stretch", "exits[0] AS entry")
+    return lookup_join(stretches.withColumns(key), entries, [*key, "stretch"], like=entries).fillna({"entry": 0})
+
+
+def _stretches(rows: DataFrame, in_order: SplitWindow, budget: WindowBudget) -> DataFrame:
+    """Bounded arrays of ``turns``: ``n_history`` earlier ones, ``n_own``, and later ones that a window may reach.
+
+    The first ``n_shared`` of its own turns are in reach of the stretch before. ``system`` is in force at the first.
+    """
+    length, reach = budget.stretch_tokens, budget.max_tokens
+    contents = ["role", "head", "body", "n_tokens"]
+    system = F.when(F.col("role") == "system", F.struct(F.lit(-1), *contents).cast(_TURN))
+    numbered = in_order.apply(rows, number=row_number(), end=running_sum(F.col("size")), system=last_known(system))
+
+    own, offset = f"(end - size) div {length}", f"(end - size) % {length}"
+    is_shared, is_history = f"{offset} <= {reach}", f"{offset} >= {length - reach}"
+    placed = numbered.selectExpr(
         "conv_id",
-        written(F.col("role"), F.col("text")).cast(_TURN).alias("turn"),
-        F.when(opens, written(F.lit("system"), F.col("system_text")).cast(_TURN)).alias("system"),
-        F.expr(f"{own} AS own"),
-        F.expr(f"explode(sequence({own}, {last})) AS stretch"),
+        f"CAST(struct(number - 1, {', '.join(contents)}) AS {_TURN}) AS turn",
+        f"IF({is_shared} AND {own} > 0, system, NULL) AS system",
+        f"{own} AS own",
+        f"{is_shared} AS is_shared",
+        f"explode(sequence(greatest({own} - INT({is_shared}), 0), {own} + INT({is_history}))) AS stretch",
     )
     stretches = placed.groupBy("conv_id", "stretch").agg(
         F.expr("sort_array(collect_list(turn)) AS turns"),
         F.expr("INT(count_if(stretch > own)) AS n_history"),
-        F.expr("max(IF(stretch = own, system, NULL)) AS system"),
+        F.expr("INT(count_if(stretch = own)) AS n_own"),
+        F.expr("INT(count_if(stretch = own AND is_shared)) AS n_shared"),
+        F.expr("min_by(system, IF(stretch = own, turn.number, NULL)) AS system"),
     )
-    return stretches.where("n_history < size(turns)")
+    return stretches.where("n_own > 0")
 
 
-def _chosen_windows(budget: WindowBudget) -> str:
-    """Walk through a stretch and open a window at each turn ``first`` that the one before does not hold."""
+def _window(budget: WindowBudget) -> str:
+    """The window whose new turns begin at ``first``. Where they end is found by a binary search of the prefix sums."""
     reach = f"least(first, greatest(first - {budget.history_turns}, systems[first] + 1))"
     history_fits = f"sums[first] - sums[i] <= {budget.history_tokens} AND sums[first + 1] - sums[i] <= room"
-    window = let(
+    further = "known + shiftleft(1, bit)"
+    step = f"(known, bit) -> IF(get(sums, {further}) - sums[since] <= room, {further}, known)"
+    return let(
         "struct(retained AS retained, since AS since, first AS first, until AS until)",
         retained="IF(systems[first] = first, NULL, coalesce(get(turns, systems[first]), system))",
         room=f"{budget.max_tokens} - zeroifnull(retained.n_tokens)",
         since=f"least(first, array_min(filter(sequence({reach}, first), i -> {history_fits})))",
-        until="greatest(first + 1, size(filter(sums, total -> total - sums[since] <= room)) - 1)",
+        until=f"aggregate(sequence(INT(log2(size(turns))), 0, -1), first + 1, {step})",
     )
+
+
+def _exits(budget: WindowBudget) -> str:
+    """For each entry into a stretch, the entry into the next one. The jumps from window to window are doubled."""
+    jumps = f"transform({_OWN_TURNS}, first -> {_window(budget)}.until - n_history)"
+    doubled = "(jumps, n) -> transform(jumps, at -> IF(at < n_own, jumps[at], at))"
+    leaving = f"aggregate(sequence(0, INT(log2(n_own))), {jumps}, {doubled})"
+    return _with_prefix_sums(f"transform(slice({leaving}, 1, n_shared), at -> at - n_own)")
+
+
+def _chosen_windows(budget: WindowBudget) -> str:
+    """Walk through a stretch and open a window at each turn ``first`` that the one before does not hold."""
     none = f"CAST(array() AS array<struct<retained: {_TURN}, since: int, first: int, until: int>>)"
-    step = f"(chosen, first) -> IF(first < try_element_at(chosen, -1).until, chosen, concat(chosen, array({window})))"
+    is_held = "first < coalesce(try_element_at(chosen, -1).until, n_history + entry)"
+    step = f"(chosen, first) -> IF({is_held}, chosen, concat(chosen, array({_window(budget)})))"
     contents = """struct(
         concat(array_compact(array(w.retained)), slice(turns, w.since + 1, w.until - w.since)) AS turns,
         INT(w.retained IS NOT NULL) + w.first - w.since AS n_context_turns,
         zeroifnull(w.retained.n_tokens) + sums[w.until] - sums[w.since] AS n_tokens)"""
+    return _with_prefix_sums(f"transform(aggregate({_OWN_TURNS}, {none}, {step}), w -> {contents})")
+
+
+def _with_prefix_sums(body: str) -> str:
     return let(
-        f"transform(aggregate(sequence(n_history, size(turns) - 1), {none}, {step}), w -> {contents})",
+        body,
         sums=running("concat(array(0L), turns.n_tokens)"),
         systems=running_max("transform(turns, (turn, i) -> IF(turn.role = 'system', i, -1))"),
     )

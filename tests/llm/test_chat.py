@@ -6,8 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import chat, queries
+from skyledger.llm import bpe, chat, queries
 from skyledger.llm.chat import WindowBudget, format_conversations
+from skyledger.llm.support.frames import stored
 from tests.llm import plain
 from tests.support import assert_same_rows, frame, plan_of
 
@@ -39,7 +40,7 @@ def greedy_windows(turns, budget):
         while history and size(history) > min(budget.history_tokens, room - size([turns[first]])):
             history = history[1:]
         end = first + 1
-        while end < len(turns) and end % budget.max_turns and size(history + turns[first : end + 1]) <= room:
+        while end < len(turns) and size(history + turns[first : end + 1]) <= room:
             end += 1
         yield system + history, turns[first:end]
         first = end
@@ -52,16 +53,17 @@ def test_the_sample_reads_back_whole_without_python_workers(spark, sample_dir):
     assert not any(word in plan_of(found) for word in ("Python", "Arrow", "Pandas"))
 
 
-@pytest.mark.parametrize("session, history_turns", [("spark", 3), ("large_cluster", 0)])
-def test_windows_are_those_of_a_greedy_walk_also_in_one_huge_conversation(request, session, history_turns):
-    chance, budget = random.Random(0), WindowBudget(100, history_turns, history_tokens=40, max_turns=16)
+@pytest.mark.parametrize("session, history_turns, per_stretch", [("spark", 3, 1), ("large_cluster", 0, 40)])
+def test_windows_are_those_of_a_greedy_walk_also_in_a_huge_conversation(request, session, history_turns, per_stretch):
+    chance = random.Random(0)
+    budget = WindowBudget(100, history_turns, history_tokens=40, windows_per_stretch=per_stretch)
     roles, talks = ["user"] * 12 + ["assistant"] * 12 + ["tool", "system"], {}
     for conv_id, n_turns in enumerate([1, 2, 15, 16, 17, 32, 1500]):
         talks[conv_id] = [(chance.choice(roles), f"{at}é" * chance.choice([0, 1, 3, 5, 60])) for at in range(n_turns)]
     rows = [(conv_id, 7 * at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)]
     chance.shuffle(rows)
 
-    windows = format_conversations(frame(request.getfixturevalue(session), SCHEMA, rows), budget, F.length)
+    windows = format_conversations(frame(request.getfixturevalue(session), SCHEMA, rows), budget, F.length("text") + 4)
     found = sorted(windows.withColumn("turns", chat.parsed_turns("text")).collect())
     expected = [window for turns in talks.values() for window in greedy_windows(turns, budget)]
     for row, (context, new) in zip(found, expected, strict=True):
@@ -72,6 +74,26 @@ def test_windows_are_those_of_a_greedy_walk_also_in_one_huge_conversation(reques
         assert row.over_budget == (row.n_tokens > 100) <= (row.n_turns == 1)
 
 
+def test_only_the_budget_ends_a_window(spark):
+    turns = frame(spark, SCHEMA, [(1, at, "user", "a") for at in range(3000)])
+    windows = format_conversations(turns, WindowBudget(8192, windows_per_stretch=1), F.lit(5))
+    assert sorted(windows.select("first_turn", "n_turns").collect()) == [(0, 1638), (1638, 1362)]
+
+
+def test_no_unmarked_window_exceeds_the_budget_in_real_tokens_and_stored_counts_need_fewer(spark, sample_dir):
+    def real_tokens(text):
+        return F.size(bpe.encode(text, vocabulary))
+
+    vocabulary, n_windows = queries.multilingual_vocabulary(), []
+    turns = queries.read_table(spark, sample_dir, "conversations")
+    counted = stored(turns.withColumn("counted", real_tokens(chat.written_turn())))
+    for tokens in (None, F.col("counted")):
+        windows = format_conversations(counted, tokens=tokens).select("over_budget", real_tokens("text")).collect()
+        assert all(over_budget or n_tokens <= 1024 for over_budget, n_tokens in windows)
+        n_windows.append(len(windows))
+    assert n_windows[1] < n_windows[0]
+
+
 def test_nulls_ties_repeats_control_strings_and_a_very_long_turn_read_back(spark):
     rows = [
         (None, 0, "assistant", "no id"),
