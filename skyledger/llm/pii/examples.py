@@ -27,6 +27,9 @@ _AMOUNTS = ["{} bytes", "a total of {}", "{} units", "about {} people", "{} doll
 _ASSIGNED = [
     "password={}", "Password: {}", 'token = "{}"', "api_key='{}'", '"secret": "{}"', "DB_PASSWD={}", "pwd = {}"
 ]
+_PASSWORD_IS = ["my password is {}", "the password was {}", "Das Passwort ist {}", "our passphrases are {}"]
+_PASSWORD_SET = ["password: {}", "Password: {}", "passwd={}", '"password": "{}"', "Mot de passe : {}", "Passwords: {}"]
+_PASSWORDS = ["~~~~~~#~~~~~~#", "~" * 19, "~" * 14, "^~~~~~##!", "~~~~~~#", "~~~#", "######", "*********#", "^~~~^~~~~"]
 _SETTINGS = ["name={}", "Subject: {}", 'mode = "{}"', "color: {}", '"title": "{}"', "Example: {}", "lang='{}'"]
 _DATES = ["19##-0%-1#", "1#/0%/19##", "%.%.19##", "20##-1#-2#", "May 1#, 19##", "% October 19##", "2#. Juli 19##"]
 _KEY_FILES = [
@@ -50,6 +53,8 @@ _CASES = [
     ("phone", ["(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "+44 ## #### ####"], _ANYWHERE),
     ("phone", ["0% ## ## ## ##", "0%# #### ####", "+%# ### ### ###", "+1-%##-%##-####"], [*_ANYWHERE, "{} 1234567"]),
     ("phone", ["%#########", "%## ### ###", "0%## #######", "(%##) %##-####"], ["call {}", "Tel: {}", "phone no. {}"]),
+    ("phone", ["%#########", "0#########"], ["order 12: call {}", "my phones are {}", "Telefon {}", "fax\n- {}"]),
+    (None, ["%#########", "%########"], ["call us about order {}", "SSN form, ticket {}", "Call us. It is {}"]),
     (None, ["%#########", "########", "1###########", "%# ### ###", "%##.###.###"], _ANYWHERE + _AMOUNTS),
     (None, ["%#########", "####-####-###", "##-####-####", "%########", "0########"], _OF_THINGS),
     ("national_id", ["%##-%#-%###"], _ANYWHERE),
@@ -83,8 +88,13 @@ _CASES = [
     (None, ["~~~~~~_~~~~~~~_~~~~~~~~", "~~~~~~~-~~~~~-20##-~~~~~~", "$$$$$$$$-$$$$-4$$$-$$$$-$$$$$$$$$$$$"], _ANYWHERE),
     (None, ["~~~~~~~", "^~~~~~~~~~", "~~~~~~.~~~", "#.##.##", "^^^^^_^^^^^^^^_^^^^^^^", "~~~~~#"], _SETTINGS),
     (None, ["//~~~~~~.org/~~~~~", "//www.~~~~~.com/~~~/####"], ["https:{}", "the key is at http:{}"]),
-    (None, ["required", "optional", "string", "<hidden>"], _ASSIGNED),
+    (None, ["required", "optional", "string", "<hidden>", "[removed]", "changed", "None"], _ASSIGNED + _PASSWORD_SET),
+    ("secret", _PASSWORDS, [*_PASSWORD_IS, "the password is {}, thanks", "password was {} and then"]),
+    ("secret", _PASSWORDS, [*_PASSWORD_SET, "password: {} and more", "pwd={}, please", "password: {} or other"]),
+    ("secret", ["~~~~~~", "~~~~~~~~", "^~~~~~~~~", "~" * 12], _PASSWORD_SET),
+    (None, ["~~~~", "~~~~~~", "~~~~~~~.", "~~~~~~~~~", "incorrect.", "automatically", "case-sensitive"], _PASSWORD_IS),
 ]
+_LIST_GAPS = [", ", ", ", " and ", " or ", "; ", " / ", "\n- ", " und ", " (home), "]
 _FILLER = "the of and to in we she they was has from later please yesterday le la des und der die el los que".split()
 
 
@@ -97,16 +107,24 @@ def labelled_sentences(spark: SparkSession, per_case: int = 90, seed: int = 0) -
 
 
 def _sentence(chance: random.Random, kind: str | None, shapes: list[str], phrases: list[str]) -> dict:
-    shape = chance.choice(shapes)
+    """One value in its phrase, or now and then a list of them. Of the secrets, only passwords come in lists."""
+    gaps = _LIST_GAPS if kind != "secret" else _LIST_GAPS[:4] if shapes is _PASSWORDS else []
+    n_more = chance.choice([0, 0, 0, 0, 1, 3]) if gaps else 0
+    opening, closing = chance.choice(phrases).split("{}")
+    text, spans = " ".join([*chance.choices(_FILLER, k=chance.randrange(8)), opening]), []
+    for gap in ["", *chance.choices(gaps, k=n_more)]:
+        value = _value(chance, kind, chance.choice(shapes))
+        text += gap + value
+        spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
+    closing = " ".join([closing, *chance.choices(_FILLER, k=chance.randrange(4))])
+    return {"text": text + closing, "spans": spans if kind else []}
+
+
+def _value(chance: random.Random, kind: str | None, shape: str) -> str:
     while True:
         value = "".join(chance.choice(_ALPHABETS.get(sign, sign)) for sign in shape)
         if _has_checksum(kind, value):
-            break
-    opening, closing = chance.choice(phrases).split("{}")
-    opening = " ".join([*chance.choices(_FILLER, k=chance.randrange(8)), opening])
-    closing = " ".join([closing, *chance.choices(_FILLER, k=chance.randrange(4))])
-    spans = [{"kind": kind, "start": len(opening), "end": len(opening) + len(value)}] if kind else []
-    return {"text": opening + value + closing, "spans": spans}
+            return value
 
 
 def _has_checksum(kind: str | None, value: str) -> bool:

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from skyledger.llm.support.expressions import let, running
+from skyledger.llm.support.expressions import let, running, running_max
+
+_BYTES_BEFORE, _BYTES_AFTER = 48, 12
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,14 @@ STRICT = (
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 
+# How a password is announced, in English, French, German and Spanish.
+_BEFORE_PASSWORD = (
+    r"(?:pass(?:word|wd|phrase|code|wort)|pwd|mot de passe|contraseña)s?"
+    r"(?:[\x22\x27]? ?[=:] ?| (?:is|was|are|est|ist|es):? )[\x22\x27]?"
+)
+# What stands between two values of one list: signs, bullets, a conjunction, a short remark in brackets.
+_LIST_GAP = r"^(?: ?\(\p{L}{1,12}\))?[\s,;/|&*•-]{0,12}+(?:(?i:and|or|et|ou|und|oder|y|o)\s{1,4}+)?$"
+
 # Formats that often are something else. The model decides.
 LOOSE = (
     Generator(
@@ -50,6 +60,11 @@ LOOSE = (
     Generator("address", r"\d(?<!\w\d)\d{0,4} (?:[A-Z][a-z]++ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way)\b"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z-]*+[0-9_]|AKIA)[\w-]++", "[0-9_]|AKIA"),
     Generator("secret", r"(?<=[=:] ?[\x22\x27]?)[^\s\x22\x27,;&]{6,}+", "[=:]"),
+    Generator(
+        "secret",
+        rf"(?<=[ =:\x22\x27])(?<=(?i:{_BEFORE_PASSWORD})|\G(?:, |,? and |,? or ))[^\s\x22\x27,;&]{{4,}}+",
+        "ass[wpce]|ASS[WPC]|wd|WD|seña",
+    ),
     Generator("secret", r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", "@"),
     Generator("secret", r"-----BEGIN ([A-Z ]{0,12}PRIVATE KEY-----)[\s\w+/=\\]++-----END \1", "PRIVATE KEY"),
 )
@@ -70,6 +85,11 @@ _CUES = {
 }
 # Words that announce a number or code of a thing rather than of a person.
 _OTHER_CUES = "order|invoice|isbn|serial|part|version|build|commit|sha|md5|checksum|ticket|tracking|total|published"
+# What is said about a password, or stands in for one.
+_REMARKS = (
+    "[a-z]+(?:ed|ing|ly|able)|optional|mandatory|string|hidden|none|null|true|false|empty|blank|unknown|invalid"
+    "|incorrect|wrong|reset|forgot|enter|your|must|minimum|password|(?:case-)?(?:in)?sensitive|confidential"
+)
 # How key files and the access keys of well-known services begin.
 _KEY_PREFIXES = "-----BEGIN|AKIA|AIza|gh[pos]_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|hf_|eyJ"
 
@@ -91,7 +111,7 @@ WELL_FORMED = let(
     digits=_DIGITS,
 )
 
-_CUE_CASES = " ".join(rf"WHEN '{kind}' THEN words RLIKE r'(?<!\p{{L}})(?:{cues})'" for kind, cues in _CUES.items())
+_CUE_CASES = " ".join(rf"WHEN '{kind}' THEN near RLIKE r'(?<!\p{{L}})(?:{cues})'" for kind, cues in _CUES.items())
 _FEATURES = (
     *(f"c.kind = '{kind}'" for kind in KINDS),
     WELL_FORMED,
@@ -108,7 +128,10 @@ _FEATURES = (
     f"c.value RLIKE '^(?:{_KEY_PREFIXES})'",
     f"CASE c.kind {_CUE_CASES} END",
     rf"words RLIKE r'(?:{_CUES['secret']})\W{{1,5}}$'",
-    rf"words RLIKE r'(?<!\p{{L}})(?:{_OTHER_CUES})(?!\p{{L}})'",
+    f"words RLIKE r'{_BEFORE_PASSWORD}$'",
+    rf"lower(c.value) RLIKE r'^\W*+(?:(?:{_REMARKS})\W*+)?$'",
+    "c.is_listed",
+    "near <> words",
     r"words RLIKE r'[=:] ?[\x22\x27]?$'",
     r"words RLIKE r'\d[ .,-]$'",
     "endswith(words, '://') AND startswith(c.after, '@')",
@@ -116,15 +139,20 @@ _FEATURES = (
     r"c.after RLIKE r'^ ?(?:%|(?:km|kg|bytes|units|people|dollars|euros)\b)'",
 )
 
-# The format and context features of a candidate ``c``, as an array of numbers.
-FEATURES = let(f"array({', '.join(f'DOUBLE({feature})' for feature in _FEATURES)})", words="lower(c.before)")
+# The format and context features of a candidate ``c``, as an array of numbers. A cue holds until its sentence ends or
+# a thing is named.
+FEATURES = let(
+    f"array({', '.join(f'DOUBLE({feature})' for feature in _FEATURES)})",
+    words=r"lower(regexp_replace(c.before, r'(?s)^.*(?<!Tel)[.!?]\s+(?=\p{Lu})', ''))",
+    near=rf"regexp_replace(words, r'(?s)^.*(?<!\p{{L}})(?:{_OTHER_CUES})s?(?!\p{{L}})', '')",
+)
 
 
 def candidates(generators: Sequence[Generator]) -> str:
     """All proposals, which may overlap: ``start`` and ``end`` in code points, ``byte_end``, the value and its context.
 
     Offsets are prefix sums over the matches and the gaps between them, since looking up a position in a text takes
-    as long as the text before it.
+    as long as the text before it. Every value of a list, however long, has the context of the first.
     """
     clues = list(dict.fromkeys(generator.clue for generator in generators))
 
@@ -137,11 +165,22 @@ def candidates(generators: Sequence[Generator]) -> str:
     def ends(measure: str) -> str:
         return running(f"transform(found.matches, (value, i) -> {measure}(found.gaps[i]) + {measure}(value))")
 
-    proposal = """struct(
+    def around(first_byte: str, n_bytes: str) -> str:
+        return f"make_valid_utf8(STRING(substr(bytes, {first_byte} + 1, {n_bytes})))"
+
+    before = let(
+        around(f"greatest(lead - {_BYTES_BEFORE}, 0)", f"least(lead, {_BYTES_BEFORE})"),
+        lead="byte_ends[heads[i]] - octet_length(found.matches[heads[i]])",
+    )
+    proposal = f"""struct(
         ends[i] - length(value) AS start, ends[i] AS end, byte_ends[i] AS byte_end, found.kind AS kind, value AS value,
-        right(found.gaps[i], 32) AS before, left(found.gaps[i + 1], 12) AS after)"""
+        heads[i] < i AS is_listed, {before} AS before, {around("byte_ends[i]", str(_BYTES_AFTER))} AS after)"""
     located = let(
-        f"transform(found.matches, (value, i) -> {proposal})", ends=ends("length"), byte_ends=ends("octet_length")
+        f"transform(found.matches, (value, i) -> {proposal})",
+        bytes="BINARY(text)",
+        ends=ends("length"),
+        byte_ends=ends("octet_length"),
+        heads=running_max(f"transform(found.matches, (value, i) -> IF(found.gaps[i] RLIKE r'{_LIST_GAP}', 0, i))"),
     )
     return let(
         f"flatten(transform(array_compact(array({', '.join(map(search, generators))})), found -> {located}))",
