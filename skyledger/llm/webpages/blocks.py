@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -31,24 +32,37 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# The tags, and the words in classes, ids and roles, that suggest what a part of a page is for.
+# The tags, and the words in classes, ids and roles, that suggest what a part of a page is for. After the English ones
+# come the French, German and Spanish.
 _HINT_WORDS = {
-    "content": "article main content post entry story text prose",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar toc skip",
-    "header": "header masthead topbar hdr",
-    "footer": "footer foot ftr contentinfo copyright legal colophon",
-    "sidebar": "aside sidebar side rail widget widgets complementary related recommended popular trending teaser",
-    "comment": "comment comments reply replies respond responses discussion disqus feedback",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner",
-    "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer paywall",
-    "form": "form search login signup subscribe newsletter",
-    "extra": "share sharing social tags byline meta",
+    "content": "article main content post entry story text prose contenu artikel inhalt beitrag articulo contenido",
+    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toolbar toc skip"
+    " ariane menue navi navegacion",
+    "header": "header masthead topbar hdr entete kopf kopfzeile cabecera encabezado",
+    "footer": "footer foot ftr contentinfo copyright legal colophon pied fuss fusszeile impressum pie",
+    "sidebar": "aside sidebar side rail widget widgets complementary related recommended popular trending teaser"
+    " laterale encart seitenleiste randspalte lateral relacionados",
+    "comment": "comment comments reply replies respond responses discussion disqus feedback"
+    " commentaire commentaires kommentar kommentare comentario comentarios",
+    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner adsense"
+    " adsbygoogle dfp outbrain taboola pub publicite annonce annonces werbung anzeige anzeigen reklame publicidad"
+    " anuncio anuncios patrocinado",
+    "notice": "cookie cookies consent gdpr notice alert dialog modal popup overlay disclaimer paywall"
+    " bandeau hinweis aviso",
+    "form": "form search login signup subscribe newsletter formulaire recherche formular suche formulario buscador",
+    "extra": "share sharing social tags byline meta partage partager teilen compartir",
 }
+# Those of them that can just as well be what a section of an article is about.
+_TOPICS = frozenset(
+    "navigation copyright legal side rail related recommended popular responses discussion feedback advertising"
+    " promotion cookies consent search form social sharing tags pie pub publicite recherche werbung publicidad".split()
+)
+_ARTICLE_WORDS = frozenset(_HINT_WORDS["content"].split()) - {"main", "content"}
 _HINTS = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 # What names often glue to such a word, as in "sitefooter" and "commentlist".
 _AFFIXES = re.compile(
-    "^(?:site|page|top|bottom|left|right|main|sub|user|reader)"
-    "|(?:area|bar|block|body|box|container|links|list|panel|section|slot|unit|wrap|wrapper)$"
+    "^(?:site|page|top|bottom|left|right|main|sub|user|reader|haupt|leser)"
+    "|(?:area|bar|block|body|box|container|links|list|panel|section|slot|unit|wrap|wrapper|bereich|liste)$"
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Generated names, and those that tell what a part is about or has rather than what it is.
@@ -62,12 +76,14 @@ class Element:
     """An element and its block-level ``parent``, with the ``hints`` below that.
 
     ``tags`` are the block tags of itself and all its ancestors, and ``path`` is a checksum of their names.
+    ``names`` are the words in the class and id of the nearest of these that has any.
     """
 
     tag: str
     parent: Element | None
     path: int
     tags: frozenset[str]
+    names: frozenset[str]
     hints: frozenset[str]
     unread: bool
 
@@ -99,7 +115,7 @@ def leaf_blocks(html: str) -> list[Block]:
 class _BlockReader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [Element("html", None, 0, frozenset(), frozenset(), False)]
+        self._open = [Element("html", None, 0, frozenset(), frozenset(), frozenset(), False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, Element, bool]] = []
         self._in_link = False
@@ -120,11 +136,12 @@ class _BlockReader:
         outer = self._open[-1]
         unread = outer.unread or tag in _UNREAD_TAGS or "hidden" in given or _INVISIBLE.search(given.get("style", ""))
         tags = outer.tags | {tag} if tag in _BLOCK_TAGS else outer.tags
-        hints = _hints(tag, given) if outer.tag in _BLOCK_TAGS else _hints(tag, given) | outer.hints
+        names = _name_words(tag, given)
+        hints = _hints(tag, names, outer) | (frozenset() if outer.tag in _BLOCK_TAGS else outer.hints)
         parent = self._container()
         # A paragraph's own class only styles it.
         path = zlib.crc32(f"{tag}.{'' if tag == 'p' else given.get('class')}".encode(), parent.path)
-        self._open.append(Element(tag, parent, path, tags, hints, bool(unread)))
+        self._open.append(Element(tag, parent, path, tags, names or outer.names, hints, bool(unread)))
         self._n_open[tag] += 1
 
     def end_element(self, tag: str) -> None:
@@ -160,13 +177,25 @@ class _BlockReader:
             self._in_link &= ended != "a"
 
 
-def _hints(tag: str, attributes: dict[str, str]) -> frozenset[str]:
-    if tag in _PAGE_TAGS:
+def _name_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words that say what an element is. The ids of headings and of most sections only give their topic."""
+    if not attributes or tag in _PAGE_TAGS:
         return frozenset()
-    words = [tag]
-    # A heading's id only repeats its words.
-    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop", "aria-label")
-    if names := " ".join(attributes[name] for name in naming if name in attributes):
-        parts = [part.lower() for part in _NAME_PARTS.findall(_IDLE_NAME.sub("", names))]
-        words += [part if part in _HINTS else _AFFIXES.sub("", part) for part in parts]
-    return frozenset(_HINTS[word] for word in words if word in _HINTS)
+    kinds, labels = _words(attributes, "class", "role", "itemprop"), _words(attributes, "id", "aria-label")
+    is_topic = tag == "section" and (labels <= _TOPICS or 2 * len(labels & _HINTS.keys() - _TOPICS) < len(labels))
+    return kinds if tag in HEADINGS or is_topic else kinds | labels
+
+
+def _words(attributes: dict[str, str], *naming: str) -> frozenset[str]:
+    written = " ".join(attributes[name] for name in naming if name in attributes)
+    unaccented = unicodedata.normalize("NFKD", written).encode("ascii", "ignore").decode()
+    parts = (part.lower() for part in _NAME_PARTS.findall(_IDLE_NAME.sub("", unaccented)))
+    return frozenset(filter(None, (part if part in _HINTS else _AFFIXES.sub("", part) for part in parts)))
+
+
+def _hints(tag: str, names: frozenset[str], outer: Element) -> frozenset[str]:
+    hints = frozenset(_HINTS[word] for word in (tag, *names) if word in _HINTS)
+    # The header of an article or a section holds its title and lead, not those of the site.
+    if "header" in hints and ({"article", "main", "section"} & outer.tags or _ARTICLE_WORDS & (names | outer.names)):
+        return hints - {"header"}
+    return hints

@@ -21,7 +21,7 @@ class ChainModel:
     transitions: list[list[float]]
 
     def decode(self, chain: Chain) -> list[bool]:
-        """The most probable labels, by the Viterbi algorithm."""
+        """The most probable labels, by the Viterbi algorithm. Ties fall to false, from the last item backwards."""
         (stay_out, enter), (leave, stay_in) = self.transitions
         outside, inside, came_from_inside = 0.0, 0.0, []
         for number, features in enumerate(chain):

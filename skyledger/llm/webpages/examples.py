@@ -15,9 +15,9 @@ _PARTS = {
     "menu": ("nav", ["menu", "navbar", "breadcrumbs", "pagination"]),
     "header": ("header", ["header", "masthead", "site-header"]),
     "footer": ("footer", ["footer", "site-footer", "legal"]),
-    "sidebar": ("aside", ["sidebar", "related-posts", "widget"]),
-    "comments": ("section", ["comments", "discussion", "comment-list"]),
-    "advert": ("div", ["ad", "advert", "sponsored", "promo"]),
+    "sidebar": ("aside", ["sidebar", "related-posts", "widget", "seitenleiste"]),
+    "comments": ("section", ["comments", "discussion", "comment-list", "commentaires"]),
+    "advert": ("div", ["ad", "advert", "sponsored", "promo", "publicidad"]),
     "notice": ("div", ["cookie-notice", "alert", "consent"]),
     "form": ("form", ["newsletter", "search", "subscribe"]),
     "extra": ("div", ["share", "tags", "post-meta"]),
@@ -46,7 +46,7 @@ class _Page:
             self._flat: 9,
             self._without_article: 4,
             self._article: 3,
-            self._fragment: 4,
+            self._fragment: 6,
         }
         (layout,) = self._chance.choices(list(layouts), list(layouts.values()))
         return f"<html><head><title>{self._words(5)}</title></head><body>{layout()}</body></html>"
@@ -90,8 +90,10 @@ class _Page:
         wrapped = ["<div>{}</div>", "<div><p>{}</p></div>"]
         paragraph = self._chance.choice([*["<p>{}</p>"] * 5, "<p>{}", *wrapped])
         title = self._title()
-        if self._naming != "nothing" and self._maybe(0.25):
-            title = self._part("header", title + self._some(0.5, self._extra))
+        if self._naming != "nothing" and self._maybe(0.35):
+            lead = self._chance.choice(["<p>{}</p>", '<p class="lead">{}</p>', '<div class="intro">{}</div>'])
+            title += (lead.format(self._prose()) if self._maybe(0.6) else "") + self._some(0.4, self._extra)
+            title = self._chance.choice(["<header>{}</header>", '<div class="entry-header">{}</div>']).format(title)
         holder = self._chance.choice(
             ["{}", "{}", "<div>{}</div>", '<div class="text">{}</div>', "<section>{}</section>"]
         )
@@ -109,6 +111,8 @@ class _Page:
 
     def _section(self) -> str:
         shapes = [*["<section><h2>{}</h2>{}</section>"] * 3, "<details><summary>{}</summary>{}</details>"]
+        if self._maybe(0.3):
+            return f'<section id="{self._words(2).replace(" ", "-")}"><p>{self._prose()}</p></section>'
         heading = self._main(self._words(6))
         return self._chance.choice(shapes).format(heading, self._passage("<p>{}</p>") + self._some(0.4, self._section))
 
@@ -117,7 +121,8 @@ class _Page:
         return self._some(0.4, self._title) + self._chance.choice(["{}", "{}", "<p>{}</p>"]).format(text)
 
     def _fragment(self) -> str:
-        return self._chance.choice(["{}", "<p>{}</p>"]).format(self._main(self._sentence(self._chance.choice([1, 30]))))
+        holder = self._chance.choice(["{}", "{}", "<p>{}</p>", "<div>{}</div>", "<div><div>{}</div></div>"])
+        return holder.format(self._main(self._sentence(self._chance.choice([1, 30]))))
 
     def _passage(self, paragraph: str) -> str:
         pieces = [paragraph.format(self._prose())]
@@ -143,6 +148,7 @@ class _Page:
                 )
             if self._naming != "nothing":
                 pieces.append(self._some(0.04, self._advert, self._sidebar, self._form, self._notice))
+                pieces.append(self._some(0.15, self._intruder) + self._some(0.04, self._section))
             pieces.append(paragraph.format(self._prose()))
         return "".join(pieces)
 
@@ -173,6 +179,14 @@ class _Page:
         links = self._links(8) if self._maybe(0.8) else ""
         return self._part("sidebar", f"<h3>{self._words(3)}</h3>{about}{links}")
 
+    def _intruder(self) -> str:
+        """Prose amid the article's own, which only its tag or its name gives away."""
+        part = self._chance.choice(["sidebar", "sidebar", "comments", "advert", "notice", "footer", "menu"])
+        heading = f"<h3>{self._words(4)}</h3>" if self._maybe(0.25) else ""
+        lengths = self._chance.choices([10, 40, 120], k=self._chance.randint(1, 2))
+        tag = self._chance.choice([*["p"] * 6, "blockquote", "li", "figcaption", "pre", "div"])
+        return self._part(part, heading + "".join(f"<{tag}>{self._sentence(length)}</{tag}>" for length in lengths))
+
     def _teasers(self) -> str:
         tag = "article" if self._naming != "nothing" and self._maybe(0.6) else "div"
         shape = f"<{tag}><h3>{self._link('{}')}</h3><p>{{}}</p></{tag}>"

@@ -34,8 +34,8 @@ def main_text(html: Column | str, model: ChainModel | None = None, *, with_title
     """The article of each whole page, without menus, adverts, notices, forms, comments and the like.
 
     Character references are decoded, and white space and the gaps between blocks become single spaces. A null or
-    empty page, or one without an article, gives the empty text. Being a column function, it needs no shuffle and
-    leaves other columns, repeated rows and empty tables as they are.
+    empty page, or one without an article, gives the empty text. A block whose two labels tie is left out. Being a
+    column function, it needs no shuffle and leaves other columns, repeated rows and empty tables as they are.
     """
     model = model or starter_model()
 

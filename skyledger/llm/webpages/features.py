@@ -58,10 +58,12 @@ class _Outline:
             # Its ancestors
             *(("ancestor", name) for name in sorted(tags - typical.element.tags)),
             *(("hint", hint) for hint in hints),
+            *(("name", word) for word in sorted(block.element.names - typical.element.names)),
             *(("shared hint", hint, "content" in block.hints) for hint in sorted(block.hints & typical.hints)),
             ("tag", tag, place),
             ("parent", tag, block.element.parent and block.element.parent.tag, bool(hints), links),
             ("hinted", bool(hints), place),
+            ("intruder", bool(hints), inside, "article" in tags),
             ("doubtful core", is_doubtful, bool(typical.hints - {"content"}), self._title < 0),
             ("in article", "article" in tags, "article" in typical.element.tags, bool(hints)),
             ("in content", "content" in block.hints, "content" in typical.hints),
@@ -89,7 +91,7 @@ class _Outline:
         ]
 
     def _densest(self) -> range:
-        """The region that most directly holds the most weight, preferring the one around the title."""
+        """The region that most directly holds the most weight, preferring the one around the title, then the first."""
         scores = Counter()
         for number, (block, weight) in enumerate(zip(self._blocks, self._weights)):
             holder = range(number, number + 1)

@@ -74,6 +74,41 @@ def test_the_parts_of_an_article_stay_and_what_intrudes_goes(spark):
     assert extracted(spark, pages) == [f"{ARTICLE} {text}" for text in endings.values()]
 
 
+@pytest.mark.parametrize(
+    "lead, sidebar, advert, comments, topic",
+    [
+        ("Nobody was hurt.", "sidebar", "adsense", "comments", "legal-history"),
+        ("Personne n'a été blessé.", "barre-latérale", "publicité", "commentaires", "discussion"),
+        ("Verletzt wurde niemand.", "seitenleiste", "werbung", "kommentare", "geschichte-der-werbung"),
+        ("Nadie resultó herido.", "barra-lateral", "publicidad", "comentarios", "impacto-social"),
+    ],
+)
+def test_a_whole_page_keeps_its_own_header_and_sections_amid_intruders(spark, lead, sidebar, advert, comments, topic):
+    page = f"""<header><p>The Valley Post</p>{LINKS}</header><main><article>
+        <header><h1>Spring flood</h1><p class="standfirst">{lead}</p></header>
+        <p>{FIRST}</p> <aside><p>{REMARK}</p></aside>
+        <p>{SECOND}</p> <div class="{advert}"><p>Buy boots now.</p></div>
+        <section id="{topic}"><h2>Earlier floods</h2><p>{FIRST}</p></section>
+        <div class="{sidebar}"><blockquote>{REMARK}</blockquote></div>
+        <p>{SECOND}</p> <section id="{comments}"><h2>2</h2><p>{REMARK}</p></section>
+        </article></main><footer>© 2020</footer>"""
+    assert extracted(spark, [page]) == [f"Spring flood {lead} {FIRST} {SECOND} Earlier floods {FIRST} {SECOND}"]
+
+
+def test_prose_between_the_paragraphs_of_the_sample_pages_goes_or_stays_by_its_element(spark, sample_dir):
+    stays = {
+        "<aside>{}</aside>": False,
+        '<div class="sidebar">{}</div>': False,
+        '<div class="leserkommentare">{}</div>': False,
+        '<section id="discussion">{}</section>': True,
+        '<div class="infobox">{}</div>': True,
+    }
+    pages = [page["html"] for page in plain.table_rows(sample_dir, "pages") if "</p><p>" in page["html"]]
+    added = [f"</p>{element.format(f'<p>{FIRST}</p>')}<p>" for element in stays]
+    texts = extracted(spark, [page.replace("</p><p>", between, 1) for between in added for page in pages])
+    assert [FIRST in text for text in texts] == [expected for expected in stays.values() for _ in pages]
+
+
 def test_comments_alone_are_no_article(spark):
     page = f'<nav>{LINKS}</nav><div class="comments"><p>{REMARK}<p>{REMARK}</div><footer>© 2020</footer>'
     assert extracted(spark, [page]) == [""]
