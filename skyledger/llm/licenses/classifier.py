@@ -1,4 +1,4 @@
-"""Logistic regression on the words and word pairs of a paragraph, and the comparison with templates."""
+"""Logistic regression on the words and word pairs of a paragraph."""
 
 from __future__ import annotations
 
@@ -8,23 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from skyledger.llm.licenses.comparison import PLAIN_BYTES
 from skyledger.llm.licenses.templates import NO_LICENSE, UNKNOWN
 from skyledger.llm.support.fitting import Indicators, minimize
 from skyledger.llm.support.words import Words, window_hashes
 
-# Lower-cases ASCII letters and turns the other ASCII signs, except digits, into spaces.
-_PLAIN_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _WEIGHT_PENALTY = 0.05
 
 
 class LicenseClassifier:
     """Gives paragraphs calibrated probabilities of the licence families, of an unknown licence and of none."""
 
-    def __init__(self, labelled: Sequence[tuple[str, str]], templates: Sequence[tuple[str, str]]):
+    def __init__(self, labelled: Sequence[tuple[str, str]]):
         """Fit the weights to four fifths of the ``(paragraph, class)`` pairs, and a temperature to the rest."""
         paragraphs, labels = zip(*labelled)
         self.classes = sorted({*labels, NO_LICENSE, UNKNOWN})
-        self._templates = [(family, _phrases(text)) for family, text in templates]
         paragraphs, truth = pa.array(paragraphs), np.array(labels)[:, None] == np.array(self.classes)
         held_out = np.random.default_rng(0).random(len(labels)) < 0.2
 
@@ -38,11 +36,6 @@ class LicenseClassifier:
         """One row per paragraph and one column for each of ``classes``."""
         return np.exp(_log_softmax(self._features(paragraphs) @ self._weights))
 
-    def template_match(self, paragraph: str, family: str) -> float:
-        """The greatest share of the words and word pairs of one of the family's templates that the paragraph holds."""
-        found = _phrases(paragraph)
-        return max((len(found & wanted) / len(wanted) for of, wanted in self._templates if of == family), default=0.0)
-
     def _features(self, paragraphs: pa.Array) -> Indicators:
         """Which known n-grams each paragraph holds. The last column is the intercept."""
         rows, ngrams = _ngrams(paragraphs)
@@ -64,17 +57,12 @@ def _fitted_weights(features: Indicators, truth: np.ndarray) -> np.ndarray:
 
 def _ngrams(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The paragraph and the hash of every word and every two neighbouring words."""
-    plain = [content.translate(_PLAIN_BYTES) for content in paragraphs.cast(pa.large_binary()).to_pylist()]
+    plain = [content.translate(PLAIN_BYTES) for content in paragraphs.cast(pa.large_binary()).to_pylist()]
     words = Words.of(pa.array(plain, pa.binary()).view(pa.string()))
     hashes, pairs = words.hashes(), words.window_starts(2)
     return np.append(words.rows, words.rows[pairs]), np.append(hashes.view(np.int64), window_hashes(hashes, 2)[pairs])
 
 
-def _phrases(text: str) -> set:
-    words = text.encode().translate(_PLAIN_BYTES).replace(b"licence", b"license").split()
-    return {*words, *zip(words, words[1:])}
-
-
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     shifted = scores - scores.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import cache
 
 import numpy as np
@@ -11,32 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.licenses.classifier import LicenseClassifier
-from skyledger.llm.licenses.templates import NAMES, NO_LICENSE, UNKNOWN, labelled_paragraphs, templates
+from skyledger.llm.licenses.notices import Notice, findings_in, joined_notices
+from skyledger.llm.licenses.templates import NAMES, NO_LICENSE, UNKNOWN, labelled_paragraphs
 from skyledger.llm.support.arrays import text_function
 from skyledger.llm.support.frames import bounded_sample, carried
 
-_NOTICE = pa.struct(
-    {
-        "paragraph": pa.int32(),
-        "family": pa.string(),
-        "probability": pa.float64(),
-        "template_match": pa.float64(),
-        "text": pa.string(),
-    }
-)
-_NOTICES = "array<struct<paragraph: int, family: string, probability: double, template_match: double, text: string>>"
+_NOTICE_TYPES = dict(zip(Notice._fields, ["int", "string", "double", "double", "string", "int"]))
+_NOTICES = f"array<struct<{', '.join(map(': '.join, _NOTICE_TYPES.items()))}>>"
+_NOTICE = pa.struct({name: pa.type_for_alias(kind.replace("int", "int32")) for name, kind in _NOTICE_TYPES.items()})
 
 
 @cache
 def starter_classifier() -> LicenseClassifier:
     """The classifier fitted to the built-in paragraphs."""
-    return LicenseClassifier(labelled_paragraphs(), templates())
+    return LicenseClassifier(labelled_paragraphs())
 
 
 def fit_classifier(labelled: DataFrame, max_paragraphs: int = 50_000) -> LicenseClassifier:
     """Learn from the built-in paragraphs and at most ``max_paragraphs`` rows of ``text`` and ``family``."""
     sample = bounded_sample(labelled.select("text", "family").dropna(), max_paragraphs, F.xxhash64("text"))
-    return LicenseClassifier([*labelled_paragraphs(), *sorted(map(tuple, sample.collect()))], templates())
+    return LicenseClassifier([*labelled_paragraphs(), *sorted(map(tuple, sample.collect()))])
 
 
 def scan_licenses(
@@ -49,33 +44,29 @@ def scan_licenses(
 ) -> DataFrame:
     """Add a document's ``notices`` and, as ``license``, their most restrictive family; an unknown one counts as such.
 
-    A paragraph ends at a blank line, or at a line break after a sentence. It is a notice if that is more likely than
-    not. It gets every family that reaches ``min_probability`` and is confirmed by one of its templates, or else
-    ``unknown``. A notice has its ``paragraph`` number from 0, ``family``, ``probability``, ``template_match`` and
-    ``text``.
+    A paragraph ends at a blank line, or at a line break after a sentence. If it more likely than not speaks of a
+    licence, it gets every family that reaches ``min_probability`` and is confirmed by one of its templates, or else
+    ``unknown``. Neighbouring such paragraphs are one notice, which is listed once for each of its families: with its
+    first ``paragraph`` from 0, ``n_paragraphs``, and the ``probability``, ``template_match`` and ``text`` of the one
+    that shows the family best, the later in a tie.
 
     Texts are read whole and rows are treated one by one, repeated ones too. Without a notice, as for a null or empty
     text, ``license`` is ``none``. Other columns pass through, unless a result has their name. An empty table stays
     empty.
     """
-    model = classifier or starter_classifier()
-
-    def verdicts(paragraph: str, chances: dict[str, float]) -> list[tuple[str, float, float]]:
-        likely = [family for family, chance in chances.items() if chance >= min_probability]
-        compared = [(family, chances[family], model.template_match(paragraph, family)) for family in likely]
-        confirmed = [verdict for verdict in compared if verdict[2] >= min_template_match]
-        return confirmed or [(UNKNOWN, 1 - chances[NO_LICENSE], 0.0)]
+    model, thresholds = classifier or starter_classifier(), (min_probability, min_template_match)
 
     def find_notices(texts: pa.Array) -> pa.Array:
         spaced = pc.replace_substring_regex(texts.fill_null(""), r"([.!?])[ \t\r]*\n", "\\1\n\n")
         by_text = pc.split_pattern_regex(spaced, r"\n\s*\n")
         paragraphs, rows, firsts = by_text.flatten(), by_text.value_parent_indices().to_numpy(), by_text.offsets
         chances = model.probabilities(paragraphs).round(6)
-        notices = [[] for _ in texts]
+        findings, notices = defaultdict(list), [[]] * len(texts)
         for at in np.flatnonzero(chances[:, model.classes.index(NO_LICENSE)] < 0.5).tolist():
-            paragraph, number = paragraphs[at].as_py(), at - firsts[rows[at]].as_py()
-            found = verdicts(paragraph, dict(zip(model.classes, chances[at].tolist())))
-            notices[rows[at]] += [(number, *verdict, paragraph) for verdict in found]
+            number, by_class = at - firsts[rows[at]].as_py(), dict(zip(model.classes, chances[at].tolist()))
+            findings[rows[at]] += findings_in(number, paragraphs[at].as_py(), by_class, *thresholds)
+        for row, found in findings.items():
+            notices[row] = joined_notices(by_text[row].as_py(), found)
         return pa.array(notices, pa.list_(_NOTICE))
 
     notices = text_function(find_notices, _NOTICES)(F.make_valid_utf8(text)).alias("notices")

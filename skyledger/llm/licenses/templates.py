@@ -5,18 +5,27 @@ from __future__ import annotations
 import random
 import re
 import string
+from typing import NamedTuple
 
 NO_LICENSE, UNKNOWN = "none", "unknown"
 
 # The names by which notices refer to each family, from the most restrictive family to the least.
 NAMES = {
     "proprietary": ["proprietary license", "end user license agreement"],
-    "CC-BY-NC": ["CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution Non-Commercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+    ],
     "CC-BY-ND": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"],
-    "AGPL": ["GNU Affero General Public License", "AGPL", "AGPLv3"],
+    "AGPL": ["Affero General Public License", "GNU Affero General Public License", "Affero GPL", "AGPL", "AGPLv3"],
     "GPL": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
     "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution-Share Alike"],
-    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "Lesser GPL", "LGPL", "LGPLv3"],
     "MPL": ["Mozilla Public License", "MPL"],
     "Apache": ["Apache License", "Apache Software License", "Apache-2.0"],
     "CC-BY": ["CC BY", "Creative Commons Attribution"],
@@ -25,13 +34,130 @@ NAMES = {
     "public-domain": ["CC0", "Unlicense", "Creative Commons Zero", "Public Domain Dedication"],
 }
 
-# Sentences from the licences' own texts and recommended headers.
+# Families whose names and texts differ in a few words only.
+KINDRED = [("AGPL", "GPL", "LGPL"), ("CC-BY-NC", "CC-BY-ND", "CC-BY-SA", "CC-BY")]
+
+# How the terms of the Creative Commons licences are put, in plain lower-case words; the most restrictive first.
+CC_TERMS = {
+    "CC-BY-NC": (
+        r"\bnc\b|\b(?:non|no|nicht) ?[ck]omm?er[cz]|\b(?:not|no|pas|keine) (?:\S+ ){0,6}[ck]omm?er[cz]"
+        r"|commercial (?:\S+ ){0,3}(?:not|prohibited|forbidden)"
+    ),
+    "CC-BY-ND": r"\bby nd\b|\bno ?deriv|keine bearbeitung|pas de modification|\bsin ?(?:obra )?derivad",
+    "CC-BY-SA": r"\bby sa\b|\bshare ?alike|gleichen bedingungen|mêmes conditions|compartir ?igual",
+}
+
+# A reservation of rights, in English, French, German and Spanish.
+RESERVATIONS = [
+    "All rights reserved.", "Tous droits réservés.", "Alle Rechte vorbehalten.", "Todos los derechos reservados."
+]
+
+
+class FullText(NamedTuple):
+    """A licence's text: its first telling sentence, its words from there on, and the other families that it names."""
+
+    family: str
+    n_words: int
+    opening: str
+    mentions: tuple[str, ...] = ()
+
+
+# The openings are quoted from the licences.
+FULL_TEXTS = [
+    FullText(
+        "AGPL",
+        5500,
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,"
+        " specifically designed to ensure cooperation with the community in the case of network server software.",
+        ("GPL",),
+    ),
+    FullText(
+        "GPL",
+        5600,
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        ("AGPL", "LGPL"),
+    ),
+    FullText(
+        "GPL",
+        2900,
+        "This General Public License applies to most of the Free Software Foundation's software and to any other"
+        " program whose authors commit to using it.",
+        ("LGPL",),
+    ),
+    FullText(
+        "LGPL",
+        1200,
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of"
+        " the GNU General Public License, supplemented by the additional permissions listed below.",
+        ("GPL",),
+    ),
+    FullText(
+        "LGPL",
+        4250,
+        "This license, the Lesser General Public License, applies to some specially designated software packages"
+        "--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+        ("GPL",),
+    ),
+    FullText(
+        "LGPL",
+        4050,
+        "This license, the Library General Public License, applies to some specially designated Free Software"
+        " Foundation software, and to any other libraries whose authors decide to use it.",
+        ("GPL",),
+    ),
+    FullText(
+        "MPL",
+        2420,
+        '"Contributor" means each individual or legal entity that creates, contributes to the creation of, or owns'
+        " Covered Software.",
+        ("AGPL", "GPL", "LGPL"),
+    ),
+    FullText(
+        "MPL",
+        3660,
+        '"Commercial Use" means distribution or otherwise making the Covered Code available to a third party.',
+    ),
+    FullText(
+        "Apache",
+        1550,
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections'
+        " 1 through 9 of this document.",
+    ),
+    FullText(
+        "BSD",
+        170,
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+        " the following conditions are met:",
+    ),
+    FullText(
+        "MIT",
+        160,
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        ' documentation files (the "Software"), to deal in the Software without restriction, including without'
+        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
+        " Software.",
+    ),
+    FullText(
+        "public-domain",
+        980,
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related"
+        " Rights (defined below) upon the creator and subsequent owner(s) of an original work of authorship.",
+    ),
+    *(
+        FullText(
+            family,
+            2400,
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and"
+            f" conditions of this Creative Commons Attribution{terms} 4.0 International Public License.",
+            ("public-domain",),
+        )
+        for family, terms in zip(KINDRED[1], ["-NonCommercial", "-NoDerivatives", "-ShareAlike", ""])
+    ),
+]
+
+# More sentences from the licences' own texts, summaries and recommended headers.
 WORDINGS = {
     "proprietary": [
-        "All rights reserved.",
-        "Tous droits réservés.",
-        "Alle Rechte vorbehalten.",
-        "Todos los derechos reservados.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
         "Unauthorized copying of this file is strictly prohibited. Proprietary and confidential.",
     ],
@@ -45,8 +171,8 @@ WORDINGS = {
         ' distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
     ],
     "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission.",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
         " following disclaimer.",
     ],
@@ -108,9 +234,10 @@ _COMMON_WORDS = (
 ).split()
 
 
-def templates() -> list[tuple[str, str]]:
-    """Each family with each text that a paragraph must resemble to confirm it."""
-    return [(family, text) for family, names in NAMES.items() for text in [*names, *WORDINGS.get(family, [])]]
+def sentences_of(family: str) -> list[str]:
+    """All that is quoted here from a family's own texts."""
+    openings = [text.opening for text in FULL_TEXTS if text.family == family]
+    return [*openings, *WORDINGS.get(family, []), *(RESERVATIONS if family == "proprietary" else [])]
 
 
 def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str, str]]:
@@ -130,10 +257,13 @@ def labelled_paragraphs(per_class: int = 160, seed: int = 0) -> list[tuple[str,
             return " ".join(f"{chance.choice(_COMMON_WORDS)} {word}" for word in chance.choices(stray_words, k=2))
         if label == NO_LICENSE:
             return chance.choice([*_LOOK_ALIKES, *(f"{coined()}{version}." for version in _VERSIONS)])
-        if label in WORDINGS and chance.random() < (0.8 if label == "proprietary" else 0.3):
-            return chance.choice(WORDINGS[label])
+        if label in NAMES and chance.random() < (0.8 if label == "proprietary" else 0.3):
+            return chance.choice(sentences_of(label))
         names = NAMES.get(label) or [*_OTHER_NAMES, *(f"{coined()} {kind}License" for kind in ("", "", "Public "))]
-        return chance.choice(_NOTICES).format(chance.choice(names) + chance.choice(_VERSIONS))
+        name = chance.choice(names)
+        # A long name needs no sentence around it, as in a title or a caption.
+        stands_alone = len(re.split("[ -]", name)) > 2 and chance.random() < 0.2
+        return ("{}" if stands_alone else chance.choice(_NOTICES)).format(name + chance.choice(_VERSIONS))
 
     def paragraph(label: str) -> str:
         holder = f"Copyright (c) {chance.randrange(1990, 2030)} {coined()}."

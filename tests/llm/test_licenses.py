@@ -1,7 +1,13 @@
+import json
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from skyledger.llm import queries
+from skyledger.llm.licenses.notices import findings_in, joined_notices
 from skyledger.llm.licenses.scan import fit_classifier, scan_licenses, starter_classifier
 from skyledger.llm.licenses.templates import labelled_paragraphs
 from tests.llm import plain
@@ -14,6 +20,17 @@ SAMPLE_NOTICES = {
     "MIT License": "MIT",
     "All rights reserved": "proprietary",
 }
+# The full texts that Debian and its relatives install.
+INSTALLED = Path("/usr/share/common-licenses")
+INSTALLED_FAMILIES = {
+    "Apache": ["Apache-2.0"],
+    "BSD": ["BSD"],
+    "GPL": ["GPL-1", "GPL-2", "GPL-3"],
+    "LGPL": ["LGPL-2", "LGPL-2.1", "LGPL-3"],
+    "MPL": ["MPL-1.1", "MPL-2.0"],
+    "public-domain": ["CC0-1.0"],
+    "unknown": ["Artistic"],
+}
 
 
 def scanned(spark, texts, **options):
@@ -28,6 +45,42 @@ def test_the_sample_has_its_notices_found_and_no_others(spark, sample_dir):
     }
 
 
+def test_the_query_equals_a_scan_of_one_paragraph_at_a_time(spark, sample_dir):
+    model, expected = starter_classifier(), {}
+    for doc_id, text in plain.sample_texts(sample_dir):
+        paragraphs, findings = re.split(r"(?<=[.!?])[ \t\r]*\n(?:\s*\n)?|\n\s*\n", text), []
+        for number, paragraph in enumerate(paragraphs):
+            chances = dict(zip(model.classes, model.probabilities(pa.array([paragraph]))[0]))
+            findings += findings_in(number, paragraph, chances, 0.3, 0.8) if chances["none"] < 0.5 else []
+        expected[doc_id] = [(notice.paragraph, notice.family) for notice in joined_notices(paragraphs, findings)]
+    found = {row.doc_id: json.loads(row.notices) for row in queries.license_scan(spark, sample_dir).collect()}
+    assert {key: [(notice["paragraph"], notice["family"]) for notice in found[key]] for key in found} == expected
+
+
+@pytest.mark.skipif(not INSTALLED.is_dir(), reason="this system has no folder of licence texts")
+def test_a_full_text_gives_its_family_alone_and_hides_no_notice_that_follows(spark):
+    cases = {(INSTALLED / name).read_text(): {family} for family, names in INSTALLED_FAMILIES.items() for name in names}
+    apache, general, lesser = ((INSTALLED / name).read_text() for name in ("Apache-2.0", "GPL-3", "LGPL-3"))
+    cases[f"{lesser}\n\n{general}"] = {"LGPL", "GPL"}
+    cases[apache.partition("APPENDIX")[0] + "\n\nThe icons are licensed under the GNU GPL."] = {"Apache", "GPL"}
+    assert [{notice.family for notice in row.notices} for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_the_most_specific_wording_wins_and_a_denial_grants_nothing(spark):
+    cases = {
+        "Creative Commons Attribution Non-Commercial 4.0": "CC-BY-NC",
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported": "CC-BY-NC",
+        "Licensed under a Creative Commons Attribution license, but not for commercial use.": "CC-BY-NC",
+        "Licensed under CC BY 4.0.\nCommercial use is not permitted.": "CC-BY-NC",
+        "Lizenziert unter Creative Commons Attribution, nicht kommerziell.": "CC-BY-NC",
+        "Released under Creative Commons Attribution, No Derivatives.": "CC-BY-ND",
+        "Copyright 2020 Kim. All rights reserved.\n\nLicensed under the Apache License, Version 2.0.": "Apache",
+        "Not licensed under the MIT License": "unknown",
+        "Released under the MIT License.\nThe fonts are licensed under the Quokka Font License.": "unknown",
+    }
+    assert {row.text: row.license for row in scanned(spark, cases)} == cases
+
+
 def test_wordings_that_the_model_was_not_trained_on(spark):
     cases = {
         "Our code is made available under the terms of the MIT license, so enjoy.": "MIT",
