@@ -4,9 +4,10 @@
 2. Every shard builds a robustly pruned graph, and a node's adjacency lists from all its shards are united.
 3. Every node searches the shards of its clusters. What it finds is verified in double precision. A pair counts in the
    first cluster that its ends share, so only counts and spanning links leave a task, never the pairs.
-4. A share of the nodes is held against all others. If the search missed too much in crowds, in large groups or among
-   the rest, it runs again, wider. If too few probes have a link to tell, even in a full block of them, it widens until
-   that adds little.
+4. A share of the nodes is held against all others, and the recall is judged in crowds, in large groups and among the
+   rest. If it falls short, the groups that are dense with links are recounted exactly, which costs little more than
+   their links. If it still does, the search runs again, wider, and in the end gives way to an exact one. If too few
+   probes have a link to tell, even in a full block of them, it widens until that adds little.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.embeddings.cells import Cells
+from skyledger.llm.embeddings.exact import FINDING_SCHEMA, count_links, search_within_groups, tile_findings
 from skyledger.llm.embeddings.graph import Graph, pruned_neighbours
-from skyledger.llm.embeddings.vectors import all_cosines, by_width, directions, matrix, paired_cosines
+from skyledger.llm.embeddings.vectors import by_width, directions, matrix, paired_cosines
 from skyledger.llm.support.arrays import list_array
-from skyledger.llm.support.components import connected_components, local_components
+from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.frames import bounded_sample, first_per_key, stored
 from skyledger.llm.support.tiles import LOOSE, for_each_tile, in_parts
 
 _ROWS_PER_STEP = 256
 _MAX_NODES_OF_SMALL_GROUP = 16
 _LOSS_SHARE_OF_CELLS = 0.2
+_MIN_DENSITY = 1 / 32
 _USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(vector, x -> x <> 0)"
 
 
@@ -43,7 +46,8 @@ class GraphSettings:
     Each joins ``overlap`` clusters, or as many more as ``min_recall`` needs. These are fitted to at most
     ``sample_size`` vectors, and a shard holds about ``shard_size``. ``degree`` and ``alpha`` shape the graph, and
     ``beam`` the search. A ``probe_share`` of the vectors, and about ``n_probes`` at least, audit the recall. They
-    suffice if ``min_linked_probes`` of those outside crowds and large groups have a true link.
+    suffice if ``min_linked_probes`` of those outside crowds and large groups have a true link. An ``exact`` search
+    needs none of this, but compares all vectors with each other in blocks of ``shard_size``.
     """
 
     threshold: float = 0.9
@@ -57,6 +61,7 @@ class GraphSettings:
     min_recall: float = 0.95
     probe_share: float = 0.01
     min_linked_probes: int = 100
+    exact: bool = False
 
 
 def similar_vector_groups(
@@ -73,7 +78,7 @@ def similar_vector_groups(
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).dropna(subset=["id"])
     rows = stored(first_per_key(rows, "id", F.xxhash64("vector")))
     nodes = stored(rows.where(_USABLE).groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    groups, recall = _audited_search(nodes, settings)
+    groups, recall = (_exact_search if settings.exact else _audited_search)(nodes, settings)
 
     described = nodes.join(groups, "node", "left").selectExpr(
         "vector", "copies - 1 + zeroifnull(n_links) AS n_links", "coalesce(component, node) AS component"
@@ -93,25 +98,24 @@ def _audited_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFram
     n_nodes = nodes.count()
     if not n_nodes:
         return nodes.selectExpr("node", "0L AS n_links", "node AS component"), 1.0
-    sample = _sampled(nodes, settings.sample_size, 1)
-    usual = directions(max((values for _, values in by_width(sample["vector"].chunk(0))), key=len))
-    n_cells = math.ceil(2 * n_nodes * settings.overlap / settings.shard_size)
-    cells = Cells(usual, n_cells, settings.shard_size / n_nodes, settings.threshold)
-    # The more cells there are, the more pairs they part. They may cause only a share of the loss that is allowed.
-    together = settings.min_recall**_LOSS_SHARE_OF_CELLS
-    settings = replace(settings, overlap=cells.needed_overlap(usual, settings.threshold, together, settings.overlap))
+    cells, overlap = _fitted_cells(nodes, n_nodes, settings)
+    settings = replace(settings, overlap=overlap)
 
     probe_share = min(max(settings.probe_share, settings.n_probes / n_nodes), 1)
     block_share = min(settings.sample_size / n_nodes, 1)
     truth = _true_links(nodes, n_nodes, probe_share, settings)
     narrower = None
-    while True:
-        groups = _groups(_search(nodes, cells, settings))
+    while settings.beam <= settings.shard_size:
+        findings = _search(nodes, cells, settings)
+        groups = _groups(findings)
         recalls, n_linked = _recalls(groups, truth)
         if n_linked < settings.min_linked_probes and probe_share < block_share:
             # A full block of probes costs less than a wider search, and its evidence is exact.
             probe_share, truth = block_share, _true_links(nodes, n_nodes, block_share, settings)
             recalls, n_linked = _recalls(groups, truth)
+        if min(recalls, default=1) < settings.min_recall and not (dense := _dense_groups(groups, truth)).isEmpty():
+            groups = _groups(_recounted(findings, dense.join(nodes, "node"), settings))
+            recalls = _recalls(groups, truth)[0]
         is_known = probe_share == 1 or n_linked >= settings.min_linked_probes
         if not is_known and narrower is not None:
             # What the wider search found for all nodes shows how much the one before it had missed.
@@ -119,23 +123,53 @@ def _audited_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFram
             is_known = True
         if is_known and all(recall >= settings.min_recall for recall in recalls):
             return groups, min(recalls, default=1.0 if probe_share == 1 else None)
-        if is_known and settings.beam >= settings.shard_size:
-            raise RuntimeError(f"The widest search reached a recall of only {min(recalls):.3f}; raise the degree")
         narrower, settings = groups, replace(settings, overlap=2 * settings.overlap, beam=4 * settings.beam)
+    return _exact_search(nodes, settings)
+
+
+def _exact_search(nodes: DataFrame, settings: GraphSettings) -> tuple[DataFrame, float]:
+    members = nodes.withColumns({"group": F.size("vector"), "crowd": F.lit(LOOSE)})
+    findings = search_within_groups(members, settings.shard_size, settings.threshold)
+    return _groups(stored(findings.withColumn("crowd", F.lit(LOOSE)))), 1.0
+
+
+def _fitted_cells(nodes: DataFrame, n_nodes: int, settings: GraphSettings) -> tuple[Cells, int]:
+    """Cells and an overlap that suit each other: most cells fit one shard, and few close pairs are parted."""
+    sample = _sampled(nodes, settings.sample_size, 1)
+    usual = directions(max((values for _, values in by_width(sample["vector"].chunk(0))), key=len))
+    # The cells may cause only a share of the loss that is allowed.
+    together, planned = settings.min_recall**_LOSS_SHARE_OF_CELLS, settings.overlap
+    while True:
+        n_cells = math.ceil(2 * n_nodes * planned / settings.shard_size)
+        cells = Cells(usual, n_cells, settings.shard_size / n_nodes, settings.threshold)
+        needed = cells.needed_overlap(usual, settings.threshold, together, planned)
+        if needed <= 1.5 * planned:
+            return cells, needed
+        planned = needed
 
 
 def _true_links(nodes: DataFrame, n_nodes: int, share: float, settings: GraphSettings) -> DataFrame:
     """``n_true`` for those of a ``share`` of the nodes that have a link. They are probed in blocks of bounded size."""
     # Keys may follow any pattern, so their hashes choose.
     probes = nodes.where(F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1 << 40)) < share * (1 << 40))
-    n_blocks = math.ceil(share * n_nodes / settings.sample_size)
-    counts = [nodes.selectExpr("node", "0L AS n_true").limit(0)]
-    for number in range(n_blocks):
-        block = probes.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(n_blocks)) == number).toArrow().combine_chunks()
-        if len(block):
-            exact = nodes.mapInArrow(partial(_exact_links, block, settings.threshold), "node long, n_true long")
-            counts.append(stored(exact.groupBy("node").agg(F.sum("n_true").alias("n_true"))))
-    return reduce(DataFrame.union, counts)
+    n_blocks = math.ceil(share * n_nodes / settings.sample_size), math.ceil(2 * n_nodes / settings.sample_size)
+    return stored(count_links(probes, nodes, n_blocks, settings.threshold))
+
+
+def _dense_groups(groups: DataFrame, truth: DataFrame) -> DataFrame:
+    """The members of each large ``group`` whose probes are linked with a good share of it."""
+    probed = groups.join(truth, "node", "left")
+    sizes = probed.groupBy("component").agg(F.count("*").alias("n"), F.avg("n_true").alias("links"))
+    dense = sizes.where(f"n > {_MAX_NODES_OF_SMALL_GROUP} AND links >= n * {_MIN_DENSITY}")
+    return stored(groups.join(dense, "component", "semi").selectExpr("node", "component AS group", "crowd"))
+
+
+def _recounted(findings: DataFrame, members: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Replace the findings within some whole groups by exact ones. Those within crowds are exact already."""
+    exact = search_within_groups(stored(members), settings.shard_size, settings.threshold)
+    in_crowd = F.col("crowd") != LOOSE
+    elsewhere = findings.where(~in_crowd).join(members, "node", "anti")
+    return stored(findings.where(in_crowd).union(elsewhere).union(exact.withColumn("crowd", F.lit(LOOSE))))
 
 
 def _sampled(nodes: DataFrame, size: int, seed: int) -> pa.Table:
@@ -144,7 +178,7 @@ def _sampled(nodes: DataFrame, size: int, seed: int) -> pa.Table:
 
 
 def _search(nodes: DataFrame, cells: Cells, settings: GraphSettings) -> DataFrame:
-    """Findings, each some ``n_links`` of a ``node``, an ``other`` that it reaches, and whether it is ``crowded``."""
+    """Findings, each some ``n_links`` of a ``node``, an ``other`` that it reaches, and the ``crowd`` they lie in."""
 
     def place(vectors):
         return _placements(vectors, cells, settings.overlap)
@@ -161,18 +195,18 @@ def _search(nodes: DataFrame, cells: Cells, settings: GraphSettings) -> DataFram
     lists = lists.applyInArrow(build, "node long, neighbours array<long>")
     graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     indexed = shards.join(placed.drop("crowd").join(graph, "node"), "node")
-    searched = for_each_tile(indexed, partial(_search_tile, settings), "node long, n_links long, other long")
+    searched = for_each_tile(indexed, partial(_search_tile, settings), FINDING_SCHEMA)
 
     crowded = placed.where(F.col("crowd") != LOOSE)
     # The bounded sample shows only so many crowds.
     crowds = F.broadcast(crowded.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("other")))
-    cliques = crowded.join(crowds, "crowd").selectExpr("node", "size - copies", "other", "TRUE")
-    return stored(searched.withColumn("crowded", F.lit(False)).union(cliques))
+    cliques = crowded.join(crowds, "crowd").selectExpr("node", "size - copies", "other", "crowd")
+    return stored(searched.withColumn("crowd", F.lit(LOOSE)).union(cliques))
 
 
 def _groups(findings: DataFrame) -> DataFrame:
-    """One row for each ``node`` with a link: ``n_links``, ``crowded`` and its ``component``."""
-    linked = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.max("crowded").alias("crowded"))
+    """One row for each ``node`` with a link: ``n_links``, its ``crowd`` and its ``component``."""
+    linked = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.max("crowd").alias("crowd"))
     return stored(linked.join(connected_components(findings), "node"))
 
 
@@ -183,10 +217,10 @@ def _recalls(groups: DataFrame, truth: DataFrame) -> tuple[list[float], int]:
     copies would hide the loss of all others.
     """
     sizes = groups.groupBy("component").agg(F.count("*").alias("n_nodes"))
-    shares = truth.join(groups.join(truth, "node", "semi").join(sizes, "component"), "node", "left").fillna(0)
-    kind = f"CASE WHEN crowded THEN 'crowd' WHEN n_nodes > {_MAX_NODES_OF_SMALL_GROUP} THEN 'large' ELSE 'rest' END"
+    shares = truth.join(groups.join(truth, "node", "semi").join(sizes, "component"), "node", "left")
+    kind = f"IF(crowd <> {LOOSE}, 'crowd', IF(n_nodes > {_MAX_NODES_OF_SMALL_GROUP}, 'large', 'rest')) AS kind"
     recall = F.expr("least(sum(n_links) / sum(n_true), avg(n_links / n_true), 1D) AS recall")
-    kinds = shares.groupBy(F.expr(kind).alias("kind")).agg(recall, F.count("*").alias("n_linked")).collect()
+    kinds = shares.fillna({"n_links": 0}).groupBy(F.expr(kind)).agg(recall, F.count("*").alias("n_linked")).collect()
     return [row.recall for row in kinds], sum(row.n_linked for row in kinds if row.kind == "rest")
 
 
@@ -220,42 +254,21 @@ def _search_tile(settings: GraphSettings, left: pa.RecordBatch, right: pa.Record
     here, reach = _graph_of(left, lefts), (settings.threshold, settings.beam)
     if left is right:
         found = here.within_range(here, *reach)
-        found, members = np.triu(found | found.T, 1), left
+        found = np.triu(found | found.T, 1)
     else:
         there = _graph_of(right, rights)
         found = there.within_range(here, *reach) | here.within_range(there, *reach).T
-        members = pa.concat_batches([left, right])
-
-    nodes, copies, shift = members["node"].to_numpy(), members["copies"].to_numpy(), len(members) - len(right)
-    cells = pc.list_flatten(members["cells"]).to_numpy().reshape(len(members), -1)
-    earlier_cells = np.where(cells < left["cell"][0].as_py(), cells, -1)
-    n_links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-    for first in range(0, len(left), _ROWS_PER_STEP):
-        rows, columns = np.nonzero(found[first : first + _ROWS_PER_STEP])
-        rows += first
-        for earlier in earlier_cells.T:
-            own = (cells[columns + shift] != earlier[rows, None]).all(axis=1)
-            rows, columns = rows[own], columns[own]
-        linked = paired_cosines(lefts, rows, rights, columns) >= settings.threshold
-        rows, columns = rows[linked], columns[linked] + shift
-        np.add.at(n_links, rows, copies[columns])
-        np.add.at(n_links, columns, copies[rows])
-        roots = local_components(len(members), roots[rows], roots[columns])[roots]
-    return pa.record_batch({"node": nodes, "n_links": n_links, "other": nodes[roots]}).filter(n_links > 0)
-
-
-def _exact_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many vectors of one task each probe is truly linked with, besides its own copies."""
-    probe_nodes, n_true = probes["node"].to_numpy(), np.zeros(len(probes), np.int64)
-    of_width = {values.shape[1]: (rows, values) for rows, values in by_width(probes["vector"].chunk(0))}
-    blocks = (
-        batch[first : first + _ROWS_PER_STEP] for batch in batches for first in range(0, len(batch), _ROWS_PER_STEP)
-    )
-    for block in blocks:
-        for rows, values in by_width(block["vector"]):
-            if values.shape[1] in of_width:
-                asking, wanted = of_width[values.shape[1]]
-                others = probe_nodes[asking, None] != block["node"].to_numpy()[rows]
-                linked = (all_cosines(wanted, values) >= threshold) & others
-                n_true[asking] += linked @ block["copies"].to_numpy()[rows]
-    yield pa.record_batch({"node": probe_nodes[n_true > 0], "n_true": n_true[n_true > 0]})
+
+    def verified() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        left_cells, right_cells = (side["cells"].flatten().to_numpy().reshape(len(side), -1) for side in (left, right))
+        earlier_cells = np.where(left_cells < left["cell"][0].as_py(), left_cells, -1)
+        for first in range(0, len(left), _ROWS_PER_STEP):
+            step = slice(first, first + _ROWS_PER_STEP)
+            rows, columns = np.nonzero(found[step])
+            for earlier in earlier_cells[step].T:
+                own = (right_cells[columns] != earlier[rows, None]).all(axis=1)
+                rows, columns = rows[own], columns[own]
+            linked = paired_cosines(lefts[step], rows, rights, columns) >= settings.threshold
+            yield first + rows[linked], columns[linked]
+
+    return tile_findings(left, right, verified())

@@ -37,9 +37,9 @@ class Graph:
 
     def __init__(self, units: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         self._units = units
-        adjacent = np.zeros((len(units), len(units)), bool)
+        adjacent = np.zeros((len(units), len(units) + -len(units) % 64), bool)
         adjacent[sources, targets] = adjacent[targets, sources] = True
-        self._adjacent = np.packbits(adjacent, axis=1)
+        self._adjacent = np.packbits(adjacent, axis=1).view(np.uint64)
         self._medoid = (units @ units.mean(axis=0)).argmax()
 
     def within_range(self, queries: Graph, threshold: float, beam: int) -> np.ndarray:
@@ -70,11 +70,11 @@ class Graph:
             arrivals[rows, slots] = np.where(cosines >= floor, -np.inf, cosines)
             closest = np.sort(np.hstack([closest, arrivals]))[:, -beam:]
 
-            onward = cosines >= closest[rows, 0]
+            onward = (cosines >= closest[rows, 0]) & ~seen.all(axis=1)[rows]
             rows, nodes, frontier = rows[onward], nodes[onward], np.zeros_like(frontier)
             if len(rows):
                 firsts = np.flatnonzero(np.diff(rows, prepend=-1))
                 reached = np.bitwise_or.reduceat(self._adjacent[nodes], firsts)
-                frontier[rows[firsts]] = np.unpackbits(reached, axis=1, count=len(self._units))
+                frontier[rows[firsts]] = np.unpackbits(reached.view(np.uint8), axis=1, count=len(self._units))
                 frontier &= ~seen
         return found

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _VALUES_PER_STEP = 1 << 18
+_PRODUCTS_PER_GATHER = 32
 
 
 def by_width(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -30,7 +31,12 @@ def directions(values: np.ndarray) -> np.ndarray:
 
 
 def paired_products(lefts: np.ndarray, rows: np.ndarray, rights: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The dot product of ``lefts[rows[i]]`` and ``rights[columns[i]]`` for every i, in bounded steps."""
+    """The dot product of ``lefts[rows[i]]`` and ``rights[columns[i]]`` for every i, in bounded steps.
+
+    Where a good share of all pairs is asked for, one matrix product costs less than gathering their vectors.
+    """
+    if len(lefts) * len(rights) <= _PRODUCTS_PER_GATHER * len(rows):
+        return (lefts @ rights.T)[rows, columns]
     products, step = np.empty(len(rows), lefts.dtype), max(_VALUES_PER_STEP // lefts.shape[1], 1)
     for first in range(0, len(rows), step):
         part = slice(first, first + step)

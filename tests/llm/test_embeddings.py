@@ -1,13 +1,16 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger.llm import queries
+from skyledger.llm.embeddings import dedup
 from skyledger.llm.embeddings.cells import Cells
 from skyledger.llm.embeddings.dedup import GraphSettings, _true_links, similar_vector_groups
 from skyledger.llm.embeddings.graph import Graph, pruned_neighbours
 from skyledger.llm.embeddings.vectors import directions
 from skyledger.llm.support.tiles import LOOSE
 from tests.llm import plain
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -45,6 +48,29 @@ def test_recall_against_all_pairs_with_a_third_of_the_rows_in_one_crowd(request,
     assert recall_of(similar_vector_groups(rows, GraphSettings(shard_size=shard_size)), vectors) > 0.99
 
 
+def test_the_query_equals_all_pairs_on_a_table_with_a_loose_cluster(spark, tmp_path):
+    vectors = close_pairs(3000, 30, 1500, noise=0.33)
+    pq.write_table(arrow_table(SCHEMA, enumerate(vectors.tolist())), tmp_path / "embeddings.parquet")
+    found = queries.embedding_dedup(spark, str(tmp_path))
+    assert recall_of(found, vectors) >= 0.95 and found.first().audited_recall >= 0.95
+
+
+def test_a_dense_group_is_recounted_without_a_wider_search(spark, monkeypatch):
+    vectors, searches = close_pairs(200, 0, 1200, noise=0.33), []
+    vectors = np.vstack([vectors, around(np.random.default_rng(1), vectors[[199] * 400], 0.05)])
+    monkeypatch.setattr(dedup, "_search", lambda *given, search=dedup._search: searches.append(1) or search(*given))
+    monkeypatch.setattr(Cells, "needed_overlap", lambda *arguments: arguments[-1])
+    found = similar_vector_groups(frame(spark, SCHEMA, enumerate(vectors.tolist())), GraphSettings(shard_size=256))
+    assert recall_of(found, vectors) > 0.999 and len(searches) == 1
+
+
+@pytest.mark.parametrize("settings", [{"exact": True}, {"beam": 301}])
+def test_the_exact_search_finds_every_link_on_request_and_beyond_the_widest_beam(spark, settings):
+    vectors = planted(600, 200)
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    assert recall_of(similar_vector_groups(rows, GraphSettings(shard_size=300, **settings)), vectors) == 1
+
+
 def test_the_audit_widens_a_search_that_misses_too_much(spark):
     vectors, narrow = planted(1200, 5), {"overlap": 1, "shard_size": 128}
     rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
