@@ -7,7 +7,8 @@
 4. Within these, the exact Jaccard similarity of the full sets decides.
 
 Sketches cannot tell a large family of merely similar documents from copies. So an overlong list becomes one
-neighbourhood as it is, and an overlarge neighbourhood is cut into lists again, this time by its full sets.
+neighbourhood as it is, and an overlarge neighbourhood is cut into lists again, this time by its full sets. That only
+postpones the estimate: at every size, a pair is linked if and only if it passes both the estimate and the exact test.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.minhash.linking import link_within_groups
 from skyledger.llm.minhash.lists import exact_lists, with_rarest_values
-from skyledger.llm.minhash.sets import Resemblance, shingle_sets
+from skyledger.llm.minhash.sets import Resemblance, Screened, shingle_sets
 from skyledger.llm.support.arrays import list_array, text_function
 from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.frames import carried, first_per_key, stored
@@ -45,6 +46,11 @@ class MinHashSettings:
     sets_per_part: int = 512
     max_parts: int = 16
 
+    def link_test(self) -> Screened:
+        """What a pair must pass to be linked."""
+        exact = Resemblance(self.percent)
+        return Screened(exact.on_sketches(self.sketch_size, self.miss_rate), exact)
+
 
 def near_duplicate_groups(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings(), *, key: str = "doc_id", text: str = "text"
@@ -70,7 +76,7 @@ def near_duplicate_groups(
     groups, overlarge = _split_by_size(neighbours, settings)
     if overlarge is not None:
         groups = stored(groups.unionByName(exact_lists(sets.join(overlarge, "node", "semi"), settings.percent)))
-    links = link_within_groups(groups, sets, Resemblance(settings.percent), settings.sets_per_part)
+    links = link_within_groups(groups, sets, settings.link_test(), settings.sets_per_part)
 
     components = connected_components(links).toDF("original", "component")
     labelled = documents.join(originals, "digest", "left").join(components, "original", "left")
@@ -92,7 +98,7 @@ def drop_near_duplicates(
 
 def _neighbourhoods(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The nodes whose sketches resemble another's, with their connected ``group``."""
-    estimate = Resemblance(settings.percent).on_sketches(settings.sketch_size, settings.miss_rate)
+    estimate = settings.link_test().estimate
     ranked = with_rarest_values(sketches, estimate.percent).withColumn("crowd", F.lit(LOOSE))
     lists = ranked.selectExpr("explode(rarest) AS group", "node", "n_values", "typicality", "crowd")
     lists, overlong = _split_by_size(lists, settings)

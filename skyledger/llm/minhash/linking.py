@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.minhash.sets import Resemblance
+from skyledger.llm.minhash.sets import Resemblance, Screened
 from skyledger.llm.support.arrays import list_views
 from skyledger.llm.support.components import LINK_SCHEMA, star_links
 from skyledger.llm.support.frames import stored
@@ -17,7 +17,9 @@ _VALUES_PER_PART = 500_000
 _WITH_THE_LEADER = 0
 
 
-def link_within_groups(members: DataFrame, sets: DataFrame, test: Resemblance, sets_per_part: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, sets: DataFrame, test: Resemblance | Screened, sets_per_part: int
+) -> DataFrame:
     """Links that pass ``test`` and connect the same nodes as all passing pairs within the groups would.
 
     ``members`` has a ``group``, a ``node``, its ``n_values``, ``typicality`` and ``crowd``; ``sets`` has each node's

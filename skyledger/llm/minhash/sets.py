@@ -69,6 +69,26 @@ class Resemblance:
         return np.array([np.searchsorted(values, limits, "right") for values in sets])
 
 
+@dataclass(frozen=True)
+class Screened:
+    """An ``exact`` test of full sets, to which only pairs whose sketches pass the ``estimate`` are admitted."""
+
+    estimate: Resemblance
+    exact: Resemblance
+
+    def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """The test for two sets that are not empty."""
+        return self.estimate.holds(*self._sketches([left, right])) and self.exact.holds(left, right)
+
+    def matrix(self, lefts: list[np.ndarray], rights: list[np.ndarray]) -> np.ndarray:
+        """The test for each of ``lefts`` against each of ``rights``."""
+        admitted = self.estimate.matrix(self._sketches(lefts), self._sketches(rights))
+        return admitted & self.exact.matrix(lefts, rights) if admitted.any() else admitted
+
+    def _sketches(self, sets: list[np.ndarray]) -> list[np.ndarray]:
+        return [values[: self.estimate.sketch_size] for values in sets]
+
+
 def _overlaps(lefts: list[np.ndarray], rights: list[np.ndarray]) -> np.ndarray:
     """All intersection sizes, as products of incidence matrices over the values that several sets hold."""
     sets = lefts if lefts is rights else lefts + rights

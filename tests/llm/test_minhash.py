@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.minhash.dedup import MinHashSettings, drop_near_duplicates, near_duplicate_groups
 from skyledger.llm.minhash.lists import exact_lists
-from skyledger.llm.minhash.sets import Resemblance
+from skyledger.llm.minhash.sets import Resemblance, shingle_sets
 from skyledger.llm.support.tiles import LOOSE
 from tests.llm import plain
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -45,6 +46,16 @@ def test_crowds_chains_ties_and_odd_texts_equal_the_comparison_of_all_pairs(requ
     assert_same_rows(found.collect(), plain.near_duplicates(docs, width))
 
 
+def test_the_estimate_also_filters_the_pairs_of_overlong_lists(spark):
+    # An estimate this rough stops many true pairs, so the result shows whether it was applied.
+    settings = MinHashSettings(shingle_words=1, sketch_size=8, miss_rate=0.5, sets_per_part=1, max_parts=1)
+    texts = [numbered(f"p{pair}_", 0, size) for pair in range(40) for size in (100, 80)]
+    sketches = [values[:8] for values in shingle_sets(pa.array(texts), 1)]
+    admitted = [(at + 1,) for at in range(0, 80, 2) if settings.link_test().estimate.holds(*sketches[at : at + 2])]
+    found = near_duplicate_groups(frame(spark, plain.DOCS, enumerate(texts)), settings)
+    assert rows_of(found.where("NOT kept"), "doc_id") == admitted and 5 < len(admitted) < 35
+
+
 def test_pages_of_one_template_are_not_compared_unless_they_share_more(spark):
     pages = [(page, [*range(-100, 0), *range(100 * page, 100 * page + 15 + page % 20)]) for page in range(500)]
     lists = exact_lists(frame(spark, "node long, values array<long>", [*pages, (900, pages[7][1][:-1])]), 80)
