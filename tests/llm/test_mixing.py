@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
 from skyledger.llm.mixing import MixTarget, choose_exponent, mix_sources
+from tests.llm import plain
 from tests.support import frame, plan_of, rows_of
 
 SCHEMA = "doc_id long, source string, n_tokens long"
@@ -72,3 +74,28 @@ def test_another_seed_draws_other_documents(spark):
 
 def test_the_texts_are_not_shuffled(spark, sample_dir):
     assert ") Exchange" not in plan_of(queries.source_mix(spark, sample_dir))
+
+
+def test_the_query_equals_a_plain_walk_through_each_sources_epochs(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents").selectExpr(
+        "*", "xxhash64(0, doc_id) AS draw", "ceil(sqrt(count(*) OVER (PARTITION BY source))) AS n_blocks"
+    )
+    block_hash = "xxhash64(0L, struct(source), BIGINT(epoch), pmod(draw, n_blocks))"
+    sources = {}
+    for row in docs.selectExpr("*", f"transform(sequence(0, 4), epoch -> {block_hash}) AS turns").collect():
+        sources.setdefault(row.source, []).append((row, len(plain.words(row.text))))
+    totals = np.array([sum(n_words for _, n_words in rows) for rows in sources.values()], float)
+
+    def weights(exponent):
+        return totals**exponent / (totals**exponent).sum()
+
+    found, expected = queries.source_mix(spark, sample_dir).collect(), []
+    natural, flat, chosen = (-weights(power) @ np.log2(weights(power)) for power in (1, 0, found[0].exponent))
+    assert chosen == pytest.approx(natural + 0.8 * (flat - natural), abs=1e-9)
+    for rows, weight in zip(sources.values(), weights(found[0].exponent)):
+        room = round(weight * totals.sum())
+        uses = [(epoch, row.turns[epoch] % 2**64, row.draw, row.doc_id, n) for epoch in range(5) for row, n in rows]
+        for epoch, *_, doc_id, n_words in sorted(uses):
+            room -= n_words
+            expected += [(doc_id, epoch, n_words)] * (room >= 0)
+    assert sorted((row.doc_id, row.epoch, row.n_tokens) for row in found) == sorted(expected)
