@@ -1,7 +1,8 @@
 """From raw documents to training tokens: quality rules, near-deduplication, redaction, source mixing and encoding.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of ``documents``.
+the columns of ``documents``. Every stage reads texts whole however long they are, drops any further columns, and
+gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -21,31 +22,45 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all with a null or empty text."""
+    """Drop the documents that a quality rule rejects, among them all with a null or empty text.
+
+    A very long text is judged on all its words. Repeated rows are judged one by one, and stay or go together.
+    """
     return judge_quality(docs.select(COLUMNS)).where("kept").select(COLUMNS)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the first document of each group with a similarity of 0.8 on five-word shingles.
 
-    Documents without words or without an id belong to no group and stay.
+    Documents without words or without an id belong to no group and stay. Of rows with one id, one stays: that whose
+    text has the smallest hash. A very long text is compared by all its shingles.
     """
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind, and count the characters anew. A null text stays null."""
+    """Replace personal data and secrets by their kind, and count the characters anew.
+
+    A null or empty text stays as it is, and a very long one is searched to its end. Repeated rows all stay.
+    """
     redacted = find_personal_data(docs.select(COLUMNS)).withColumn("text", F.col("redacted_text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, at the same total of words. The null source is one of them."""
+    """Thin out large sources and repeat small ones, at the same total of words.
+
+    The null source is one of them, and a source with only null or empty texts has no words and vanishes. Rows with one
+    id are taken or left together. A very long text is never cut, even if its source then falls short of its budget.
+    """
     return mix_sources(docs.select(COLUMNS)).documents.select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null text, and tell whether they decode to the text again."""
+    """Give every row its token ids, none for a null text, and tell whether they decode to the text again.
+
+    A very long text stays one row with all its ids, and repeated rows are each encoded.
+    """
     encoded = docs.select(*COLUMNS, bpe.round_trip("text", multilingual_vocabulary()).alias("trip"))
     return encoded.selectExpr(
         "doc_id",
