@@ -1,3 +1,3 @@
 """Skyledger: load, check, look up and analyse airline data with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,34 +6,36 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import all_queries
+from skyledger.plans.audit.fixes import audit_fixes
 from skyledger.plans.audit.verification import verify_tables
 from skyledger.plans.export.cells import export_warehouse
-from skyledger.plans.loading.deliveries import load_delivery
-from skyledger.plans.loading.flights import try_flight_files
+from skyledger.plans.loading.airports import put_attribute
+from skyledger.plans.loading.deliveries import load_delivery, update_from_delivery
+from skyledger.plans.loading.flights import fold_flights, try_flight_files
 from skyledger.plans.loading.reconcile import reconcile_files
 from skyledger.plans.loading.resumable import ResumableFlightLoad
+from skyledger.plans.loading.routes import fold_routes
 from skyledger.plans.lookups import keyed
+from skyledger.plans.lookups.past import find_airport_as_of
 from skyledger.plans.lookups.preview import VIEWS, count_table, preview_table
 from skyledger.session import build_session
 from skyledger.sources.airport_csv import read_fixes
 from skyledger.sources.flight_csv import flight_field_count, unreadable_numbers
-from skyledger.sources.lines import (
-    fetch_lines,
-    lines_with_wrong_field_count,
-    list_files,
-    read_files,
-    read_heads,
-    search_files,
-    watch_lines,
-)
+from skyledger.sources.line_index import LineIndex
+from skyledger.sources.lines import lines_with_wrong_field_count, read_files, read_heads, search_lines, watch_lines
 from skyledger.sources.quoted_csv import quoted_field_count
+from skyledger.sources.quoting import Quoting
 from skyledger.sources.source_files import UNCLAIMED, SourceFolder
+from skyledger.sources.text_files import list_files
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.loads import append_flight_files
+from skyledger.streaming.departures import fold_departure_windows
+from skyledger.streaming.duty_periods import fold_duty_periods
+from skyledger.streaming.loads import append_flight_files, fold_airport_cells
 from skyledger.streaming.runner import catch_up
 
 _Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -46,6 +48,9 @@ _ARGUMENTS = {
     "name": {"help": "name of the query, as listed in the README"},
     "code": {"help": "airport code"},
     "attributes": {"nargs": "*", "help": "attributes to show (default: all)"},
+    "attribute": {"help": "attribute to write"},
+    "value": {"nargs": "?", "help": "its new value (default: none, which clears it)"},
+    "loaded": {"nargs": "+", "metavar": "file", "help": "paths of loaded flight files below their source folder"},
     "period": {"help": "YYYYMM or YYYYMMDD"},
     "origin": {"help": "code of the departure airport"},
     "dest": {"help": "code of the arrival airport"},
@@ -58,7 +63,16 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "replace the flights even if they are more than a trial"},
     "--keys": {"type": int, "default": 3, "help": "row keys to show (default: %(default)s)"},
     "--fixes": {"help": "CSV file of hand repairs to airport lines"},
-    "--buckets": {"type": int, "help": "hash partitions of the airports and routes (default: one per core)"},
+    "--buckets": {"type": int, "help": "hash partitions of the airports and routes (default: by their size)"},
+    "--quoting": {
+        "choices": [quoting.value for quoting in Quoting],
+        "default": Quoting.NONE.value,
+        "help": "whether flight fields may be quoted, and quoted values may also hold line breaks",
+    },
+    "--at": {"type": datetime.fromisoformat, "help": "time from which the value holds (default: now, in UTC)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "show the values that held at this time, one in each row"},
+    "--index": {"help": "folder that the command index wrote; saves counting the file's lines"},
+    "--differences": {"action": "store_true", "help": "show the rows that differ instead of their numbers"},
     "--records": {"type": int, "default": 10_000, "help": "records per file (default: %(default)s)"},
 }
 
@@ -78,7 +92,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _source_files(spark: SparkSession, args: Namespace, skip: Collection[str] = ()) -> SourceFolder:
-    files = SourceFolder(spark, args.source, args.files, skip)
+    files = SourceFolder(spark, args.source, args.files, skip, Quoting(args.quoting))
     for name in files.names(UNCLAIMED):
         print(f"No loader claims {name}: its header is of no known kind, or its name hides it", file=sys.stderr)
     return files
@@ -99,24 +113,51 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the stored rows that are missing, extra or different against the files."""
-    files, fixes = _source_files(spark, args), read_fixes(spark, args.fixes)
-    return verify_tables(files.lines("airports"), fixes, files.lines("flights"), Warehouse(spark, args.warehouse))
+    files, warehouse = _source_files(spark, args), Warehouse(spark, args.warehouse)
+    report = verify_tables(files.lines("airports"), read_fixes(spark, args.fixes), files.lines("flights"), warehouse)
+    return warehouse.table("differences").read().orderBy("table_name", "key") if args.differences else report
+
+
+def _fixes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each hand repair would do to the airport files, and which lines still need one."""
+    lines = _source_files(spark, args).require("airports").lines("airports")
+    return audit_fixes(lines, read_fixes(spark, args.fixes)).orderBy("file_name", "line_no")
 
 
 def _trial(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the flights among the first records of each file."""
     names = _source_files(spark, args).require("flights").names("flights")
-    heads = read_heads(spark, args.source, names, args.records + 1)
+    heads = read_heads(spark, args.source, names, args.records + 1, Quoting(args.quoting))
     return try_flight_files(heads, args.records, Warehouse(spark, args.warehouse), args.replace).read()
 
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the flights of the files that earlier runs of this command have not finished."""
+    """Bring flights and routes up to date with the files that are not loaded yet, and finish a run that stopped."""
+    warehouse = Warehouse(spark, args.warehouse)
+    files = _source_files(spark, args, ResumableFlightLoad(warehouse).finished_files())
+    return update_from_delivery(files, read_fixes(spark, args.fixes), warehouse)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take flight files out again, so that flights and routes are as if they had never been loaded."""
     load = ResumableFlightLoad(Warehouse(spark, args.warehouse))
-    load.run(_source_files(spark, args, load.finished_files()).lines("flights"))
+    load.withdraw(args.loaded)
     return load.report()
 
 
+def _put(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one attribute of an airport, and show the airport."""
+    warehouse = Warehouse(spark, args.warehouse)
+    put_attribute(warehouse, args.code, args.attribute, args.value, args.at)
+    return keyed.find_airport(warehouse.table("airports"), args.code)
+
+
+def _fold(spark: SparkSession, args: Namespace) -> None:
+    """Merge what streams and small deliveries have appended into their tables, which makes reading them cheaper."""
+    for fold in (fold_flights, fold_routes, fold_airport_cells, fold_departure_windows, fold_duty_periods):
+        fold(Warehouse(spark, args.warehouse, args.buckets))
+
+
 def _pickup(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Append the records of the flight files that have landed since the last run, and list all other files."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -137,7 +178,10 @@ def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _airport(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up an airport."""
-    return keyed.find_airport(Warehouse(spark, args.warehouse).table("airports"), args.code, args.attributes)
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.as_of:
+        return find_airport_as_of(warehouse, args.code, args.as_of, args.attributes).orderBy("attribute_name")
+    return keyed.find_airport(warehouse.table("airports"), args.code, args.attributes)
 
 
 def _flights(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -158,8 +202,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _malformed(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines whose field count differs from their header's."""
-    field_count = quoted_field_count() if args.kind == "airports" else flight_field_count()
     lines = _source_files(spark, args).require(args.kind).lines(args.kind)
+    field_count = quoted_field_count() if args.kind == "airports" else flight_field_count(lines)
     return lines_with_wrong_field_count(lines, field_count).orderBy("file_name", "line_no")
 
 
@@ -171,13 +215,23 @@ def _unreadable(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show given lines of a file."""
-    found = fetch_lines(read_files(spark, args.source, [args.file]), args.file, args.numbers)
-    return found.select("line_no", "line").orderBy("line_no")
+    if args.index:
+        index = LineIndex.load(spark, args.index, args.source)
+    else:
+        index = LineIndex.build(spark, args.source, [args.file])
+    return index.fetch(args.file, args.numbers).orderBy("line_no")
+
+
+def _index(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the lines of the files, and keep a small index with which any line is found at once."""
+    index = LineIndex.build(spark, args.source, list_files(spark, args.source, args.files))
+    index.save(args.target)
+    return index.files().orderBy("file_name")
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines that match a pattern."""
-    found = search_files(spark, args.source, list_files(spark, args.source, args.files), args.pattern)
+    found = search_lines(read_files(spark, args.source, list_files(spark, args.source, args.files)), args.pattern)
     return found.withColumnRenamed("position", "line_no").orderBy("file_name", "line_no")
 
 
@@ -190,21 +244,26 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[_Command, list[str]]] = {
-    "load": (_load, ["source", "warehouse", "--files", "--fixes", "--buckets"]),
-    "trial": (_trial, ["source", "warehouse", "--files", "--records", "--replace"]),
-    "resume": (_resume, ["source", "warehouse", "--files"]),
+    "load": (_load, ["source", "warehouse", "--files", "--quoting", "--fixes", "--buckets"]),
+    "trial": (_trial, ["source", "warehouse", "--files", "--quoting", "--records", "--replace"]),
+    "resume": (_resume, ["source", "warehouse", "--files", "--quoting", "--fixes"]),
+    "withdraw": (_withdraw, ["warehouse", "loaded"]),
+    "put": (_put, ["warehouse", "code", "attribute", "value", "--at"]),
     "pickup": (_pickup, ["source", "warehouse", "--files"]),
-    "reconcile": (_reconcile, ["source", "warehouse", "--files"]),
-    "verify": (_verify, ["source", "warehouse", "--files", "--fixes"]),
+    "fold": (_fold, ["warehouse", "--buckets"]),
+    "reconcile": (_reconcile, ["source", "warehouse", "--files", "--quoting"]),
+    "verify": (_verify, ["source", "warehouse", "--files", "--quoting", "--fixes", "--differences"]),
     "count": (_count, ["warehouse", "table"]),
     "preview": (_preview, ["warehouse", "table", "--keys"]),
-    "airport": (_airport, ["warehouse", "code", "attributes"]),
+    "airport": (_airport, ["warehouse", "code", "attributes", "--as-of"]),
     "flights": (_flights, ["warehouse", "period"]),
     "route": (_route, ["warehouse", "origin", "dest"]),
     "export": (_export, ["warehouse", "target"]),
-    "malformed": (_malformed, ["source", "kind", "--files"]),
-    "unreadable": (_unreadable, ["source", "--files"]),
-    "lines": (_lines, ["source", "file", "numbers"]),
+    "malformed": (_malformed, ["source", "kind", "--files", "--quoting"]),
+    "unreadable": (_unreadable, ["source", "--files", "--quoting"]),
+    "fixes": (_fixes, ["source", "--files", "--quoting", "--fixes"]),
+    "index": (_index, ["source", "target", "--files"]),
+    "lines": (_lines, ["source", "file", "numbers", "--index"]),
     "search": (_search, ["source", "pattern", "--files"]),
     "query": (_query, ["name", "data_dir"]),
 }

@@ -23,6 +23,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, but whatever is done with them from here on runs under the settings of ``spark``."""
+    return rows if rows.sparkSession is spark else no_rows(spark, rows.schema).union(rows)
+
+
 def literal_rows(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     """A text column that holds a few given values. Unlike ``createDataFrame``, it starts no Python workers."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))

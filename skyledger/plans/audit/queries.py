@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.audit.counts import count_cells, count_records
+from skyledger.plans.audit.fixes import audit_fixes
 from skyledger.plans.audit.keys import colliding_routes, compare_candidate_keys, key_runs, repeated_keys
 from skyledger.plans.audit.overwrites import overwritten_records
 from skyledger.plans.audit.store_diff import audit_store
 from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY
-from skyledger.sources.datasets import read_input, read_legs
+from skyledger.sources.datasets import read_input, read_legs, read_line_table
 from skyledger.sources.warehouse import Warehouse
 
 CANDIDATE_KEYS = {
@@ -66,3 +67,8 @@ def store_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row key, the cells of the old flight store that are missing, extra, equal or different."""
     cells = read_input(spark, data_dir, "flight_cells")
     return audit_store(read_legs(spark, data_dir), cells, Warehouse.scratch(spark))
+
+
+def audit_airport_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hand repair does to the airport files, and which lines still need one."""
+    return audit_fixes(read_line_table(spark, data_dir, "airport_lines"), read_input(spark, data_dir, "airport_fixes"))

@@ -1,51 +1,97 @@
-"""Holding an existing warehouse against the source files row by row, which finds what equal counts would hide."""
+"""Holding an existing warehouse against the source files row by row, which finds what equal counts would hide.
+
+Both sides are first reduced to a count and a digest for each day or hash part. Neither depends on the order of the
+rows, so that takes no shuffle of them. Only the parts that differ are then joined.
+"""
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.concurrency import run_together
 from skyledger.operators.snapshots import spill
 from skyledger.plans.loading.airports import check_airport_lines, last_airports
+from skyledger.plans.loading.current import loaded_tables
 from skyledger.plans.loading.flights import accepted_lines, check_lines, last_flights
 from skyledger.plans.routes.summary import summarize_routes
-from skyledger.schemas import AIRPORT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, RECORD_COLUMNS, ROUTE_CARRIER
+from skyledger.schemas import AIRPORT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY, ROUTE, ROUTE_CARRIER
 from skyledger.sources.flight_csv import well_formed_records
 from skyledger.sources.warehouse import Warehouse
 
 _RELATIVE_TOLERANCE = 1e-9
+_HASH_PARTS = 1024
+_FAULTS = ("missing", "extra", "different")
+
+
+class Comparison(NamedTuple):
+    """The sizes of two tables, the parts whose digests differ, and the rows in these that do."""
+
+    n_expected: int
+    n_stored: int
+    parts: list
+    differences: DataFrame
 
 
 def verify_tables(
     airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Store and return the ``verification`` report, and change nothing else.
+    """Store and return the ``verification`` report, store the rows behind it as ``differences``, and change no more.
 
     For airports, flights and routes it counts the rows that a fresh load would give, those that are stored, and those
-    that are missing, extra or different.
+    that are missing, extra or different. A table that was never loaded is empty.
     """
-    checked = spill(check_lines(flight_lines, RECORD_COLUMNS)).rows
-    expected = {
-        "airports": (last_airports(check_airport_lines(airport_lines, fixes)).select(*AIRPORT_COLUMNS), ["iata"]),
-        "flights": (last_flights(accepted_lines(checked)).select(*FLIGHT_KEY, *FLIGHT_DETAILS), FLIGHT_KEY),
-        "routes": (summarize_routes(well_formed_records(checked)), ROUTE_CARRIER),
+    stored, checked = loaded_tables(warehouse), spill(check_lines(flight_lines)).rows
+
+    def compare(name: str, expected: DataFrame, key: list[str], part: Column) -> Comparison:
+        return compare_tables(expected, stored.get(name, expected.limit(0)), key, part)
+
+    airports = last_airports(check_airport_lines(airport_lines, fixes)).select(*AIRPORT_COLUMNS)
+    flights = last_flights(accepted_lines(checked)).select(*FLIGHT_KEY, *FLIGHT_DETAILS)
+    tables = {
+        "airports": (airports, ["iata"], hash_part("iata")),
+        "flights": (flights, FLIGHT_KEY, F.col("day_key")),
+        "routes": (summarize_routes(well_formed_records(checked)), ROUTE_CARRIER, hash_part(*ROUTE)),
     }
-    rows = [
-        count_differences(wanted, warehouse.table(name).read(), key).select(F.lit(name).alias("table_name"), "*")
-        for name, (wanted, key) in expected.items()
-    ]
-    report = warehouse.table("verification")
-    report.replace(reduce(DataFrame.union, rows))
-    return report.read()
+    compared = run_together(warehouse.spark, *(partial(compare, name, *table) for name, table in tables.items()))
+    return _store_report(dict(zip(tables, compared)), warehouse)
+
 
+def hash_part(*key: str) -> Column:
+    """One of about a thousand parts, for a table that has no natural ones."""
+    return F.pmod(F.xxhash64(*key), F.lit(_HASH_PARTS))
 
-def count_differences(expected: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that compares two tables with a unique, non-null ``key`` in the columns of the first."""
 
+def compare_tables(expected: DataFrame, stored: DataFrame, key: Sequence[str], part: Column) -> Comparison:
+    """Compare two tables with a unique, non-null ``key`` in the columns of the first.
+
+    ``part`` must follow from the key and take a bounded number of values. Each difference has its ``status`` and, as
+    JSON, its ``key`` and the ``expected`` and ``stored`` values. Doubles that differ only by rounding make their part
+    suspect, but are no difference.
+    """
+    # A hash skips nulls, and so would not notice a value that has moved to the next column.
+    digest = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns)).alias("digest")
+    sides = [
+        rows.select(part.alias("part"), digest, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((expected, False), (stored, True))
+    ]
+    sums = ["count_if(NOT is_stored) AS n_expected", "count_if(is_stored) AS n_stored", "bit_xor(digest) AS rest"]
+    by_part = sides[0].union(sides[1]).groupBy("part").agg(*map(F.expr, sums))
+    n_expected, n_stored, parts = by_part.selectExpr(
+        "zeroifnull(sum(n_expected))",
+        "zeroifnull(sum(n_stored))",
+        "sort_array(collect_list(IF(n_expected = n_stored AND rest = 0, NULL, part)))",
+    ).first()
+    suspects = (rows.where(part.isin(parts)) for rows in (expected, stored))
+    return Comparison(n_expected, n_stored, parts, _differences(*suspects, key))
+
+
+def _differences(expected: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     def same(name: str, data_type: str) -> Column:
         wanted, found = F.col(f"expected.{name}"), F.col(f"stored.{name}")
         if data_type != "double":
@@ -57,11 +103,21 @@ def count_differences(expected: DataFrame, stored: DataFrame, key: Sequence[str]
     pairs = expected.select(*key, record.alias("expected"))
     pairs = pairs.join(stored.select(*key, record.alias("stored")), list(key), "full")
     agree = reduce(operator.and_, (same(*column) for column in values.dtypes))
-    counts = pairs.agg(
-        F.count("expected").alias("n_expected"),
-        F.count("stored").alias("n_stored"),
-        F.count_if(F.isnull("stored")).alias("n_missing"),
-        F.count_if(F.isnull("expected")).alias("n_extra"),
-        F.count_if(F.isnotnull("expected") & F.isnotnull("stored") & ~agree).alias("n_different"),
+    status = F.when(F.isnull("stored"), "missing").when(F.isnull("expected"), "extra").when(~agree, "different")
+    shown = {"key": F.struct(*key), "expected": F.col("expected"), "stored": F.col("stored")}
+    documents = [F.to_json(value, {"ignoreNullFields": "false"}).alias(name) for name, value in shown.items()]
+    return pairs.where(status.isNotNull()).select(status.alias("status"), *documents)
+
+
+def _store_report(compared: dict[str, Comparison], warehouse: Warehouse) -> DataFrame:
+    differences, report = warehouse.table("differences"), warehouse.table("verification")
+    named = [found.differences.select(F.lit(name).alias("table_name"), "*") for name, found in compared.items()]
+    differences.replace(reduce(DataFrame.union, named))
+
+    sizes = ", ".join(f"('{name}', {found.n_expected}L, {found.n_stored}L)" for name, found in compared.items())
+    counts = [F.count_if(F.col("status") == fault).alias(f"n_{fault}") for fault in _FAULTS]
+    counted = warehouse.spark.sql(f"VALUES {sizes} AS sizes (table_name, n_expected, n_stored)").join(
+        differences.read().groupBy("table_name").agg(*counts), "table_name", "left"
     )
-    return counts.withColumn("matches", F.expr("n_missing + n_extra + n_different = 0"))
+    report.replace(counted.fillna(0).withColumn("matches", F.expr("n_missing + n_extra + n_different = 0")))
+    return report.read()

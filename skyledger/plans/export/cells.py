@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import flight_id, rank_label, route_key
 from skyledger.operators.versions import last_write
+from skyledger.plans.loading.current import MAIN_TABLES, current_rows
 from skyledger.plans.loading.flights import PRECEDENCE
 from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_FIELDS, CELL_KEY, HEADER_NAMES, ROUTE, ROUTE_CARRIER
 from skyledger.sources.warehouse import Warehouse
@@ -87,7 +88,7 @@ def write_cells(cells: DataFrame, path: str) -> DataFrame:
 
 def export_warehouse(warehouse: Warehouse, target: str) -> None:
     """Write the stored airports, flights and routes as cells, each into a new folder of that name under ``target``."""
-    airports, flights, routes = (warehouse.table(name).read() for name in ("airports", "flights", "routes"))
+    airports, flights, routes = (current_rows(warehouse, name) for name in MAIN_TABLES)
     # Different flights can spell the same ID, and a cell holds only the later of them.
     one_per_id = last_write(flights.select("*", flight_id()), ["day_key", "flight_id"], PRECEDENCE)
     write_cells(to_airport_cells(airports), f"{target}/airports")

@@ -29,13 +29,12 @@ def csv_scan_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]
 
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport or flight line with a wrong field count, numbered so that it can be repaired by hand."""
+    airport_lines, flight_lines = (read_line_table(spark, data_dir, name) for name in ("airport_lines", "flight_lines"))
     airports, flights = (
-        lines.lines_with_wrong_field_count(read_line_table(spark, data_dir, table), field_count).select(
-            F.lit(source).alias("source_name"), "*"
-        )
+        lines.lines_with_wrong_field_count(table, field_count).select(F.lit(source).alias("source_name"), "*")
         for source, table, field_count in [
-            ("airports", "airport_lines", quoted_field_count()),
-            ("flights", "flight_lines", flight_field_count()),
+            ("airports", airport_lines, quoted_field_count()),
+            ("flights", flight_lines, flight_field_count(flight_lines)),
         ]
     )
     return airports.unionByName(flights)

@@ -1,31 +1,39 @@
-"""The ``airports`` table: one row per code, with six text attributes, their file and whether they were repaired.
+"""The ``airports`` table: one row per code, with six text attributes, their line and whether they were repaired.
 
-Once single attributes have been written, it also holds each one's newest write, so that a late older one loses.
+Once single attributes of an airport have been written, its row also holds each one's newest write, so that a late older
+one loses, and the values that it was loaded with. All writes since the last load are kept in ``airport_writes``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import strip_space
 from skyledger.operators.concurrency import run_together
-from skyledger.operators.snapshots import snapshot
+from skyledger.operators.snapshots import Snapshot, snapshot
 from skyledger.operators.versions import last_write
-from skyledger.plans.records import current_airports, strip_attributes
-from skyledger.schemas import AIRPORT_ATTRIBUTES, AIRPORT_COLUMNS
+from skyledger.plans.records import current_airports, known_attributes, strip_attributes
+from skyledger.schemas import AIRPORT_ATTRIBUTES, AIRPORT_CELL, AIRPORT_COLUMNS, PUT_ORDER
 from skyledger.sources.airport_csv import parse_airport_lines
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
-_LINE = ["file_name", "line_no"]
+LINE = ["file_name", "line_no"]
+
+
+def line_fault() -> Column:
+    """Why a parsed line cannot be stored as an airport, or null if it can."""
+    return F.expr("CASE WHEN NOT well_formed THEN 'field_count' WHEN coalesce(iata, '') = '' THEN 'missing_key' END")
 
 
 def repair_lines(parsed: DataFrame, fixes: DataFrame) -> DataFrame:
     """Replace whole records with the latest fix for their line, and flag them as ``repaired`` and well formed."""
-    latest = last_write(fixes, _LINE, ["fix_id"]).select(*_LINE, F.struct(*AIRPORT_COLUMNS).alias("fix"))
-    return parsed.join(latest, _LINE, "left").selectExpr(
-        *_LINE,
+    latest = last_write(fixes, LINE, ["fix_id"]).select(*LINE, F.struct(*AIRPORT_COLUMNS).alias("fix"))
+    return parsed.join(latest, LINE, "left").selectExpr(
+        *LINE,
         "line",
         *(f"IF(fix IS NULL, {name}, fix.{name}) AS {name}" for name in AIRPORT_COLUMNS),
         "fix IS NOT NULL AS repaired",
@@ -35,14 +43,13 @@ def repair_lines(parsed: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def check_airport_lines(lines: DataFrame, fixes: DataFrame) -> DataFrame:
     """Parse and repair airport lines, and add the ``reason`` to reject each, if any."""
-    reason = F.expr("CASE WHEN NOT well_formed THEN 'field_count' WHEN coalesce(iata, '') = '' THEN 'missing_key' END")
-    return repair_lines(parse_airport_lines(lines), fixes).withColumn("reason", reason)
+    return repair_lines(parse_airport_lines(lines), fixes).withColumn("reason", line_fault())
 
 
 def last_airports(checked: DataFrame) -> DataFrame:
     """The table that a full load of ``check_airport_lines`` gives."""
-    accepted = checked.where("reason IS NULL").select(*_LINE, *AIRPORT_COLUMNS, "repaired")
-    return strip_attributes(last_write(accepted, ["iata"], _LINE)).select(*AIRPORT_COLUMNS, "repaired", "file_name")
+    accepted = checked.where("reason IS NULL").select(*LINE, *AIRPORT_COLUMNS, "repaired")
+    return strip_attributes(last_write(accepted, ["iata"], LINE)).select(*AIRPORT_COLUMNS, "repaired", *LINE)
 
 
 def load_airport_files(lines: DataFrame, fixes: DataFrame, warehouse: Warehouse) -> Table:
@@ -50,59 +57,119 @@ def load_airport_files(lines: DataFrame, fixes: DataFrame, warehouse: Warehouse)
 
     Broken lines that nobody has fixed go to ``airport_line_quarantine``; where a comma belongs is never guessed.
     """
-    checked, airports = snapshot(check_airport_lines(lines, fixes)).rows, warehouse.table("airports")
-    rejected = checked.where("reason IS NOT NULL").select(*_LINE, "reason", "line")
+    checked = snapshot(check_airport_lines(lines, fixes))
+    rejected = checked.rows.where("reason IS NOT NULL").select(*LINE, "reason", "line")
     run_together(
         warehouse.spark,
         lambda: warehouse.table("airport_line_quarantine").replace(rejected.hint("rebalance")),
-        lambda: airports.replace(last_airports(checked)),
+        lambda: _replace_airports(last_airports(checked.rows), checked.n_rows, warehouse),
     )
-    return airports
+    return warehouse.table("airports")
 
 
 def store_airports(register: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the last record of each code in an already parsed register."""
-    airports = warehouse.table("airports")
-    airports.replace(current_airports(register).selectExpr("*", "FALSE AS repaired", "STRING(NULL) AS file_name"))
-    return airports
+    no_file = ["FALSE AS repaired", "STRING(NULL) AS file_name", "BIGINT(NULL) AS line_no"]
+    _replace_airports(current_airports(register).selectExpr("*", *no_file), register.count(), warehouse)
+    return warehouse.table("airports")
+
+
+def put_attribute(
+    warehouse: Warehouse, code: str, attribute: str, value: str | None, moment: datetime | None = None
+) -> None:
+    """Write one attribute as of a ``moment``, by default now in UTC. It outranks earlier puts of that moment."""
+    known_attributes([attribute])
+    if not code:
+        raise ValueError("An airport needs a code")
+    log = warehouse.by_footers().table("airport_writes")
+    last_seq = log.read().agg(F.max("put_seq")).first()[0] if log.exists() else None
+    moment = moment or datetime.now(timezone.utc).replace(tzinfo=None)
+    put = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit((last_seq or 0) + 1).cast("bigint").alias("put_seq"),
+        F.lit(moment.isoformat()).cast("timestamp_ntz").alias("put_at"),
+        F.lit(code).alias("iata"),
+        F.lit(attribute).alias("qualifier"),
+        F.lit(value).cast("string").alias("cell_value"),
+    )
+    apply_puts(put, warehouse)
 
 
 def apply_puts(puts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write single attributes into the stored airports, leaving the others as they are.
 
     The latest put of an attribute wins, even with a null, and in whichever delivery it came. An unknown code becomes
-    a new airport. Returns the resulting airports with ``n_written``, the number of attributes that had a put in this
-    delivery, and ``is_new``.
+    a new airport. The puts go to the buckets that they touch; the stored rows stay where they are. Returns the
+    resulting airports with ``n_written``, the number of attributes that had a put in this delivery, and ``is_new``.
     """
     airports = warehouse.table("airports")
-    writes = snapshot(_latest_writes(puts)).rows
-    touched = airports.partitions_of(writes)
-    stored = airports.read(touched)
+    before = airports.read()
+    counted = puts.where(F.col("qualifier").isin(AIRPORT_ATTRIBUTES) & (F.col("iata") != ""))
+    stripped = counted.select(*AIRPORT_CELL, *PUT_ORDER, strip_space("cell_value").alias("cell_value"))
+    delivery = snapshot(stripped.distinct(), low=F.min("put_seq"), high=F.max("put_seq"))
+    writes = _latest_writes(delivery.rows)
+
+    def upsert() -> None:
+        touched = airports.partitions_of(delivery.rows)
+        with airports.bucketed(touched) as stored:
+            airports.replace_partitions(_with_writes(stored, writes), touched, shuffle=False)
+
+    run_together(warehouse.spark, upsert, lambda: _log_new_writes(delivery, warehouse))
+
+    n_written = " + ".join(f"INT({name}_put IS NOT NULL)" for name in AIRPORT_ATTRIBUTES)
+    effects = writes.join(before.selectExpr("iata", "TRUE AS was_stored"), "iata", "left").selectExpr(
+        "iata", f"{n_written} AS n_written", "was_stored IS NULL AS is_new"
+    )
+    current = airports.read().select(*AIRPORT_COLUMNS)
+    return current.join(effects, "iata", "left").fillna({"n_written": 0, "is_new": False})
+
+
+def with_history(airports: DataFrame) -> DataFrame:
+    """Give every stored row ``first_put_at`` and the attributes as ``loaded``, which is null if a put made the row."""
+    attributes = F.struct(*AIRPORT_ATTRIBUTES)
+    if "loaded" not in airports.columns:
+        return airports.withColumns({"loaded": attributes, "first_put_at": F.lit(None).cast("timestamp_ntz")})
+    return airports.withColumn("loaded", F.when(F.isnull("first_put_at"), attributes).otherwise(F.col("loaded")))
+
+
+def _replace_airports(rows: DataFrame, n_records: int, warehouse: Warehouse) -> None:
+    warehouse.table("airports", n_records).replace(rows)
+    log = warehouse.table("airport_writes")
+    if log.exists():
+        log.replace(log.read([]))
+
+
+def _with_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
     newest = {f"{name}_write": F.col(f"{name}_put") for name in AIRPORT_ATTRIBUTES}
     newest |= {name: F.greatest(put, name) for name, put in newest.items() if name in stored.columns}
-    merged = stored.join(writes, "iata", "full").withColumns(newest)
-    updated = merged.selectExpr(
+    merged = with_history(stored).join(writes, "iata", "full").withColumns(newest)
+    return merged.selectExpr(
         "iata",
         *(f"IF({name}_write IS NULL, {name}, {name}_write.cell_value) AS {name}" for name in AIRPORT_ATTRIBUTES),
         "coalesce(repaired, FALSE) AS repaired",
-        "file_name",
+        *LINE,
         *newest,
+        "loaded",
+        "least(first_put_at, earliest) AS first_put_at",
     )
-    airports.replace_partitions(updated, touched)
-
-    n_written = " + ".join(f"INT({name}_put IS NOT NULL)" for name in AIRPORT_ATTRIBUTES)
-    effects = writes.join(stored.selectExpr("iata", "TRUE AS was_stored"), "iata", "left").selectExpr(
-        "iata", f"{n_written} AS n_written", "was_stored IS NULL AS is_new"
-    )
-    current = airports.read().select(*AIRPORT_COLUMNS)
-    return current.join(effects, "iata", "left").fillna({"n_written": 0, "is_new": False})
 
 
 def _latest_writes(puts: DataFrame) -> DataFrame:
-    """One row per code, with a struct ``<attribute>_put`` for each attribute that was written."""
-    counted = puts.where(F.col("qualifier").isin(AIRPORT_ATTRIBUTES) & (F.col("iata") != ""))
+    """One row per code: its ``earliest`` put time, and a struct ``<attribute>_put`` for each attribute written.
+
+    They are stored, so that a join lays them out like the buckets and not the buckets like them.
+    """
     latest = [
         F.expr(f"max(IF(qualifier = '{name}', struct(put_at, put_seq, cell_value), NULL)) AS {name}_put")
         for name in AIRPORT_ATTRIBUTES
     ]
-    return counted.withColumn("cell_value", strip_space("cell_value")).groupBy("iata").agg(*latest)
+    return snapshot(puts.groupBy("iata").agg(*latest, F.min("put_at").alias("earliest"))).rows
+
+
+def _log_new_writes(delivery: Snapshot, warehouse: Warehouse) -> None:
+    """Append the puts that the log lacks. Of the log, only the range of their numbers is read."""
+    log = warehouse.table("airport_writes", delivery.n_rows)
+    if log.exists():
+        earlier = log.read().where(F.col("put_seq").between(delivery.metrics["low"], delivery.metrics["high"]))
+        delivery = snapshot(delivery.rows.join(earlier, [*AIRPORT_CELL, *PUT_ORDER], "left_anti"))
+    if delivery.n_rows:
+        log.append(delivery.rows)

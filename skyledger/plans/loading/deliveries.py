@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.plans.loading.airports import load_airport_files
 from skyledger.plans.loading.flights import check_lines
+from skyledger.plans.loading.ledger import FileLedger
 from skyledger.plans.loading.reconcile import store_all
 from skyledger.plans.loading.registers import REGISTERS, line_quarantine, load_register_files, store_named_routes
-from skyledger.schemas import RECORD_COLUMNS
+from skyledger.plans.loading.resumable import ResumableFlightLoad
 from skyledger.sources.source_files import UNCLAIMED, SourceFiles
 from skyledger.sources.warehouse import Warehouse
 
@@ -24,7 +26,8 @@ def load_delivery(files: SourceFiles, fixes: DataFrame, warehouse: Warehouse) ->
     registers = [name for name in REGISTERS if files.names(name)]
     for name in registers:
         load_register_files(name, files.lines(name), warehouse)
-    checked = files.parsed("flights", partial(check_lines, columns=RECORD_COLUMNS))
+    parsed = files.parsed(files.names("flights"), check_lines)
+    checked = FileLedger(warehouse).begin(parsed, files.listing().where("kind = 'flights'"))
     store_all(files.lines("airports"), fixes, checked, warehouse)
     # From then on, every load of the routes renews them.
     if registers and not warehouse.table("named_routes").exists():
@@ -48,6 +51,25 @@ def load_delivery(files: SourceFiles, fixes: DataFrame, warehouse: Warehouse) ->
     return report.read()
 
 
+def update_from_delivery(files: SourceFiles, fixes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring flights and routes up to date with the flight files that are new, and account for all that are loaded.
+
+    Airports and registers are loaded only if the warehouse lacks them, since they are replaced whole.
+    """
+    lacking = [kind for kind in ("airports", *REGISTERS) if files.names(kind) and not warehouse.table(kind).exists()]
+    for kind in lacking:
+        if kind in REGISTERS:
+            load_register_files(kind, files.lines(kind), warehouse)
+        else:
+            load_airport_files(files.lines(kind), fixes, warehouse)
+    load = ResumableFlightLoad(warehouse)
+    load.run(files)
+    is_unnamed = REGISTERS.keys() & lacking or not warehouse.table("named_routes").exists()
+    if is_unnamed and any(warehouse.table(name).exists() for name in REGISTERS):
+        store_named_routes(warehouse)
+    return load.report()
+
+
 def _per_file(tables: list[DataFrame], name: str) -> DataFrame:
     rows = reduce(DataFrame.union, (table.select("file_name") for table in tables))
     return rows.groupBy("file_name").agg(F.count("*").alias(name))

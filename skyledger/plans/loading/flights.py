@@ -1,24 +1,30 @@
 """The ``flights`` table: the last record of every flight, partitioned by month and sorted by day.
 
-Three columns say where a row came from and decide which of two records is the later: ``load_no`` rises whenever
-another source is merged in, then come ``file_name`` and ``position``. A typed record has no file, and its ``seq``
-is its position.
+Three columns say where a row came from and decide which of two records is the later: ``load_no``, then ``file_name``
+and ``position``. All files share load 0, so their order of arrival never matters. Deliveries of typed records rank
+above them, and the number rises whenever another source delivers. A typed record has no file, and its ``seq`` is its
+position.
+
+Bulk jobs rewrite the months that they touch. A stream only appends its records, so such a month may hold several of
+one flight until it is folded; ``stored_flights`` picks the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import with_date_keys
 from skyledger.operators.concurrency import run_together
+from skyledger.operators.projections import literal_rows
 from skyledger.operators.snapshots import snapshot, spill
 from skyledger.operators.versions import last_write
 from skyledger.operators.windows import SplitWindow
+from skyledger.plans.loading.ledger import FileLedger, holds_only_a_trial
 from skyledger.plans.records import key_fault, keyed_records
-from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_KEY, RAW_FLIGHT_KEY
+from skyledger.schemas import FLIGHT_DETAILS, FLIGHT_KEY
 from skyledger.sources.flight_csv import parse_flight_lines
 from skyledger.sources.lines import head_lines
 from skyledger.sources.tables import Batch, Table
@@ -26,15 +32,11 @@ from skyledger.sources.warehouse import Warehouse
 
 PRECEDENCE = ["load_no", "file_name", "position"]
 
-_TRIAL = Batch("trial")
-
 
-def check_lines(
-    lines: DataFrame, columns: Sequence[str] = (*RAW_FLIGHT_KEY, *FLIGHT_DETAILS), headers: DataFrame | None = None
-) -> DataFrame:
+def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Parse flight lines and add the ``reason`` to reject each, if any. Only rejected lines keep their text."""
     reason = F.when(~F.col("well_formed"), "field_count").otherwise(key_fault())
-    judged = parse_flight_lines(lines, columns, headers=headers).withColumn("reason", reason)
+    judged = parse_flight_lines(lines, headers=headers).withColumn("reason", reason)
     return judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
 
 
@@ -49,16 +51,17 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def load_flight_files(lines: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the table with the flights in ``lines``, which are parsed once for the table and its quarantine."""
-    return store_checked_lines(spill(check_lines(lines)).rows, warehouse)
+    """Replace the table with the flights in ``lines``, whose files begin a new generation of the ledger."""
+    return store_staged_lines(FileLedger(warehouse).begin(check_lines(lines), lines), warehouse)
 
 
-def store_checked_lines(checked: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> Table:
-    """Replace the table with the flights among ``check_lines``. Rejected lines go to ``flight_line_quarantine``."""
+def store_staged_lines(staged: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the table with the flights that a generation began with. The rest go to ``flight_line_quarantine``."""
+    position = FileLedger(warehouse).position()
     run_together(
         warehouse.spark,
-        lambda: warehouse.table("flights").replace(last_flights(accepted_lines(checked)), batch),
-        lambda: warehouse.table("flight_line_quarantine").replace(rejected_lines(checked)),
+        lambda: warehouse.table("flights").replace(last_flights(accepted_lines(staged)), position),
+        lambda: warehouse.table("flight_line_quarantine").replace(rejected_lines(staged), position),
     )
     return warehouse.table("flights")
 
@@ -66,19 +69,48 @@ def store_checked_lines(checked: DataFrame, warehouse: Warehouse, batch: Batch |
 def try_flight_files(lines: DataFrame, records_per_file: int, warehouse: Warehouse, replace: bool = False) -> Table:
     """Run the load on the first lines of each file only. The stored positions are line numbers.
 
-    It replaces an earlier trial, but any other flights only if told to ``replace`` them.
+    It replaces an earlier trial, but any other flights only if told to ``replace`` them. The next load of whole files
+    leaves nothing of it.
     """
     flights = warehouse.table("flights")
-    if flights.exists() and list(flights.progress()) != [_TRIAL.source] and not replace:
+    if flights.exists() and not holds_only_a_trial(flights) and not replace:
         raise ValueError(f"{flights.path} holds more than a trial; use another warehouse, or ask to replace it")
-    heads = head_lines(lines, records_per_file).selectExpr("file_name", "line_no AS position", "line")
-    return store_checked_lines(check_lines(snapshot(heads).rows), warehouse, _TRIAL)
+    heads = snapshot(head_lines(lines, records_per_file).selectExpr("file_name", "line_no AS position", "line")).rows
+    return store_staged_lines(FileLedger(warehouse).begin(check_lines(heads), heads, trial=True), warehouse)
 
 
 def store_flights(legs: DataFrame, warehouse: Warehouse) -> Table:
     """Replace the table with the flights among typed records."""
-    warehouse.table("flights").replace(last_flights(_positioned(legs)))
-    return warehouse.table("flights")
+    return replace_flights(last_flights(_positioned(legs)), warehouse)
+
+
+def replace_flights(rows: DataFrame, warehouse: Warehouse) -> Table:
+    """Replace the table with ``flight_rows`` from no file. No file counts as loaded or rejected afterwards."""
+    flights, quarantine = warehouse.table("flights"), warehouse.table("flight_line_quarantine")
+    ledger = FileLedger(warehouse)
+    if ledger.position():
+        # What can fail on the data must do so before the files are forgotten.
+        rows = spill(rows).rows
+        ledger.forget()
+    flights.replace(rows)
+    if quarantine.exists():
+        quarantine.replace(quarantine.read().limit(0))
+    return flights
+
+
+def stored_flights(flights: Table, months: Collection[int] | None = None) -> DataFrame:
+    """One row per flight, of all months or of the given ones. Only months with appended records are aggregated."""
+    months = set(flights.partitions() if months is None else months)
+    if appended := months.intersection(flights.partitions(min_writes=2)):
+        return flights.read(months - appended).unionByName(last_records(flights.read(appended)))
+    return flights.read(months)
+
+
+def fold_flights(warehouse: Warehouse) -> None:
+    """Rewrite the months with appended records, so that reading them is a plain scan again."""
+    flights = warehouse.table("flights")
+    if months := flights.partitions(min_writes=2):
+        flights.replace_partitions(stored_flights(flights, months), months)
 
 
 def first_records_of_each_year(legs: DataFrame, n_records: int) -> DataFrame:
@@ -87,43 +119,64 @@ def first_records_of_each_year(legs: DataFrame, n_records: int) -> DataFrame:
 
 
 def merge_records(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Upsert typed records, once per ``batch``. Those without a sound key go to ``flight_record_quarantine``."""
-    faulty = legs.withColumn("reason", key_fault()).where("reason IS NOT NULL")
-    run_together(
-        warehouse.spark,
-        lambda: upsert_flights(_positioned(legs), batch, warehouse),
-        lambda: warehouse.table("flight_record_quarantine").append(faulty.hint("rebalance"), batch),
-    )
+    """Upsert a large delivery of typed records, once per ``batch``, by rewriting the months that it touches."""
+
+    def merge(rows: DataFrame, flights: Table) -> None:
+        months = flights.partitions_of(rows) if flights.exists() else []
+        rivals = rows.unionByName(flights.read(months)) if months else rows
+        flights.replace_partitions(last_records(rivals), months, batch)
+
+    _deliver(legs, batch, warehouse, merge)
+
+
+def append_records(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+    """Upsert a small delivery of typed records, once per ``batch``, by writing just its own flights."""
+    _deliver(legs, batch, warehouse, lambda rows, flights: flights.append(last_records(rows), batch))
 
 
 def merge_outcomes(source: str, warehouse: Warehouse) -> DataFrame:
     """The stored flights with the ``outcome`` of the last merge from ``source``: kept, inserted or updated."""
-    flights = warehouse.table("flights")
-    load_no = flights.last_turn(source)
+    load_no = warehouse.table("flight_loads").progress()[source]
     outcome = F.when(F.col("load_no") != load_no, "kept").when(F.col("first_load_no") == load_no, "inserted")
-    return flights.read().withColumn("outcome", outcome.otherwise("updated"))
-
-
-def upsert_flights(records: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Merge ``records`` into the months that they touch. They outrank all that came before their source's turn."""
-    flights = warehouse.table("flights")
-    flights.merge(flight_rows(records, flights.next_turn(batch.source)), _last_records, batch)
+    return stored_flights(warehouse.table("flights")).withColumn("outcome", outcome.otherwise("updated"))
 
 
-def flight_rows(records: DataFrame, load_no: int) -> DataFrame:
+def flight_rows(records: DataFrame, load_no: int = 0) -> DataFrame:
     """Records with date keys, a file name and a position, in the columns of the table."""
     loads = [f"{load_no} AS load_no", f"{load_no} AS first_load_no"]
     return records.selectExpr("ym", *FLIGHT_KEY, *FLIGHT_DETAILS, "file_name", "position", *loads)
 
 
+def last_records(rows: DataFrame) -> DataFrame:
+    """The last of the ``flight_rows`` of each flight."""
+    return last_write(rows, [*FLIGHT_KEY, "ym"], PRECEDENCE, first_load_no=F.min("first_load_no"))
+
+
 def last_flights(records: DataFrame) -> DataFrame:
     """The table that a full load of ``records`` gives."""
-    return _last_records(flight_rows(records, load_no=0))
+    return last_records(flight_rows(records))
 
 
-def _positioned(legs: DataFrame) -> DataFrame:
-    return keyed_records(legs).selectExpr("*", "CAST(NULL AS STRING) AS file_name", "seq AS position")
+def _deliver(legs: DataFrame, batch: Batch, warehouse: Warehouse, store: Callable[[DataFrame, Table], None]) -> None:
+    """Hand ``store`` the rows of the records with a sound key. The others go to ``flight_record_quarantine``."""
 
+    def store_once() -> None:
+        flights = warehouse.table("flights")
+        if not flights.has_taken(batch):
+            store(flight_rows(_positioned(legs), _load_no(batch.source, warehouse)), flights)
 
-def _last_records(rows: DataFrame) -> DataFrame:
-    return last_write(rows, [*FLIGHT_KEY, "ym"], PRECEDENCE, first_load_no=F.min("first_load_no"))
+    faulty = legs.withColumn("reason", key_fault()).where("reason IS NOT NULL").hint("rebalance")
+    run_together(warehouse.spark, store_once, lambda: warehouse.table("flight_record_quarantine").append(faulty, batch))
+
+
+def _load_no(source: str, warehouse: Warehouse) -> int:
+    """The number under which a source delivers now. ``flight_loads`` gains a row whenever the source changes."""
+    loads = warehouse.table("flight_loads")
+    if loads.progress().get(source) != loads.version():
+        load = Batch(source, loads.version() + 1)
+        loads.append(literal_rows(warehouse.spark, "source", [source]).withColumn("load_no", F.lit(load.number)), load)
+    return loads.version()
+
+
+def _positioned(legs: DataFrame) -> DataFrame:
+    return keyed_records(legs).selectExpr("*", "CAST(NULL AS STRING) AS file_name", "seq AS position")

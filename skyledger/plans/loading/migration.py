@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_of, parse_day_key
 from skyledger.operators.snapshots import spill
-from skyledger.plans.loading.flights import flight_rows
+from skyledger.plans.loading.flights import flight_rows, replace_flights
 from skyledger.schemas import CELL_KEY
 from skyledger.sources.legacy_cells import decode_cells, newest_cells
 from skyledger.sources.tables import Table
@@ -39,6 +39,4 @@ def migrate_cells(cells: DataFrame, warehouse: Warehouse) -> Table:
     accepted = checked.where("reason IS NULL").selectExpr(
         "row_key AS day_key", "ym", "carrier", "record.*", "CAST(NULL AS STRING) AS file_name", "write_seq AS position"
     )
-    flights = warehouse.table("flights")
-    flights.replace(flight_rows(accepted, load_no=0))
-    return flights
+    return replace_flights(flight_rows(accepted), warehouse)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from skyledger.operators.concurrency import run_together
 from skyledger.plans.audit.verification import verify_tables
 from skyledger.plans.loading import airports, flights, routes
 from skyledger.plans.loading.migration import migrate_cells
+from skyledger.plans.loading.outcomes import routes_with_control_totals, withdrawal_outcomes
 from skyledger.plans.loading.raw import store_raw_records
-from skyledger.plans.loading.reconcile import load_all
+from skyledger.plans.loading.reconcile import load_all, load_flights_and_routes
 from skyledger.plans.loading.registers import store_named_routes
 from skyledger.plans.loading.resumable import ResumableFlightLoad
 from skyledger.plans.lookups.preview import count_table, preview_table
@@ -49,7 +51,7 @@ def dedup_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the airport files with their hand repairs."""
     lines, fixes = read_line_table(spark, data_dir, "airport_lines"), read_input(spark, data_dir, "airport_fixes")
-    return airports.load_airport_files(lines, fixes, Warehouse.scratch(spark)).read().drop("file_name")
+    return airports.load_airport_files(lines, fixes, Warehouse.scratch(spark)).read().drop(*airports.LINE)
 
 
 def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,30 @@ def resume_flight_load(spark: SparkSession, data_dir: str, files_before_stop: in
     return restarted.report()
 
 
+def update_warehouse(
+    spark: SparkSession, data_dir: str, first_prefix: str = "2007", next_prefix: str = "resent"
+) -> DataFrame:
+    """Load the first flight files, add the others in two arrivals, and hold the routes against the stored flights."""
+    lines, warehouse = _flight_lines(spark, data_dir), Warehouse.scratch(spark)
+    is_first, is_next = (F.col("file_name").startswith(prefix) for prefix in (first_prefix, next_prefix))
+    load_flights_and_routes(lines.where(is_first), warehouse)
+    for arrived in (lines.where(is_first | is_next), lines):
+        ResumableFlightLoad(warehouse).run(arrived)
+    return routes_with_control_totals(warehouse)
+
+
+def withdraw_flight_files(
+    spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("2008", "resent")
+) -> DataFrame:
+    """Load all flight files, withdraw those whose names begin in one of some ways, and follow every flight."""
+    warehouse = Warehouse.scratch(spark)
+    load_flights_and_routes(_flight_lines(spark, data_dir), warehouse)
+    load, before = ResumableFlightLoad(warehouse), warehouse.table("flights").read()
+    faulty = [name for name in load.finished_files() if name.startswith(tuple(prefixes))]
+    load.withdraw(faulty)
+    return withdrawal_outcomes(before, faulty, warehouse)
+
+
 def merge_flight_delivery(spark: SparkSession, data_dir: str, received_from: str = DELIVERY_START) -> DataFrame:
     """Store the flights received before a time, then upsert the later records as a delivery."""
     base, delivery = _split_by_receipt(read_legs(spark, data_dir), received_from)
@@ -151,7 +177,7 @@ def refresh_routes(spark: SparkSession, data_dir: str, received_from: str = DELI
     stored = routes.store_routes(base, warehouse)
     before = stored.read()
     routes.add_to_routes(delivery, Batch(f"delivery from {received_from}"), warehouse)
-    return routes.with_previous_rank(stored.read(), before)
+    return routes.with_previous_rank(routes.newest_routes(stored.read()), before)
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

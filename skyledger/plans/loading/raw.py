@@ -24,5 +24,6 @@ def store_raw_records(lines: DataFrame, warehouse: Warehouse) -> Table:
 
 
 def _broken_lines(lines: DataFrame) -> DataFrame:
-    broken = below_header(lines, expected=flight_field_count()).where(flight_field_count() != F.col("expected"))
+    n_fields = flight_field_count(lines)
+    broken = below_header(lines, expected=n_fields).where(n_fields != F.col("expected"))
     return broken.select("file_name", "position", F.lit("field_count").alias("reason"), "line").hint("rebalance")

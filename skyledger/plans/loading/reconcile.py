@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import run_together
 from skyledger.operators.projections import no_rows
-from skyledger.operators.snapshots import snapshot, spill
+from skyledger.operators.snapshots import snapshot
 from skyledger.plans.loading.airports import load_airport_files
-from skyledger.plans.loading.flights import check_lines, store_checked_lines
+from skyledger.plans.loading.current import MAIN_TABLES, loaded_tables
+from skyledger.plans.loading.flights import check_lines, store_staged_lines
+from skyledger.plans.loading.ledger import FileLedger
 from skyledger.plans.loading.routes import store_routes
-from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, RECORD_COLUMNS, ROUTE
+from skyledger.schemas import DATE_PARTS, RAW_FLIGHT_KEY, ROUTE
 from skyledger.sources.flight_csv import parse_flight_lines, well_formed_records
 from skyledger.sources.warehouse import Warehouse
 
@@ -24,22 +26,26 @@ def load_all(airport_lines: DataFrame, fixes: DataFrame, flight_lines: DataFrame
     The flight lines are parsed once for all steps. A mismatch does not stop the job: it is expected where lines were
     quarantined or keys repeat.
     """
-    return store_all(airport_lines, fixes, spill(check_lines(flight_lines, RECORD_COLUMNS)).rows, warehouse)
+    staged = FileLedger(warehouse).begin(check_lines(flight_lines), flight_lines)
+    return store_all(airport_lines, fixes, staged, warehouse)
 
 
-def store_all(airport_lines: DataFrame, fixes: DataFrame, checked: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """``load_all`` for flight lines that have been through ``check_lines`` with all record columns."""
-    records = well_formed_records(checked)
+def store_all(airport_lines: DataFrame, fixes: DataFrame, staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``load_all`` for the flight lines that a generation of the ledger has just begun with."""
     *_, in_files = run_together(
         warehouse.spark,
         lambda: load_airport_files(airport_lines, fixes, warehouse),
-        lambda: store_checked_lines(checked, warehouse),
-        lambda: store_routes(records, warehouse),
-        lambda: snapshot(count_sources(airport_lines, records)).rows,
+        lambda: _store_flights_and_routes(staged, warehouse),
+        lambda: snapshot(count_sources(airport_lines, well_formed_records(staged))).rows,
     )
     return reconcile(in_files, warehouse)
 
 
+def load_flights_and_routes(lines: DataFrame, warehouse: Warehouse) -> None:
+    """Replace both tables that are made from the flight files, which are parsed once."""
+    _store_flights_and_routes(FileLedger(warehouse).begin(check_lines(lines), lines), warehouse)
+
+
 def reconcile_files(airport_lines: DataFrame, flight_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return the ``reconciliation`` of an existing warehouse, without loading anything."""
     records = well_formed_records(parse_flight_lines(flight_lines, RAW_FLIGHT_KEY))
@@ -62,11 +68,8 @@ def count_sources(airport_lines: DataFrame, flight_records: DataFrame) -> DataFr
 
 def reconcile(in_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return ``count_sources`` beside the same counts of the tables. One not yet loaded counts 0."""
-    tables = [warehouse.table(name) for name in ("airports", "flights", "routes")]
-    if not any(table.exists() for table in tables):
-        raise FileNotFoundError(f"No table has been stored at {warehouse.root}")
-    absent = no_rows(warehouse.spark, "day_key string, origin string, dest string")
-    airports, flights, routes = (table.read() if table.exists() else absent for table in tables)
+    tables, absent = loaded_tables(warehouse), no_rows(warehouse.spark, "day_key string, origin string, dest string")
+    airports, flights, routes = (tables.get(name, absent) for name in MAIN_TABLES)
     in_tables = [
         airports.agg(F.count("*").alias("airports")),
         flights.agg(F.count_distinct("day_key").alias("flight_days"), F.count("*").alias("flights")),
@@ -78,5 +81,13 @@ def reconcile(in_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report.read()
 
 
+def _store_flights_and_routes(staged: DataFrame, warehouse: Warehouse) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: store_staged_lines(staged, warehouse),
+        lambda: store_routes(well_formed_records(staged), warehouse),
+    )
+
+
 def _by_check(counts: list[DataFrame], name: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (row.unpivot([], row.columns, "check_name", name) for row in counts))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.projections import no_rows
 from skyledger.operators.versions import last_write
 from skyledger.plans.routes.report import name_routes
+from skyledger.plans.routes.summary import net_totals
 from skyledger.schemas import CARRIER_COLUMNS, INPUT_SCHEMAS, PLANE_COLUMNS
 from skyledger.sources.quoted_csv import parse_quoted_lines
 from skyledger.sources.tables import Table
@@ -51,6 +52,8 @@ def with_stored_names(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def store_named_routes(warehouse: Warehouse) -> Table:
     """Replace ``named_routes`` from the stored totals and registers, leaving no earlier name, model or rank."""
-    named = warehouse.table("named_routes")
-    named.replace(with_stored_names(warehouse.table("route_totals").read(), warehouse))
+    totals = warehouse.table("route_totals")
+    rows = totals.read()
+    named = warehouse.table("named_routes", rows.count())
+    named.replace(with_stored_names(net_totals(rows) if totals.partitions(min_writes=2) else rows, warehouse))
     return named

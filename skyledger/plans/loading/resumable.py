@@ -1,88 +1,127 @@
-"""A flight load that can stop at any point and go on from what is stored.
+"""Adding flight files to a warehouse and taking them out again, in runs that can stop at any point.
 
-Files are parsed in steps into ``staged_flight_lines``. A step counts once its files are entered in
-``loaded_files``; one that was cut short is replaced by the next run. The staged steps are merged into the
-flights table together, so a month is rewritten once per run and not once per step.
+A run first changes the ledger, and then brings the flights, their quarantine and the routes up to it. Each of these
+takes what it lacks in one write, so a month is rewritten once per run and not once per step. Afterwards all equal a
+full load of the files that the ledger holds, in whichever order those came and went.
 """
 
 from __future__ import annotations
 
-from itertools import count, islice
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.concurrency import run_together
 from skyledger.operators.projections import literal_rows
-from skyledger.plans.loading.flights import accepted_lines, check_lines, rejected_lines, upsert_flights
-from skyledger.sources.tables import Batch, Table
+from skyledger.operators.snapshots import Snapshot, snapshot
+from skyledger.plans.loading import flights, routes
+from skyledger.plans.loading.ledger import Changes, Entry, FileLedger, LedgerState
+from skyledger.plans.routes.summary import negated_totals, route_totals
+from skyledger.sources.flight_csv import well_formed_records
+from skyledger.sources.source_files import SourceFiles
 from skyledger.sources.warehouse import Warehouse
 
 FILES_PER_STEP = 500
 
-_SOURCE = "staged files"
-
 
 class ResumableFlightLoad:
-    """Loads each file once, however many runs it takes. The order in which files come does not matter."""
+    """Loads each file once, however many runs it takes, and passes over those that a full load has stored."""
 
     def __init__(self, warehouse: Warehouse, files_per_step: int = FILES_PER_STEP):
         if files_per_step < 1:
             raise ValueError(f"A step needs at least one file, not {files_per_step}")
         self._warehouse = warehouse
         self._files_per_step = files_per_step
-        self._staged = warehouse.table("staged_flight_lines")
-        self._ledger = warehouse.table("loaded_files")
+        self._ledger = FileLedger(warehouse)
+
+    def run(self, source: SourceFiles | DataFrame) -> None:
+        """Stage the flight files, or the files of a line table, that are not finished. Then publish all that is due."""
+        self.stage(source)
+        self.publish()
+
+    def withdraw(self, names: list[str]) -> None:
+        """Take loaded files out again: their flights go, and the records that they had overwritten return.
 
-    def run(self, lines: DataFrame) -> None:
-        """Stage the files of ``lines`` that are not finished, then publish whatever is not published."""
-        self.stage(lines)
+        Their names are free afterwards, so the next run loads whatever it finds under them.
+        """
+        self._ledger.withdraw(names)
         self.publish()
 
     def finished_files(self) -> list[str]:
         """The files that need not be read again."""
-        if not self._ledger.exists():
-            return []
-        return [row.file_name for row in self._ledger.read().select("file_name").collect()]
+        return sorted(entry.file_name for entry in self._ledger.state().live()) if self._ledger.is_open() else []
 
-    def stage(self, lines: DataFrame, max_steps: int | None = None) -> None:
+    def stage(self, source: SourceFiles | DataFrame, max_steps: int | None = None) -> None:
         """Parse unfinished files in name order, stopping after ``max_steps`` if that is given."""
-        files = lines.select("file_name").distinct()
-        for step in islice(count(self._last_step(self._ledger) + 1), max_steps):
-            pending = files.join(self._ledger.read(), "file_name", "left_anti") if step > 1 else files
-            names = [row.file_name for row in pending.orderBy("file_name").take(self._files_per_step)]
-            # Even with no files the first step runs, so that all tables exist afterwards.
-            if names or step == 1:
-                self._stage_step(lines, names, step)
-            if len(names) < self._files_per_step:
-                return
+        files = source if isinstance(source, SourceFiles) else SourceFiles(source, "flights")
+        pending = sorted(set(files.names("flights")) - set(self.finished_files()))
+        steps = [pending[at : at + self._files_per_step] for at in range(0, len(pending), self._files_per_step)]
+        # Even with no files a first step runs, so that all tables exist afterwards.
+        if not steps and not self._ledger.is_open():
+            steps = [[]]
+        for names in steps[:max_steps]:
+            listed = literal_rows(self._warehouse.spark, "file_name", names)
+            self._ledger.add(files.parsed(names, flights.check_lines), listed)
 
     def publish(self) -> None:
-        """Bring the quarantine and the flights table up to the last finished step."""
-        batch = Batch(_SOURCE, self._last_step(self._ledger))
-        quarantine = self._warehouse.table("flight_line_quarantine")
-        if steps := self._steps_missing_from(quarantine):
-            quarantine.append(rejected_lines(self._staged.read(steps)), batch)
-        if steps := self._steps_missing_from(self._warehouse.table("flights")):
-            upsert_flights(accepted_lines(self._staged.read(steps)), batch, self._warehouse)
+        """Bring the tables up to the last finished step. One that has reached it is left alone."""
+        state = self._ledger.state()
+        updates = {"flight_line_quarantine": self._quarantine, "flights": self._flights, "routes": self._routes}
+        due = [update for name, update in updates.items() if not self._warehouse.table(name).has_taken(state.position)]
+        if due:
+            run_together(self._warehouse.spark, *(partial(update, state) for update in due))
 
     def report(self) -> DataFrame:
         """Per finished file, how many of its data lines were rejected, are stored or were overwritten."""
-        stored = self._warehouse.table("flights").read().groupBy("file_name").agg(F.count("*").alias("n_stored"))
-        files = self._ledger.read().join(stored, "file_name", "left").fillna({"n_stored": 0})
-        return files.withColumn("n_overwritten", F.expr("n_lines - n_rejected - n_stored"))
-
-    def _stage_step(self, lines: DataFrame, names: list[str], step: int) -> None:
-        checked = check_lines(lines.where(F.col("file_name").isin(names)))
-        self._staged.replace_partitions(checked.withColumn("step", F.lit(step)), [step])
-
-        counts = self._staged.read([step]).groupBy("file_name")
-        counts = counts.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-        files = literal_rows(self._warehouse.spark, "file_name", names)
-        self._ledger.append(files.join(counts, "file_name", "left").fillna(0), Batch(_SOURCE, step))
-
-    def _steps_missing_from(self, table: Table) -> range:
-        return range(self._last_step(table) + 1, self._last_step(self._ledger) + 1)
-
-    @staticmethod
-    def _last_step(table: Table) -> int:
-        return table.progress().get(_SOURCE, 0)
+        by_file = flights.stored_flights(self._warehouse.table("flights")).groupBy("file_name")
+        files = self._ledger.counts().join(by_file.agg(F.count("*").alias("n_stored")), "file_name", "left")
+        return files.fillna({"n_stored": 0}).withColumn("n_overwritten", F.expr("n_lines - n_rejected - n_stored"))
+
+    def _quarantine(self, state: LedgerState) -> None:
+        table = self._warehouse.table("flight_line_quarantine")
+        changes = state.changes_for(table)
+        rejected = flights.rejected_lines(self._ledger.lines(changes.added if changes else state.live(), state))
+        if changes is None:
+            table.replace(rejected, state.position)
+        elif changes.removed:
+            others = table.read().where(~F.col("file_name").isin([entry.file_name for entry in changes.removed]))
+            table.replace_partitions(others.unionByName(rejected), None, state.position)
+        else:
+            table.append(rejected, state.position)
+
+    def _flights(self, state: LedgerState) -> None:
+        def rows_of(entries: list[Entry]) -> DataFrame:
+            return flights.flight_rows(flights.accepted_lines(self._ledger.lines(entries, state)))
+
+        table = self._warehouse.table("flights")
+        changes = state.changes_for(table)
+        if changes is None:
+            table.replace(flights.last_records(rows_of(state.live())), state.position)
+            return
+        gaining, losing = ({month for entry in entries for month in entry.months} for entries in changes)
+        is_losing = F.col("ym").isin(losing)
+        rows = table.read(gaining - losing).unionByName(rows_of(changes.added).where(~is_losing))
+        if losing:
+            # These months are decided anew, among the remaining files and the records that came without a file.
+            rivals = rows_of([entry for entry in state.live() if losing.intersection(entry.months)]).where(is_losing)
+            rows = rows.unionByName(rivals).unionByName(table.read(losing).where("file_name IS NULL"))
+        table.replace_partitions(flights.last_records(rows), gaining | losing, state.position)
+
+    def _routes(self, state: LedgerState) -> None:
+        def records_of(entries: list[Entry]) -> DataFrame:
+            return well_formed_records(self._ledger.lines(entries, state))
+
+        def difference(changes: Changes) -> Snapshot:
+            gained, lost = (route_totals(records_of(entries)) for entries in changes)
+            return snapshot(gained.unionByName(negated_totals(lost)))
+
+        totals = self._warehouse.table("route_totals")
+        uncounted, unranked = state.changes_for(totals), state.changes_for(self._warehouse.table("routes"))
+        if uncounted is None or unranked is None:
+            routes.store_routes(records_of(state.live()), self._warehouse)
+            return
+        # The two differ after a run that stopped between the tables.
+        change = difference(unranked)
+        totals.append((change if uncounted == unranked else difference(uncounted)).rows, state.position)
+        routes.rewrite_routes(change, state.position, self._warehouse)

@@ -1,4 +1,8 @@
-"""The ``routes`` table, and the ``route_totals`` behind it from which it is refreshed without the old records."""
+"""The ``routes`` table, and the ``route_totals`` behind it from which it is refreshed without the old records.
+
+Totals are sums, so changes to them are simply appended. A small delivery also just appends its routes, ranked afresh
+and marked with a ``batch_no``; the rows of a route's highest number are the ones that count.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.snapshots import snapshot
+from skyledger.operators.snapshots import Snapshot, snapshot
+from skyledger.operators.versions import newest_batch
+from skyledger.plans.loading.ledger import UNRECORDED_FILES, FileLedger
 from skyledger.plans.loading.registers import store_named_routes, with_stored_names
-from skyledger.plans.routes.summary import SOURCE_COLUMNS, add_totals, route_totals, summarize_totals
+from skyledger.plans.routes.summary import SOURCE_COLUMNS, net_totals, route_totals, summarize_totals
 from skyledger.schemas import ROUTE, ROUTE_CARRIER
 from skyledger.sources.flight_csv import parse_flight_lines, well_formed_records
 from skyledger.sources.tables import Batch, Table
@@ -16,36 +22,73 @@ from skyledger.sources.warehouse import Warehouse
 
 
 def load_route_files(lines: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the routes with those of the well-formed flight lines."""
-    return store_routes(well_formed_records(parse_flight_lines(lines, SOURCE_COLUMNS)), warehouse)
+    """Replace the routes with those of the well-formed flight lines. The next update counts its own files afresh."""
+    records = well_formed_records(parse_flight_lines(lines, SOURCE_COLUMNS))
+    return _replace_routes(records, lines.count(), UNRECORDED_FILES, warehouse)
 
 
 def store_routes(legs: DataFrame, warehouse: Warehouse) -> Table:
-    """Replace the routes with those of ``legs``, leaving no earlier route or rank."""
-    totals, routes = warehouse.table("route_totals"), warehouse.table("routes")
-    totals.replace(route_totals(legs))
-    routes.replace(summarize_totals(totals.read()))
-    if warehouse.table("named_routes").exists():
-        store_named_routes(warehouse)
-    return routes
+    """Replace the routes with those of ``legs``, which stand for all files so far. No earlier route or rank is left."""
+    return _replace_routes(legs, legs.count(), FileLedger(warehouse).position(), warehouse)
 
 
 def add_to_routes(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Count further records, once per ``batch``. Their totals are appended, and only their routes are ranked afresh."""
-    totals, routes, named = map(warehouse.table, ("route_totals", "routes", "named_routes"))
-    if routes.has_taken(batch):
+    """Count further records, once per ``batch``. Only their totals and their routes are written."""
+    if warehouse.table("routes").has_taken(batch):
         return
     added = snapshot(route_totals(legs))
-    totals.append(added.rows, batch)
-    changed = added.part(added.rows.select(*ROUTE).distinct())
-    history = lookup_join(totals.read(totals.partitions_of(added.rows)), changed, ROUTE, "left_semi")
-    if named.exists():
-        named.upsert(with_stored_names(history, warehouse), batch)
-    routes.upsert(summarize_totals(add_totals(history)), batch)
-    totals.compact_if_fragmented(add_totals)
+    warehouse.table("route_totals", added.n_rows).append(added.rows, batch)
+    for table, ranked in _ranked_afresh(_routes_of(added), warehouse):
+        table.append(ranked.withColumn("batch_no", F.lit(table.version() + 1)), batch)
+
+
+def rewrite_routes(change: Snapshot, batch: Batch, warehouse: Warehouse) -> None:
+    """Follow a ``change`` of the totals by rewriting the buckets of its routes. A route without records goes."""
+    changed = _routes_of(change)
+    for table, ranked in _ranked_afresh(changed, warehouse):
+        touched = table.partitions_of(changed.rows)
+        others = lookup_join(table.read(touched), changed, ROUTE, "left_anti")
+        table.replace_partitions(others.unionByName(ranked, allowMissingColumns=True), touched, batch)
+
+
+def newest_routes(rows: DataFrame) -> DataFrame:
+    """Those of some stored rows of whole routes that count."""
+    if "batch_no" not in rows.columns:
+        return rows
+    return newest_batch(rows, rows.where("batch_no IS NOT NULL"), ROUTE).drop("batch_no")
+
+
+def fold_routes(warehouse: Warehouse) -> None:
+    """Rewrite totals and routes without what later batches have superseded, in as many buckets as they need now."""
+    for name, reduce in {"route_totals": net_totals, "named_routes": newest_routes, "routes": newest_routes}.items():
+        if warehouse.table(name).partitions(min_writes=2):
+            rows = warehouse.table(name).read()
+            warehouse.table(name, rows.count()).replace_partitions(reduce(rows), None)
 
 
 def with_previous_rank(routes: DataFrame, before: DataFrame) -> DataFrame:
     """Add the rank that each carrier had in an earlier version of the table; null for a newcomer."""
     ranks = before.select(*ROUTE_CARRIER, F.col("carrier_rank").alias("previous_rank"))
     return routes.join(ranks, ROUTE_CARRIER, "left")
+
+
+def _replace_routes(legs: DataFrame, n_records: int, batch: Batch | None, warehouse: Warehouse) -> Table:
+    totals = warehouse.table("route_totals", n_records)
+    totals.replace(route_totals(legs), batch)
+    routes = warehouse.table("routes", totals.read().count() if totals.buckets() > 1 else n_records)
+    if warehouse.table("named_routes").exists():
+        store_named_routes(warehouse)
+    routes.replace(summarize_totals(totals.read()), batch)
+    return routes
+
+
+def _routes_of(totals: Snapshot) -> Snapshot:
+    return totals.part(totals.rows.select(*ROUTE).distinct())
+
+
+def _ranked_afresh(changed: Snapshot, warehouse: Warehouse) -> list[tuple[Table, DataFrame]]:
+    """The ranked tables with their new rows for some routes. ``routes`` is last, as it says that a batch is done."""
+    totals, named = warehouse.table("route_totals"), warehouse.table("named_routes")
+    history = net_totals(lookup_join(totals.read(totals.partitions_of(changed.rows)), changed, ROUTE, "left_semi"))
+    with_names = [(named, with_stored_names(history, warehouse))] if named.exists() else []
+    return [*with_names, (warehouse.table("routes", changed.n_rows), summarize_totals(history))]

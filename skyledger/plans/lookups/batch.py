@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_day_key
@@ -17,14 +17,23 @@ def distinct_requests(requests: DataFrame, kind: str, *columns: str) -> DataFram
     return requests.where(F.col("kind") == kind).select("request_id", *columns).distinct()
 
 
+def wanted_attributes() -> Column:
+    """The attributes that a request's list ``wanted`` asks for. No list means all; unknown names are ignored."""
+    names = F.lit(AIRPORT_ATTRIBUTES)
+    return F.when(F.size("wanted") > 0, F.array_intersect(names, "wanted")).otherwise(names)
+
+
+def attribute_value(name: str, prefix: str = "") -> Column:
+    """The airport attribute that the column ``name`` names."""
+    values = F.array(*(prefix + attribute for attribute in AIRPORT_ATTRIBUTES))
+    return F.element_at(F.map_from_arrays(F.lit(AIRPORT_ATTRIBUTES), values), F.col(name))
+
+
 def answer_airport_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per request for a known airport and attribute wanted. No list means all; unknown names are ignored."""
+    """One row per request for a known airport and attribute wanted."""
     distinct = distinct_requests(requests, "airport", "iata", "wanted")
     found = lookup_join(distinct, airports, ["iata"], "inner", like=requests)
-    names = F.lit(AIRPORT_ATTRIBUTES)
-    wanted = F.when(F.size("wanted") > 0, F.array_intersect(names, "wanted")).otherwise(names)
-    value = F.element_at(F.map_from_arrays(names, F.array(*AIRPORT_ATTRIBUTES)), F.col("attribute_name"))
-    asked = found.withColumn("attribute_name", F.explode(wanted))
+    asked, value = found.withColumn("attribute_name", F.explode(wanted_attributes())), attribute_value("attribute_name")
     return asked.select("request_id", "attribute_name", "iata", value.alias("attribute_value"))
 
 

@@ -11,24 +11,26 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import is_on
 from skyledger.functions.keys import flight_id
+from skyledger.operators.smallest import smallest_distinct
 from skyledger.operators.windows import SplitWindow, row_number
-from skyledger.schemas import AIRPORT_ATTRIBUTES, CELL_KEY, FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
+from skyledger.plans.loading.flights import stored_flights
+from skyledger.plans.loading.routes import newest_routes
+from skyledger.plans.records import known_attributes
+from skyledger.schemas import CELL_KEY, FLIGHT_DETAILS, FLIGHT_IN_DAY, FLIGHT_KEY
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.legacy_cells import newest_cells
 from skyledger.sources.tables import Table
 from skyledger.sources.warehouse import Warehouse
 
 
-def find_airport(airports: Table, code: str, attributes: Sequence[str] = ()) -> DataFrame:
+def find_airport(airports: BucketedTable, code: str, attributes: Sequence[str] = ()) -> DataFrame:
     """The given ``attributes`` of an airport, by default all; no row for an unknown code."""
-    unknown = [name for name in attributes if name not in AIRPORT_ATTRIBUTES]
-    if unknown:
-        raise ValueError(f"Unknown airport attributes {unknown}; choose from {AIRPORT_ATTRIBUTES}")
-    return airports.get(iata=code).select("iata", *dict.fromkeys(attributes or AIRPORT_ATTRIBUTES))
+    return airports.get(iata=code).select("iata", *known_attributes(attributes))
 
 
-def find_route(routes: Table, origin: str, dest: str) -> DataFrame:
+def find_route(routes: BucketedTable, origin: str, dest: str) -> DataFrame:
     """The carriers of one directed route, most frequent first."""
-    return routes.get(origin=origin, dest=dest).orderBy("carrier_rank")
+    return newest_routes(routes.get(origin=origin, dest=dest)).orderBy("carrier_rank")
 
 
 def describe_route(warehouse: Warehouse, origin: str, dest: str) -> DataFrame:
@@ -37,19 +39,19 @@ def describe_route(warehouse: Warehouse, origin: str, dest: str) -> DataFrame:
     if not named.exists():
         return carriers
     added = ["carrier_name", "top_model", "top_model_flights"]
-    names = named.get(origin=origin, dest=dest).select("carrier", *added)
+    names = newest_routes(named.get(origin=origin, dest=dest)).select("carrier", *added)
     return carriers.join(names, "carrier", "left").select(*carriers.columns, *added).orderBy("carrier_rank")
 
 
 def flights_in_month(flights: Table, month: str) -> DataFrame:
     """The flights of a month given as YYYYMM, in no particular order."""
-    return flights.read([parse_month(month)]).select(*FLIGHT_KEY, *FLIGHT_DETAILS, flight_id())
+    return stored_flights(flights, [parse_month(month)]).select(*FLIGHT_KEY, *FLIGHT_DETAILS, flight_id())
 
 
 def flights_on_day(flights: Table, day: str) -> DataFrame:
     """The flights of a day given as YYYYMMDD; ``scan_pos`` numbers them in the byte order of their IDs."""
     parse_day(day)
-    on_day = flights.read([int(day[:6])]).where(F.col("day_key") == day).select("*", flight_id())
+    on_day = stored_flights(flights, [int(day[:6])]).where(F.col("day_key") == day).select("*", flight_id())
     numbered = SplitWindow(on_day, ["day_key"], ["flight_id", "position"]).apply(on_day, scan_pos=row_number())
     return numbered.select(*FLIGHT_KEY, *FLIGHT_DETAILS, "flight_id", "scan_pos").orderBy("scan_pos")
 
@@ -64,9 +66,7 @@ def raw_legs(legs: DataFrame, day: date, flight_num: int | None = None) -> DataF
 
 def first_rows(cells: DataFrame, limit: int) -> DataFrame:
     """The newest cells of the ``limit`` smallest row keys, numbered by ``key_pos`` and ``cell_pos``."""
-    if limit < 0:
-        raise ValueError(f"The limit cannot be negative: {limit}")
-    keys = [row.row_key for row in cells.select("row_key").distinct().orderBy("row_key").take(limit)]
+    keys = smallest_distinct(cells, "row_key", limit)
     chosen = cells.where(F.col("row_key").isin(keys))
     numbered = SplitWindow(chosen, ["row_key"], ["qualifier"]).apply(newest_cells(chosen), cell_pos=row_number())
     key_pos = F.array_position(F.lit(keys).cast("array<string>"), F.col("row_key")).cast("int")

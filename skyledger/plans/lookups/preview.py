@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import flight_id
+from skyledger.operators.smallest import smallest_distinct
 from skyledger.operators.windows import SplitWindow, row_number
+from skyledger.plans.loading.current import current_rows
 from skyledger.schemas import AIRPORT_COLUMNS, FLIGHT_DETAILS, FLIGHT_KEY
 from skyledger.sources.warehouse import Warehouse
 
@@ -29,18 +31,22 @@ VIEWS = {
 
 
 def count_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """One row: the table's distinct row keys, which are codes, days or routes, and its rows."""
+    """One row: the table's distinct row keys, which are codes, days or routes, and its rows.
+
+    An airport is one row, so the footers of their files hold both numbers.
+    """
+    if name == "airports":
+        counted = warehouse.by_footers().table(name).read().agg(F.count("*").alias("n_rows"))
+        return counted.selectExpr("n_rows AS n_row_keys", "n_rows")
     rows = _rows(warehouse, name)
     return rows.agg(F.count_distinct(F.expr(VIEWS[name].row_key)).alias("n_row_keys"), F.count("*").alias("n_rows"))
 
 
 def preview_table(warehouse: Warehouse, name: str, limit: int) -> DataFrame:
     """All rows under the ``limit`` smallest row keys, numbered, each as a JSON ``document``."""
-    if limit < 0:
-        raise ValueError(f"The limit cannot be negative: {limit}")
     rows, view = _rows(warehouse, name), VIEWS[name]
     keyed = rows.withColumn("row_key", F.expr(view.row_key))
-    keys = [row.row_key for row in keyed.select("row_key").distinct().orderBy("row_key").take(limit)]
+    keys = smallest_distinct(keyed, "row_key", limit)
     chosen = keyed.where(F.col("row_key").isin(keys))
     numbered = SplitWindow(chosen, ["row_key"], view.order).apply(chosen, row_pos=row_number())
     return numbered.select(
@@ -57,4 +63,4 @@ def _rows(warehouse: Warehouse, name: str) -> DataFrame:
     if name not in VIEWS:
         raise ValueError(f"Unknown table {name!r}; choose from {list(VIEWS)}")
     columns = {"airports": [*AIRPORT_COLUMNS, "repaired"], "flights": [*FLIGHT_KEY, *FLIGHT_DETAILS, "ym", flight_id()]}
-    return warehouse.table(name).read().select(*columns.get(name, ["*"]))
+    return current_rows(warehouse, name).select(*columns.get(name, ["*"]))

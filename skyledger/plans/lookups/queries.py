@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.loading.airports import store_airports
+from skyledger.plans.loading.airports import apply_puts, store_airports
 from skyledger.plans.loading.flights import store_flights
-from skyledger.plans.lookups import batch, keyed
+from skyledger.plans.lookups import batch, keyed, past
 from skyledger.plans.records import current_airports, current_flights
 from skyledger.plans.routes.summary import summarize_routes
 from skyledger.sources.datasets import read_input, read_legs
@@ -85,13 +86,21 @@ def batch_route_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.answer_route_requests(read_input(spark, data_dir, "lookup_requests"), routes)
 
 
+def replay_airport_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the airports and all later writes, then give each airport request the answer that held when it came."""
+    warehouse = Warehouse.scratch(spark)
+    store_airports(read_input(spark, data_dir, "airport_records"), warehouse)
+    apply_puts(read_input(spark, data_dir, "airport_puts"), warehouse)
+    return past.answer_as_asked(read_input(spark, data_dir, "lookup_requests"), warehouse)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> Table:
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table(name)
+    table, legs = warehouse.table(name), partial(read_legs, spark, data_dir)
     loads = {
         "airports": lambda: store_airports(read_input(spark, data_dir, "airport_records"), warehouse),
-        "flights": lambda: store_flights(read_legs(spark, data_dir), warehouse),
-        "routes": lambda: table.replace(summarize_routes(read_legs(spark, data_dir))),
+        "flights": lambda: store_flights(legs(), warehouse),
+        "routes": lambda: warehouse.table(name, legs().count()).replace(summarize_routes(legs())),
     }
     if not table.exists():
         loads[name]()

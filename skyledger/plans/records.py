@@ -5,6 +5,8 @@ Codes compare exactly throughout: ``qvx`` and ``QVX`` are different airports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,13 @@ def route_links(legs: DataFrame) -> DataFrame:
     return flown.groupBy(*ROUTE).agg(F.expr("(2 * sum(air_time) + count(1)) DIV (2 * count(1)) AS minutes"))
 
 
+def known_attributes(names: Sequence[str]) -> list[str]:
+    """The named airport attributes, each once, or all if none is named. Any other name is refused."""
+    if unknown := [name for name in names if name not in AIRPORT_ATTRIBUTES]:
+        raise ValueError(f"Unknown airport attributes {unknown}; choose from {AIRPORT_ATTRIBUTES}")
+    return list(dict.fromkeys(names or AIRPORT_ATTRIBUTES))
+
+
 def strip_attributes(airports: DataFrame) -> DataFrame:
     """Strip white space from the airport attributes that are present. The code is a key and stays as it is."""
     return airports.withColumns({name: strip_space(name) for name in AIRPORT_ATTRIBUTES if name in airports.columns})

@@ -82,7 +82,7 @@ def carrier_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the readable route report for lookup by origin and destination, and return it."""
     inputs = [read_input(spark, data_dir, name) for name in ("legs", "airport_records", "carriers", "planes")]
-    report = Warehouse.scratch(spark).table("route_report")
+    report = Warehouse.scratch(spark).table("route_report", inputs[0].count())
     report.replace(describe_routes(*inputs))
     return report.read()
 

@@ -33,6 +33,16 @@ def add_totals(totals: DataFrame, equipment: str = "tail_num") -> DataFrame:
     return groups.agg(F.sum("n_flights").alias("n_flights"), *summed_parts(*FLIGHT_MEASURES))
 
 
+def negated_totals(totals: DataFrame) -> DataFrame:
+    """The totals that cancel the given ones."""
+    return totals.withColumns({name: -F.col(name) for name in totals.drop(*ROUTE_CARRIER, "tail_num").columns})
+
+
+def net_totals(totals: DataFrame) -> DataFrame:
+    """Add up ``route_totals`` and ``negated_totals``, and drop the groups that have no record left."""
+    return add_totals(totals).where("n_flights > 0")
+
+
 def summarize_totals(totals: DataFrame) -> DataFrame:
     """The route table for the records behind ``route_totals``."""
     return rank_carriers(totals, "tail_num", "top_tail_num", "top_tail_flights")

@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing else uses. All of one application lie in one folder, which may go once that has ended."""
+    return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def _temporary_folder() -> str:

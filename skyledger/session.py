@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -30,3 +32,18 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("skyledger").config(map=chosen | dict(settings or {})).getOrCreate()
+
+
+def tuned_session(spark: SparkSession, settings: Mapping[str, str | None]) -> SparkSession:
+    """A copy of ``spark`` with other ``settings``, of which None means the default. The original stays as it is."""
+    tuned = spark.newSession()
+    for name, value in spark.conf.getAll.items() - tuned.conf.getAll.items():
+        # A session may list values for settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            tuned.conf.set(name, value)
+    for name, value in settings.items():
+        if value is None:
+            tuned.conf.unset(name)
+        else:
+            tuned.conf.set(name, value)
+    return tuned

@@ -1,4 +1,4 @@
-"""The flight CSV files: comma-separated, never quoted, each with its own column order.
+"""The flight CSV files: comma-separated, each with its own column order, and quoted only if ``Quoting`` says so.
 
 Spark's CSV source binds a declared schema by position and stops checking field counts once columns are pruned, so
 the lines are split here.
@@ -18,12 +18,20 @@ from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.schemas import HEADER_NAMES, RECORD_COLUMNS, TEXT_COLUMNS
 from skyledger.sources.lines import below_header, file_headers, number_chosen_lines
+from skyledger.sources.quoting import is_quoted, raw_fields, unquoted_fields
 
 MISSING_MARKERS = ("", "NA")
 
 
-def flight_field_count() -> Column:
+def flight_fields(lines: DataFrame) -> Column:
+    """The values of all fields of ``line``."""
+    return unquoted_fields() if is_quoted(lines) else F.split("line", ",")
+
+
+def flight_field_count(lines: DataFrame) -> Column:
     """The number of fields in ``line``."""
+    if is_quoted(lines):
+        return F.size(raw_fields())
     return F.expr("octet_length(line) - octet_length(replace(line, ',')) + 1")
 
 
@@ -46,13 +54,13 @@ def parse_flight_lines(
         field = F.get("fields", f"{column}_at")
         return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
 
-    places = {f"{column}_at": _place(column) for column in columns}
-    layout = {"expected_fields": flight_field_count(), **places}
+    places = {f"{column}_at": _place(lines, column) for column in columns}
+    layout = {"expected_fields": flight_field_count(lines), **places}
     if headers is None:
         bound = below_header(lines, **layout)
     else:
         bound = lookup_join(lines, headers.withColumns(layout).select("file_name", *layout), ["file_name"], "inner")
-    split = bound.withColumn("fields", F.split("line", ","))
+    split = bound.withColumn("fields", flight_fields(lines))
     well_formed = F.expr("size(fields) = expected_fields AS well_formed")
     return select_once(split, "file_name", "position", "line", well_formed, *map(typed, columns))
 
@@ -87,10 +95,10 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
     layouts = file_headers(lines).select(
         "file_name",
         F.col("position").alias("header"),
-        flight_field_count().alias("n_fields"),
-        *(_place(column).alias(f"{column}_at") for column in numbers),
+        flight_field_count(lines).alias("n_fields"),
+        *(_place(lines, column).alias(f"{column}_at") for column in numbers),
     )
-    split = lookup_join(lines, layouts, ["file_name"], "inner").withColumn("fields", F.split("line", ","))
+    split = lookup_join(lines, layouts, ["file_name"], "inner").withColumn("fields", flight_fields(lines))
     faults = F.array_compact(F.array(*map(fault, numbers)))
     is_record = F.expr("position > header AND size(fields) = n_fields")
     described = select_once(split, "file_name", "position", F.when(is_record, faults).alias("faults"))
@@ -99,5 +107,5 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
     return found.select("file_name", "line_no", F.inline("faults")).withColumn("reason", reason)
 
 
-def _place(column: str) -> Column:
-    return F.expr(f"INT(array_position(split(line, ','), '{HEADER_NAMES[column]}') - 1)")
+def _place(lines: DataFrame, column: str) -> Column:
+    return (F.array_position(flight_fields(lines), HEADER_NAMES[column]) - 1).cast("int")

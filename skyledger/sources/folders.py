@@ -26,6 +26,15 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def stamp(self, name: str) -> tuple[int, int]:
+        """A file's size in bytes, and the millisecond at which it last changed."""
+        status = self._fs.getFileStatus(self._to_path(self._path, name))
+        return status.getLen(), status.getModificationTime()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._fs.makeQualified(self._path).depth()

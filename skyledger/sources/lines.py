@@ -7,9 +7,7 @@ header. No step handles a whole file in one task.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection, Iterable
-from urllib.parse import unquote
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,72 +17,55 @@ from skyledger.operators.projections import no_rows
 from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.scratch import scratch_path
-from skyledger.sources.folders import Folder, file_watcher
-
-LineParser = Callable[[DataFrame], DataFrame]
+from skyledger.session import tuned_session
+from skyledger.sources.folders import file_watcher
+from skyledger.sources.line_index import LineIndex
+from skyledger.sources.quoting import Quoting
+from skyledger.sources.text_files import file_name, list_files, scan_files
 
 _LINE_SCHEMA = "file_name string, position bigint, line string"
 # Marks a column of positions that are line numbers already.
 _NUMBERED = {"line_numbers": True}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64t",
+    "spark.sql.files.openCostInBytes": "64t",
+    "spark.sql.files.maxPartitionNum": None,
+}
+_LINES_TO_FINISH_A_RECORD = 1000
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The paths, relative to ``folder``, of the files in or below it whose own names match ``pattern``.
-
-    As everywhere in Spark, names that begin with a dot or an underscore are hidden.
-    """
-    urls = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True).inputFiles()
-    return _relative_paths(spark, folder, urls)
-
-
-def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """The CSV files that ``list_files`` leaves out for their names."""
-    paths = _relative_paths(spark, folder, Folder(spark, folder).file_urls())
-    return [path for path in paths if re.search(r"(^|/)[._].*\.csv(\.gz|\.bz2)?$", path, re.IGNORECASE)]
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv", quoting: Quoting = Quoting.NONE) -> DataFrame:
     """The lines of the files that ``list_files`` finds; positions are line numbers."""
     names = list_files(spark, folder, pattern)
     # A mistyped pattern must not lead to a table being replaced with nothing.
     if not names:
         raise FileNotFoundError(f"No file matches {pattern!r} in {folder}")
-    return read_files(spark, folder, names)
-
-
-def read_files(spark: SparkSession, folder: str, names: Collection[str], parse: LineParser | None = None) -> DataFrame:
-    """The numbered lines of the named files. With ``parse``, as in ``locate_lines``, their text is never copied."""
-    if not names:
-        lines = _numbered(no_rows(spark, _LINE_SCHEMA))
-        return parse(lines) if parse else lines
-    return locate_lines(_scan(spark, folder, names), parse)
-
-
-def search_files(spark: SparkSession, folder: str, names: Collection[str], pattern: str) -> DataFrame:
-    """``search_lines`` in the named files. The other lines are only counted."""
+    return read_files(spark, folder, names, quoting)
 
-    def matches(lines: DataFrame) -> DataFrame:
-        return lines.withColumn("line", F.when(F.col("line").rlike(pattern), F.col("line")))
 
-    return read_files(spark, folder, names, matches).where("line IS NOT NULL")
+def read_files(spark: SparkSession, folder: str, names: Collection[str], quoting: Quoting = Quoting.NONE) -> DataFrame:
+    """The numbered lines of the named files. They are counted now, and read in place whenever they are used."""
+    lines = LineIndex.build(spark, folder, names, quoting.line_end).lines() if names else no_rows(spark, _LINE_SCHEMA)
+    return quoting.records(_numbered(lines))
 
 
-def read_heads(spark: SparkSession, folder: str, names: Collection[str], n_lines: int) -> DataFrame:
-    """The first ``n_lines`` of the named files, at a cost that does not depend on how long they are.
+def read_heads(
+    spark: SparkSession, folder: str, names: Collection[str], n_lines: int, quoting: Quoting = Quoting.NONE
+) -> DataFrame:
+    """What begins in the first ``n_lines`` of the named files, at a cost that does not depend on how long they are.
 
-    Each file gets one task, which stops reading when it has enough.
+    Each file gets one task, which stops reading when it has enough. A last record with line breaks is followed for a
+    thousand more lines.
     """
     if not names:
         return read_files(spark, folder, names)
-    unsplit = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for setting in ("maxPartitionBytes", "openCostInBytes"):
-        unsplit.conf.set(f"spark.sql.files.{setting}", "64t")
-    unsplit.conf.unset("spark.sql.files.maxPartitionNum")
+    text = _with_split(scan_files(tuned_session(spark, _ONE_TASK_PER_FILE), folder, names, quoting.line_end), folder)
+    heads = _limit_each_task(text, n_lines + _LINES_TO_FINISH_A_RECORD * (quoting is Quoting.MULTILINE))
     # The low 33 bits of a generated ID count the rows of a task.
     position = (F.monotonically_increasing_id() % 2**33 + 1).alias("position")
     path = scratch_path(spark, "heads")
-    _limit_each_task(_scan(unsplit, folder, names), n_lines).select("file_name", position, "line").write.parquet(path)
-    return _numbered(spark.read.schema(_LINE_SCHEMA).parquet(path))
+    heads.select("file_name", position, "line").write.parquet(path)
+    return quoting.records(_numbered(spark.read.schema(_LINE_SCHEMA).parquet(path))).where(F.col("position") <= n_lines)
 
 
 def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -92,22 +73,18 @@ def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     return _with_split(file_watcher(spark).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True), folder)
 
 
-def locate_lines(split_lines: DataFrame, parse: LineParser | None = None) -> DataFrame:
-    """Turn rows of ``(file_name, split, line)`` into numbered lines without shuffling the text.
+def locate_lines(split_lines: DataFrame) -> DataFrame:
+    """Turn a micro-batch of ``(file_name, split, line)`` into numbered lines without shuffling the text.
 
     Generated IDs are consecutive within a split, so the sizes of the earlier splits turn them into line numbers.
-    They are stored once, because a second scan might split the files differently. What is stored and returned can be
-    the result of ``parse`` instead, which must keep every row with its ``file_name`` and ``position``.
+    They are stored once, because a stream's second scan might split the files differently.
     """
-    place = F.struct("split", F.monotonically_increasing_id().alias("row_id"))
-    placed = split_lines.select("file_name", place.alias("position"), "line")
-    stored = spill(parse(placed) if parse else placed).rows
-    splits = stored.groupBy("file_name", F.col("position.split").alias("split"))
-    splits = splits.agg(F.count("*").alias("n_lines"), F.max("position.row_id").alias("last_id"))
+    stored = spill(split_lines.withColumn("row_id", F.monotonically_increasing_id())).rows
+    splits = stored.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = splits.select("file_name", "split", (last_line - F.col("last_id")).alias("shift"))
-    shifted = lookup_join(stored.withColumn("split", F.col("position.split")), shifts, ["file_name", "split"], "inner")
-    return _numbered(shifted.withColumn("position", F.expr("position.row_id + shift")).select(*stored.columns))
+    shifted = lookup_join(stored, shifts, ["file_name", "split"], "inner")
+    return _numbered(shifted.selectExpr("file_name", "row_id + shift AS position", "line"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -149,9 +126,9 @@ def head_lines(lines: DataFrame, n_records: int) -> DataFrame:
     return _first_lines(lines, n_records + 1)
 
 
-def fetch_lines(lines: DataFrame, file_name: str, line_numbers: Collection[int]) -> DataFrame:
+def fetch_lines(lines: DataFrame, name: str, line_numbers: Collection[int]) -> DataFrame:
     """The lines of one file that have the given numbers, with ``line_no``."""
-    numbered = _first_lines(lines.where(F.col("file_name") == file_name), max(line_numbers, default=0))
+    numbered = _first_lines(lines.where(F.col("file_name") == name), max(line_numbers, default=0))
     return numbered.where(F.col("line_no").isin(list(line_numbers)))
 
 
@@ -209,28 +186,9 @@ def _is_numbered(lines: DataFrame) -> bool:
     return lines.schema["position"].metadata == _NUMBERED
 
 
-def _scan(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
-    without_wildcards = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names)
-    text = spark.read.text([f"{folder}/{name}" for name in without_wildcards], recursiveFileLookup=True)
-    return _with_split(text, folder)
-
-
-def _relative_paths(spark: SparkSession, folder: str, urls: Iterable[str]) -> list[str]:
-    prefix = re.compile(_folder_prefix(spark, folder))
-    return sorted(unquote(prefix.sub("", url)) for url in urls)
-
-
-def _folder_prefix(spark: SparkSession, folder: str) -> str:
-    """A pattern for the part of a file's URL that names ``folder``, however its scheme and host are spelt."""
-    return f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, folder).depth()}}}/"
-
-
 def _with_split(text: DataFrame, folder: str) -> DataFrame:
-    encoded = F.regexp_replace("_metadata.file_path", _folder_prefix(text.sparkSession, folder), "")
-    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.select(
-        name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(file_name(text.sparkSession, folder), split, F.col("value").alias("line"))
 
 
 def _file_order(lines: DataFrame) -> SplitWindow:

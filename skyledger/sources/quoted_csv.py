@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.projections import select_once
 from skyledger.sources.lines import file_headers, number_lines
-
-# A field with the comma before it. A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
+from skyledger.sources.quoting import raw_fields, unquoted, unquoted_fields
 
 
 def quoted_field_count() -> Column:
     """The number of fields in ``line``; commas inside quotes do not separate."""
-    return F.size(_raw_fields())
-
-
-def header_names() -> Column:
-    """The fields of ``line`` without their quotes."""
-    return F.transform(_raw_fields(), _unquoted)
+    return F.size(raw_fields())
 
 
 def parse_quoted_lines(lines: DataFrame, columns: Sequence[str], empty: str | None = "") -> DataFrame:
@@ -32,23 +25,14 @@ def parse_quoted_lines(lines: DataFrame, columns: Sequence[str], empty: str | No
     written, such as ``NA``. A field with nothing in it, not even quotes, has the value ``empty``.
     """
     wanted = F.lit(list(columns))
-    names = F.when(F.size(F.array_except(wanted, header_names())) == 0, header_names()).otherwise(wanted)
+    names = F.when(F.size(F.array_except(wanted, unquoted_fields())) == 0, unquoted_fields()).otherwise(wanted)
     places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
     layouts = file_headers(lines).select("file_name", F.size(names).alias("n_fields"), places.alias("places"))
     bound = lookup_join(number_lines(lines).where("line_no > 1"), layouts, ["file_name"], "inner", like=lines)
 
     def value(number: int) -> Column:
         field = F.get("fields", F.col("places")[number])
-        return F.when(field == "", F.lit(empty)).otherwise(_unquoted(field)).alias(columns[number])
+        return F.when(field == "", F.lit(empty)).otherwise(unquoted(field)).alias(columns[number])
 
-    split, well_formed = bound.withColumn("fields", _raw_fields()), F.expr("size(fields) = n_fields AS well_formed")
+    split, well_formed = bound.withColumn("fields", raw_fields()), F.expr("size(fields) = n_fields AS well_formed")
     return select_once(split, "file_name", "line_no", "line", well_formed, *map(value, range(len(columns))))
-
-
-def _raw_fields() -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.projections import literal_rows
-from skyledger.operators.snapshots import spill
 from skyledger.schemas import AIRPORT_COLUMNS, CARRIER_COLUMNS, HEADER_NAMES, PLANE_COLUMNS, RAW_FLIGHT_KEY
-from skyledger.sources.lines import file_headers, hidden_csv_files, list_files, read_files, read_heads
-from skyledger.sources.quoted_csv import header_names
+from skyledger.sources.flight_csv import flight_fields
+from skyledger.sources.lines import file_headers, read_files, read_heads
+from skyledger.sources.quoting import Quoting, unquoted_fields
+from skyledger.sources.text_files import hidden_csv_files, list_files
 
 UNCLAIMED = "unclaimed"
 
@@ -20,13 +20,17 @@ UNCLAIMED = "unclaimed"
 class SourceFiles:
     """The files of a line table, as ``airports``, ``flights``, ``carriers``, ``planes`` or unclaimed.
 
-    It holds one entry per file, which is no more than the listing that Spark holds for any scan.
+    If all are known to be of one ``kind``, their headers are not asked. It holds one entry per file, which is no more
+    than the listing that Spark holds for any scan.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, kind: str | None = None):
         self._spark = lines.sparkSession
         self._given = lines
-        self._kinds = dict(file_headers(lines).select("file_name", _kind()).collect())
+        if kind:
+            self._kinds = dict(lines.select("file_name", F.lit(kind)).distinct().collect())
+        else:
+            self._kinds = dict(file_headers(lines).select("file_name", _kind(lines)).collect())
 
     def names(self, kind: str) -> list[str]:
         """The files of one kind, in load order."""
@@ -43,9 +47,9 @@ class SourceFiles:
         """The lines of the files of one kind."""
         return self._given.where(F.col("file_name").isin(self.names(kind)))
 
-    def parsed(self, kind: str, parse: Callable[..., DataFrame]) -> DataFrame:
-        """Store what ``parse`` makes of the data lines of one kind. It may be given their ``headers`` separately."""
-        return spill(parse(self.lines(kind))).rows
+    def parsed(self, names: Collection[str], parse: Callable[..., DataFrame]) -> DataFrame:
+        """What ``parse`` makes of the data lines of some files. It may be given their ``headers`` separately."""
+        return parse(self._given.where(F.col("file_name").isin(list(names))))
 
     def listing(self) -> DataFrame:
         """Every ``file_name`` with its ``kind``."""
@@ -56,33 +60,42 @@ class SourceFiles:
 class SourceFolder(SourceFiles):
     """The files in and below a folder, except those to ``skip``. Only their headers are read until more is needed."""
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*", skip: Collection[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern: str = "*",
+        skip: Collection[str] = (),
+        quoting: Quoting = Quoting.NONE,
+    ):
         names = sorted(set(list_files(spark, folder, pattern)) - set(skip))
-        self._headers = read_heads(spark, folder, names, 1)
+        self._headers = read_heads(spark, folder, names, 1, quoting)
         super().__init__(self._headers)
         # An empty file has no header, and Spark does not open a hidden one.
         self._kinds = dict.fromkeys([*names, *hidden_csv_files(spark, folder)], UNCLAIMED) | self._kinds
         self._folder = folder
+        self._quoting = quoting
         self._read: dict[str, DataFrame] = {}
 
     def lines(self, kind: str) -> DataFrame:
         if kind not in self._read:
-            self._read[kind] = read_files(self._spark, self._folder, self.names(kind))
+            self._read[kind] = read_files(self._spark, self._folder, self.names(kind), self._quoting)
         return self._read[kind]
 
-    def parsed(self, kind: str, parse: Callable[..., DataFrame]) -> DataFrame:
-        in_one_pass = read_files(self._spark, self._folder, self.names(kind), partial(parse, headers=self._headers))
-        return in_one_pass.where("position > 1")
+    def parsed(self, names: Collection[str], parse: Callable[..., DataFrame]) -> DataFrame:
+        lines = read_files(self._spark, self._folder, names, self._quoting)
+        return parse(lines.where("position > 1"), headers=self._headers)
 
 
-def _kind() -> Column:
+def _kind(lines: DataFrame) -> Column:
     def holds(names: Column, wanted: list[str]) -> Column:
         return F.size(F.array_except(F.lit(wanted), names)) == 0
 
+    header = unquoted_fields()
     return (
-        F.when(holds(header_names(), AIRPORT_COLUMNS) & (F.size(header_names()) == len(AIRPORT_COLUMNS)), "airports")
-        .when(holds(F.split("line", ","), [HEADER_NAMES[column] for column in RAW_FLIGHT_KEY]), "flights")
-        .when(holds(header_names(), CARRIER_COLUMNS), "carriers")
-        .when(holds(header_names(), PLANE_COLUMNS), "planes")
+        F.when(holds(header, AIRPORT_COLUMNS) & (F.size(header) == len(AIRPORT_COLUMNS)), "airports")
+        .when(holds(flight_fields(lines), [HEADER_NAMES[column] for column in RAW_FLIGHT_KEY]), "flights")
+        .when(holds(header, CARRIER_COLUMNS), "carriers")
+        .when(holds(header, PLANE_COLUMNS), "planes")
         .otherwise(UNCLAIMED)
     )

@@ -3,32 +3,28 @@
 Overwriting Parquet in place loses data when a job stops half way, and cannot read what it replaces. Here a
 stopped job leaves the previous version intact, and a DataFrame that was read earlier stays valid::
 
-    <table>/data/write=v<batch_no>-<id>/[<partition>=<value>/]part-*.parquet
+    <table>/data/write=v<version>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/versions/0000000001.json
 
-A table has one writer at a time. Nothing is ever deleted here: a retention job may remove the ``stale_folders`` and
-all version files but the last.
+A read is a plain scan of the listed folders; what the rows mean is up to the jobs. A table has one writer at a time.
+Nothing is ever deleted here: a retention job may remove the ``stale_folders`` and all version files but the last.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.operators.projections import no_rows
-from skyledger.operators.versions import newest_batch
 from skyledger.sources.folders import Folder
 
-_BUCKET = "bucket"
-_MAX_WRITES_BEFORE_COMPACTION = 16
-
 
 class Batch(NamedTuple):
     """Names one unit of input, so that a table takes it only once. A source's numbers must rise."""
@@ -37,32 +33,23 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Version:
+@dataclass(frozen=True)
+class Version:
+    """What a table holds after ``number`` writes."""
+
     number: int = 0
-    buckets: int = 1
+    buckets: int | None = None
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
-    turns: dict[str, int] = field(default_factory=dict)
-
-    def last_turns(self) -> dict[str, int]:
-        # Versions that were stored without turns ranked their sources by their first write.
-        return {source: turn for turn, source in enumerate(self.progress, 1)} | self.turns
-
-    def next_turn(self, source: str) -> int:
-        latest = max(self.last_turns().values(), default=0)
-        return latest if self.last_turns().get(source) == latest else latest + 1
 
 
 class Table:
-    """A stored table, split into partitions that can be read and rewritten alone.
+    """A stored table, which the integer column ``partition_by`` may split into parts that are read and replaced alone.
 
-    Partitions follow either the integer column ``partition_by`` or a hash of the ``bucket_by`` columns.
-    ``buckets`` applies when the table is created or replaced. Files are sorted by ``sort_by``, so that Parquet
-    statistics let a lookup skip most of a partition. With ``spread_by``, each file also covers its own range of
-    ``sort_by``, and these further columns divide a value that is too large for one task. ``upsert`` replaces the rows
-    under a ``key``.
+    Files are sorted by ``sort_by``, so that Parquet statistics let a lookup skip most of a partition. With
+    ``spread_by``, each file also covers its own range of ``sort_by``, and these further columns divide a value that is
+    too large for one task.
     """
 
     def __init__(
@@ -71,198 +58,128 @@ class Table:
         path: str,
         *,
         partition_by: str | None = None,
-        bucket_by: Sequence[str] = (),
-        buckets: int = 1,
         sort_by: Sequence[str] = (),
         spread_by: Sequence[str] = (),
-        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = _BUCKET if bucket_by else partition_by
-        self._bucket_by = list(bucket_by)
-        self._buckets = buckets
+        self._partitioning = [partition_by] if partition_by else []
         self._sort_by = list(sort_by)
         self._spread_by = list(spread_by)
-        self._key = list(key)
         self._versions = Folder(spark, f"{self.path}/versions")
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Whether a version has been published."""
-        return self._current().number > 0
-
-    def buckets(self) -> int:
-        """The number of hash partitions that the table has, or will have once it is written."""
-        return self._current().buckets
+        return self.version() > 0
 
     def progress(self) -> dict[str, int]:
-        """The last batch number taken from each source, in the order in which the sources first wrote."""
+        """The last batch number taken from each source."""
         return self._current().progress
 
-    def last_turn(self, source: str) -> int:
-        """The turn in which ``source`` last wrote. Turns count from 1 and rise whenever another source writes."""
-        return self._current().last_turns()[source]
-
-    def next_turn(self, source: str) -> int:
-        """The turn that a write by ``source`` would now belong to."""
-        return self._current().next_turn(source)
-
     def has_taken(self, batch: Batch) -> bool:
         """Whether ``batch`` is already part of the table."""
         return self.progress().get(batch.source, -1) >= batch.number
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of the given ones."""
-        return self._read(self._current(), partitions).drop(_BUCKET)
-
-    def get(self, **key: str) -> DataFrame:
-        """The rows under one value of the ``bucket_by`` columns, read from its bucket alone."""
-        version = self._current()
-        bucket = self._bucket([F.lit(key[name]) for name in self._bucket_by], version)
-        # Over literal values, this is worked out without a job.
-        number = self.spark.sql("VALUES (0)").select(bucket).first()[0]
-        rows = self._read(version, [number]).where(F.col(_BUCKET) == number)
-        for name, value in key.items():
-            rows = rows.where(F.col(name) == value)
-        return rows.drop(_BUCKET)
-
-    def partitions(self) -> list[int]:
-        """The partitions that hold rows."""
-        return sorted({_partition_of(folder) for folder in self._current().folders})
+        """The stored rows, of all partitions or only of the given ones."""
+        schema, folders = self._contents(self._current(), partitions)
+        return self._scan(schema, folders)
+
+    def partitions(self, min_writes: int = 1) -> list[int]:
+        """The partitions that hold rows, of ``min_writes`` different writes at least."""
+        n_writes = Counter(map(partition_of, self._current().folders))
+        return sorted(partition for partition in n_writes if n_writes[partition] >= min_writes)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in. Their number is bounded by the calendar or the bucket count."""
-        values = self._with_bucket(rows, self._current()).select(self._partition_by).distinct()
-        return sorted(row[0] for row in values.collect())
+        placed, _ = self._placed(rows, self._current())
+        return sorted(row[0] for row in placed.select(*self._partitioning).distinct().collect())
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. No earlier partition or batch remains."""
-        self._publish(rows, _Version(self._current().number, self._buckets), batch)
+        self._publish(rows, Version(self.version()), batch)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless the table has taken this batch before."""
         self.replace_partitions(rows, [], batch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], batch: Batch | None = None) -> None:
-        """Drop the given partitions and add ``rows`` in one step, unless the table has taken this batch before."""
-        if batch and self.has_taken(batch):
-            return
-        base = self._current()
-        if partitions:
-            base.folders = [folder for folder in base.folders if _partition_of(folder) not in partitions]
-        self._publish(rows, base, batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        batch: Batch,
-        touched: Collection[int] | None = None,
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[int] | None, batch: Batch | None = None, *, shuffle: bool = True
     ) -> None:
-        """Rewrite just the partitions that ``changes`` touch, as ``reduce`` of their rows and the changes together.
+        """Drop the given partitions, or all for None, and add ``rows``, unless the table has taken this batch before.
 
-        Callers that know these partitions already pass them as ``touched``.
+        Rows that lie in the tasks as they should lie in the files need no ``shuffle``.
         """
-        if self.has_taken(batch):
-            return
-        if not self.exists():
-            self.append(reduce(changes), batch)
+        if batch and self.has_taken(batch):
             return
-        touched = self.partitions_of(changes) if touched is None else touched
-        self.replace_partitions(reduce(self.read(touched).unionByName(changes)), touched, batch)
-
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Let ``rows`` stand for all earlier rows of their keys, once per ``batch``.
-
-        They are just appended, which suits changes that are few but touch every bucket: a key's newest batch counts.
-        """
-        if not self.has_taken(batch):
-            self.append(rows, batch)
-            self.compact_if_fragmented()
-
-    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the rows of many small writes as full files, through ``reduce`` if that is given.
-
-        The table still knows the batches that it took.
-        """
-        rows = reduce(self.read()) if reduce else self.read()
-        emptied = replace(self._current(), folders=[])
-        self._publish(rows if self._sort_by else rows.hint("rebalance"), emptied, None)
-
-    def compact_if_fragmented(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """``compact`` once readers have more than a few writes to combine."""
-        if len(set(map(_write_of, self._current().folders))) > _MAX_WRITES_BEFORE_COMPACTION:
-            self.compact(reduce)
+        base = self._current()
+        if partitions is None:
+            base = Version(base.number, progress=base.progress)
+        elif partitions:
+            base = replace(base, folders=[name for name in base.folders if partition_of(name) not in partitions])
+        self._publish(rows, base, batch, shuffle)
 
     def stale_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask while no job is writing the table."""
         written = [folder for write in Folder(self.spark, f"{self.path}/data").names() for folder in self._list(write)]
         return [f"{self.path}/data/{folder}" for folder in sorted(set(written) - set(self._current().folders))]
 
-    def _current(self) -> _Version:
+    def _current(self) -> Version:
         name = self._versions.last_name("[0-9]*.json")
         if not name:
-            return _Version(0, self._buckets)
+            return Version()
         entries = json.loads(self._versions.read_text(name))
-        # Older versions list their upserts, whose order the folder names give as well.
-        entries.pop("upserts", None)
-        return _Version(**entries)
+        return Version(*(entries[known.name] for known in fields(Version)))
 
-    def _read(self, version: _Version, partitions: Collection[int] | None) -> DataFrame:
+    def _contents(self, version: Version, partitions: Collection[int] | None) -> tuple[StructType, list[str]]:
         if version.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = [name for name in version.folders if partitions is None or _partition_of(name) in partitions]
-        rows = self._scan(folders, schema)
-        if self._key and (later := [name for name in folders if _write_of(name) != _write_of(folders[0])]):
-            batch_no = F.regexp_extract("write", r"^v(\d+)-", 1).cast("long").alias("batch_no")
-            rows = newest_batch(rows.select("*", batch_no), self._scan(later, schema).select("*", batch_no), self._key)
-        return rows.selectExpr(*schema.names)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        folders = [name for name in version.folders if partitions is None or partition_of(name) in partitions]
+        return StructType.fromJson(version.schema), folders
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
-
-    def _publish(self, rows: DataFrame, base: _Version, batch: Batch | None) -> None:
-        rows = self._with_bucket(rows, base)
-        write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
-        partitioning = [self._partition_by] if self._partition_by else []
-        order = [*partitioning, *self._sort_by]
-        if self._spread_by:
-            rows = rows.repartitionByRange(*order, *self._spread_by).sortWithinPartitions(*order)
-        elif self._sort_by:
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders)).selectExpr(*schema.names)
+
+    def _publish(self, rows: DataFrame, base: Version, batch: Batch | None, shuffle: bool = True) -> None:
+        placed, base = self._placed(rows, base)
+        order = [*self._partitioning, *self._sort_by]
+        if shuffle and self._spread_by:
+            placed = placed.repartitionByRange(*order, *self._spread_by)
+        elif shuffle and self._sort_by:
             # A rebalance splits a large partition over many tasks and gathers small ones into full files.
-            rows = rows.hint("rebalance", *partitioning).sortWithinPartitions(*order)
-        rows.write.partitionBy(partitioning).parquet(f"{self.path}/data/{write}")
-        version = _Version(
+            placed = placed.hint("rebalance", *self._partitioning)
+        write = f"write=v{base.number + 1}-{uuid.uuid4().hex}"
+        self._write(placed.sortWithinPartitions(*order) if self._sort_by else placed, f"{self.path}/data/{write}", base)
+        version = replace(
+            base,
             number=base.number + 1,
-            buckets=base.buckets,
             schema=rows.schema.jsonValue(),
             folders=base.folders + self._list(write),
             progress=base.progress | ({batch.source: batch.number} if batch else {}),
-            turns=base.turns | ({batch.source: base.next_turn(batch.source)} if batch else {}),
         )
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
+    def _placed(self, rows: DataFrame, version: Version) -> tuple[DataFrame, Version]:
+        """The rows with the columns that say where they belong, and the version that knows how these were made."""
+        return rows, version
+
+    def _write(self, rows: DataFrame, path: str, version: Version) -> None:
+        rows.write.partitionBy(self._partitioning).parquet(path)
+
     def _list(self, write: str) -> list[str]:
-        if not self._partition_by:
+        if not self._partitioning:
             return [write]
-        names = Folder(self.spark, f"{self.path}/data/{write}").names(f"{self._partition_by}=*")
+        names = Folder(self.spark, f"{self.path}/data/{write}").names(f"{self._partitioning[0]}=*")
         return [f"{write}/{name}" for name in names]
 
-    def _with_bucket(self, rows: DataFrame, version: _Version) -> DataFrame:
-        return rows.withColumn(_BUCKET, self._bucket(self._bucket_by, version)) if self._bucket_by else rows
 
-    @staticmethod
-    def _bucket(key: Sequence[Column | str], version: _Version) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(version.buckets)).cast("int")
-
-
-def _partition_of(folder: str) -> int:
+def partition_of(folder: str) -> int:
+    """The value that ends the name of a partition's folder."""
     return int(folder.rpartition("=")[2])
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]

@@ -4,46 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from skyledger.schemas import AIRPORT_CELL, FLIGHT_IN_DAY, ROUTE, ROUTE_CARRIER
+from skyledger.schemas import FLIGHT_IN_DAY, PUT_ORDER, ROUTE
 from skyledger.scratch import scratch_path
+from skyledger.session import tuned_session
+from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.tables import Table
 
-_MAX_DEFAULT_BUCKETS = 1024
+_ROWS_PER_BUCKET = 1_000_000
+_MAX_BUCKETS = 4096
 
-_RANKED_ROUTES = {"bucket_by": ROUTE, "sort_by": [*ROUTE, "carrier_rank"], "key": ROUTE}
-_BY_DAY = {"partition_by": "ym", "sort_by": ["day_key"]}
+_RANKED_ROUTES = {"bucket_by": ROUTE, "then_by": ["carrier_rank"]}
+_BUCKETED = {
+    "airports": {"bucket_by": ["iata"], "for_joins": True},
+    "airport_writes": {"bucket_by": ["iata"], "then_by": ["qualifier", *PUT_ORDER]},
+    "airport_cells": {"bucket_by": ["iata"], "then_by": ["qualifier"]},
+    "routes": _RANKED_ROUTES,
+    "named_routes": _RANKED_ROUTES,
+    "route_report": _RANKED_ROUTES,
+    "route_totals": {"bucket_by": ROUTE, "then_by": ["carrier"]},
+}
 
+_BY_DAY = {"partition_by": "ym", "sort_by": ["day_key"]}
 # Tables that are not listed, such as the quarantines, have no partitions.
 _LAYOUTS = {
-    "airports": {"bucket_by": ["iata"], "sort_by": ["iata"]},
-    "airport_cells": {"bucket_by": ["iata"], "sort_by": AIRPORT_CELL, "key": AIRPORT_CELL},
     "airport_cells_keys": {"sort_by": ["put_seq"]},
     "route_answers_keys": {"sort_by": ["request_id"]},
     "flights": _BY_DAY | {"spread_by": FLIGHT_IN_DAY},
     "staged_flight_lines": {"partition_by": "step"},
-    "routes": _RANKED_ROUTES,
-    "named_routes": _RANKED_ROUTES,
-    "route_report": _RANKED_ROUTES,
-    "route_totals": {"bucket_by": ROUTE, "sort_by": ROUTE_CARRIER},
     "departure_windows": {"partition_by": "ym", "sort_by": ["origin", "window_start"]},
     "duty_periods": {"partition_by": "ym", "sort_by": ["tail_num", "first_minute"]},
     "stopover_legs": _BY_DAY | {"spread_by": ["seq"]},
 }
 
+# Only the second version of Spark's Parquet source can push an aggregate down.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class Warehouse:
-    """A folder of tables. New keyed tables get ``buckets`` hash partitions, by default one per core."""
+    """A folder of tables. Keyed tables get a bucket for every million rows, unless ``buckets`` says how many."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._buckets = buckets or min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+        self._buckets = buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
-        """The table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/{name}", buckets=self._buckets, **_LAYOUTS.get(name, {}))
+    def table(self, name: str, n_rows: int = 0) -> Table:
+        """The table of that name, which need not exist yet. Who writes it afresh says for about how many ``n_rows``."""
+        if name not in _BUCKETED:
+            return Table(self.spark, f"{self.root}/{name}", **_LAYOUTS.get(name, {}))
+        buckets = self._buckets or min(n_rows // _ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
+        return BucketedTable(self.spark, f"{self.root}/{name}", buckets=buckets, **_BUCKETED[name])
+
+    def by_footers(self) -> Warehouse:
+        """The same tables, for which Spark takes a count of rows or an extreme number from the files' footers alone."""
+        return Warehouse(tuned_session(self.spark, _FOOTER_SETTINGS), self.root, self._buckets)

@@ -3,4 +3,7 @@
 Each job takes a streaming DataFrame and a warehouse, and returns a writer that only lacks a trigger. None sets a
 watermark: records come months late and must still count. Batch boundaries, arrival order and restarts never
 change a result.
+
+A batch costs what it changes: it only appends its own rows. The function that reads a job's table reduces them with
+the earlier ones, and its ``fold`` stores that result in their place.
 """

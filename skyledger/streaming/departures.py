@@ -1,7 +1,7 @@
 """Departures, cancellations and delays per airport in sliding windows of scheduled time.
 
 Without a watermark Spark could never drop a window from its state, so the state is the table itself: each batch is
-reduced to sums per window, and those are added to the months that they fall in.
+reduced to sums per window, and those are appended.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from skyledger.functions.dates import minute_timestamp, month_of
 from skyledger.plans.records import LATE_MINUTES, timed_records
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import each_batch
+from skyledger.streaming.runner import each_batch, folding
 
 _LENGTH, _SLIDE = "2 hours", "1 hour"
 
@@ -30,21 +30,27 @@ _TALLIES = {
 
 def monitor_departures(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count flight records, repeats too, into ``departure_windows``."""
-    return each_batch(legs, "departure_windows", warehouse, _add_to_windows)
+    return each_batch(legs, "departure_windows", warehouse, folding(_add_to_windows, fold_departure_windows))
 
 
 def departure_windows(warehouse: Warehouse) -> DataFrame:
     """The windows as they stand."""
-    stored = warehouse.table("departure_windows").read()
+    stored = _add_up(warehouse.table("departure_windows").read())
     mean_delay = F.try_divide("dep_delay_sum", "dep_delay_count").alias("avg_dep_delay")
     return stored.select("origin", "window_start", "n_records", "n_cancelled", "n_delayed", mean_delay)
 
 
+def fold_departure_windows(warehouse: Warehouse) -> None:
+    """Store one row per window in the months that have several."""
+    table = warehouse.table("departure_windows")
+    if months := table.partitions(min_writes=2):
+        table.replace_partitions(_add_up(table.read(months)), months)
+
+
 def _add_to_windows(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     records = timed_records(legs.where("origin IS NOT NULL"), "sched_dep_time")
     tallies = _in_windows(records).selectExpr(*_WINDOW_KEY, *(f"{tally} AS {name}" for name, tally in _TALLIES.items()))
-    table = warehouse.table("departure_windows")
-    table.merge(tallies, _add_up, batch, table.partitions_of(_in_windows(records.select("minute").distinct())))
+    warehouse.table("departure_windows").append(_add_up(tallies), batch)
 
 
 def _in_windows(records: DataFrame) -> DataFrame:

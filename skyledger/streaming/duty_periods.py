@@ -1,7 +1,7 @@
 """Each aircraft's departures, grouped into duty periods that long rests separate.
 
 Spark's session windows need a watermark, which would drop late records, or else rewrite all sessions with every
-batch. Here a batch is merged with the stored periods that it can reach. They are kept by the month of their end.
+batch. Here a batch appends its own stretches of departures, and neighbouring stretches are joined on reading.
 """
 
 from __future__ import annotations
@@ -11,45 +11,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.dates import minute_timestamp, month_of
-from skyledger.operators.snapshots import snapshot
 from skyledger.plans.records import timed_records
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import each_batch
+from skyledger.streaming.runner import each_batch, folding
 
 MAX_PAUSE_MINUTES = 360
 
 
 def track_duty_periods(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``duty_periods`` current. A late record may extend a stored period or join two."""
-    return each_batch(legs, "duty_periods", warehouse, _add_departures)
+    return each_batch(legs, "duty_periods", warehouse, folding(_add_departures, fold_duty_periods))
 
 
 def duty_periods(warehouse: Warehouse) -> DataFrame:
     """The periods as they stand."""
     ends = [minute_timestamp(F.col(f"{end}_minute")).alias(f"{end}_departure") for end in ("first", "last")]
-    return warehouse.table("duty_periods").read().select("tail_num", *ends, "n_records", "total_air_time")
+    periods = _join_neighbours(warehouse.table("duty_periods").read())
+    return periods.select("tail_num", *ends, "n_records", "total_air_time")
+
+
+def fold_duty_periods(warehouse: Warehouse) -> None:
+    """Store the periods in place of the stretches that they were joined from."""
+    table = warehouse.table("duty_periods")
+    if table.partitions(min_writes=2):
+        table.replace_partitions(_join_neighbours(table.read()), None)
 
 
 def _add_departures(legs: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
     departures = timed_records(legs.where("tail_num IS NOT NULL"), "dep_time").selectExpr(
         "tail_num",
-        f"floor(minute / {MAX_PAUSE_MINUTES}) AS period",
         "minute AS first_minute",
         "minute AS last_minute",
         "1L AS n_records",
         "air_time AS total_air_time",
     )
-    # Departures within one fixed slot of the longest pause always belong together. Merging them first leaves at
-    # most four rows per aircraft and day, so the calendar bounds the window that follows.
-    reach = minute_timestamp(F.min("first_minute") - MAX_PAUSE_MINUTES)
-    slots = snapshot(_merged(departures), first_month=month_of(reach))
-    table = warehouse.table("duty_periods")
-    reachable = [month for month in table.partitions() if slots.n_rows and month >= slots.metrics["first_month"]]
-    table.merge(slots.rows, _join_neighbours, batch, reachable)
+    warehouse.table("duty_periods").append(_in_slots(departures), batch)
+
+
+def _in_slots(stretches: DataFrame) -> DataFrame:
+    """Stretches that begin within one fixed slot of the longest pause always belong together."""
+    return _merged(stretches.withColumn("period", F.floor(F.col("first_minute") / MAX_PAUSE_MINUTES)))
 
 
-def _join_neighbours(periods: DataFrame) -> DataFrame:
+def _join_neighbours(stretches: DataFrame) -> DataFrame:
+    # That leaves at most four rows per aircraft and day, so the calendar bounds the window.
+    periods = _in_slots(stretches)
     in_time = Window.partitionBy("tail_num").orderBy("first_minute")
     last_seen = F.max("last_minute").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = periods.withColumn("rested", F.col("first_minute") - last_seen > MAX_PAUSE_MINUTES)

@@ -7,31 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.operators.concurrency import run_together
-from skyledger.operators.joins import lookup_join
 from skyledger.operators.versions import last_write
-from skyledger.plans.loading.flights import accepted_lines, check_lines, merge_records, rejected_lines
-from skyledger.plans.loading.routes import add_to_routes
+from skyledger.plans.loading.flights import accepted_lines, append_records, check_lines, fold_flights, rejected_lines
+from skyledger.plans.loading.routes import add_to_routes, fold_routes
 from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
 from skyledger.sources.lines import locate_lines
 from skyledger.sources.source_files import SourceFiles
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.runner import each_batch, each_new_row
+from skyledger.streaming.runner import each_batch, each_new_row, folding
 
 
 def maintain_flights(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Upsert flight records into ``flights``. The highest ``seq`` wins, even when a lower one comes afterwards."""
-    return each_batch(legs, "flights", warehouse, merge_records)
+    return each_batch(legs, "flights", warehouse, folding(append_records, fold_flights))
 
 
 def maintain_routes(legs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count flight records into the ranked ``routes``."""
-    return each_batch(legs, "routes", warehouse, add_to_routes)
+    return each_batch(legs, "routes", warehouse, folding(add_to_routes, fold_routes))
 
 
 def maintain_airport_cells(puts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each cell's newest write and its number of versions in ``airport_cells``. A redelivery counts once."""
-    return each_new_row(puts, "put_seq", "airport_cells", warehouse, _upsert_cells)
+    return each_new_row(puts, "put_seq", "airport_cells", warehouse, folding(_append_cells, fold_airport_cells))
+
+
+def airport_cells(warehouse: Warehouse) -> DataFrame:
+    """The cells as they stand."""
+    return _newest_cells(warehouse.table("airport_cells").read())
+
+
+def fold_airport_cells(warehouse: Warehouse) -> None:
+    """Store one row per cell, in as many buckets as they need now."""
+    stored = warehouse.table("airport_cells")
+    if stored.partitions(min_writes=2):
+        warehouse.table("airport_cells", stored.read().count()).replace_partitions(airport_cells(warehouse), None)
 
 
 def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -42,13 +53,12 @@ def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return each_batch(lines, "flight_files", warehouse, _append_files)
 
 
-def _upsert_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    cells = warehouse.table("airport_cells")
-    versions = puts.withColumn("n_versions", F.lit(1))
-    if cells.exists():
-        stored, changed = cells.read(cells.partitions_of(puts)), puts.select(*AIRPORT_CELL).distinct()
-        versions = versions.unionByName(lookup_join(stored, changed, AIRPORT_CELL, "left_semi"))
-    cells.upsert(last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions")), batch)
+def _append_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+    warehouse.table("airport_cells").append(_newest_cells(puts.selectExpr("*", "1L AS n_versions")), batch)
+
+
+def _newest_cells(versions: DataFrame) -> DataFrame:
+    return last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions"))
 
 
 def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:

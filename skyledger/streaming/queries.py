@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.snapshots import snapshot
+from skyledger.plans.loading.current import current_rows
 from skyledger.plans.routes.summary import route_overview
 from skyledger.schemas import AIRPORT_CELL, FLIGHT_DETAILS, FLIGHT_KEY, INPUT_SCHEMAS, PUT_ORDER
 from skyledger.sources.datasets import input_path, read_legs
@@ -14,26 +15,26 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.answers import answer_route_stream
 from skyledger.streaming.departures import departure_windows, monitor_departures
 from skyledger.streaming.duty_periods import duty_periods, track_duty_periods
-from skyledger.streaming.loads import maintain_airport_cells, maintain_flights, maintain_routes
+from skyledger.streaming.loads import airport_cells, maintain_airport_cells, maintain_flights, maintain_routes
 from skyledger.streaming.runner import StreamJob, catch_up, stream_archive
 from skyledger.streaming.stopovers import match_stopovers
 
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights table, kept current from a stream of records."""
-    flights = _replayed(spark, data_dir, "legs", maintain_flights).table("flights")
-    return flights.read().selectExpr(*FLIGHT_KEY, *FLIGHT_DETAILS, "position AS seq")
+    flights = current_rows(_replayed(spark, data_dir, "legs", maintain_flights), "flights")
+    return flights.selectExpr(*FLIGHT_KEY, *FLIGHT_DETAILS, "position AS seq")
 
 
 def stream_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked route table, kept current from a stream of records."""
-    return _replayed(spark, data_dir, "legs", maintain_routes).table("routes").read()
+    return current_rows(_replayed(spark, data_dir, "legs", maintain_routes), "routes")
 
 
 def stream_airport_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every airport cell, from a stream of writes that come late and twice."""
-    cells = _replayed(spark, data_dir, "airport_puts", maintain_airport_cells).table("airport_cells")
-    return cells.read().select(*AIRPORT_CELL, "cell_value", *PUT_ORDER, "n_versions")
+    cells = airport_cells(_replayed(spark, data_dir, "airport_puts", maintain_airport_cells))
+    return cells.select(*AIRPORT_CELL, "cell_value", *PUT_ORDER, "n_versions")
 
 
 def stream_departure_windows(spark: SparkSession, data_dir: str) -> DataFrame:

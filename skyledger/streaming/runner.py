@@ -19,6 +19,21 @@ from skyledger.sources.warehouse import Warehouse
 StreamJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 BatchStore = Callable[[DataFrame, Batch, Warehouse], None]
 
+FOLD_SETTING = "spark.skyledger.batchesPerFold"
+_DEFAULT_BATCHES_PER_FOLD = 100
+
+
+def folding(append: BatchStore, fold: Callable[[Warehouse], None]) -> BatchStore:
+    """``append`` every batch, and after each ``spark.skyledger.batchesPerFold`` also ``fold`` them; never for 0."""
+
+    def store(rows: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+        append(rows, batch, warehouse)
+        interval = int(warehouse.spark.conf.get(FOLD_SETTING, str(_DEFAULT_BATCHES_PER_FOLD)))
+        if interval and (batch.number + 1) % interval == 0:
+            fold(warehouse)
+
+    return store
+
 
 def each_batch(stream: DataFrame, job_name: str, warehouse: Warehouse, store: BatchStore) -> DataStreamWriter:
     """Hand every micro-batch to ``store``, under a name with which the tables recognize one that is run again.

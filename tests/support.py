@@ -79,6 +79,14 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def write_files(folder, files):
+    """Real text files from lists of lines by path."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines))
+    return folder
+
+
 def stopped_before_writing(table_name):
     """Expects the code inside to try to change a table, and makes it fail just before."""
     return _stopped(table_name, after=False)

@@ -30,12 +30,14 @@ WITH_LOOKUPS_OR_TIMES = [
     "numbered_lines",
     "one_stop_routes",
     "refresh_routes",
+    "replay_airport_log",
     "route_report",
     "stream_aircraft_sessions",
     "stream_airport_puts",
     "stream_departure_windows",
     "stream_through_legs",
     "unreadable_values",
+    "withdraw_flight_files",
 ]
 CASES = [
     *((name, data, "spark") for data in ("sample_dir", "awkward_dir", "empty_dir") for name in DEFINED),

@@ -9,10 +9,11 @@ import time
 import pytest
 
 from skyledger.cli import main
+from skyledger.plans.loading.current import current_rows
 from skyledger.plans.loading.routes import add_to_routes
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
-from tests.support import FLIGHT_HEADER, make_legs, rows_of
+from tests.support import FLIGHT_HEADER, make_legs, rows_of, write_files
 
 FILES = {
     "register.txt": [
@@ -36,13 +37,6 @@ FILES = {
 }
 
 
-def write_files(folder, files):
-    for name, lines in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text("".join(f"{line}\n" for line in lines))
-    return folder
-
-
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     return write_files(tmp_path_factory.mktemp("mixed source"), FILES)
@@ -96,7 +90,7 @@ def test_a_reload_and_a_later_delivery_leave_no_stale_name_or_rank(spark, shown,
     shown("load", folder, warehouse.root)
     shown("load", write_files(folder, {"names.csv": ["carrier,carrier_name", "AX,Axis"]}), warehouse.root)
     add_to_routes(make_legs(spark, {"carrier": "AX"}), Batch("feed"), warehouse)
-    assert rows_of(warehouse.table("named_routes").read(), "carrier_rank", "carrier_name") == [(1, "Axis"), (2, None)]
+    assert rows_of(current_rows(warehouse, "named_routes"), "carrier_rank", "carrier_name") == [(1, "Axis"), (2, None)]
 
 
 def test_counts_and_previews(shown, loaded):
@@ -119,6 +113,9 @@ def test_checks_without_a_reload_show_what_differs_and_change_nothing(shown, loa
         ["flights", *"33111", "false"],
         ["routes", *"22111", "false"],
     ]
+    differences = shown("verify", changed, loaded.root, "--differences")
+    assert [row[:2] for row in differences[:3]] == [["flights", fault] for fault in ("extra", "different", "missing")]
+    assert [json.loads(side)["dep_time"] for side in differences[1][3:]] == [905, 930]
     assert ["flight_days", "3", "2", "false"] in shown("reconcile", changed, loaded.root)
     assert before == [loaded.table(name).read().inputFiles() for name in ("airports", "flights", "routes")]
 

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans.loading import airports, flights, routes
+from skyledger.plans.loading.current import current_rows
 from skyledger.plans.loading.migration import migrate_cells
 from skyledger.plans.loading.raw import store_raw_records
 from skyledger.plans.loading.reconcile import load_all
 from skyledger.plans.loading.resumable import ResumableFlightLoad
+from skyledger.plans.lookups.keyed import find_route
 from skyledger.plans.routes.summary import summarize_routes
 from skyledger.sources.datasets import read_input
 from skyledger.sources.tables import Batch
@@ -57,7 +59,7 @@ REJECTED_FLIGHTS = [("2007.csv", 300, "bad_date"), ("2007.csv", 400, "missing_ke
 
 
 def stored(warehouse, name, *columns):
-    return rows_of(warehouse.table(name).read(), *columns)
+    return rows_of(current_rows(warehouse, name), *columns)
 
 
 def assert_flight_files_are_loaded(warehouse):
@@ -164,6 +166,17 @@ def test_a_route_refresh_can_resume_on_a_cluster_of_another_size(spark, tmp_path
     assert stored(large, "routes") == rows_of(summarize_routes(make_legs(spark, *deliveries[0], *deliveries[1])))
 
 
+def test_each_routes_newest_batch_counts_before_and_after_a_fold(spark, warehouse):
+    deliveries = [[{"dest": code} for code in "BCD"], [{"dest": "B", "carrier": "AX"}] * 2, [{"dest": "B"}] * 2]
+    for number, delivery in enumerate(deliveries):
+        routes.add_to_routes(make_legs(spark, *delivery), Batch("feed", number), warehouse)
+    table, expected = warehouse.table("routes"), rows_of(summarize_routes(make_legs(spark, *sum(deliveries, []))))
+    assert (table.read().count(), stored(warehouse, "routes")) == (7, expected)
+    assert [row.carrier for row in find_route(table, "AAA", "B").collect()] == ["WX", "AX"]
+    routes.fold_routes(warehouse)
+    assert rows_of(table.read()) == expected and table.has_taken(Batch("feed", 2))
+
+
 def test_a_route_reload_leaves_no_stale_ranks(spark, warehouse):
     routes.store_routes(make_legs(spark, {}, {"carrier": "AX"}, {"dest": "CCC"}), warehouse)
     routes.store_routes(make_legs(spark, {}), warehouse)
@@ -193,11 +206,12 @@ def test_the_newest_put_wins_however_the_puts_are_delivered(spark, warehouse, de
     assert stored(warehouse, "airports", "airport", "city", "state") == [("Alpha", None, "NV")]
 
 
-def test_a_source_that_writes_again_outranks_the_one_in_between(spark, warehouse):
+@pytest.mark.parametrize("upsert", [flights.merge_records, flights.append_records])
+def test_a_source_that_writes_again_outranks_the_one_in_between(spark, warehouse, upsert):
     writes = [(Batch("feed", 0), 1, 1), (Batch("fix"), 9, 9), (Batch("feed", 1), 3, 3), (Batch("feed", 2), 2, 3)]
     for batch, seq, winner in writes:
-        flights.merge_records(make_legs(spark, {"seq": seq}), batch, warehouse)
-        warehouse.table("flights").compact()
+        upsert(make_legs(spark, {"seq": seq}), batch, warehouse)
+        flights.fold_flights(warehouse)
         assert stored(warehouse, "flights", "position") == [(winner,)]
 
 

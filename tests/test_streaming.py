@@ -7,15 +7,20 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators.snapshots import snapshot
+from skyledger.plans.loading.current import current_rows
+from skyledger.plans.lookups.keyed import flights_on_day
 from skyledger.plans.records import keyed_records
 from skyledger.plans.routes.summary import route_overview
 from skyledger.schemas import INPUT_SCHEMAS
+from skyledger.session import tuned_session
 from skyledger.sources.lines import watch_lines
+from skyledger.sources.tables import Batch
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loads
 from skyledger.streaming.answers import answer_route_stream
 from skyledger.streaming.departures import departure_windows, monitor_departures
 from skyledger.streaming.duty_periods import duty_periods, track_duty_periods
-from skyledger.streaming.runner import catch_up, each_batch, stream_archive
+from skyledger.streaming.runner import FOLD_SETTING, catch_up, each_batch, folding, stream_archive
 from skyledger.streaming.stopovers import legs_of_same_flights, match_stopovers
 from tests.support import (
     FLIGHT_HEADER,
@@ -45,7 +50,7 @@ def feed(spark, warehouse, tmp_path):
             with stop(table):
                 resume()
         resume()
-        return warehouse.table(table).read()
+        return loads.airport_cells(warehouse) if table == "airport_cells" else current_rows(warehouse, table)
 
     return run
 
@@ -126,6 +131,32 @@ def test_a_small_batch_writes_only_its_own_cells(feed, warehouse):
     assert rows_of_second_write(warehouse, "airport_cells") == 1
 
 
+@pytest.mark.parametrize(
+    "job, table, read, n_written",
+    [
+        (loads.maintain_flights, "flights", lambda stored: flights_on_day(stored.table("flights"), "20070101"), 1),
+        (monitor_departures, "departure_windows", departure_windows, 2),
+        (track_duty_periods, "duty_periods", duty_periods, 1),
+    ],
+)
+def test_a_late_record_writes_only_its_own_keys_until_a_fold(feed, shown, warehouse, job, table, read, n_written):
+    year = leg_rows(*({"month": month, "day": day} for month in range(1, 13) for day in range(1, 29)))
+    feed(job, "legs", table, year, leg_rows({"seq": 999, "dep_time": 930}))
+    assert rows_of_second_write(warehouse, table) == n_written and warehouse.table(table).version() == 2
+    before = rows_of(read(warehouse))
+    shown("fold", warehouse.root)
+    assert rows_of(read(warehouse)) == before and warehouse.table(table).read().count() == n_written * len(year)
+
+
+@pytest.mark.parametrize("interval, expected", [("2", [0, 1, "fold", 2, 3, "fold"]), ("0", [0, 1, 2, 3])])
+def test_a_running_stream_folds_as_often_as_it_is_told(spark, tmp_path, interval, expected):
+    calls, warehouse = [], Warehouse(tuned_session(spark, {FOLD_SETTING: interval}), tmp_path)
+    store = folding(lambda rows, batch, _: calls.append(batch.number), lambda _: calls.append("fold"))
+    for number in range(4):
+        store(None, Batch("feed", number), warehouse)
+    assert calls == expected and spark.conf.get(FOLD_SETTING, None) is None
+
+
 def test_a_small_batch_is_matched_only_against_its_own_flights(spark, feed, warehouse):
     history = leg_rows(*({"day": day, "flight_num": number} for day in range(1, 29) for number in range(20)))
     onward = {"seq": 999, "origin": "BBB", "dest": "CCC", "dep_time": 1100}

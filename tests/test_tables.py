@@ -1,16 +1,11 @@
-import json
-from functools import partial
-
 import pytest
 from pyspark.errors import PySparkException
 
-from skyledger.operators.versions import last_write
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import Batch, Table
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, rows_of
 
 SCHEMA = "key string, seq int, ym int"
-keep_last = partial(last_write, keys=["key", "ym"], order=["seq"])
 
 
 @pytest.fixture
@@ -33,9 +28,9 @@ def test_replacing_drops_all_partitions_but_earlier_readers_go_on(spark, table):
     assert [folder.rpartition("/")[2] for folder in table.stale_folders()] == ["ym=200701", "ym=200702"]
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
+def test_replacing_some_partitions_leaves_the_files_of_the_others(spark, table):
     untouched = table.read([200702]).inputFiles()
-    table.merge(frame(spark, SCHEMA, [("a", 5, 200701), ("c", 6, 200703)]), keep_last, Batch("delivery"))
+    table.replace_partitions(frame(spark, SCHEMA, [("a", 5, 200701), ("c", 6, 200703)]), [200701], Batch("delivery"))
     assert rows_of(table.read(), "key", "seq") == [("a", 5), ("b", 2), ("c", 6)]
     assert table.read([200702]).inputFiles() == untouched
 
@@ -47,10 +42,11 @@ def test_each_batch_is_taken_once(spark, table):
     assert table.progress() == {"feed": 1, "other": 0}
 
 
-def test_compacting_keeps_the_rows_and_the_batches_in_fewer_files(spark, table):
+def test_a_rewrite_keeps_the_rows_and_the_batches_in_fewer_files(spark, table):
     table.append(frame(spark, SCHEMA, [("c", 3, 200701)]), Batch("feed"))
     before = table.read()
-    table.compact()
+    assert table.partitions(min_writes=2) == [200701]
+    table.replace_partitions(before, None)
     assert rows_of(table.read()) == rows_of(before)
     assert (len(before.inputFiles()), len(table.read().inputFiles())) == (3, 2)
     assert table.has_taken(Batch("feed"))
@@ -60,48 +56,11 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     key = "IF(id = 8, raise_error('executor lost'), 'a') AS key"
     failing = spark.range(9).selectExpr(key, "9 AS seq", "200701 AS ym")
     with pytest.raises(PySparkException, match="executor lost"):
-        table.merge(failing, keep_last, Batch("delivery"))
+        table.replace_partitions(failing, [200701], Batch("delivery"))
     assert rows_of(table.read()) == [("a", 1, 200701), ("b", 2, 200702)]
     assert not table.has_taken(Batch("delivery"))
 
 
-def test_a_key_is_read_from_its_bucket_whatever_the_reader_was_told(spark, tmp_path):
-    rows = frame(spark, SCHEMA, [(f"k{number}", number, 1) for number in range(40)])
-    Table(spark, str(tmp_path), bucket_by=["key"], buckets=5, sort_by=["key"]).replace(rows)
-    found = Table(spark, str(tmp_path), bucket_by=["key"], buckets=64).get(key="k7")
-    assert rows_of(found) == [("k7", 7, 1)]
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(found) and len(found.inputFiles()) == 1
-
-
-def test_upserts_replace_all_rows_of_their_keys_and_are_folded_in_now_and_then(spark, tmp_path):
-    table = Table(spark, str(tmp_path), bucket_by=["key"], buckets=3, sort_by=["key"], key=["key"])
-    expected = {}
-    for number in range(19):
-        key = "abcde"[number % 5]
-        expected[key] = [(key, number, ym) for ym in range(1 + number % 2)]
-        for _ in range(2):
-            table.upsert(frame(spark, SCHEMA, expected[key]), Batch("feed", number))
-        if number % 6 == 0:
-            assert rows_of(table.read()) == sorted(row for rows in expected.values() for row in rows)
-            assert rows_of(table.get(key=key)) == expected[key]
-    assert len(table.read().inputFiles()) <= 5
-
-
-def test_the_newest_batch_of_a_key_is_found_without_a_log(spark, tmp_path):
-    table = Table(spark, str(tmp_path), bucket_by=["key"], buckets=2, key=["key"])
-    table.replace(frame(spark, SCHEMA, [("a", 0, 1), ("a", 0, 2), ("b", 0, 1)]))
-    for number in range(1, 11):
-        table.upsert(frame(spark, SCHEMA, [("a", number, 1)]), Batch(f"delivery {number}"))
-    expected, last = [("a", 10, 1), ("b", 0, 1)], max((tmp_path / "versions").glob("*.json"))
-    version = json.loads(last.read_text())
-    assert "upserts" not in version and "Window" not in plan_of(table.read())
-    assert rows_of(table.read()) == expected
-
-    log = [folder.partition("/")[0] for folder in version["folders"][-10:]]
-    last.with_name("0000000012.json").write_text(json.dumps(version | {"number": 12, "upserts": log}))
-    assert rows_of(table.read()) == expected
-
-
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "fïrst")
