@@ -6,7 +6,7 @@ and marked with a ``batch_no``; the rows of a route's highest number are the one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
@@ -73,9 +73,9 @@ def with_previous_rank(routes: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _replace_routes(legs: DataFrame, n_records: int, batch: Batch | None, warehouse: Warehouse) -> Table:
-    totals = warehouse.table("route_totals", n_records)
-    totals.replace(route_totals(legs), batch)
-    routes = warehouse.table("routes", totals.read().count() if totals.buckets() > 1 else n_records)
+    totals, written = warehouse.table("route_totals", n_records), Observation()
+    totals.replace(route_totals(legs).observe(written, F.count("*").alias("n_rows")), batch)
+    routes = warehouse.table("routes", written.get["n_rows"] if totals.partitions() else 0)
     if warehouse.table("named_routes").exists():
         store_named_routes(warehouse)
     routes.replace(summarize_totals(totals.read()), batch)

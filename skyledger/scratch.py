@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writer options for a folder that nobody looks at before its writer has finished.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -30,6 +30,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",
+            # Hadoop starts a process for each local file that it makes, and by default a checksum file goes with each.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     return SparkSession.builder.appName("skyledger").config(map=chosen | dict(settings or {})).getOrCreate()
 

@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from skyledger.scratch import NO_SUCCESS_FILE
 from skyledger.sources.folders import Folder
 from skyledger.sources.tables import Table, Version, partition_of
 
 _BUCKET, _KEY_HASH = "bucket", "key_hash"
 
-# Parquet filters single columns, so a key of several is filtered by its hash. Each row group gets the smallest of ten
-# filter sizes that suits it.
+# Parquet filters single columns, so a key of several is filtered by its hash. Each row group gets the smallest of
+# eight filter sizes that suits it.
 _BLOOM_FILTER = {
     f"parquet.bloom.filter.enabled#{_KEY_HASH}": "true",
-    f"parquet.bloom.filter.candidates.number#{_KEY_HASH}": "10",
+    f"parquet.bloom.filter.candidates.number#{_KEY_HASH}": "8",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.max.bytes": str(4 << 20),
+    "parquet.bloom.filter.max.bytes": str(2 << 20),
 }
 
 
@@ -89,7 +90,7 @@ class BucketedTable(Table):
 
     def _write(self, rows: DataFrame, path: str, version: Version) -> None:
         writer = rows.write.format("parquet").options(path=Folder(self.spark, path).url(), **_BLOOM_FILTER)
-        writer = writer.partitionBy(_BUCKET)
+        writer = writer.options(**NO_SUCCESS_FILE).partitionBy(_BUCKET)
         if not self._for_joins:
             writer.save()
             return

@@ -54,8 +54,7 @@ def parse_flight_lines(
         field = F.get("fields", f"{column}_at")
         return (F.when(~field.isin(list(missing)), field) if column in TEXT_COLUMNS else plain_int(field)).alias(column)
 
-    places = {f"{column}_at": _place(lines, column) for column in columns}
-    layout = {"expected_fields": flight_field_count(lines), **places}
+    layout = {"expected_fields": flight_field_count(lines), **_places(lines, columns)}
     if headers is None:
         bound = below_header(lines, **layout)
     else:
@@ -96,7 +95,7 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
         "file_name",
         F.col("position").alias("header"),
         flight_field_count(lines).alias("n_fields"),
-        *(_place(lines, column).alias(f"{column}_at") for column in numbers),
+        *(place.alias(name) for name, place in _places(lines, numbers).items()),
     )
     split = lookup_join(lines, layouts, ["file_name"], "inner").withColumn("fields", flight_fields(lines))
     faults = F.array_compact(F.array(*map(fault, numbers)))
@@ -107,5 +106,6 @@ def unreadable_numbers(lines: DataFrame) -> DataFrame:
     return found.select("file_name", "line_no", F.inline("faults")).withColumn("reason", reason)
 
 
-def _place(lines: DataFrame, column: str) -> Column:
-    return (F.array_position(flight_fields(lines), HEADER_NAMES[column]) - 1).cast("int")
+def _places(lines: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    names = flight_fields(lines)
+    return {f"{column}_at": (F.array_position(names, HEADER_NAMES[column]) - 1).cast("int") for column in columns}

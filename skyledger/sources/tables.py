@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.operators.projections import no_rows
+from skyledger.scratch import NO_SUCCESS_FILE
 from skyledger.sources.folders import Folder
 
 
@@ -171,7 +172,7 @@ class Table:
         return rows, version
 
     def _write(self, rows: DataFrame, path: str, version: Version) -> None:
-        rows.write.partitionBy(self._partitioning).parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(self._partitioning).parquet(path)
 
     def _list(self, write: str) -> list[str]:
         if not self._partitioning:

@@ -10,7 +10,7 @@ from skyledger.session import tuned_session
 from skyledger.sources.buckets import BucketedTable
 from skyledger.sources.tables import Table
 
-_ROWS_PER_BUCKET = 1_000_000
+_MIN_ROWS_PER_BUCKET, _MAX_ROWS_PER_BUCKET = 20_000, 1_000_000
 _MAX_BUCKETS = 4096
 
 _RANKED_ROUTES = {"bucket_by": ROUTE, "then_by": ["carrier_rank"]}
@@ -41,7 +41,10 @@ _FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.
 
 
 class Warehouse:
-    """A folder of tables. Keyed tables get a bucket for every million rows, unless ``buckets`` says how many."""
+    """A folder of tables.
+
+    Unless ``buckets`` says how many, a keyed table gets one for every million rows, or smaller ones to use all cores.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -57,7 +60,8 @@ class Warehouse:
         """The table of that name, which need not exist yet. Who writes it afresh says for about how many ``n_rows``."""
         if name not in _BUCKETED:
             return Table(self.spark, f"{self.root}/{name}", **_LAYOUTS.get(name, {}))
-        buckets = self._buckets or min(n_rows // _ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
+        for_cores = min(n_rows // _MIN_ROWS_PER_BUCKET, self.spark.sparkContext.defaultParallelism)
+        buckets = self._buckets or min(max(n_rows // _MAX_ROWS_PER_BUCKET + 1, for_cores), _MAX_BUCKETS)
         return BucketedTable(self.spark, f"{self.root}/{name}", buckets=buckets, **_BUCKETED[name])
 
     def by_footers(self) -> Warehouse:

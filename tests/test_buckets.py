@@ -42,9 +42,9 @@ def test_a_lookup_skips_the_row_groups_without_its_key_although_their_ranges_ove
 
 def test_buckets_follow_the_data_and_change_only_with_a_rewrite(spark, warehouse):
     rows = frame(spark, "origin string, dest string, carrier_rank int", [(str(n), "B", 1) for n in range(50)])
-    warehouse.table("routes", 2_500_000).replace(rows)
+    warehouse.table("routes", 5_500_000).replace(rows)
     warehouse.table("routes", 10**12).append(rows)
-    assert warehouse.table("routes").partitions() == [0, 1, 2]
+    assert warehouse.table("routes").partitions() == list(range(6))
     warehouse.table("routes", 100).replace_partitions(rows, None)
     assert warehouse.table("routes", 10**12).buckets() == 1
 
@@ -55,7 +55,6 @@ def test_counting_the_airports_reads_no_data_page(spark, warehouse):
         content = path.read_bytes()
         n_page_bytes = len(content) - int.from_bytes(content[-8:-4], "little") - 12
         path.write_bytes(content[:4] + bytes(n_page_bytes) + content[4 + n_page_bytes :])
-        path.with_name(f".{path.name}.crc").unlink()
     counts = count_table(warehouse, "airports")
     assert rows_of(counts) == [(70, 70)] and "PushedAggregation: [COUNT(*)]" in plan_of(counts)
     assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
