@@ -22,6 +22,8 @@ class Cells:
     """Residual k-means: each level clusters what the levels before leave over, so small codebooks give many cells.
 
     It also knows the crowds, the places where so many vectors nearly coincide that no clustering would part them.
+    Neither those nor looser clusters that are dense with links attract any centres. Many centres in such a cluster
+    would part its links, and to bring these together again each member would have to join all of those cells.
     """
 
     def __init__(self, sample: np.ndarray, n_cells: int, crowd_share: float, threshold: float):
@@ -29,8 +31,9 @@ class Cells:
         # Two vectors within half the linking angle of one centre are linked, by the triangle inequality.
         self._crowd_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
         self._crowds = self._find_crowds(sample, max(crowd_share * len(sample), _MIN_SAMPLES_OF_CROWD), chance)
-        loose = self.crowd(sample) == LOOSE
-        rest = sample[loose] if loose.any() else sample
+        self._threshold = threshold
+        sparse = self._is_sparse(sample)
+        rest = sample[sparse] if sparse.any() else sample
 
         n_levels = max(math.ceil(math.log(n_cells, _MAX_BRANCHES)), 1)
         self._codebooks = []
@@ -54,9 +57,9 @@ class Cells:
     def needed_overlap(self, sample: np.ndarray, cosine: float, share: float, overlap: int) -> int:
         """``overlap``, raised until that ``share`` of the pairs at ``cosine`` have a cell in common.
 
-        The pairs are made by turning vectors of the sample, outside the crowds, towards others of them.
+        The pairs are made by turning vectors of the sample, outside dense places, towards others of them.
         """
-        loose = np.random.default_rng(0).permutation(np.flatnonzero(self.crowd(sample) == LOOSE))
+        loose = np.random.default_rng(0).permutation(np.flatnonzero(self._is_sparse(sample)))
         units = sample[loose[:_OVERLAP_TRIALS]]
         others = np.roll(units, 1, axis=0)
         aside = others - units * (units * others).sum(axis=1, keepdims=True)
@@ -81,6 +84,11 @@ class Cells:
         within = units @ self._crowds.T >= self._crowd_cosine
         return np.where(within.any(axis=1), within.argmax(axis=1), LOOSE)
 
+    def _is_sparse(self, sample: np.ndarray) -> np.ndarray:
+        witnesses = sample[np.random.default_rng(0).permutation(len(sample))[:_CROWD_TRIALS]]
+        n_links = np.count_nonzero(sample @ witnesses.T >= self._threshold, axis=1)
+        return (n_links < _MIN_SAMPLES_OF_CROWD) & (self.crowd(sample) == LOOSE)
+
     def _find_crowds(self, sample: np.ndarray, min_members: float, chance: np.random.Generator) -> np.ndarray:
         centres, free = [], np.ones(len(sample), bool)
         for trial in chance.permutation(len(sample))[:_CROWD_TRIALS]:

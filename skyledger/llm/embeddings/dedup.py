@@ -35,6 +35,7 @@ from skyledger.llm.support.tiles import LOOSE, for_each_tile, in_parts
 _ROWS_PER_STEP = 256
 _MAX_NODES_OF_SMALL_GROUP = 16
 _LOSS_SHARE_OF_CELLS = 0.2
+_MAX_FITS = 3
 _MIN_DENSITY = 1 / 32
 _USABLE = "forall(vector, x -> coalesce(abs(x) < DOUBLE('inf'), false)) AND exists(vector, x -> x <> 0)"
 
@@ -139,13 +140,14 @@ def _fitted_cells(nodes: DataFrame, n_nodes: int, settings: GraphSettings) -> tu
     usual = directions(max((values for _, values in by_width(sample["vector"].chunk(0))), key=len))
     # The cells may cause only a share of the loss that is allowed.
     together, planned = settings.min_recall**_LOSS_SHARE_OF_CELLS, settings.overlap
-    while True:
+    for _ in range(_MAX_FITS):
         n_cells = math.ceil(2 * n_nodes * planned / settings.shard_size)
         cells = Cells(usual, n_cells, settings.shard_size / n_nodes, settings.threshold)
         needed = cells.needed_overlap(usual, settings.threshold, together, planned)
         if needed <= 1.5 * planned:
-            return cells, needed
+            break
         planned = needed
+    return cells, needed
 
 
 def _true_links(nodes: DataFrame, n_nodes: int, share: float, settings: GraphSettings) -> DataFrame:

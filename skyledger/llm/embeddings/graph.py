@@ -37,9 +37,10 @@ class Graph:
 
     def __init__(self, units: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         self._units = units
-        adjacent = np.zeros((len(units), len(units) + -len(units) % 64), bool)
+        adjacent = np.eye(len(units), dtype=bool)
         adjacent[sources, targets] = adjacent[targets, sources] = True
-        self._adjacent = np.packbits(adjacent, axis=1).view(np.uint64)
+        ends, self._neighbours = np.nonzero(adjacent)
+        self._first_neighbours = np.searchsorted(ends, np.arange(len(units)))
         self._medoid = (units @ units.mean(axis=0)).argmax()
 
     def within_range(self, queries: Graph, threshold: float, beam: int) -> np.ndarray:
@@ -70,11 +71,14 @@ class Graph:
             arrivals[rows, slots] = np.where(cosines >= floor, -np.inf, cosines)
             closest = np.sort(np.hstack([closest, arrivals]))[:, -beam:]
 
-            onward = (cosines >= closest[rows, 0]) & ~seen.all(axis=1)[rows]
-            rows, nodes, frontier = rows[onward], nodes[onward], np.zeros_like(frontier)
-            if len(rows):
-                firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-                reached = np.bitwise_or.reduceat(self._adjacent[nodes], firsts)
-                frontier[rows[firsts]] = np.unpackbits(reached.view(np.uint8), axis=1, count=len(self._units))
-                frontier &= ~seen
+            frontier[rows, nodes] = cosines >= closest[rows, 0]
+            frontier = self._one_step_from(frontier) & ~seen
         return found
+
+    def _one_step_from(self, places: np.ndarray) -> np.ndarray:
+        """The nodes that each walker reaches next. A node's walkers are bits, so an edge carries 64 at a time."""
+        by_node = np.zeros((len(self._units), _QUERIES_PER_WALK), bool)
+        by_node[:, : len(places)] = places.T
+        words = np.packbits(by_node, axis=1).view(np.uint64).T
+        reached = [np.bitwise_or.reduceat(word[self._neighbours], self._first_neighbours) for word in words]
+        return np.unpackbits(np.stack(reached, axis=1).view(np.uint8), axis=1, count=len(places)).view(bool).T

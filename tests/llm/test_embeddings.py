@@ -132,6 +132,11 @@ def test_close_pairs_share_a_cell_however_many_cells_there_are(n_rows):
     assert (here[:, :, None] == there[:, None]).any(axis=(1, 2)).mean() > 0.98
 
 
+def test_a_loose_cluster_does_not_raise_the_overlap():
+    units = directions(close_pairs(10_000, 0, 5000, noise=0.33))
+    assert Cells(units, 100, 0.1, 0.9).needed_overlap(units, 0.9, 0.99, 4) <= 5
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_exact(spark):
     alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0], [-1.0, -1.0]]
     rows = [*enumerate(alone), (None, [1.0, 1.0])]
