@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -43,9 +44,43 @@ def tuned_session(spark: SparkSession, settings: Mapping[str, str | None]) -> Sp
         # A session may list values for settings of the whole application, which no session can change.
         with suppress(AnalysisException):
             tuned.conf.set(name, value)
+    _apply(tuned, settings)
+    return tuned
+
+
+class SettingsLoan:
+    """Settings that a session has only while some work needs them, for DataFrames that are already bound to it.
+
+    Loans to several threads may overlap: the last to end leaves the session exactly as the first found it. Other work
+    in that session sees the settings meanwhile, so they must not change any result.
+    """
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings = settings
+        self._lock = Lock()
+        self._open: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+
+    @contextmanager
+    def to(self, spark: SparkSession) -> Iterator[None]:
+        """Give ``spark`` the settings within a ``with`` block."""
+        with self._lock:
+            n_loans, usual = self._open.get(spark) or (0, {name: spark.conf.get(name, None) for name in self._settings})
+            _apply(spark, self._settings)
+            self._open[spark] = n_loans + 1, usual
+        try:
+            yield
+        finally:
+            with self._lock:
+                n_loans, usual = self._open.pop(spark)
+                if n_loans > 1:
+                    self._open[spark] = n_loans - 1, usual
+                else:
+                    _apply(spark, usual)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
         if value is None:
-            tuned.conf.unset(name)
+            spark.conf.unset(name)
         else:
-            tuned.conf.set(name, value)
-    return tuned
+            spark.conf.set(name, value)
