@@ -6,26 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.scratch import scratch_path
+from skyledger.session import SettingsLoan
 
-_STEP_SETTINGS = {
-    # Nothing needs a stored step's shuffle files afterwards.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A join may skip its sorts if every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
-}
+_STEP_SETTINGS = SettingsLoan(
+    {
+        # Nothing needs a stored step's shuffle files afterwards.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # A join may skip its sorts if every partition of one side is measured to be this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    }
+)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them back, so that a lost executor costs one step."""
     spark = rows.sparkSession
-    path, usual = scratch_path(spark, "step"), {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    try:
-        for name, value in _STEP_SETTINGS.items():
-            spark.conf.set(name, value)
+    path = scratch_path(spark, "step")
+    with _STEP_SETTINGS.to(spark):
         rows.write.parquet(path)
-    finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
