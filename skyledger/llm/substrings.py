@@ -7,7 +7,8 @@
 4. Each path is read at all its source coordinates. Only spans that spell the same words count as repeats.
 
 Every shuffle is keyed by a document, or aggregates within the tasks first, or is a join that Spark can split, so a
-passage in a third of all documents does not meet in one task.
+passage in a third of all documents does not meet in one task. Bloom filters keep the texts without a span, and the
+k-mers that start no path, out of the joins.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.support.arrays import offsets, ranges, small_batches, text_function
 from skyledger.llm.support.frames import carried, stored
+from skyledger.llm.support.key_filter import KeyFilter
 from skyledger.llm.support.words import Words, sliding, window_hashes
 
 # A place holds the position of a word in its low half. The high half is the ``version``, a hash that tells apart
@@ -55,7 +57,10 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     Other columns pass through, unless a result has their name. An empty table stays empty.
     """
     texts = _texts(docs, key, text)
-    marked = _with_spans(texts, _repeats(texts, window), "left")
+    repeats = stored(_repeats(texts, window).select("doc", "place", "length"))
+    repeating = KeyFilter.of(repeats, "doc")
+    marked = _with_spans(repeating.admitted(texts, "doc"), repeats, "left")
+    marked = marked.unionByName(repeating.refused(texts, "doc"), allowMissingColumns=True)
     cut = text_function(partial(_without_spans, window), "n_words long, n_removed long, kept_text string")
     return marked.select("row", cut(F.col("row")[text], "spans").alias("cut")).select("row.*", "cut.*")
 
@@ -75,7 +80,8 @@ def _repeats(texts: DataFrame, k: int) -> DataFrame:
     suspects = _suspects(texts.drop("row").where("doc IS NOT NULL"), k)
     kmers = suspects.mapInArrow(partial(_kmers, k), f"{_PLACE}, kmer long, successor long")
     paths = _compacted(_repeated_edges(kmers))
-    walks = _with_spans(suspects.drop("spans"), kmers.join(paths.hint("merge"), "kmer"), "inner")
+    starts = KeyFilter.of(paths, "kmer").admitted(kmers, "kmer").join(paths.hint("merge"), "kmer")
+    walks = _with_spans(suspects.drop("spans"), starts, "inner")
     spelled = stored(walks.mapInArrow(partial(_spellings, k), f"{_SPAN}, spelling binary"))
     sources = spelled.groupBy("spelling").agg(F.min("doc").alias("source_id"))
     return spelled.join(stored(sources), "spelling").where("doc > source_id")
@@ -87,7 +93,8 @@ def _suspects(texts: DataFrame, k: int) -> DataFrame:
     spread = runs.groupBy("minimizer").agg(F.expr("min(doc) < max(doc) AS shared"))
     shared = stored(spread.where("shared").select("minimizer"))
     spans = stored(runs.join(shared, "minimizer").drop("minimizer"))
-    return stored(_with_spans(texts, spans, "inner").dropDuplicates(["doc", "version"]))
+    suspected = KeyFilter.of(spans, "doc").admitted(texts, "doc")
+    return stored(_with_spans(suspected, spans, "inner").dropDuplicates(["doc", "version"]))
 
 
 def _repeated_edges(kmers: DataFrame) -> DataFrame:
