@@ -27,7 +27,7 @@ from skyledger.session import build_session
 from skyledger.sources.airport_csv import read_fixes
 from skyledger.sources.flight_csv import flight_field_count, unreadable_numbers
 from skyledger.sources.line_index import LineIndex
-from skyledger.sources.lines import lines_with_wrong_field_count, read_files, read_heads, search_lines, watch_lines
+from skyledger.sources.lines import lines_with_wrong_field_count, read_files, read_heads, search_lines
 from skyledger.sources.quoted_csv import quoted_field_count
 from skyledger.sources.quoting import Quoting
 from skyledger.sources.source_files import UNCLAIMED, SourceFolder
@@ -161,7 +161,7 @@ def _fold(spark: SparkSession, args: Namespace) -> None:
 def _pickup(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Append the records of the flight files that have landed since the last run, and list all other files."""
     warehouse = Warehouse(spark, args.warehouse)
-    catch_up(append_flight_files(watch_lines(spark, args.source, args.files), warehouse))
+    catch_up(append_flight_files(args.source, warehouse, args.files, Quoting(args.quoting)))
     others = warehouse.table("landed_other_files")
     return others.read() if others.exists() else None
 
@@ -249,7 +249,7 @@ _COMMANDS: dict[str, tuple[_Command, list[str]]] = {
     "resume": (_resume, ["source", "warehouse", "--files", "--quoting", "--fixes"]),
     "withdraw": (_withdraw, ["warehouse", "loaded"]),
     "put": (_put, ["warehouse", "code", "attribute", "value", "--at"]),
-    "pickup": (_pickup, ["source", "warehouse", "--files"]),
+    "pickup": (_pickup, ["source", "warehouse", "--files", "--quoting"]),
     "fold": (_fold, ["warehouse", "--buckets"]),
     "reconcile": (_reconcile, ["source", "warehouse", "--files", "--quoting"]),
     "verify": (_verify, ["source", "warehouse", "--files", "--quoting", "--fixes", "--differences"]),

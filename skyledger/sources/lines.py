@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.projections import no_rows
-from skyledger.operators.snapshots import spill
 from skyledger.operators.windows import SplitWindow, row_number
 from skyledger.scratch import scratch_path
 from skyledger.session import tuned_session
-from skyledger.sources.folders import file_watcher
 from skyledger.sources.line_index import LineIndex
 from skyledger.sources.quoting import Quoting
 from skyledger.sources.text_files import file_name, list_files, scan_files
@@ -59,7 +57,8 @@ def read_heads(
     """
     if not names:
         return read_files(spark, folder, names)
-    text = _with_split(scan_files(tuned_session(spark, _ONE_TASK_PER_FILE), folder, names, quoting.line_end), folder)
+    scan = scan_files(tuned_session(spark, _ONE_TASK_PER_FILE), folder, names, quoting.line_end)
+    text = scan.select(file_name(spark, folder), F.col("value").alias("line"))
     heads = _limit_each_task(text, n_lines + _LINES_TO_FINISH_A_RECORD * (quoting is Quoting.MULTILINE))
     # The low 33 bits of a generated ID count the rows of a task.
     position = (F.monotonically_increasing_id() % 2**33 + 1).alias("position")
@@ -68,25 +67,6 @@ def read_heads(
     return quoting.records(_numbered(spark.read.schema(_LINE_SCHEMA).parquet(path))).where(F.col("position") <= n_lines)
 
 
-def watch_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """A stream of the files that land in or below ``folder``, however old they are. Batches need ``locate_lines``."""
-    return _with_split(file_watcher(spark).text(folder, pathGlobFilter=pattern, recursiveFileLookup=True), folder)
-
-
-def locate_lines(split_lines: DataFrame) -> DataFrame:
-    """Turn a micro-batch of ``(file_name, split, line)`` into numbered lines without shuffling the text.
-
-    Generated IDs are consecutive within a split, so the sizes of the earlier splits turn them into line numbers.
-    They are stored once, because a stream's second scan might split the files differently.
-    """
-    stored = spill(split_lines.withColumn("row_id", F.monotonically_increasing_id())).rows
-    splits = stored.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-    last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line - F.col("last_id")).alias("shift"))
-    shifted = lookup_join(stored, shifts, ["file_name", "split"], "inner")
-    return _numbered(shifted.selectExpr("file_name", "row_id + shift AS position", "line"))
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """The first line of each file. Only positions are scanned in full; the text is read where files start."""
     if _is_numbered(lines):
@@ -186,10 +166,5 @@ def _is_numbered(lines: DataFrame) -> bool:
     return lines.schema["position"].metadata == _NUMBERED
 
 
-def _with_split(text: DataFrame, folder: str) -> DataFrame:
-    split = F.col("_metadata.file_block_start").alias("split")
-    return text.select(file_name(text.sparkSession, folder), split, F.col("value").alias("line"))
-
-
 def _file_order(lines: DataFrame) -> SplitWindow:
     return SplitWindow(lines, ["file_name"], ["position"])

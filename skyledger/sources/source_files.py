@@ -57,22 +57,14 @@ class SourceFiles:
         return entries.selectExpr("split(entry, ' ', 2)[1] AS file_name", "split(entry, ' ', 2)[0] AS kind")
 
 
-class SourceFolder(SourceFiles):
-    """The files in and below a folder, except those to ``skip``. Only their headers are read until more is needed."""
+class NamedFiles(SourceFiles):
+    """Some files of a folder. Only their headers are read until more is needed, and their text is never copied."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        pattern: str = "*",
-        skip: Collection[str] = (),
-        quoting: Quoting = Quoting.NONE,
-    ):
-        names = sorted(set(list_files(spark, folder, pattern)) - set(skip))
+    def __init__(self, spark: SparkSession, folder: str, names: Collection[str], quoting: Quoting = Quoting.NONE):
         self._headers = read_heads(spark, folder, names, 1, quoting)
         super().__init__(self._headers)
-        # An empty file has no header, and Spark does not open a hidden one.
-        self._kinds = dict.fromkeys([*names, *hidden_csv_files(spark, folder)], UNCLAIMED) | self._kinds
+        # An empty file has no header.
+        self._kinds = dict.fromkeys(names, UNCLAIMED) | self._kinds
         self._folder = folder
         self._quoting = quoting
         self._read: dict[str, DataFrame] = {}
@@ -87,6 +79,22 @@ class SourceFolder(SourceFiles):
         return parse(lines.where("position > 1"), headers=self._headers)
 
 
+class SourceFolder(NamedFiles):
+    """The files in and below a folder, except those to ``skip``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        pattern: str = "*",
+        skip: Collection[str] = (),
+        quoting: Quoting = Quoting.NONE,
+    ):
+        super().__init__(spark, folder, sorted(set(list_files(spark, folder, pattern)) - set(skip)), quoting)
+        # Spark does not open a hidden file.
+        self._kinds = dict.fromkeys(hidden_csv_files(spark, folder), UNCLAIMED) | self._kinds
+
+
 def _kind(lines: DataFrame) -> Column:
     def holds(names: Column, wanted: list[str]) -> Column:
         return F.size(F.array_except(F.lit(wanted), names)) == 0

@@ -9,7 +9,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.folders import Folder
+from skyledger.sources.folders import Folder, file_watcher
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
@@ -21,6 +23,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return _relative_paths(spark, folder, urls)
 
 
+def watch_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """A stream with the ``file_name`` of each file that ``list_files`` would find, however old. None is opened.
+
+    Empty files are left out.
+    """
+    reader = file_watcher(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).select(file_name(spark, folder))
+
+
 def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """The CSV files that ``list_files`` leaves out for their names."""
     paths = _relative_paths(spark, folder, Folder(spark, folder).file_urls())

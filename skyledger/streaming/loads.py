@@ -11,9 +11,10 @@ from skyledger.operators.versions import last_write
 from skyledger.plans.loading.flights import accepted_lines, append_records, check_lines, fold_flights, rejected_lines
 from skyledger.plans.loading.routes import add_to_routes, fold_routes
 from skyledger.schemas import AIRPORT_CELL, PUT_ORDER
-from skyledger.sources.lines import locate_lines
-from skyledger.sources.source_files import SourceFiles
+from skyledger.sources.quoting import Quoting
+from skyledger.sources.source_files import NamedFiles
 from skyledger.sources.tables import Batch
+from skyledger.sources.text_files import watch_files
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import each_batch, each_new_row, folding
 
@@ -45,12 +46,21 @@ def fold_airport_cells(warehouse: Warehouse) -> None:
         warehouse.table("airport_cells", stored.read().count()).replace_partitions(airport_cells(warehouse), None)
 
 
-def append_flight_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append the sound lines of ``watch_lines`` to ``flight_records`` and the rest to ``landed_line_quarantine``.
+def append_flight_files(
+    folder: str, warehouse: Warehouse, pattern: str = "*.csv", quoting: Quoting = Quoting.NONE
+) -> DataStreamWriter:
+    """Append the sound records of the files that land in or below ``folder`` to ``flight_records``.
 
-    Files whose header is not that of flights are named in ``landed_other_files``.
+    The other records go to ``landed_line_quarantine``, and files whose header is not that of flights are named in
+    ``landed_other_files``. The stream carries only the files' names, which Spark lists for each batch anyway. Their
+    text is numbered and parsed in place, as in a bulk load, so a file must not change once it has landed.
     """
-    return each_batch(lines, "flight_files", warehouse, _append_files)
+
+    def store(landed: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+        names = [row.file_name for row in landed.collect()]
+        _append_files(NamedFiles(warehouse.spark, folder, names, quoting), batch, warehouse)
+
+    return each_batch(watch_files(warehouse.spark, folder, pattern), "flight_files", warehouse, store)
 
 
 def _append_cells(puts: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
@@ -61,9 +71,8 @@ def _newest_cells(versions: DataFrame) -> DataFrame:
     return last_write(versions, AIRPORT_CELL, PUT_ORDER, n_versions=F.sum("n_versions"))
 
 
-def _append_files(lines: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    files = SourceFiles(locate_lines(lines))
-    checked = check_lines(files.lines("flights"))
+def _append_files(files: NamedFiles, batch: Batch, warehouse: Warehouse) -> None:
+    checked = files.parsed(files.names("flights"), check_lines)
     run_together(
         warehouse.spark,
         lambda: warehouse.table("landed_other_files").append(files.listing().where("kind <> 'flights'"), batch),

@@ -92,3 +92,16 @@ def test_the_ordinary_commands_take_quoted_files(shown, warehouse, tmp_path, quo
     assert stored("airport_line_quarantine", "line_no", "line") == [(3 + extra, f'"C,{gap}D"')]
     assert stored("routes", "n_flights") == [(3,)]
     assert shown("unreadable", source, *option) == [["c.csv", "2", "DepTime", "9:05", "not_integer"]]
+
+
+def test_landed_files_may_be_quoted_and_a_batch_may_hold_no_flights(shown, warehouse, tmp_path):
+    header = as_csv([FLIGHT_HEADER.split(",")], quoting=csv.QUOTE_ALL).strip()
+    inbox, option = write_files(tmp_path / "inbox", {"empty.csv": []}), ("--quoting", "multiline")
+    shown("pickup", inbox, warehouse.root, *option)
+    flights = [header, '2007,1,2,WX,1,AAA,BBB,1,2,"T,', '""1""",3,4', "cut", "2007,1,3,WX,1,AAA,BBB,1,2,T2,3,4"]
+    write_files(inbox, {"y=2007/a [1]+%.csv": flights, "notes.csv": ['"two', 'lines"']})
+
+    assert shown("pickup", inbox, warehouse.root, *option) == [["notes.csv", "unclaimed"]]
+    assert rows_of(warehouse.table("flight_records").read(), "position", "tail_num") == [(2, 'T,\n"1"'), (5, "T2")]
+    quarantine = warehouse.table("landed_line_quarantine").read()
+    assert rows_of(quarantine) == [("y=2007/a [1]+%.csv", 4, "field_count", "cut")]

@@ -13,7 +13,6 @@ from skyledger.plans.records import keyed_records
 from skyledger.plans.routes.summary import route_overview
 from skyledger.schemas import INPUT_SCHEMAS
 from skyledger.session import tuned_session
-from skyledger.sources.lines import watch_lines
 from skyledger.sources.tables import Batch
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loads
@@ -178,7 +177,7 @@ def test_an_archive_is_streamed_in_batches_and_if_possible_in_place(spark, wareh
 
 def test_each_file_is_loaded_once_by_its_own_header(spark, warehouse, tmp_path):
     def resume():
-        catch_up(loads.append_flight_files(watch_lines(spark, str(inbox)), warehouse))
+        catch_up(loads.append_flight_files(str(inbox), warehouse))
 
     inbox = tmp_path / "inbox"
     inbox.mkdir()
