@@ -4,7 +4,7 @@
 2. Inverted lists of the sketch values bring overlapping sketches together. Only the rarest values of a sketch are
    listed, but so many that any two sketches that can pass the next step share a list.
 3. The estimate from the union sketch connects the members of a list into neighbourhoods.
-4. Within these, the exact Jaccard similarity of the full sets decides.
+4. Within these, the exact Jaccard similarity of the full sets decides. A Bloom filter leaves most other texts in place.
 
 Sketches cannot tell a large family of merely similar documents from copies. So an overlong list becomes one
 neighbourhood as it is, and an overlarge neighbourhood is cut into lists again, this time by its full sets. That only
@@ -28,6 +28,7 @@ from skyledger.llm.minhash.sets import Resemblance, Screened, shingle_sets
 from skyledger.llm.support.arrays import list_array, text_function
 from skyledger.llm.support.components import connected_components
 from skyledger.llm.support.frames import carried, first_per_key, stored
+from skyledger.llm.support.key_filter import KeyFilter
 from skyledger.llm.support.tiles import LOOSE
 
 
@@ -71,7 +72,8 @@ def near_duplicate_groups(
     neighbours = _neighbourhoods(stored(sketches.drop("digest")), settings)
 
     full_sets = text_function(partial(_full_sets, settings), "array<long>")
-    suspects = first_per_key(texts, "node", F.xxhash64("text")).join(neighbours.hint("merge"), "node")
+    suspected = KeyFilter.of(neighbours, "node").admitted(texts, "node")
+    suspects = first_per_key(suspected, "node", F.xxhash64("text")).join(neighbours.hint("merge"), "node")
     sets = stored(suspects.select("node", full_sets("text").alias("values")))
     groups, overlarge = _split_by_size(neighbours, settings)
     if overlarge is not None:
@@ -88,12 +90,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row, with all its columns, of the first document of each group. Rows without a key all stay."""
-    kept = near_duplicate_groups(docs, settings, key=key, text=text).where("kept").select(F.col(key).alias("node"))
+    """Keep one row, with all its columns, of the first document of each group. Rows without a key all stay.
+
+    Only the rows that a Bloom filter takes for a later copy, or for one of several under their key, are shuffled.
+    """
+    groups = near_duplicate_groups(docs, settings, key=key, text=text)
+    copies = stored(groups.where("NOT kept").select(F.col(key).alias("node")))
     rows = docs.select(carried(docs), F.col(key).cast("long").alias("node"))
-    firsts = first_per_key(rows, "node", F.xxhash64(F.col("row")[text]))
-    survivors = firsts.join(stored(kept).hint("merge"), "node")
-    return survivors.select("row.*").union(docs.where(F.col(key).isNull()))
+    repeated = stored(rows.groupBy("node").count().where("count > 1").select("node"))
+    doubtful = KeyFilter.of(copies.union(repeated), "node")
+    firsts = first_per_key(doubtful.admitted(rows, "node"), "node", F.xxhash64(F.col("row")[text]))
+    survivors = firsts.join(copies.hint("merge"), "node", "anti")
+    return survivors.unionByName(doubtful.refused(rows, "node")).select("row.*")
 
 
 def _neighbourhoods(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
