@@ -109,7 +109,8 @@ class SplitWindow:
         sample = slice_sample(like, [*keys, *order])
         self._cut_type = sample.schema
         self._large_groups, self._cuts = _choose_cuts(sample, self._group)
-        self._window = Window.partitionBy(*keys, *([self.slice_column] if self._cuts else [])).orderBy(*order)
+        self._parts = [*keys, self.slice_column] if self._cuts else self._keys
+        self._window = Window.partitionBy(*self._parts).orderBy(*order)
 
     def apply(self, rows: DataFrame, summarized: DataFrame | None = None, **functions: WindowFunction) -> DataFrame:
         """Add one column per function. ``slice_column`` may remain, which lets further calls share the shuffle.
@@ -125,6 +126,12 @@ class SplitWindow:
         combined = {name: f.combine(F.col(name), F.col(f"_carried.{name}")) for name, f in functions.items()}
         return joined.withColumns(combined).drop("_carried")
 
+    def apply_sorted(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
+        """Like ``apply``, with the result sorted by keys and order. The window shares that one shuffle and sort."""
+        sliced = self._sliced(rows) if self._cuts else rows
+        ranged = sliced.repartitionByRange(*self._parts) if self._parts else sliced
+        return self.apply(ranged, sliced, **functions).sortWithinPartitions(*self._parts, *self._order)
+
     def first_rows(self, rows: DataFrame, n_rows: int, number: str) -> DataFrame:
         """The first ``n_rows`` of each group, with their ``number``. Later slices are never shuffled."""
         numbering = row_number()

@@ -52,8 +52,8 @@ def flights_on_day(flights: Table, day: str) -> DataFrame:
     """The flights of a day given as YYYYMMDD; ``scan_pos`` numbers them in the byte order of their IDs."""
     parse_day(day)
     on_day = stored_flights(flights, [int(day[:6])]).where(F.col("day_key") == day).select("*", flight_id())
-    numbered = SplitWindow(on_day, ["day_key"], ["flight_id", "position"]).apply(on_day, scan_pos=row_number())
-    return numbered.select(*FLIGHT_KEY, *FLIGHT_DETAILS, "flight_id", "scan_pos").orderBy("scan_pos")
+    numbered = SplitWindow(on_day, ["day_key"], ["flight_id", "position"]).apply_sorted(on_day, scan_pos=row_number())
+    return numbered.select(*FLIGHT_KEY, *FLIGHT_DETAILS, "flight_id", "scan_pos")
 
 
 def raw_legs(legs: DataFrame, day: date, flight_num: int | None = None) -> DataFrame:

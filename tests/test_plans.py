@@ -49,6 +49,11 @@ def test_runs_are_paired_from_their_stored_ends(spark, sample_dir):
     assert (count_nodes(plan, "Scan"), count_nodes(plan, "Exchange")) == (2, 3) and "legs.parquet" not in plan
 
 
+def test_a_day_is_numbered_and_put_in_order_by_one_shuffle_and_one_sort(spark, sample_dir):
+    plan = plan_of(QUERIES["flights_by_day"](spark, sample_dir))
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)\nInput .*tail_num", plan, re.MULTILINE) == ["Exchange", "Sort"]
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert columns_read(plan_of(QUERIES["route_competition"](spark, sample_dir))) == {"origin", "dest", "carrier"}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.sampling import SPLIT_SETTING
 from skyledger.operators.windows import SplitWindow, last_known, next_row, previous_row, row_number, running_sum
+from skyledger.session import tuned_session
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, label string, id int, amount int, note string"
@@ -53,6 +54,16 @@ def test_a_misleading_sample_changes_no_result(skewed, unlike):
     assert rows_of(split_results(window, skewed)) == rows_of(plain_results(["key"], skewed))
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("min_rows_to_split", ["0", "5000"])
+def test_sorted_results_are_in_order_across_partitions(spark, skewed, keys, min_rows_to_split):
+    settings = {SPLIT_SETTING: min_rows_to_split, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    rows = tuned_session(spark, settings).createDataFrame(skewed.toArrow())
+    found = SplitWindow(rows, keys, ORDER).apply_sorted(rows, number=row_number())
+    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy(*ORDER)))
+    assert found.select("id", "number").collect() == numbered.orderBy(*keys, *ORDER).select("id", "number").collect()
+
+
 def test_one_window_can_follow_another_with_a_different_order(skewed):
     by_label = SplitWindow(skewed, ["key"], ORDER).apply(skewed, in_group=row_number())
     by_id = SplitWindow(skewed, [], ["id"]).apply(by_label, overall=row_number())
